@@ -1,0 +1,251 @@
+"""The three steps that change the application's state, shared by batch and streaming jobs.
+
+A step returns its changes instead of writing them. The caller commits them together with its own
+record of progress, so a step has either happened entirely or not at all.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelfactor.functions import named
+from reelfactor.functions.randomness import seed_of
+from reelfactor.operators.examples import IS_VALID, newcomer_positions, untrainable_examples
+from reelfactor.operators.lookup import Lookup
+from reelfactor.operators.model import grow
+from reelfactor.operators.ranking import (
+    best_movies,
+    compact_queue,
+    draw_lists,
+    queue_status,
+    viewers,
+)
+from reelfactor.operators.seen import merge_seen
+from reelfactor.operators.submissions import (
+    IS_ACCEPTED,
+    admit,
+    check_submissions,
+    rating_requests,
+)
+from reelfactor.operators.training import Shards, TrainingSettings
+from reelfactor.operators.users import feature_space
+from reelfactor.session import concurrently, local_table, materialize, measure
+from reelfactor.sources.models import current_model, damage_report, publication
+from reelfactor.sources.store import Append, Change, Note, Store, Upsert
+
+NEXT_FREE_POSITION = "next_free_position"
+LAST_RETRAINING = "last_retraining"
+LAST_REFRESH = "last_refresh"
+_FIRST_REGISTERED = "first_registered_id"
+_NEVER = {"previous": 0, "version": 0}
+
+# Tables that the steps keep about their own work.
+_LOG_SCHEMAS = {
+    "accepted_submissions": (
+        "request_id bigint, user_name string, user_id bigint, movie_id bigint, rating double,"
+        " pos array<bigint>, val array<double>, is_new boolean"
+    ),
+    "rejected_submissions": (
+        "request_id bigint, ts timestamp, user_name string, title string, rating string,"
+        " reason string"
+    ),
+    "model_changes": "pos bigint, is_new boolean, examples bigint, run_id string, version int",
+    "refreshed_lists": (
+        "user_id bigint, pos bigint, markers bigint, pool_size int, rec array<bigint>,"
+        " scores array<double>, run_id string, version int"
+    ),
+}
+
+
+def read_log(store: Store, table: str) -> DataFrame:
+    return store.read(table, _LOG_SCHEMAS[table])
+
+
+def next_free_position(store: Store) -> int:
+    space = feature_space(store.read("users"), store.read("movies"))
+    return max(space.next_free, store.note(NEXT_FREE_POSITION, 0))
+
+
+def registration(store: Store, new_users: DataFrame, first_id: int, count: int) -> list[Change]:
+    """Add users with consecutive ids, and move the next free position past them."""
+    return [
+        Append("users", new_users),
+        Note(_FIRST_REGISTERED, store.note(_FIRST_REGISTERED, first_id)),
+        Note(NEXT_FREE_POSITION, first_id + count),
+    ]
+
+
+def ingest(store: Store, requests: DataFrame) -> list[Change]:
+    """Fan the submissions not handled before out to users, ratings, both queues and seen sets."""
+    submissions = rating_requests(requests).drop("route").distinct()
+    for handled in ("accepted_submissions", "rejected_submissions"):
+        if store.has_written(handled):
+            submissions = submissions.join(store.read(handled), "request_id", "left_anti")
+    users, movies = store.read("users"), store.read("movies")
+    (checked, measured), next_free, last_rating, last_example = concurrently(
+        store.spark,
+        lambda: measure(check_submissions(submissions, users, movies), rows="count(*)"),
+        lambda: next_free_position(store),
+        lambda: _last_id(store, "ratings", "rating_id"),
+        lambda: _last_id(store, "pending_examples", "example_id"),
+    )
+    if not measured["rows"]:
+        return []
+
+    rated, accepted, new_users, registered = admit(checked, next_free)
+    rejected = checked.where(f"NOT {IS_ACCEPTED}").selectExpr(
+        "request_id", "ts", "user_name", "title", "rating", "status AS reason"
+    )
+    logged = rated.selectExpr(
+        f"{last_rating}L + number AS rating_id", "ts", "user_id", "movie_id", "rating"
+    )
+    examples = rated.selectExpr(
+        f"{last_example}L + number AS example_id", "ts", "rating AS label", "pos", "val"
+    )
+    is_new = f"user_id >= {store.note(_FIRST_REGISTERED, next_free)} AS is_new"
+    return [
+        Append("accepted_submissions", rated.selectExpr("* EXCEPT (number, ts, user_pos)", is_new)),
+        Append("rejected_submissions", rejected),
+        *registration(store, new_users, next_free, registered),
+        Append("ratings", logged),
+        Append("pending_examples", examples),
+        Append("refresh_queue", rated.selectExpr("user_id", "user_pos AS pos")),
+        Upsert("seen_lists", raters_seen_sets(store, rated).select("user_id", "seen")),
+        Note("last_rating_id", last_rating + accepted),
+        Note("last_example_id", last_example + accepted),
+    ]
+
+
+def raters_seen_sets(store: Store, ratings: DataFrame) -> DataFrame:
+    """:func:`merge_seen` for the users in ``ratings`` only."""
+    raters = Lookup.of(ratings.select("user_id").distinct(), "user_id")
+    return merge_seen(raters.join(store.read("seen_lists"), "left_semi"), ratings)
+
+
+def retrain(
+    store: Store, examples: DataFrame, run_id: str, grow_for_all_users: bool = True
+) -> list[Change]:
+    """Continue the rating model for one round of one epoch on ``examples``, and publish it.
+
+    The model first grows by every user whom it lacks, or only by those whom the examples need.
+    If nothing can be trained, nothing is published.
+    """
+    settings = TrainingSettings(epochs=1, seed=seed_of("retrain", run_id))
+
+    def grown_model() -> tuple:
+        model, users = current_model(store), store.read("users")
+        wanted = users if grow_for_all_users else newcomer_positions(examples, model.lookup, users)
+        return grow(model, wanted, settings.seed)
+
+    (grown, added), shards = concurrently(
+        store.spark,
+        grown_model,
+        lambda: Shards.at_random(examples.where(IS_VALID), seed=settings.seed),
+    )
+    set_aside = [
+        _logged(store, run_id, "rejected_examples", untrainable_examples(examples, grown.lookup)),
+        *damage_report(store),
+    ]
+    with shards:
+        trained = shards.train_round(grown, settings)
+        if not trained.examples:
+            return set_aside
+        after = shards.losses(trained.model)
+
+    touched = added.join(trained.table, "left").where("is_new OR examples > 0")
+    touched = touched.selectExpr("pos", "is_new IS NOT NULL AS is_new", "examples")
+    losses = local_table(
+        store.spark,
+        [(trained.examples, trained.before.train, after.train)],
+        "examples bigint, mse_before double, mse_after double",
+    )
+    return [
+        *publication(trained.model, run_id=run_id),
+        Note(LAST_RETRAINING, store.version + 1),
+        _logged(store, run_id, "model_changes", touched),
+        _logged(store, run_id, "retraining_losses", losses),
+        *set_aside,
+    ]
+
+
+def refresh(store: Store, markers: DataFrame, run_id: str) -> list[Change]:
+    """Draw a new list for each user in ``markers``, and report those who cannot be ranked."""
+    queued, model = concurrently(
+        store.spark,
+        lambda: Lookup.of(compact_queue(markers).drop("pos"), "user_id"),
+        lambda: current_model(store),
+    )
+    if not queued.rows:
+        return []
+    users = store.read("users")
+    profiles = queued.join(viewers(users, store.read("seen_lists"), model, only=queued))
+    lists = draw_lists(best_movies(profiles, store.read("movies"), model), seed_of("lists", run_id))
+    scores = "transform(rec, movie -> scores[int(array_position(ids, movie)) - 1]) AS scores"
+    lists = materialize(
+        lists.selectExpr("user_id", "pos", "markers", "size(pool) AS pool_size", "rec", scores)
+    )
+    skipped = queue_status(queued.table, users, model).where("status != 'ready'")
+    previous = store.note(LAST_REFRESH, _NEVER)["version"]
+    return [
+        Upsert("recommendations", lists.select("user_id", "rec")),
+        _logged(store, run_id, "refreshed_lists", lists),
+        _logged(store, run_id, "unrefreshed_users", skipped),
+        Note(LAST_REFRESH, {"previous": previous, "version": store.version + 1}),
+    ]
+
+
+def retrain_from_queue(store: Store, run_id: str) -> None:
+    """Publish a model that has learned the waiting examples, and consume them in the same commit."""
+    backlog = store.backlog("pending_examples")
+    if backlog.files:
+        store.commit(f"retrain {run_id}", *retrain(store, backlog.rows, run_id), backlog)
+
+
+def refresh_from_queue(store: Store, run_id: str) -> None:
+    """Replace the waiting users' lists, and consume their markers in the same commit."""
+    backlog = store.backlog("refresh_queue")
+    if backlog.files:
+        store.commit(f"refresh {run_id}", *refresh(store, backlog.rows, run_id), backlog)
+
+
+def latest_refresh(store: Store) -> DataFrame:
+    """The lists that the most recent refresh drew."""
+    version = store.note(LAST_REFRESH, _NEVER)["version"]
+    return read_log(store, "refreshed_lists").where(f"version = {version}")
+
+
+def model_changes(store: Store, first: int = 0, last: int | None = None) -> DataFrame:
+    """Per position, whether retraining added it and how many examples held it, in these versions."""
+    versions = f"version BETWEEN {first} AND {store.version if last is None else last}"
+    by_position = read_log(store, "model_changes").where(versions).groupBy("pos")
+    return by_position.agg(*named(is_new="any(is_new)", examples="sum(examples)"))
+
+
+def changes_behind_latest_refresh(store: Store) -> DataFrame:
+    """What the model had learned between the last two refreshes."""
+    versions = store.note(LAST_REFRESH, _NEVER)
+    return model_changes(store, versions["previous"], versions["version"])
+
+
+def with_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Put ``is_new`` and ``examples`` of each row's ``pos`` right after its ``key``."""
+    return rows.join(changes, "pos", "left").selectExpr(
+        key,
+        "coalesce(is_new, false) AS is_new",
+        "coalesce(examples, 0) AS examples",
+        *(name for name in rows.columns if name not in (key, "pos")),
+    )
+
+
+def _last_id(store: Store, table: str, column: str) -> int:
+    """The highest id in use. Only the first ingestion has to scan for it."""
+    last = store.note(f"last_{column}")
+    if last is None:
+        (last,) = store.read(table).selectExpr(f"coalesce(max({column}), 0)").first()
+    return last
+
+
+def _logged(store: Store, run_id: str, table: str, rows: DataFrame) -> Append:
+    stamps = {"run_id": F.lit(run_id), "version": F.lit(store.version + 1)}
+    return Append(table, rows.withColumns(stamps))
