@@ -37,7 +37,8 @@ def example_loss(loss: str, score: str = "score", label: str = "label") -> str:
         return f"pow({score} - {label}, 2)"
     low, high = double(PROBABILITY_MARGIN), double(1 - PROBABILITY_MARGIN)
     clipped = f"least(greatest({probability(score)}, {low}), {high})"
-    return f"if({score} IS NULL, NULL, -ln(if({label} > 0, {clipped}, 1D - {clipped})))"
+    surprise = f"-ln(if({label} > 0, {clipped}, 1D - {clipped}))"
+    return f"if({score} IS NULL OR {label} IS NULL, NULL, {surprise})"
 
 
 def loss_derivative(loss: str, score: str = "score", label: str = "label") -> str:

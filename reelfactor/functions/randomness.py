@@ -23,11 +23,13 @@ def draw_places(size: str, count: int, key: str, seed: int) -> str:
     This is Floyd's sampler (Bentley and Floyd, "A Sample of Brilliance", 1987), whose cost
     depends on ``count`` alone and not on the size of the pool.
     """
-    pick = f"int(pmod(xxhash64({seed}L, {key}, top), top + 1))"
-    tops = f"if({size} > 0, sequence(greatest({size} - {count}, 0), {size} - 1), array())"
+    lowest_top = f"greatest({size} - {count}, 0)"
+    tops = f"if({size} > 0, sequence({lowest_top}, {size} - 1), array())"
+    picks = f"transform({tops}, top -> int(pmod(xxhash64({seed}L, {key}, top), top + 1)))"
+    top = f"{lowest_top} + array_size(drawn)"
     return (
-        f"aggregate({tops}, CAST(array() AS array<int>), (drawn, top) -> array_insert(drawn,"
-        f" int(array_position(drawn, {pick})) + 1, if(array_contains(drawn, {pick}), top, {pick})))"
+        f"aggregate({picks}, CAST(array() AS array<int>), (drawn, pick) -> array_insert(drawn,"
+        f" int(array_position(drawn, pick)) + 1, if(array_contains(drawn, pick), {top}, pick)))"
     )
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelfactor.functions.losses import PROBABILITY_MARGIN, SQUARED
-from reelfactor.operators.arrow_lists import elements, from_matrix, lengths, to_matrix
+from reelfactor.operators.arrow_lists import elements, from_matrix, lengths, places_in, to_matrix
 from reelfactor.operators.model import INTERCEPT
 
 SHARD_MODEL_SCHEMA = "shard bigint, pos bigint, w double, v array<double>"
@@ -63,18 +63,19 @@ def summed_moves(examples: pa.Table, weights: pa.Table, spec: Pass) -> pa.Table:
     size = len(block.positions)
     moved = block.train() - block.start[block.slot_row]
     moves = np.stack([np.bincount(block.slot_row, column, size) for column in moved.T], axis=1)
+    holders = np.bincount(block.slot_row, minlength=size)
     losses, on_intercept = block.losses(), block.positions == INTERCEPT
     return pa.table(
         {
             "pos": block.positions,
             "moves": from_matrix(moves.astype(np.float64)),
-            "shards": np.bincount(block.slot_row, minlength=size),
+            "shards": holders,
             "examples": np.bincount(block.row[block.entry_trains], minlength=size),
             "held_out": np.where(on_intercept, block.validates.sum(), 0),
             "train_loss": np.where(on_intercept, losses[block.trains].sum(), 0.0),
             "val_loss": np.where(on_intercept, losses[block.validates].sum(), 0.0),
         }
-    )
+    ).filter(on_intercept | (holders > 0))
 
 
 class _Block:
@@ -87,7 +88,6 @@ class _Block:
     def __init__(self, examples: pa.Table, weights: pa.Table, spec: Pass):
         self.spec = spec
         examples = examples.sort_by([("shard", "ascending"), ("example_id", "ascending")])
-        weights = weights.sort_by("pos")
         self.positions = np.append(INTERCEPT, weights["pos"].to_numpy())
         self.start = np.zeros((len(self.positions), spec.k + 1))
         self.start[:, 0] = np.append(spec.intercept, weights["w"].to_numpy())
@@ -101,9 +101,9 @@ class _Block:
         self.value.clip(-_VALUE_LIMIT, _VALUE_LIMIT, out=self.value)
         self.length = features + 1
         self.first = _offsets(self.length)[:-1]
-        self.row = np.searchsorted(self.positions, pos, side="right") - 1
+        self.row = places_in(pos, self.positions)
 
-        scorable = np.logical_and.reduceat(self.positions[self.row] == pos, self.first)
+        scorable = np.logical_and.reduceat(self.row >= 0, self.first)
         held_out = examples["held_out"].to_numpy()
         self.trains, self.validates = scorable & ~held_out, scorable & held_out
         self.entry_trains = self.trains.repeat(self.length)
@@ -111,13 +111,12 @@ class _Block:
 
     def _assign_slots(self) -> None:
         shards, lane = np.unique(self.shard, return_inverse=True)
-        copies = lane.repeat(self.length) * len(self.positions) + self.row
+        copies = (lane * len(self.positions)).repeat(self.length) + self.row
+        slots = pa.array(copies[self.entry_trains]).dictionary_encode()
         self.slot = np.zeros_like(self.row)
-        used, self.slot[self.entry_trains] = np.unique(
-            copies[self.entry_trains], return_inverse=True
-        )
-        self.slot_shard = shards[used // len(self.positions)]
-        self.slot_row = used % len(self.positions)
+        self.slot[self.entry_trains] = slots.indices.to_numpy()
+        slot_lane, self.slot_row = np.divmod(slots.dictionary.to_numpy(), len(self.positions))
+        self.slot_shard = shards[slot_lane]
 
     def losses(self) -> np.ndarray:
         """Each example's loss under the incoming model."""
@@ -146,7 +145,8 @@ class _Block:
         training = np.flatnonzero(self.trains)
         if not len(training):
             return
-        shards, first, sizes = np.unique(self.shard[training], return_index=True, return_counts=True)
+        shards, sizes = np.unique(self.shard[training], return_counts=True)
+        first = _offsets(sizes)[:-1]
         step = np.arange(len(training)) - first.repeat(sizes)
         by_step, step_sizes = np.argsort(step, kind="stable"), np.bincount(step)
         cuts = np.arange(0, len(step_sizes), max(1, _RUN_EXAMPLES // len(shards)))[1:]
@@ -176,7 +176,7 @@ class _Block:
         term_share = np.append(1.0, np.full(self.spec.k, 0.5))
         # Writing whole rows as opaque records is several times faster than fancy indexing.
         record = np.dtype((np.void, 8 * width))
-        parameter_records, gradient_records = parameters.view(record), squared_gradients.view(record)
+        stored_rows, stored_history = parameters.view(record), squared_gradients.view(record)
 
         length, label = self.length[visits], self.label[visits]
         entry_at, example_at = _offsets(length), _offsets(step_sizes)
@@ -204,8 +204,8 @@ class _Block:
             history += gradient * gradient
             gradient /= np.sqrt(history)
             rows -= rate * gradient
-            gradient_records.put(slot, history.view(record))
-            parameter_records.put(slot, rows.view(record))
+            stored_history.put(slot, history.view(record))
+            stored_rows.put(slot, rows.view(record))
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def elements(lists: pa.ChunkedArray) -> np.ndarray:
@@ -14,6 +15,11 @@ def lengths(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().value_lengths().to_numpy().astype(np.int64)
 
 
+def places_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each of ``values`` stands in ``known``, or -1. Hashing beats a binary search here."""
+    return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy().astype(np.int64)
+
+
 def to_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     return elements(lists).reshape(-1, width)
 

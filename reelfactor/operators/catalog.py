@@ -33,11 +33,9 @@ def parse_features(movies: DataFrame) -> DataFrame:
     A movie is usable if its texts give well-formed features; otherwise both lists are null.
     The texts stay as ``pos_text`` and ``val_text``.
     """
+    pos, val = _parse_list("pos", parse_position), _parse_list("val", parse_number)
     parsed = movies.selectExpr(
-        "* EXCEPT (pos, val)",
-        "pos AS pos_text",
-        "val AS val_text",
-        evaluated_once(pos=_parse_list("pos", parse_position), val=_parse_list("val", parse_number)),
+        "* EXCEPT (pos, val)", "pos pos_text", "val val_text", evaluated_once(pos=pos, val=val)
     )
     return parsed.selectExpr("*", f"{well_formed()} AS usable").selectExpr(
         "* EXCEPT (pos, val)", "if(usable, pos, NULL) AS pos", "if(usable, val, NULL) AS val"

@@ -12,7 +12,7 @@ from reelfactor.operators.catalog import movie_genres, usable_movies
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.model import Model
 from reelfactor.operators.ordering import running_totals
-from reelfactor.operators.scoring import PairScorer, score_sparse
+from reelfactor.operators.scoring import score_sparse
 from reelfactor.session import concurrently
 
 # The quantile sketch misplaces a value by at most 1/500 of the rows.
@@ -51,18 +51,17 @@ def error_quantiles(scored: DataFrame) -> DataFrame:
     )
 
 
-def monthly_comparison(ratings: DataFrame, current: PairScorer, archived: PairScorer) -> DataFrame:
-    """Two models' errors, and how far apart they are, on the ratings that both can score."""
-    scored = current.score(ratings.where(finite("rating")), "current")
+def monthly_comparison(scored: DataFrame) -> DataFrame:
+    """The errors of ``score`` and ``archived``, and their distance, where ratings have both."""
     return (
-        archived.score(scored, "archived")
+        scored.where("archived IS NOT NULL")
         .groupBy(*named(month=utc_month("ts")))
         .agg(
             *named(
                 examples="count(*)",
-                current_mse=f"avg({example_loss(SQUARED, 'current', 'rating')})",
-                archived_mse=f"avg({example_loss(SQUARED, 'archived', 'rating')})",
-                mean_shift="avg(abs(current - archived))",
+                current_mse=f"avg({example_loss(SQUARED)})",
+                archived_mse=f"avg({example_loss(SQUARED, 'archived')})",
+                mean_shift="avg(abs(score - archived))",
             )
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from reelfactor.functions import first_failure
 from reelfactor.functions.features import has_null, has_repeat, well_formed, well_formed_dense
-from reelfactor.functions.losses import signed_label
+from reelfactor.functions.losses import rating_target, signed_label
 from reelfactor.functions.numbers import all_finite, finite
 from reelfactor.operators.catalog import parse_features
 from reelfactor.operators.lookup import Lookup
@@ -46,6 +46,18 @@ def examples_from_ratings(ratings: DataFrame, users: DataFrame, movies: DataFram
     )
 
 
+def training_set(checked: DataFrame, loss: str) -> DataFrame:
+    """The good rows of :func:`examples_from_ratings`, labelled for ``loss``."""
+    return checked.where("status = 'ok'").selectExpr(
+        "rating_id AS example_id", f"{rating_target(loss, 'label')} AS label", "pos", "val"
+    )
+
+
+def rejects(checked: DataFrame) -> DataFrame:
+    """The rows whose ``status`` is not 'ok', with it as their ``reason``."""
+    return checked.where("status != 'ok'").withColumnRenamed("status", "reason")
+
+
 def check_documents(documents: DataFrame, width: int) -> DataFrame:
     """Add ``status``: 'ok', or the first reason why a document is no example of ``width``."""
     status = first_failure(
@@ -77,10 +89,10 @@ def untrainable_examples(examples: DataFrame, known: Lookup) -> DataFrame:
     return invalid.union(unknown.distinct())
 
 
-def newcomer_positions(examples: DataFrame, known: Lookup, users: DataFrame) -> DataFrame:
+def newcomer_positions(valid: DataFrame, known: Lookup, users: DataFrame) -> DataFrame:
     """The users' positions whose absence from ``known`` is all that blocks some valid example."""
     registered = Lookup.of(users.selectExpr("pos", "true AS registered").distinct(), "pos")
-    held = examples.where(IS_VALID).selectExpr("example_id", "explode(pos) AS pos")
+    held = valid.selectExpr("example_id", "explode(pos) AS pos")
     missing = registered.join(known.join(held, "left_anti"), "left")
     curable = "every(registered IS NOT NULL) OVER (PARTITION BY example_id) AS curable"
     return missing.selectExpr("pos", curable).where("curable")

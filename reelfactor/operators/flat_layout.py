@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from reelfactor.functions import first_failure, named
 from reelfactor.functions.features import vector
-from reelfactor.functions.numbers import all_finite
+from reelfactor.functions.numbers import all_finite, double
 from reelfactor.operators.model import INTERCEPT, Model
 
 
@@ -23,6 +23,20 @@ def flatten(model: Model) -> DataFrame:
     return factors.union(linear)
 
 
+def pack_blocks(model: Model, block_size: int) -> DataFrame:
+    """Cut the model into blocks, which end at every gap and every multiple of ``block_size``."""
+    # A position less its rank is the same all along a run of consecutive positions.
+    run = "pos - row_number() OVER (PARTITION BY stretch ORDER BY pos) AS run"
+    blocks = (
+        model.weights.selectExpr("*", f"pos div {block_size} AS stretch")
+        .selectExpr("*", run)
+        .groupBy("stretch", "run")
+        .agg(*named(first_pos="min(pos)", rows="sort_array(collect_list(struct(pos, w, v)))"))
+    )
+    linear = f"array_append(rows.w, {double(model.intercept)})"
+    return blocks.selectExpr("first_pos", "flatten(rows.v) AS w", f"{linear} AS b")
+
+
 def check_blocks(blocks: DataFrame, k: int) -> DataFrame:
     """Add ``status``: 'ok', or why the block cannot be read."""
     status = first_failure(

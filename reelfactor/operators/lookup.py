@@ -13,7 +13,8 @@ from reelfactor.session import measure
 BROADCAST_SETTING = "spark.reelfactor.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-_SKEW_SAMPLE = 0.01
+SAMPLE_SHARE = 0.01
+_MOST_POPULAR_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,8 @@ class Lookup:
 
     Catalyst's estimate of a join's or an aggregate's size is far too high to broadcast on, and
     adaptive execution learns the truth only after it has begun to shuffle the large side too.
-    Measuring first spares that shuffle.
+    Measuring first spares that shuffle. Of a table beyond the broadcast limit, only the rows of
+    the most used keys are broadcast, which keeps every hot key out of the shuffle.
     """
 
     table: DataFrame
@@ -36,35 +38,50 @@ class Lookup:
         table, measured = measure(table, rows="count(*)", size=size)
         return cls(table, key, **measured)
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= self._broadcast_limit()
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts.join(table)`` for an inner or any left join, however skewed ``facts`` is."""
-        limit = facts.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        if self.size <= int(limit):
+        if self.is_small:
             return facts.join(F.broadcast(self.table), self.key, how)
-        if facts.isStreaming:
-            # A stream cannot be sampled ahead; its source's batch limit bounds a hot key.
-            return facts.join(self.table, self.key, how)
-        return self._salted_join(facts, how)
-
-    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
-        """Spread each hot key over as many shuffle partitions as its share of the rows fills."""
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sampled = facts.select(self.key).sample(_SKEW_SAMPLE, seed=0).groupBy(self.key).count()
-        sampled, measured = measure(sampled, total="coalesce(sum(count), 1)")
-        # Fewer keys than there are partitions can each fill more than one partition.
-        hot_keys = F.broadcast(
-            sampled.selectExpr(
-                self.key, f"int(ceil(count * {partitions} / {measured['total']})) AS _salts"
-            ).where("_salts > 1")
-        )
-        salts = f"if({self.key} IS NULL, {partitions}, coalesce(_salts, 1))"
-        left = facts.join(hot_keys, self.key, "left").selectExpr(
-            "* EXCEPT (_salts)", f"spark_partition_id() % {salts} AS _salt"
-        )
-        right = self.table.join(hot_keys, self.key, "left").selectExpr(
-            "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
-        )
-        return left.join(right, [self.key, "_salt"], how).drop("_salt")
+        # A stream cannot be sampled ahead; its source's batch limit bounds a hot key.
+        if not facts.isStreaming:
+            keys = self._popular_keys(facts)
+            popular = keys.is_small and Lookup.of(keys.join(self.table, "left_semi"), self.key)
+            if popular and popular.is_small:
+                return self._split_join(keys.join(facts, "left"), popular, how)
+        return facts.join(self.table, self.key, how)
+
+    def _popular_keys(self, facts: DataFrame) -> Lookup:
+        """The keys that each hold over 1/room of a sample, of which there are fewer than room."""
+        # Popular keys may have larger rows than others, so they get a quarter of the budget.
+        room = min(self._broadcast_limit() * self.rows // (4 * self.size + 1), _MOST_POPULAR_KEYS)
+        counts = facts.select(self.key).sample(SAMPLE_SHARE, seed=0).groupBy(self.key).count()
+        counts, measured = measure(counts, total="coalesce(sum(count), 0)")
+        popular = counts.where(f"count * {room} > {measured['total']}")
+        return Lookup.of(popular.selectExpr(self.key, "true AS _popular"), self.key)
+
+    def _split_join(self, marked: DataFrame, popular: Lookup, how: str) -> DataFrame:
+        """Join the rows of popular and null keys where they are, and shuffle only the others."""
+        stays = f"(_popular IS NOT NULL OR {self.key} IS NULL)"
+        in_place = popular.join(marked.where(stays).drop("_popular"), how)
+        shuffled = marked.where(f"NOT {stays}").drop("_popular").join(self.table, self.key, how)
+        return in_place.union(shuffled)
+
+    def _broadcast_limit(self) -> int:
+        conf = self.table.sparkSession.conf
+        return int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def not_yet_in(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` whose unique ``key`` a much longer ``history`` lacks.
+
+    The history is only scanned against the batch's keys, so it is not shuffled for every batch.
+    """
+    repeated = Lookup.of(batch.select(key), key).join(history.select(key), "left_semi")
+    return batch.join(repeated, key, "left_anti")
 
 
 def _row_bytes(schema: StructType) -> str:

@@ -102,9 +102,8 @@ def threshold_table(scored: DataFrame, levels_per_unit: int) -> DataFrame:
 
 def _curve(scored: DataFrame, level: str) -> DataFrame:
     """What calling everything at or above each level positive would achieve."""
-    levels, totals = running_totals(
-        _class_counts(scored, level), ["-double(level)"], true_pos="positives", false_pos="negatives"
-    )
+    levels, downwards = _class_counts(scored, level), ["-double(level)"]
+    levels, totals = running_totals(levels, downwards, true_pos="positives", false_pos="negatives")
     return levels.selectExpr(
         "*",
         "true_pos / (true_pos + false_pos) AS precision",

@@ -51,9 +51,12 @@ def best_movies(
     approximate: bool = False,
 ) -> DataFrame:
     """For each row of user ``profiles``, the ``ids`` and ``scores`` of the best candidates."""
-    offers = _with_intercept(movie_profiles(candidates(movies), model), model)
-    sides = _measured(profiles, "user_id", offers, "movie_id")
-    return best_matches(*sides, model.k, limit, approximate)
+    by_user, by_movie = concurrently(
+        profiles.sparkSession,
+        lambda: Lookup.of(profiles, "user_id"),
+        lambda: _candidate_profiles(movies, model),
+    )
+    return best_matches(by_user, by_movie, model.k, limit, approximate)
 
 
 def draw_lists(best: DataFrame, seed: int, size: int = LIST_SIZE) -> DataFrame:
@@ -70,11 +73,12 @@ def liked_movie_ranks(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, model: Model, limit: int = BEST_MOVIES
 ) -> DataFrame:
     """Per user, the recall and NDCG of their best movies against the candidates that they liked."""
-    offers = Lookup.of(_with_intercept(movie_profiles(candidates(movies), model), model), "movie_id")
+    by_movie = _candidate_profiles(movies, model)
     likes = ratings.where(f"{finite('rating')} AND rating >= {LIKED_RATING}")
-    likes = offers.join(likes, "left_semi").groupBy("user_id")
-    fans = user_profiles(users, model).join(likes.agg(*named(likes="collect_set(movie_id)")), "user_id")
-    best = best_matches(Lookup.of(fans, "user_id"), offers, model.k, limit)
+    likes = by_movie.join(likes, "left_semi").groupBy("user_id")
+    likes = likes.agg(*named(likes="collect_set(movie_id)"))
+    by_user = Lookup.of(user_profiles(users, model).join(likes, "user_id"), "user_id")
+    best = best_matches(by_user, by_movie, model.k, limit)
     ranks = "transform(array_intersect(ids, likes), hit -> int(array_position(ids, hit)))"
 
     def gain(of_ranks: str) -> str:
@@ -101,9 +105,13 @@ def nearest_movies(movies: DataFrame, model: Model, limit: int) -> DataFrame:
         unit = vector(model.k, lambda index: f"vector[{index}] / length")
         return profiles.selectExpr("movie_id", "0D AS bias", f"{unit} AS vector")
 
-    others = directions(candidates(movies)).selectExpr("*", "array(movie_id) AS barred")
-    sides = _measured(directions(usable_movies(movies)), "movie_id", others, "movie_id")
-    pairs = ranked_pairs(best_matches(*sides, model.k, limit), "similar_movie_id")
+    not_itself = "array(movie_id) AS barred"
+    every_movie, others = concurrently(
+        movies.sparkSession,
+        lambda: Lookup.of(directions(usable_movies(movies)), "movie_id"),
+        lambda: Lookup.of(directions(candidates(movies)).selectExpr("*", not_itself), "movie_id"),
+    )
+    pairs = ranked_pairs(best_matches(every_movie, others, model.k, limit), "similar_movie_id")
     return pairs.withColumnRenamed("score", "cosine")
 
 
@@ -111,20 +119,20 @@ def keenest_users(
     users: DataFrame, movies: DataFrame, seen_lists: DataFrame, model: Model, limit: int
 ) -> DataFrame:
     """(movie_id, user_id, rank, score): for each candidate, its best users who have not seen it."""
-    audience = viewers(users, seen_lists, model).selectExpr(
-        "user_id", f"bias + {double(model.intercept)} AS bias", "vector", "seen AS barred"
-    )
-    sides = _measured(movie_profiles(candidates(movies), model), "movie_id", audience, "user_id")
-    return ranked_pairs(best_matches(*sides, model.k, limit), "user_id")
 
+    def audience() -> Lookup:
+        everyone = viewers(users, seen_lists, model).drop("pos")
+        return Lookup.of(everyone.withColumnRenamed("seen", "barred"), "user_id")
 
-def _with_intercept(profiles: DataFrame, model: Model) -> DataFrame:
-    return profiles.selectExpr("movie_id", f"bias + {double(model.intercept)} AS bias", "vector")
+    by_movie, by_user = concurrently(
+        movies.sparkSession, lambda: _candidate_profiles(movies, model), audience
+    )
+    return ranked_pairs(best_matches(by_movie, by_user, model.k, limit), "user_id")
 
 
-def _measured(seekers: DataFrame, seeker_key: str, offers: DataFrame, offer_key: str) -> list[Lookup]:
-    return concurrently(
-        seekers.sparkSession,
-        lambda: Lookup.of(seekers, seeker_key),
-        lambda: Lookup.of(offers, offer_key),
+def _candidate_profiles(movies: DataFrame, model: Model) -> Lookup:
+    """Each bias includes the intercept, so that a match with a user is the whole score."""
+    profiles = movie_profiles(candidates(movies), model).selectExpr(
+        "movie_id", f"bias + {double(model.intercept)} AS bias", "vector"
     )
+    return Lookup.of(profiles, "movie_id")

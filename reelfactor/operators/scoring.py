@@ -8,8 +8,8 @@ a rating costs k multiplications however many features its movie has.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -103,44 +103,44 @@ def user_profiles(users: DataFrame, model: Model) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class PairScorer:
-    """Scores rows that name a user and a movie, from profiles computed once."""
-
-    model: Model
-    users: Lookup
-    movies: Lookup
+def score_pairs(
+    pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "inner", **models: Model
+) -> DataFrame:
+    """Add a column per keyword to rows (user_id, movie_id): their score under that model.
 
-    @classmethod
-    def of(cls, model: Model, users: DataFrame, movies: DataFrame) -> PairScorer:
-        def side(profiles: DataFrame, kind: str) -> Lookup:
-            columns = f"{kind}_id", f"bias AS {kind}_bias", f"vector AS {kind}_vector"
-            return Lookup.of(profiles.selectExpr(*columns), f"{kind}_id")
+    Pairs that the first model cannot score are dropped, or get null if ``how`` is 'left'. All
+    models' profiles travel together, so the pairs are joined only once with each side.
+    """
 
-        by_user, by_movie = concurrently(
-            users.sparkSession,
-            lambda: side(user_profiles(users, model), "user"),
-            lambda: side(movie_profiles(usable_movies(movies), model), "movie"),
-        )
-        return cls(model, by_user, by_movie)
-
-    def score(self, pairs: DataFrame, column: str = "score", how: str = "inner") -> DataFrame:
-        """Add the score. Pairs that cannot be scored go, or get null if ``how`` is 'left'."""
-        affinity = dot("user_vector", "movie_vector", self.model.k)
-        return self.movies.join(self.users.join(pairs, how), how).selectExpr(
-            *pairs.columns,
-            f"{double(self.model.intercept)} + user_bias + movie_bias + {affinity} AS {column}",
+    def side(kind: str, profiles: Callable[[Model], DataFrame]) -> Lookup:
+        key = f"{kind}_id"
+        tables = (
+            profiles(model).selectExpr(key, f"bias {name}_{kind}_bias", f"vector {name}_{kind}")
+            for name, model in models.items()
         )
+        return Lookup.of(reduce(lambda left, right: left.join(right, key, "left"), tables), key)
+
+    by_user, by_movie = concurrently(
+        pairs.sparkSession,
+        lambda: side("user", partial(user_profiles, users)),
+        lambda: side("movie", partial(movie_profiles, usable_movies(movies))),
+    )
+    scores = (
+        f"{double(model.intercept)} + {name}_user_bias + {name}_movie_bias"
+        f" + {dot(f'{name}_user', f'{name}_movie', model.k)} AS {name}"
+        for name, model in models.items()
+    )
+    return by_movie.join(by_user.join(pairs, how), how).selectExpr(*pairs.columns, *scores)
 
 
 def score_ratings(
-    ratings: DataFrame, users: DataFrame, movies: DataFrame, model: Model
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, model: Model, **others: Model
 ) -> DataFrame:
-    """The finite ratings that the model can score, with ``score`` and its target as ``label``."""
+    """The finite ratings that ``model`` can score, with ``score`` and its target as ``label``."""
     labelled = ratings.where(finite("rating")).selectExpr(
         "*", f"{rating_target(model.loss, 'rating')} AS label"
     )
-    return PairScorer.of(model, users, movies).score(labelled)
+    return score_pairs(labelled, users, movies, score=model, **others)
 
 
 def _profiles(rows: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:

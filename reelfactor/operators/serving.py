@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelfactor.functions import evaluated_once, first_failure, named
 from reelfactor.functions.features import vector
 from reelfactor.functions.numbers import finite_or_null
-from reelfactor.functions.randomness import draw, draw_places
+from reelfactor.functions.randomness import draw_places
 from reelfactor.functions.times import utc_day
 from reelfactor.operators.catalog import known_movies, top_rated
 from reelfactor.operators.lookup import Lookup
@@ -16,7 +16,7 @@ from reelfactor.operators.ordering import numbered
 from reelfactor.operators.seen import seen_sets, with_seen
 from reelfactor.operators.users import name_owners
 from reelfactor.policy import PAGE_SIZE
-from reelfactor.session import concurrently
+from reelfactor.session import concurrently, parallelism
 
 # A cold-start pool of up to this many movies is written into the query as a constant.
 INLINE_POOL = 20_000
@@ -61,17 +61,20 @@ def answer_requests(
     A page is drawn from the user's list or, without one, from the top-rated movies. The draw
     depends on the request id, so reloading gives a new page and a replay gives the same one.
     """
-    directory, (cold_size, cold_pages) = concurrently(
+    directory, cold_pool = concurrently(
         requests.sparkSession,
         lambda: list_directory(users, recommendations, movies),
-        lambda: _with_cold_page(requests, top_rated(movies), seed, size),
+        lambda: _ColdStartPool(top_rated(movies)),
     )
-    return directory.join(cold_pages, "left").selectExpr(
+    pool_size = f"coalesce(array_size(pool), {cold_pool.size}) AS pool_size"
+    places = evaluated_once(places=draw_places("pool_size", size, "request_id", seed))
+    drawn = directory.join(requests, "left").selectExpr("*", pool_size).selectExpr("*", places)
+    return cold_pool.with_page(drawn, size).selectExpr(
         "request_id",
         "user_id",
         "if(pool IS NULL, 'cold_start', 'personal') AS source",
-        f"coalesce(array_size(pool), {cold_size}) AS pool_size",
-        f"if(pool IS NULL, cold_page, {draw('pool', size, 'request_id', seed)}) AS movie_ids",
+        "pool_size",
+        "if(pool IS NULL, cold_page, transform(places, place -> pool[place])) AS movie_ids",
     )
 
 
@@ -85,7 +88,9 @@ def answer_cards(answers: DataFrame, cards: Lookup) -> DataFrame:
 
 def list_cards(recommendations: DataFrame, cards: Lookup) -> DataFrame:
     """One card per user and distinct known movie in their list; ``slot`` is its first place."""
-    slots = recommendations.selectExpr("*", "explode(array_distinct(rec)) AS movie_id").selectExpr(
+    # Cards are a hundred times the size of the lists, so a file split of lists is too large a task.
+    lists = recommendations.repartition(parallelism(recommendations.sparkSession), "user_id")
+    slots = lists.selectExpr("*", "explode(array_distinct(rec)) AS movie_id").selectExpr(
         "user_id", "movie_id", "int(array_position(rec, movie_id)) AS slot"
     )
     return cards.join(slots).selectExpr("user_id", "* EXCEPT (user_id)")
@@ -105,7 +110,7 @@ def daily_outcomes(requests: DataFrame, directory: Lookup) -> DataFrame:
 def histories(
     names: DataFrame, users: DataFrame, ratings: DataFrame, movies: DataFrame
 ) -> DataFrame:
-    """(user_name, rating_id, title, rating) for every rating by the users that ``names`` asks for."""
+    """(user_name, rating_id, title, rating) for every rating by the users in ``names``."""
     asked = name_owners(users).join(names.select("user_name").distinct(), "user_name", "left_semi")
     by_user, by_movie = concurrently(
         names.sparkSession,
@@ -117,23 +122,24 @@ def histories(
     )
 
 
-def _with_cold_page(
-    requests: DataFrame, pool: DataFrame, seed: int, size: int
-) -> tuple[int, DataFrame]:
-    """The pool's size, and the requests with ``cold_page``. Both ways draw the same movies."""
-    ids = sorted(row.movie_id for row in pool.take(INLINE_POOL + 1))
-    if len(ids) <= INLINE_POOL:
-        constant = f"CAST(array_remove(split('{' '.join(map(str, ids))}', ' '), '') AS array<long>)"
-        places = draw_places(str(len(ids)), size, "request_id", seed)
-        page = f"transform({places}, place -> {constant}[place])"
-        return len(ids), requests.selectExpr("*", f"{page} AS cold_page")
-
-    pool, count = numbered(pool, ["movie_id"])
-    slots = min(size, count)
-    places = draw_places(str(count), size, "request_id", seed)
-    drawn = requests.selectExpr("*", evaluated_once(places=places))
-    for slot in range(slots):
-        movie = pool.selectExpr(f"int(number - 1) AS place_{slot}", f"movie_id AS movie_{slot}")
-        drawn = drawn.join(movie, F.expr(f"places[{slot}] = place_{slot}"))
-    page = vector(slots, lambda slot: f"movie_{slot}")
-    return count, drawn.selectExpr(*requests.columns, f"{page} AS cold_page")
+class _ColdStartPool:
+    """The top-rated movies in order of their ids: a constant if they are few, else a table."""
+
+    def __init__(self, movies: DataFrame):
+        self._ids = sorted(row.movie_id for row in movies.take(INLINE_POOL + 1))
+        self._table, self.size = None, len(self._ids)
+        if self.size > INLINE_POOL:
+            self._table, self.size = numbered(movies, ["movie_id"])
+
+    def with_page(self, drawn: DataFrame, size: int) -> DataFrame:
+        """Add ``cold_page``, the movies at each request's ``places``."""
+        if self._table is None:
+            ids = f"try_cast(split('{' '.join(map(str, self._ids))}', ' ') AS array<bigint>)"
+            return drawn.selectExpr("*", f"transform(places, at -> get({ids}, at)) AS cold_page")
+        slots = min(size, self.size)
+        for slot in range(slots):
+            # Personal requests need no match, and would all ask for the same few places.
+            place = f"if(pool IS NULL, places[{slot}], pmod(xxhash64(request_id), {self.size}))"
+            movie = self._table.selectExpr(f"number - 1 AS at_{slot}", f"movie_id AS movie_{slot}")
+            drawn = drawn.join(movie, F.expr(f"{place} = at_{slot}"))
+        return drawn.selectExpr("*", f"{vector(slots, 'movie_{}'.format)} AS cold_page")

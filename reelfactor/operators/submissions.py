@@ -13,11 +13,29 @@ from reelfactor.operators.catalog import title_directory
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.ordering import numbered
 from reelfactor.operators.users import name_directory, register
-from reelfactor.session import concurrently
+from reelfactor.session import concurrently, materialize
 
 IS_ACCEPTED = "status = 'accepted'"
 
 
+class Directories(NamedTuple):
+    """What typed titles and names resolve to."""
+
+    titles: Lookup
+    names: Lookup
+
+    @classmethod
+    def of(cls, users: DataFrame, movies: DataFrame) -> Directories:
+        renamed = {"pos": "user_pos", "val": "user_val"}
+        return cls._make(
+            concurrently(
+                users.sparkSession,
+                lambda: Lookup.of(title_directory(movies).drop("entries"), "title"),
+                lambda: Lookup.of(name_directory(users).withColumnsRenamed(renamed), "user_name"),
+            )
+        )
+
+
 class Admission(NamedTuple):
     """``ratings`` has one row per accepted submission, with ``number`` counting them in order."""
 
@@ -32,18 +50,11 @@ def rating_requests(requests: DataFrame) -> DataFrame:
     return requests.where("route = 'new_rating'")
 
 
-def check_submissions(submissions: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def check_submissions(submissions: DataFrame, directories: Directories) -> DataFrame:
     """Add ``status``, the rating as the number ``stars``, the movie and, if registered, the user.
 
     A rating has no range check, because the form sets no upper limit.
     """
-    titles = title_directory(movies).drop("entries")
-    names = name_directory(users).toDF("user_id", "user_name", "user_pos", "user_val")
-    by_title, by_name = concurrently(
-        submissions.sparkSession,
-        lambda: Lookup.of(titles, "title"),
-        lambda: Lookup.of(names, "user_name"),
-    )
     status = first_failure(
         "accepted",
         no_name="user_name IS NULL",
@@ -52,7 +63,8 @@ def check_submissions(submissions: DataFrame, users: DataFrame, movies: DataFram
         bad_movie="NOT usable",
     )
     typed = submissions.selectExpr("*", f"{parse_number('rating')} AS stars")
-    return by_name.join(by_title.join(typed, "left"), "left").selectExpr("*", f"{status} AS status")
+    resolved = directories.titles.join(directories.names.join(typed, "left"), "left")
+    return resolved.selectExpr("*", f"{status} AS status")
 
 
 def strangers(checked: DataFrame) -> DataFrame:
@@ -84,4 +96,4 @@ def admit(checked: DataFrame, next_free: int) -> Admission:
         "concat(pos, array(coalesce(user_pos, new_id))) AS pos",
         "concat(val, array(coalesce(user_val, 1D))) AS val",
     )
-    return Admission(ratings, accepted, new_users.table, new_users.rows)
+    return Admission(materialize(ratings), accepted, new_users.table, new_users.rows)

@@ -8,7 +8,8 @@ A round sends each task only the model rows that its examples hold, and gets the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
@@ -20,7 +21,7 @@ from reelfactor.functions.numbers import double, floor_div
 from reelfactor.functions.randomness import seed_of
 from reelfactor.operators import adagrad, arrow_lists
 from reelfactor.operators.model import INTERCEPT, Model
-from reelfactor.session import concurrently, measure, ship_with_tasks
+from reelfactor.session import concurrently, cores, deal_out, measure, ship_with_tasks
 
 ship_with_tasks(adagrad, arrow_lists)
 
@@ -35,15 +36,26 @@ MAX_SHARD_EXAMPLES = 25_000
 # Consecutive ids in a shard, where a run must be reproducible from the ids alone.
 ID_RANGE = 1_000
 
-_TALLIES = ("shards", "examples", "held_out", "train_loss", "val_loss")
+# A model up to this size goes to every task whole, which is cheaper than finding out what it needs.
+WHOLE_MODEL_PARAMETERS = 1_000_000
+
+# Every example holds the intercept, so its row has the tallies of the whole round.
+_ON_INTERCEPT = f"coalesce(sum(if(pos = {INTERCEPT}, {{}}, NULL)), 0)"
+_TOTALS = {
+    name: _ON_INTERCEPT.format(name)
+    for name in ("shards", "examples", "held_out", "train_loss", "val_loss")
+}
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """``epochs`` are passes over a shard within one round, in shuffled order or by ascending id.
 
-    With ``min_improvement``, training stops after the first round that lowers the loss by less
-    than that share. The validation loss counts if there is one, else the training loss.
+    Once a round lowers the loss by less than the share ``min_improvement``, the next round is the
+    last. The validation loss counts if there is one, else the training loss.
+
+    All shards normally count equally in the average, so with very many shards a rare feature such
+    as one user hardly moves. ``holders_only`` averages each position over the shards that hold it.
     """
 
     rounds: int = 50
@@ -53,6 +65,7 @@ class TrainingSettings:
     shuffle: bool = True
     seed: int = 0
     min_improvement: float | None = None
+    holders_only: bool = False
 
     def __post_init__(self) -> None:
         if min(self.rounds, self.epochs, self.penalty) < 0 or not self.rate > 0:
@@ -92,11 +105,12 @@ class Snapshots(Protocol):
 
 
 class Shards:
-    """Valid examples (example_id, label, pos, val), divided into shards and cached for training.
+    """Valid examples (example_id, label, pos, val), divided into shards.
 
-    Use it in a ``with`` block. Rows that meet the SQL condition ``held_out`` only validate, and
-    examples with a position that the model lacks take no part. Which shard an example is in
-    decides the result; how shards are bundled into tasks, as *blocks*, does not.
+    Rows that meet the SQL condition ``held_out`` only validate, and examples with a position that
+    the model lacks take no part. Which shard an example is in decides the result; how shards are
+    bundled into tasks, as *blocks*, does not. For more than one pass, use a ``with`` block, which
+    caches the shards.
     """
 
     def __init__(self, examples: DataFrame, shard: str, block: str, blocks: int, held_out: str):
@@ -109,11 +123,11 @@ class Shards:
             "val",
             f"{held_out} AS held_out",
             f"bigint({shard}) AS shard",
-        ).selectExpr("*", f"int(pmod({block}, {blocks})) AS block")
-        placed = placed.repartitionById(blocks, "block")
-        self._examples = placed.sortWithinPartitions("block").persist()
+            f"int(pmod({block}, {blocks})) AS block",
+        )
+        self._examples = deal_out(placed, "block", blocks).sortWithinPartitions("block")
         held = self._examples.selectExpr("block AS holder", "explode(pos) AS pos")
-        self._holdings = held.distinct().persist()
+        self._holdings = held.distinct()
 
     @classmethod
     def at_random(
@@ -133,20 +147,24 @@ class Shards:
         if count is None:
             size = min(max(9 * math.sqrt(training), MIN_SHARD_EXAMPLES), MAX_SHARD_EXAMPLES)
             count = max(needed, math.ceil(training / size))
-        blocks = min(count, max(needed, tasks or _cores(examples)))
+        tasks = tasks or cores(examples.sparkSession)
+        blocks = min(count, tasks * math.ceil(needed / tasks))
         shard = f"pmod(xxhash64({seed}L, example_id), {count})"
-        return cls(examples, shard, "shard", blocks, held_out)
+        return cls(examples, shard, shard, blocks, held_out)
 
     @classmethod
     def by_id_range(cls, examples: DataFrame, held_out: str = "false") -> Shards:
         """Put each run of :data:`ID_RANGE` ids in a shard of its own."""
         training, entries = _size(examples, held_out)
         # Shards this short gain more from sharing a task's steps than from further tasks.
-        worthwhile = min(_cores(examples), math.ceil(training / (8 * ID_RANGE)))
+        worthwhile = min(cores(examples.sparkSession), math.ceil(training / (4 * ID_RANGE)))
         blocks = max(1, worthwhile, math.ceil(entries / BLOCK_ENTRIES))
-        return cls(examples, floor_div("example_id", ID_RANGE), "xxhash64(shard)", blocks, held_out)
+        shard = floor_div("example_id", ID_RANGE)
+        return cls(examples, shard, f"xxhash64({shard})", blocks, held_out)
 
     def __enter__(self) -> Shards:
+        self._examples.persist()
+        self._holdings.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -164,58 +182,48 @@ class Shards:
         A shard that does not hold a position leaves it as it was, so the mean of whole models is
         the old value plus the summed moves over the number of shards.
         """
-        moves = self._moves(model, _pass(model, settings, number))
-        merged = model.weights.unionByName(moves, allowMissingColumns=True).groupBy("pos")
         merged, totals = measure(
-            merged.agg(
-                *named(
-                    w="max(w)",
-                    v=vector(model.k, lambda index: f"max(v[{index}])"),
-                    moves=vector(model.k + 1, lambda index: f"coalesce(sum(moves[{index}]), 0D)"),
-                    **{name: f"coalesce(sum({name}), 0)" for name in _TALLIES},
-                )
-            ),
-            move=_on_intercept("moves[0]"),
-            **{name: _on_intercept(name) for name in _TALLIES},
+            _with_moves(model, self._moves(model, _pass(model, settings, number))),
+            move=_ON_INTERCEPT.format("moves[0]"),
+            **_TOTALS,
         )
-        shards = totals["shards"]
-        if not shards:
+        if not totals["shards"]:
             table = model.rows().selectExpr("pos", "0L AS shards", "0L AS examples", "w", "v")
             return Round(model, table, 0, _mean_losses(totals))
-        table = merged.selectExpr(
-            "pos",
-            "shards",
-            "examples",
-            f"coalesce(w, {double(model.intercept)}) + moves[0] / {shards} AS w",
-            f"{vector(model.k, lambda index: f'v[{index}] + moves[{index + 1}] / {shards}')} AS v",
-        )
-        averaged = replace(
-            model,
-            weights=table.where("pos >= 0").select("pos", "w", "v"),
-            intercept=model.intercept + totals["move"] / shards,
-        )
+        intercept = model.intercept + totals["move"] / totals["shards"]
+        voters = "greatest(shards, 1)" if settings.holders_only else totals["shards"]
+        linear = f"w + moves[0] / {voters}"
+        factors = vector(model.k, lambda index: f"v[{index}] + moves[{index + 1}] / {voters}")
+        weights = merged.where("pos >= 0").selectExpr("pos", f"{linear} AS w", f"{factors} AS v")
+        linear = f"if(pos = {INTERCEPT}, {double(intercept)}, {linear})"
+        table = merged.selectExpr("pos", "shards", "examples", f"{linear} AS w", f"{factors} AS v")
+        averaged = replace(model, weights=weights, intercept=intercept)
         return Round(averaged, table, totals["examples"], _mean_losses(totals))
 
     def losses(self, model: Model) -> Losses:
         """Evaluate ``model`` without training it."""
         moves = self._moves(model, _pass(model, TrainingSettings(epochs=0), number=0))
-        totals = moves.agg(*named(**{name: _on_intercept(name) for name in _TALLIES})).first()
-        return _mean_losses(totals.asDict())
+        return _mean_losses(moves.agg(*named(**_TOTALS)).first().asDict())
 
     def _moves(self, model: Model, spec: adagrad.Pass) -> DataFrame:
         return self._visit(model, adagrad.summed_moves, spec, adagrad.MOVE_SCHEMA)
 
     def _visit(self, model: Model, work: Callable, spec: adagrad.Pass, schema: str) -> DataFrame:
-        # A position has at most one row per block here, so even a ubiquitous one is no hot key.
-        weights = self._holdings.join(model.weights, "pos").repartitionById(self._blocks, "holder")
+        if model.positions * (model.k + 1) <= WHOLE_MODEL_PARAMETERS:
+            everyone = f"explode(sequence(0, {self._blocks - 1})) AS holder"
+            weights = model.weights.selectExpr("*", everyone)
+        else:
+            # A position has one row per block at most, so even a ubiquitous one is no hot key.
+            weights = self._holdings.join(model.weights, "pos")
+        weights = deal_out(weights, "holder", self._blocks)
         together = self._examples.groupBy("block").cogroup(weights.groupBy("holder"))
         return together.applyInArrow(lambda examples, rows: work(examples, rows, spec), schema)
 
 
-def fit(
+def training_rounds(
     shards: Shards, model: Model, settings: TrainingSettings, snapshots: Snapshots | None = None
-) -> Fit:
-    """Train ``model`` for ``settings.rounds`` rounds, or until the loss stops improving.
+) -> Iterator[Fit]:
+    """Yield the starting model and then the model of each round, with the losses so far.
 
     A model's losses are a by-product of the round that starts from it, so only the last model
     needs a pass of its own. With ``snapshots``, each round's model is saved while the next round
@@ -225,7 +233,7 @@ def fit(
     saved = len(history)
 
     def advance() -> tuple[Losses, Model | None]:
-        if len(history) >= settings.rounds:
+        if len(history) >= settings.rounds or has_stalled(history, settings.min_improvement):
             return shards.losses(model), None
         trained = shards.train_round(model, settings, len(history) + 1)
         return trained.before, trained.model
@@ -234,16 +242,23 @@ def fit(
         if snapshots and len(history) > saved:
             snapshots.save(model, history)
 
-    while True:
+    while model is not None:
         (losses, successor), _ = concurrently(shards.spark, advance, keep)
-        history.append(losses)
-        if successor is None or _has_stalled(history, settings.min_improvement):
-            return Fit(model, history)
+        history = [*history, losses]
+        yield Fit(model, history)
         model = successor
 
 
-def _has_stalled(history: list[Losses], min_improvement: float | None) -> bool:
-    if min_improvement is None:
+def fit(
+    shards: Shards, model: Model, settings: TrainingSettings, snapshots: Snapshots | None = None
+) -> Fit:
+    """Run :func:`training_rounds` to its end."""
+    return deque(training_rounds(shards, model, settings, snapshots), maxlen=1).pop()
+
+
+def has_stalled(history: list[Losses], min_improvement: float | None) -> bool:
+    """Whether the latest round improved too little, or there is nothing to train on."""
+    if min_improvement is None or not history:
         return False
     if history[-1].train is None:
         return True
@@ -251,6 +266,19 @@ def _has_stalled(history: list[Losses], min_improvement: float | None) -> bool:
     return len(watched) == 2 and watched[1] > (1 - min_improvement) * watched[0]
 
 
+def _with_moves(model: Model, moves: DataFrame) -> DataFrame:
+    """Each model row next to its moves and tallies, summed over the blocks in one shuffle."""
+    merged = model.weights.unionByName(moves, allowMissingColumns=True).groupBy("pos")
+    return merged.agg(
+        *named(
+            w="max(w)",
+            v=vector(model.k, lambda index: f"max(v[{index}])"),
+            moves=vector(model.k + 1, lambda index: f"coalesce(sum(moves[{index}]), 0D)"),
+            **{name: f"coalesce(sum({name}), 0)" for name in _TOTALS},
+        )
+    )
+
+
 def _pass(model: Model, settings: TrainingSettings, number: int) -> adagrad.Pass:
     seed = seed_of("epochs", settings.seed, number) if settings.shuffle else None
     return adagrad.Pass(
@@ -264,14 +292,6 @@ def _size(examples: DataFrame, held_out: str) -> tuple[int, int]:
     return tuple(size.first())
 
 
-def _cores(frame: DataFrame) -> int:
-    return frame.sparkSession.sparkContext.defaultParallelism
-
-
-def _on_intercept(column: str) -> str:
-    return f"coalesce(sum(if(pos = {INTERCEPT}, {column}, NULL)), 0)"
-
-
 def _mean_losses(totals: dict) -> Losses:
     return Losses(
         totals["train_loss"] / totals["examples"] if totals["examples"] else None,

@@ -14,12 +14,12 @@ from reelfactor.functions.losses import LOGISTIC, SQUARED
 from reelfactor.functions.numbers import finite_or_null
 from reelfactor.operators import metrics
 from reelfactor.operators.examples import signed_dense
-from reelfactor.operators.scoring import PairScorer, score_dense, score_sparse
-from reelfactor.plans.scoring import scored_ratings
+from reelfactor.operators.scoring import score_dense, score_pairs, score_sparse
 from reelfactor.session import concurrently
 from reelfactor.sources.models import current_model
 from reelfactor.sources.schemas import DENSE_WIDTH
 from reelfactor.sources.store import Store
+from reelfactor.steps.views import rating_tables, scored_ratings
 
 
 def fm_evaluate(
@@ -28,19 +28,24 @@ def fm_evaluate(
     """Give a model's mean squared error on the rating log and on the queued examples."""
     store = Store(spark, data_dir, store_dir)
     model = current_model(store, name)
-    ratings = store.read("ratings").selectExpr("*", f"{finite_or_null('rating')} AS label")
-    pending = store.read("pending_examples").selectExpr(
-        "example_id", f"{finite_or_null('label')} AS label", "pos", "val"
-    )
 
     def summary(data_set: str, scored: DataFrame) -> DataFrame:
         return metrics.mean_loss(scored, SQUARED).selectExpr(
             f"'{data_set}' AS data_set", "examples", "skipped", "loss AS mse"
         )
 
-    scorer = PairScorer.of(model, store.read("users"), store.read("movies"))
-    logged = summary("ratings", scorer.score(ratings, how="left"))
-    return logged.union(summary("pending", score_sparse(pending, model)))
+    def on_ratings() -> DataFrame:
+        ratings, users, movies = rating_tables(store)
+        labelled = ratings.selectExpr("*", f"{finite_or_null('rating')} AS label")
+        return summary("ratings", score_pairs(labelled, users, movies, "left", score=model))
+
+    def on_pending() -> DataFrame:
+        label = f"{finite_or_null('label')} AS label"
+        pending = store.read("pending_examples").selectExpr("example_id", label, "pos", "val")
+        return summary("pending", score_sparse(pending, model))
+
+    logged, queued = concurrently(spark, on_ratings, on_pending)
+    return logged.union(queued)
 
 
 def log_loss(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfactor.functions.losses import signed_label
-from reelfactor.operators.examples import (
-    check_dense,
-    check_documents,
-    examples_from_ratings,
-    sort_features,
-)
+from reelfactor.operators.examples import check_dense, check_documents, rejects, sort_features
 from reelfactor.operators.users import feature_space
 from reelfactor.session import concurrently, materialize
 from reelfactor.sources.documents import read_json_documents
 from reelfactor.sources.schemas import DENSE_WIDTH
 from reelfactor.sources.store import Replace, Store
+from reelfactor.steps.fitting import rejected_ratings
+from reelfactor.steps.views import checked_ratings
 
 
 def rating_examples(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -72,19 +69,6 @@ def signed_labels(spark: SparkSession, data_dir: str, store_dir: str | None = No
     )
 
 
-def checked_ratings(store: Store) -> DataFrame:
-    return examples_from_ratings(*map(store.read, ("ratings", "users", "movies")))
-
-
-def rejected_ratings(checked: DataFrame) -> Replace:
-    return Replace("rejected_ratings", rejects(checked.drop("label", "pos", "val")))
-
-
-def rejects(checked: DataFrame) -> DataFrame:
-    """The rows whose ``status`` is not 'ok', with it as their ``reason``."""
-    return checked.where("status != 'ok'").withColumnRenamed("status", "reason")
-
-
 def _with_rejects(key: str, good: DataFrame, rejected: DataFrame) -> DataFrame:
     good = good.selectExpr(key, "'ok' AS status", f"* EXCEPT ({key})")
     return good.unionByName(rejected.selectExpr(key, "reason AS status"), allowMissingColumns=True)

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfactor.operators.audit import inconsistencies
 from reelfactor.operators.seen import merge_seen
-from reelfactor.operators.submissions import check_submissions, rating_requests, strangers
+from reelfactor.operators.submissions import (
+    Directories,
+    check_submissions,
+    rating_requests,
+    strangers,
+)
 from reelfactor.operators.users import name_directory, register
-from reelfactor.plans import steps
 from reelfactor.session import concurrently, materialize
-from reelfactor.sources.store import Append, Note, Replace, Store
+from reelfactor.sources.store import Replace, Store
+from reelfactor.steps import ingest, views
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -21,12 +26,11 @@ def ingest_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = N
     ``rejected_submissions``. A submission is never processed twice, so reruns are safe.
     """
     store = Store(spark, data_dir, store_dir)
-    store.commit("ingest", *steps.ingest(store, store.read("web_requests")))
-    accepted = steps.read_log(store, "accepted_submissions").selectExpr(
+    store.commit("ingest", *ingest.ingest(store, store.read("web_requests")))
+    accepted = ingest.accepted_submissions(store).selectExpr(
         "request_id", "'accepted' AS status", "user_id", "movie_id", "rating", "pos", "val"
     )
-    rejected = steps.read_log(store, "rejected_submissions")
-    rejected = rejected.selectExpr("request_id", "reason AS status")
+    rejected = ingest.rejected_submissions(store).selectExpr("request_id", "reason AS status")
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -37,15 +41,13 @@ def register_users(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """
     store = Store(spark, data_dir, store_dir)
     users, movies = store.read("users"), store.read("movies")
-    checked, next_free = concurrently(
-        spark,
-        lambda: check_submissions(rating_requests(store.read("web_requests")), users, movies),
-        lambda: steps.next_free_position(store),
+    directories, next_free = concurrently(
+        spark, lambda: Directories.of(users, movies), lambda: ingest.next_free_position(store)
     )
+    checked = check_submissions(rating_requests(store.read("web_requests")), directories)
     new_users, count = register(strangers(checked), next_free)
     if count:
-        advanced = Note(steps.NEXT_FREE_POSITION, next_free + count)
-        store.commit("register", Append("users", new_users), advanced)
+        store.commit("register", *ingest.registration(store, new_users, next_free, count))
     columns = "user_name", "user_id", "pos", "val"
     known = name_directory(users).selectExpr(*columns, "false AS is_new")
     return known.union(new_users.selectExpr(*columns, "true"))
@@ -69,6 +71,6 @@ def store_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None
     unknown_movie, bad_rating and not_marked_seen.
     """
     store = Store(spark, data_dir, store_dir)
-    findings = inconsistencies(*map(store.read, ("ratings", "users", "movies", "seen_lists")))
+    findings = inconsistencies(*views.rating_tables(store), store.read("seen_lists"))
     store.commit("audit", Replace("audit_findings", findings))
     return store.read("audit_findings")

@@ -14,11 +14,11 @@ from reelfactor.operators.diagnostics import exposure
 from reelfactor.operators.seen import seen_pairs
 from reelfactor.operators.serving import clean_lists
 from reelfactor.operators.users import user_features
-from reelfactor.plans import steps
 from reelfactor.policy import PAGE_SIZE
 from reelfactor.session import materialize
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Append, Replace, Store, Upsert
+from reelfactor.steps.refresh import latest_lists, refresh_from_queue
 
 
 def refresh_recommendations(
@@ -30,8 +30,8 @@ def refresh_recommendations(
     cannot be ranked go to ``unrefreshed_users``.
     """
     store = Store(spark, data_dir, store_dir)
-    steps.refresh_from_queue(store, run_id)
-    refreshed = steps.latest_refresh(store).select("user_id", "pool_size")
+    refresh_from_queue(store, run_id)
+    refreshed = latest_lists(store).select("user_id", "pool_size")
     lists = store.read("recommendations").join(refreshed, "user_id", "left")
     return lists.selectExpr(
         "user_id",

@@ -7,10 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfactor.functions.losses import SQUARED
-from reelfactor.operators.flat_layout import check_blocks, flatten, unpack_blocks
-from reelfactor.operators.model import Model, grow, initialize, normalize
+from reelfactor.operators.examples import rejects
+from reelfactor.operators.flat_layout import check_blocks, flatten, pack_blocks
+from reelfactor.operators.model import grow, initialize, normalize
 from reelfactor.operators.users import feature_space
-from reelfactor.plans.examples import rejects
 from reelfactor.session import concurrently
 from reelfactor.sources.models import (
     INPUT_MODELS,
@@ -22,6 +22,7 @@ from reelfactor.sources.models import (
 )
 from reelfactor.sources.schemas import ARCHIVE_FACTORS
 from reelfactor.sources.store import Note, Replace, Store
+from reelfactor.steps.views import archived_model
 
 
 def fm_init(
@@ -86,6 +87,19 @@ def model_import(
     return current_model(store, name).spread()
 
 
+def model_archive(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, block_size: int = 1024
+) -> DataFrame:
+    """Archive the rating model as the new ``flat_weights``, before a retraining replaces it.
+
+    ``compare_models`` then measures the newer model against it, and ``model_import`` restores it.
+    """
+    store = Store(spark, data_dir, store_dir)
+    blocks = pack_blocks(current_model(store, k=ARCHIVE_FACTORS), block_size)
+    store.commit("archive", Replace("flat_weights", blocks))
+    return store.read("flat_weights")
+
+
 def model_publish(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, name: str = "rating"
 ) -> DataFrame:
@@ -117,8 +131,3 @@ def model_roundtrip(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     copies = concurrently(spark, *(partial(saved_and_loaded, name) for name in INPUT_MODELS))
     return reduce(DataFrame.union, copies)
-
-
-def archived_model(store: Store) -> Model:
-    rows = unpack_blocks(store.read("flat_weights"), ARCHIVE_FACTORS)
-    return Model.from_rows(rows, ARCHIVE_FACTORS, SQUARED)

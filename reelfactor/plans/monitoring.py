@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfactor.functions.times import utc_month
 from reelfactor.operators import diagnostics
 from reelfactor.operators.metrics import binned_roc_area
-from reelfactor.operators.scoring import PairScorer
-from reelfactor.plans.models import archived_model
-from reelfactor.plans.scoring import scored_ratings
+from reelfactor.operators.scoring import score_ratings
 from reelfactor.session import concurrently
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Store
+from reelfactor.steps.views import archived_model, rating_tables, scored_ratings
 
 
 def error_by_genre(
@@ -26,13 +25,11 @@ def error_by_genre(
 def compare_models(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare the rating model with the archived one month by month, to decide on a rollback."""
     store = Store(spark, data_dir, store_dir)
-    users, movies = store.read("users"), store.read("movies")
     current, archived = concurrently(
-        spark,
-        lambda: PairScorer.of(current_model(store), users, movies),
-        lambda: PairScorer.of(archived_model(store), users, movies),
+        spark, lambda: current_model(store), lambda: archived_model(store)
     )
-    return diagnostics.monthly_comparison(store.read("ratings"), current, archived)
+    scored = score_ratings(*rating_tables(store), current, archived=archived)
+    return diagnostics.monthly_comparison(scored)
 
 
 def approx_roc_auc(
@@ -61,4 +58,4 @@ def approx_feature_reach(
 ) -> DataFrame:
     """Estimate how many users stand behind each movie feature, to find ill-supported weights."""
     store = Store(spark, data_dir, store_dir)
-    return diagnostics.feature_reach(*map(store.read, ("ratings", "users", "movies")))
+    return diagnostics.feature_reach(*rating_tables(store))

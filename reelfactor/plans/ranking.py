@@ -12,6 +12,7 @@ from reelfactor.policy import BEST_MOVIES, LIST_SIZE, PAGE_SIZE
 from reelfactor.session import concurrently
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Store
+from reelfactor.steps.views import rating_tables
 
 
 def top_candidates(
@@ -55,8 +56,7 @@ def ranking_quality(
 ) -> DataFrame:
     """Measure per user how many of the movies that they liked rank among their best."""
     store = Store(spark, data_dir, store_dir)
-    tables = map(store.read, ("ratings", "users", "movies"))
-    return ranking.liked_movie_ranks(*tables, current_model(store), limit)
+    return ranking.liked_movie_ranks(*rating_tables(store), current_model(store), limit)
 
 
 def similar_movies(

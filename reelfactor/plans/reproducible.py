@@ -17,18 +17,27 @@ from reelfactor.functions.features import factor_columns
 from reelfactor.functions.times import next_run_day, run_day_window
 from reelfactor.operators.examples import IS_VALID, dense_to_sparse, signed_dense
 from reelfactor.operators.model import Model
-from reelfactor.operators.training import Round, Shards, TrainingSettings, fit
-from reelfactor.plans.training import held_out, history_table, lowest_validation_loss
+from reelfactor.operators.training import (
+    Round,
+    Shards,
+    TrainingSettings,
+    fit,
+    has_stalled,
+    training_rounds,
+)
 from reelfactor.policy import RETRAIN_HOUR
-from reelfactor.session import concurrently, local_table, materialize
+from reelfactor.session import concurrently
 from reelfactor.sources.models import current_model, publication
 from reelfactor.sources.schemas import DENSE_WIDTH
 from reelfactor.sources.snapshots import RoundSnapshots
-from reelfactor.sources.store import Append, Note, Replace, Store
+from reelfactor.sources.store import Append, Backlog, Note, Replace, Store
+from reelfactor.steps.fitting import held_out, history_table, lowest_validation_loss
+from reelfactor.steps.retrain import batch_losses, quarantine
 
 _FIVE_EPOCHS = TrainingSettings(shuffle=False)
 _ONE_EPOCH = TrainingSettings(epochs=1, shuffle=False)
 
+_BACKFILL_PROGRESS = "backfill_progress"
 _BACKFILL_SCHEMA = "run_day date, examples bigint, mse_before double, mse_after double"
 
 
@@ -52,8 +61,7 @@ def model_average(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Run one whole round on the queued examples: train each shard, then average their models."""
     store = Store(spark, data_dir, store_dir)
     model, shards = _prepared(store, "rating", _pending(store))
-    with shards:
-        averaged = shards.train_round(model, _FIVE_EPOCHS).table
+    averaged = shards.train_round(model, _FIVE_EPOCHS).table
     return averaged.selectExpr("pos", "shards", "w", *factor_columns("v", model.k))
 
 
@@ -96,7 +104,7 @@ def fm_learning_curve(
     Losses are listed at the start, after the first round and then after ``every`` further rounds.
     """
     store = Store(spark, data_dir, store_dir)
-    start, shards = _prepared(store, "rating", _pending(store), held_out("example_id"))
+    start, shards = _prepared(store, "rating", _pending(store), held_out())
     with shards:
         history = fit(shards, start, replace(_ONE_EPOCH, rounds=rounds)).history
     curve = history_table(spark, history).where(f"round = 0 OR (round - 1) % {every} = 0")
@@ -117,23 +125,19 @@ def fm_fit_until_converged(
     Writes ``<name>_loss_history`` and publishes the best round's model under ``name``.
     """
     store = Store(spark, data_dir, store_dir)
-    examples, validating = _dense(store), held_out("example_id")
-    (start, shards), cannot_validate = concurrently(
-        spark,
-        lambda: _prepared(store, "dense", examples, validating),
-        examples.where(validating).isEmpty,
-    )
-    rounds = 0 if cannot_validate else _ONE_EPOCH.rounds
-    settings = replace(_ONE_EPOCH, rounds=rounds, min_improvement=min_improvement)
-    snapshots = RoundSnapshots(store, name, start, settings)
+    start, shards = _prepared(store, "dense", _dense(store), held_out())
     with shards:
-        history = fit(shards, start, settings, snapshots).history
-    best = lowest_validation_loss(history)
+        for model, history in training_rounds(shards, start, _ONE_EPOCH):
+            best = lowest_validation_loss(history)
+            if best == len(history) - 1:
+                best_model = model
+            if None in history[-1] or has_stalled(history, min_improvement):
+                break
     table = history_table(spark, history).selectExpr("*", f"round = {best} AS is_best")
     store.commit(
         f"fit {name}",
         Replace(f"{name}_loss_history", table),
-        *publication(snapshots.load(best) if best else start, name, best_round=best),
+        *publication(best_model, name, best_round=best),
     )
     return store.read(f"{name}_loss_history")
 
@@ -148,40 +152,45 @@ def daily_retrain_backfill(
     consumed once the last day is done.
     """
     store = Store(spark, data_dir, store_dir)
-    backlog = store.backlog("pending_examples")
-    if backlog.files:
-        _catch_up(store, backlog.rows.where(IS_VALID))
-        store.commit("backfill", backlog, Note("backfilled_through", None))
+    progress = store.note(_BACKFILL_PROGRESS) or {"through": "", "queue_end": None}
+    backlog = store.backlog("pending_examples", progress["queue_end"])
+    if backlog.has_files:
+        model = _catch_up(store, backlog, after=progress["through"])
+        set_aside = quarantine(store, "backfill", backlog.rows, model)
+        store.commit("backfill", backlog, set_aside, Note(_BACKFILL_PROGRESS, None))
     return store.read("backfill_losses", _BACKFILL_SCHEMA)
 
 
-def _catch_up(store: Store, examples: DataFrame) -> None:
-    run_days = examples.selectExpr(next_run_day("ts", RETRAIN_HOUR)).distinct()
+def _catch_up(store: Store, backlog: Backlog, after: str) -> Model:
+    """Train and publish the backlog's days that follow the ISO date ``after``."""
+    valid = backlog.rows.where(IS_VALID)
+    run_days = valid.selectExpr(next_run_day("ts", RETRAIN_HOUR)).distinct()
     model, days = concurrently(store.spark, lambda: current_model(store), run_days.collect)
-    done = store.note("backfilled_through") or ""
-
-    def learn(day: date, start: Model) -> tuple[Shards, Round]:
-        shards = Shards.by_id_range(examples.where(run_day_window("ts", day, RETRAIN_HOUR)))
-        return shards, shards.train_round(start, _ONE_EPOCH)
-
-    def publish(day: date, shards: Shards, trained: Round) -> None:
-        with shards:
-            if not trained.examples:
-                return
-            losses = day, trained.examples, trained.before.train, shards.losses(trained.model).train
+    batches = {
+        day: valid.where(run_day_window("ts", day, RETRAIN_HOUR))
+        for (day,) in sorted(days)
+        if day.isoformat() > after
+    }
+    sharded = concurrently(store.spark, *(partial(Shards.by_id_range, b) for b in batches.values()))
+
+    def publish(day: date, trained: Round) -> None:
+        losses = batch_losses(batches[day], trained).selectExpr(f"date'{day}' AS run_day", "*")
         store.commit(
             f"backfill {day}",
             *publication(trained.model, run_id=day.isoformat()),
-            Append("backfill_losses", local_table(store.spark, [losses], _BACKFILL_SCHEMA)),
-            Note("backfilled_through", day.isoformat()),
+            Append("backfill_losses", losses),
+            Note(_BACKFILL_PROGRESS, {"through": day.isoformat(), "queue_end": backlog.end}),
         )
 
     # Each day is evaluated and published while the next one trains.
     unpublished = []
-    for day in sorted(day for (day,) in days if day.isoformat() > done):
-        (shards, trained), *_ = concurrently(store.spark, partial(learn, day, model), *unpublished)
-        model, unpublished = trained.model, [partial(publish, day, shards, trained)]
+    for day, shards in zip(batches, sharded):
+        train = partial(shards.train_round, model, _ONE_EPOCH)
+        trained, *_ = concurrently(store.spark, train, *unpublished)
+        model = trained.model
+        unpublished = [partial(publish, day, trained)] if trained.examples else []
     concurrently(store.spark, *unpublished)
+    return model
 
 
 def _pending(store: Store) -> DataFrame:
@@ -202,6 +211,5 @@ def _prepared(store: Store, name: str, examples: DataFrame, validating: str = "f
 
 
 def _shard_models(model: Model, shards: Shards) -> DataFrame:
-    with shards:
-        trained = materialize(shards.train_apart(model, _FIVE_EPOCHS))
+    trained = shards.train_apart(model, _FIVE_EPOCHS)
     return trained.selectExpr("shard", "pos", "w", *factor_columns("v", model.k))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfactor.functions.features import factor_columns
 from reelfactor.functions.losses import loss_derivative, probability, rating_target
 from reelfactor.functions.numbers import finite
-from reelfactor.operators.examples import IS_VALID
-from reelfactor.operators.scoring import gradients, score_dense, score_ratings, score_sparse
+from reelfactor.operators.examples import IS_VALID, rejects
+from reelfactor.operators.scoring import gradients, score_dense, score_sparse
 from reelfactor.operators.training import TrainingSettings
-from reelfactor.plans.examples import rejects
 from reelfactor.session import concurrently, materialize
 from reelfactor.sources.models import current_model, damage_report
 from reelfactor.sources.schemas import DENSE_WIDTH
 from reelfactor.sources.store import Replace, Store
+from reelfactor.steps.views import scored_ratings
 
 
 def fm_score_sparse(
@@ -90,13 +90,3 @@ def fm_gradients(
     return gradients(store.read("pending_examples").where(IS_VALID), model, penalty).selectExpr(
         "example_id", "pos", "grad_w", *factor_columns("grad_v", model.k, prefix="grad_v")
     )
-
-
-def scored_ratings(store: Store, name: str = "rating") -> DataFrame:
-    """The logged ratings that a stored model can score, with ``label`` and ``score``."""
-    model, tables = concurrently(
-        store.spark,
-        lambda: current_model(store, name),
-        lambda: [store.read(table) for table in ("ratings", "users", "movies")],
-    )
-    return score_ratings(*tables, model)

@@ -8,6 +8,7 @@ from reelfactor.operators import serving
 from reelfactor.operators.catalog import movie_cards
 from reelfactor.session import concurrently
 from reelfactor.sources.store import Replace, Store
+from reelfactor.steps.views import answers
 
 
 def serve_recommendations(
@@ -18,10 +19,9 @@ def serve_recommendations(
     A visitor without a stored list gets top-rated movies instead.
     """
     store = Store(spark, data_dir, store_dir)
+    requests = serving.requests_for(store.read("web_requests"), "show")
     pages, cards = concurrently(
-        spark,
-        lambda: answers(store, store.read("web_requests")),
-        lambda: movie_cards(store.read("movies")),
+        spark, lambda: answers(store, requests), lambda: movie_cards(store.read("movies"))
     )
     store.commit("serve", Replace("answer_cards", serving.answer_cards(pages, cards)))
     return store.read("answer_cards")
@@ -50,9 +50,3 @@ def recommendation_details(
     cards = serving.list_cards(store.read("recommendations"), movie_cards(store.read("movies")))
     store.commit("list cards", Replace("recommendation_cards", cards))
     return store.read("recommendation_cards")
-
-
-def answers(store: Store, requests: DataFrame) -> DataFrame:
-    """A page for each distinct recommendation request, from the store's current lists."""
-    tables = map(store.read, ("users", "recommendations", "movies"))
-    return serving.answer_requests(serving.requests_for(requests, "show"), *tables)

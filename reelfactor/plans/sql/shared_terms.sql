@@ -119,7 +119,9 @@ model_rows AS (
     FROM (SELECT first_pos, unnest(range(len(b))) AS i, unnest(b) AS weight FROM sound_blocks)
     JOIN (
         SELECT first_pos, place // 5 AS i, list(factor ORDER BY place) AS factors
-        FROM (SELECT first_pos, unnest(range(len(w))) AS place, unnest(w) AS factor FROM sound_blocks)
+        FROM (
+            SELECT first_pos, unnest(range(len(w))) AS place, unnest(w) AS factor FROM sound_blocks
+        )
         GROUP BY ALL
     ) USING (first_pos, i)
     QUALIFY row_number() OVER (PARTITION BY first_pos + i ORDER BY first_pos) = 1

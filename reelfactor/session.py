@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from types import ModuleType
 from typing import Any
@@ -24,12 +24,17 @@ _DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A multi-stage job compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Neither call sites nor formatted plans are worth recording for every small stage.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
+_MOST_THREADS = 8
 
-def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
+
+def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every job also runs on any other session."""
-    builder = SparkSession.builder.appName("reelfactor").config(map={**_DEFAULT_CONF, **(conf or {})})
+    builder = SparkSession.builder.appName("reelfactor").config(map=_DEFAULT_CONF | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -54,11 +59,25 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), _MOST_THREADS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the session expects a large stage to have."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def deal_out(frame: DataFrame, group: str, groups: int) -> DataFrame:
+    """Partition by a group number below ``groups``, evenly, which hashing few numbers is not."""
+    return frame.repartitionById(min(groups, 16 * parallelism(frame.sparkSession)), group)
+
+
 def ship_with_tasks(*modules: ModuleType) -> None:
     """Send these modules' code along with each task, so executors need not have it installed."""
     for module in modules:

@@ -13,7 +13,6 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
 from functools import cached_property, partial
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -56,11 +55,15 @@ class Note(NamedTuple):
 
 
 class Backlog(NamedTuple):
-    """The unconsumed part of a queue. Committing it marks that part, and no more, as consumed."""
+    """The unconsumed part of a queue. Committing it marks that part, and no more, as consumed.
+
+    ``end`` says where it ends: the input files seen, and the number of appended parts.
+    """
 
     table: str
     rows: DataFrame
-    files: list[str]
+    end: dict[str, Any]
+    has_files: bool
 
 
 Change = Append | Replace | Upsert | Note | Backlog
@@ -98,17 +101,23 @@ class Store:
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """The table's rows. With ``schema``, a table that no job has written yet is empty."""
         entry = self._entry(table, schema)
-        rows = self._scan(entry["schema"], self._paths(table, entry))
+        inputs = self._input_paths(table) if entry["input"] else []
+        rows = self._scan(entry["schema"], inputs + self._locate(entry["parts"]))
         if not entry["patches"]:
             return rows
         patches = self._scan(f"{entry['schema']}, _version int", self._locate(entry["patches"]))
         return _patched(rows, patches, entry["key"])
 
-    def backlog(self, queue: str) -> Backlog:
-        """The rows of an append-only table that no commit has consumed yet."""
-        consumed = set(self._manifest["consumed"].get(queue, []))
-        files = sorted(set(self.read(queue).inputFiles()) - consumed)
-        return Backlog(queue, self._scan(SCHEMAS[queue], map(unquote, files)), files)
+    def backlog(self, queue: str, end: dict[str, Any] | None = None) -> Backlog:
+        """The unconsumed rows of an append-only table: all, or up to an earlier ``end``."""
+        entry = self._entry(queue, None)
+        start = self._manifest["consumed"].get(queue, {"inputs": [], "parts": 0})
+        if end is None:
+            inputs = self._scan(entry["schema"], self._input_paths(queue)).inputFiles()
+            end = {"inputs": sorted(map(unquote, inputs)), "parts": len(entry["parts"])}
+        paths = sorted(set(end["inputs"]) - set(start["inputs"]))
+        paths += self._locate(entry["parts"][start["parts"] : end["parts"]])
+        return Backlog(queue, self._scan(entry["schema"], paths), end, bool(paths))
 
     def commit(self, step: str, *changes: Change) -> None:
         """Write all ``changes`` and make them visible at once, as the next version.
@@ -126,7 +135,7 @@ class Store:
             if isinstance(change, Note):
                 manifest["notes"][change.name] = change.value
             elif isinstance(change, Backlog):
-                manifest["consumed"].setdefault(change.table, []).extend(change.files)
+                manifest["consumed"][change.table] = change.end
         text = json.dumps(manifest, indent=1)
         self._manifests.create(_manifest_name(manifest["version"]), text)
         self._manifest = json.loads(text)
@@ -157,21 +166,18 @@ class Store:
             raise KeyError(f"{table!r} is neither an input nor a table under {self.root}")
         return {"schema": schema, "input": table in SCHEMAS, "parts": [], "patches": []}
 
-    def _paths(self, table: str, entry: dict) -> list[str]:
-        paths = self._locate(entry["parts"])
-        if not entry["input"]:
-            return paths
+    def _input_paths(self, table: str) -> list[str]:
         if self.data_dir is None:
             raise ValueError(f"reading {table!r} needs the folder of input tables")
         name = f"{table}.parquet"
         if table in OPTIONAL_INPUTS and name not in Folder(self.spark, self.data_dir):
-            return paths
-        return [f"{self.data_dir}/{name}", *paths]
+            return []
+        return [f"{self.data_dir}/{name}"]
 
     def _locate(self, folders: list[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
-    def _scan(self, schema: str, paths: Iterable[str]) -> DataFrame:
+    def _scan(self, schema: str, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
     @cached_property

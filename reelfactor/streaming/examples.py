@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from reelfactor.functions import named
 from reelfactor.operators.diagnostics import hourly_error_sums
 from reelfactor.operators.examples import IS_VALID
-from reelfactor.plans import steps
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Change, Store, Upsert
+from reelfactor.steps.retrain import model_changes, retrain, with_changes
 from reelfactor.streaming.batches import run_batch
 
 _HOUR = ("day", "hour")
@@ -41,10 +41,11 @@ def retrain_continuously(store: Store, examples: DataFrame) -> DataFrame:
     """
 
     def effects(rows: DataFrame, batch_id: int) -> list[Change]:
-        return steps.retrain(store, rows, f"batch-{batch_id}", grow_for_all_users=False)
+        return retrain(store, rows, f"batch-{batch_id}", grow_for_all_users=False)
 
     run_batch(store, "retrain", examples, effects)
-    return steps.with_changes(current_model(store).spread(), steps.model_changes(store), "pos")
+    changes = model_changes(store, range(store.version + 1))
+    return with_changes(current_model(store).spread(), changes, "pos")
 
 
 def monitor_hourly_loss(store: Store, examples: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from reelfactor.functions import named
 from reelfactor.operators.submissions import rating_requests
-from reelfactor.plans import steps
 from reelfactor.session import materialize
 from reelfactor.sources.store import Append, Change, Store, Upsert
+from reelfactor.steps.ingest import accepted_submissions, ingest, raters_seen_sets
 from reelfactor.streaming.batches import run_batch
 
 _PROGRESS_SCHEMA = "user_id bigint, ratings_read bigint, added bigint, seen_count bigint"
@@ -19,8 +19,8 @@ def ingest_submissions(store: Store, requests: DataFrame) -> DataFrame:
 
     Returns the accepted ones so far. ``is_new`` marks users who are not in the input table.
     """
-    run_batch(store, "ingest", rating_requests(requests), lambda rows, _: steps.ingest(store, rows))
-    return steps.read_log(store, "accepted_submissions").select(
+    run_batch(store, "ingest", rating_requests(requests), lambda rows, _: ingest(store, rows))
+    return accepted_submissions(store).select(
         "request_id", "user_name", "is_new", "user_id", "movie_id", "rating"
     )
 
@@ -32,7 +32,7 @@ def track_seen_sets(store: Store, ratings: DataFrame) -> DataFrame:
     """
 
     def effects(rows: DataFrame, _: int) -> list[Change]:
-        merged = materialize(steps.raters_seen_sets(store, rows))
+        merged = materialize(raters_seen_sets(store, rows))
         progress = merged.selectExpr(
             "user_id",
             "ratings AS ratings_read",
@@ -46,5 +46,7 @@ def track_seen_sets(store: Store, ratings: DataFrame) -> DataFrame:
         ]
 
     run_batch(store, "seen", ratings.select("user_id", "movie_id"), effects)
-    totals = named(ratings_read="sum(ratings_read)", added="sum(added)", seen_count="max(seen_count)")
+    totals = named(
+        ratings_read="sum(ratings_read)", added="sum(added)", seen_count="max(seen_count)"
+    )
     return store.read("seen_progress", _PROGRESS_SCHEMA).groupBy("user_id").agg(*totals)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelfactor.functions import named
-from reelfactor.plans import steps
-from reelfactor.plans.serving import answers
+from reelfactor.operators.lookup import not_yet_in
+from reelfactor.operators.serving import requests_for
 from reelfactor.sources.store import Append, Change, Store
+from reelfactor.steps.ingest import ingest
+from reelfactor.steps.refresh import refresh, refresh_from_queue, refreshed_lists
+from reelfactor.steps.retrain import retrain_from_queue
+from reelfactor.steps.views import answers
 from reelfactor.streaming.batches import run_batch
 
 _ANSWER_SCHEMA = (
@@ -23,10 +27,10 @@ def refresh_on_markers(store: Store, markers: DataFrame) -> DataFrame:
     """
 
     def effects(rows: DataFrame, batch_id: int) -> list[Change]:
-        return steps.refresh(store, rows, f"batch-{batch_id}")
+        return refresh(store, rows, f"batch-{batch_id}")
 
     run_batch(store, "refresh", markers, effects)
-    history = steps.read_log(store, "refreshed_lists").groupBy("user_id")
+    history = refreshed_lists(store).groupBy("user_id")
     history = history.agg(*named(markers="sum(markers)", pool_size="max_by(pool_size, version)"))
     return history.join(store.read("recommendations"), "user_id").selectExpr(
         "user_id", "markers", "pool_size", "size(rec) AS rec_size", "rec"
@@ -38,7 +42,8 @@ def serve_requests(store: Store, requests: DataFrame) -> DataFrame:
 
     The stream's state remembers every request, because a copy may be delivered any time later.
     """
-    return run_batch(store, "serve", answers(store, requests)).drop("batch_id")
+    pages = answers(store, requests_for(requests, "show"))
+    return run_batch(store, "serve", pages).drop("batch_id")
 
 
 def run_closed_loop(store: Store, requests: DataFrame) -> DataFrame:
@@ -50,10 +55,12 @@ def run_closed_loop(store: Store, requests: DataFrame) -> DataFrame:
     """
 
     def effects(rows: DataFrame, batch_id: int) -> list[Change]:
-        store.commit(f"ingest batch {batch_id}", *steps.ingest(store, rows))
-        steps.retrain_from_queue(store, f"batch-{batch_id}")
-        steps.refresh_from_queue(store, f"batch-{batch_id}")
-        waiting = rows.join(store.read("live_answers", _ANSWER_SCHEMA), "request_id", "left_anti")
+        store.commit(f"ingest batch {batch_id}", *ingest(store, rows))
+        retrain_from_queue(store, f"batch-{batch_id}")
+        refresh_from_queue(store, f"batch-{batch_id}")
+        waiting = requests_for(rows, "show")
+        if store.has_written("live_answers"):
+            waiting = not_yet_in(waiting, store.read("live_answers"), "request_id")
         pages = answers(store, waiting).selectExpr("*", f"{batch_id}L AS batch_id")
         return [Append("live_answers", pages)]
 

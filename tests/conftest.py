@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reelfactor.operators.lookup import BROADCAST_SETTING
+from reelfactor.operators import lookup
 from reelfactor.session import build_session
 from tests.brute_force import Site
 from tests.made_up_site import made_up_tables, write_tables
@@ -60,9 +60,10 @@ def store_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def nothing_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Make every join take the path that it takes when its tables are large."""
-    limits = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+def large_tables(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Shrink the broadcast limit so far that joins take the path meant for large tables."""
+    monkeypatch.setattr(lookup, "SAMPLE_SHARE", 0.5)
+    limits = {lookup.BROADCAST_SETTING: "1200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     yield from _with_conf(spark, limits)
 
 

@@ -244,8 +244,8 @@ def _archive(chance: random.Random) -> list[tuple]:
         return first, values[: 5 * size], values[5 * size :]
 
     sound = [block(1, 405), block(400, 20), block(420, 8), block(500, 0)]
-    damaged = [block(-3, 2), (0, [0.1] * 4, [0.1, 3.0]), (430, [nan] * 5, [0.1, 3.0]), (440, [], [])]
-    return sound + damaged
+    damaged = [block(-3, 2), (0, [0.1] * 4, [0.1, 3.0]), (430, [nan] * 5, [0.1, 3.0])]
+    return [*sound, *damaged, (440, [], [])]
 
 
 def _dense(chance: random.Random) -> list[tuple]:

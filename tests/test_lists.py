@@ -11,7 +11,8 @@ from tests.helpers import assert_drawn, keyed, rows_of, stopped_before_commit
 
 
 def stored_lists(store):
-    return {user: row["rec"] for user, row in keyed(store.read("recommendations"), "user_id").items()}
+    rows = keyed(store.read("recommendations"), "user_id")
+    return {user: row["rec"] for user, row in rows.items()}
 
 
 def test_refresh_replaces_the_queued_lists_and_no_others(spark, site, store_dir):

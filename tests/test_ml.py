@@ -44,7 +44,8 @@ def test_a_warm_start_grows_to_the_width_of_the_vectors(spark):
     model = parameters(rows_of(fitted.machine.spread()))
     assert sorted(model) == [-1, 0, 1, 2, 3, 4]
     for row in fitted.transform(data).collect():
-        assert row.prediction == pytest.approx(score(model, dict(enumerate(row.features.toArray()))))
+        features = dict(enumerate(row.features.toArray()))
+        assert row.prediction == pytest.approx(score(model, features))
     with pytest.raises(ValueError, match="cannot continue"):
         FactorizationMachine(start, k=3).fit(data)
 

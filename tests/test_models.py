@@ -12,7 +12,8 @@ from tests.helpers import keyed, parameters, published, rows_of, stopped_before_
 
 
 def small_model(spark, rows):
-    return Model.from_rows(local_table(spark, rows, "pos long, w double, v array<double>"), 2, "mse")
+    table = local_table(spark, rows, "pos long, w double, v array<double>")
+    return Model.from_rows(table, k=2, loss="mse")
 
 
 def assert_unit_blocks(model):

@@ -47,9 +47,11 @@ def test_dense_shards(spark, site):
     assert_same_models(found, train_shards(site.model("dense"), site.dense, 5, "logloss"))
 
 
-@pytest.mark.parametrize("entries_per_task", [training.BLOCK_ENTRIES, 150])
-def test_average_does_not_depend_on_the_tasks(spark, site, queued, monkeypatch, entries_per_task):
-    monkeypatch.setattr(training, "BLOCK_ENTRIES", entries_per_task)
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_average_does_not_depend_on_the_tasks(spark, site, queued, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(training, "BLOCK_ENTRIES", 150)
+        monkeypatch.setattr(training, "WHOLE_MODEL_PARAMETERS", 0)
     rows = keyed(reproducible.model_average(spark, site.folder), "pos")
 
     assert_same_model(parameters(rows.values()), train_round(site.model(), queued, epochs=5))
@@ -128,4 +130,4 @@ def test_backfill_resumes_at_the_first_unfinished_day(spark, site, queued, store
         model = train_round(model, examples)
         assert found[day]["mse_after"] == pytest.approx(mean_loss(model, examples))
         assert_same_model(published(store.at(version)), model)
-    assert store.backlog("pending_examples").files == []
+    assert not store.backlog("pending_examples").has_files

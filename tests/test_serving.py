@@ -5,13 +5,15 @@ from collections import defaultdict
 from reelfactor.operators import serving as serving_operators
 from reelfactor.plans import serving
 from reelfactor.sources.store import Store
+from reelfactor.steps import views
 from tests.brute_force import is_finite
 from tests.helpers import assert_drawn, keyed, rows_of
 
 
 def answers(spark, site):
     store = Store(spark, site.folder)
-    return keyed(serving.answers(store, store.read("web_requests")), "request_id")
+    requests = serving_operators.requests_for(store.read("web_requests"), "show")
+    return keyed(views.answers(store, requests), "request_id")
 
 
 def test_every_request_gets_a_page_of_cards_from_its_pool(spark, site):

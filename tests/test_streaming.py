@@ -81,7 +81,7 @@ def test_ingestion_registers_each_name_once_across_batches(site, feed):
     accepted = {row["request_id"]: row for row in outcomes if row["status"] == "accepted"}
     assert found.keys() == accepted.keys()
     for key, row in found.items():
-        assert (row["movie_id"], row["rating"]) == (accepted[key]["movie_id"], accepted[key]["rating"])
+        assert all(row[name] == accepted[key][name] for name in ("movie_id", "rating"))
         assert row["is_new"] == (row["user_name"] not in site.names)
         assert row["is_new"] or row["user_id"] == site.names[row["user_name"]]
     newcomers = {(row["user_name"], row["user_id"]) for row in found.values() if row["is_new"]}
