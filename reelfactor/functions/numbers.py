@@ -2,10 +2,11 @@
 
 _INFINITY = "double('Infinity')"
 
-# A plain decimal number. Spark's cast alone also takes "4f", "0x1p3", "NaN" and outer tabs.
-_NUMBER_PATTERN = r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
+# Within this alphabet Spark's cast takes plain decimal numbers only. Beyond it, it also takes "4f",
+# "0x1p3", "NaN" and outer tabs.
+_DECIMALS = r"\A[-+.0-9eE ]*\z"
 # Up to 18 digits always fit a bigint.
-_POSITION_PATTERN = r"\A[0-9]{1,18}\z"
+_NOT_POSITIONS = "[^0-9 ]|[0-9]{19}"
 
 
 def double(value: float) -> str:
@@ -34,14 +35,23 @@ def all_finite(values: str) -> str:
 def parse_number(text: str) -> str:
     """The finite double that ``text`` spells, outer spaces aside, or null."""
     number = finite_or_null(f"try_cast({text} AS double)")
-    return f"if({text} RLIKE r'{_NUMBER_PATTERN}', {number}, NULL)"
+    return f"if({text} RLIKE r'{_DECIMALS}', {number}, NULL)"
 
 
-def parse_position(text: str) -> str:
-    """The feature position that ``text`` spells in ASCII digits, or null."""
-    return f"if({text} RLIKE r'{_POSITION_PATTERN}', try_cast({text} AS bigint), NULL)"
+def parse_numbers(text: str) -> str:
+    """The doubles in a space-separated text. Bad text gives null, or a null element."""
+    return f"if({text} RLIKE r'{_DECIMALS}', {_pieces(text, 'double')}, NULL)"
+
+
+def parse_positions(text: str) -> str:
+    """The feature positions in a space-separated text of ASCII digits, or null."""
+    return f"if({text} RLIKE '{_NOT_POSITIONS}', NULL, {_pieces(text, 'bigint')})"
 
 
 def floor_div(value: str, divisor: int) -> str:
     """Integer division towards minus infinity, exact beyond the 53 bits of a double."""
     return f"(({value} - pmod({value}, {divisor})) div {divisor})"
+
+
+def _pieces(text: str, kind: str) -> str:
+    return f"try_cast(array_remove(split({text}, ' '), '') AS array<{kind}>)"

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from reelfactor.functions import evaluated_once, named
 from reelfactor.functions.features import well_formed
-from reelfactor.functions.numbers import finite, finite_or_null, parse_number, parse_position
+from reelfactor.functions.numbers import finite, finite_or_null, parse_numbers, parse_positions
 from reelfactor.operators.lookup import Lookup
 from reelfactor.policy import CANDIDATE_SCORE, COLD_START_SCORE
 
+_LISTS = evaluated_once(pos=parse_positions("pos"), val=parse_numbers("val"))
+
 CARD_COLUMNS = {
     "title": "title",
     "genres": "genres",
@@ -33,10 +33,7 @@ def parse_features(movies: DataFrame) -> DataFrame:
     A movie is usable if its texts give well-formed features; otherwise both lists are null.
     The texts stay as ``pos_text`` and ``val_text``.
     """
-    pos, val = _parse_list("pos", parse_position), _parse_list("val", parse_number)
-    parsed = movies.selectExpr(
-        "* EXCEPT (pos, val)", "pos pos_text", "val val_text", evaluated_once(pos=pos, val=val)
-    )
+    parsed = movies.selectExpr("* EXCEPT (pos, val)", "pos AS pos_text", "val AS val_text", _LISTS)
     return parsed.selectExpr("*", f"{well_formed()} AS usable").selectExpr(
         "* EXCEPT (pos, val)", "if(usable, pos, NULL) AS pos", "if(usable, val, NULL) AS val"
     )
@@ -44,7 +41,7 @@ def parse_features(movies: DataFrame) -> DataFrame:
 
 def usable_movies(movies: DataFrame) -> DataFrame:
     """(movie_id, pos, val) of the movies whose features can be read."""
-    return parse_features(movies).where("usable").select("movie_id", "pos", "val")
+    return movies.selectExpr("movie_id", _LISTS).where(well_formed())
 
 
 def candidates(movies: DataFrame, above: float = CANDIDATE_SCORE) -> DataFrame:
@@ -83,7 +80,3 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     return movies.selectExpr(
         "movie_id", f"if(array_size({listed}) > 0, {listed}, array('(none)')) AS genres"
     )
-
-
-def _parse_list(text: str, parse: Callable[[str], str]) -> str:
-    return f"transform(array_remove(split({text}, ' '), ''), piece -> {parse('piece')})"

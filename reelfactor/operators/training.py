@@ -192,11 +192,10 @@ class Shards:
             return Round(model, table, 0, _mean_losses(totals))
         intercept = model.intercept + totals["move"] / totals["shards"]
         voters = "greatest(shards, 1)" if settings.holders_only else totals["shards"]
-        linear = f"w + moves[0] / {voters}"
+        linear = f"if(pos = {INTERCEPT}, {double(intercept)}, w + moves[0] / {voters})"
         factors = vector(model.k, lambda index: f"v[{index}] + moves[{index + 1}] / {voters}")
-        weights = merged.where("pos >= 0").selectExpr("pos", f"{linear} AS w", f"{factors} AS v")
-        linear = f"if(pos = {INTERCEPT}, {double(intercept)}, {linear})"
         table = merged.selectExpr("pos", "shards", "examples", f"{linear} AS w", f"{factors} AS v")
+        weights = table.where("pos >= 0").drop("shards", "examples")
         averaged = replace(model, weights=weights, intercept=intercept)
         return Round(averaged, table, totals["examples"], _mean_losses(totals))
 

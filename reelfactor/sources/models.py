@@ -52,8 +52,10 @@ def damage_report(store: Store, name: str = "rating") -> list[Change]:
     """The change that records which rows loading left out. A published model has none."""
     if model_description(store, name) is not None:
         return []
-    rows = _checked(store.read("base_weights").unionByName(store.read("user_weights")), name)
-    return [Replace(f"damaged_{name}_weights", rows.where("reason != 'ok'"))]
+    rows = store.read("base_weights").union(store.read("user_weights"))
+    checked = rows.selectExpr("*", f"{_damage(name)} AS reason")
+    damaged = checked.where(f"model_name = '{name}' AND reason != 'none'")
+    return [Replace(f"damaged_{name}_weights", damaged)]
 
 
 def save_model(model: Model, path: str) -> None:
@@ -67,20 +69,20 @@ def load_model(spark: SparkSession, path: str, k: int | None = None) -> Model:
 
 
 def _input_model(store: Store, name: str) -> Model:
+    """Where both tables have a sound row for a position, ``base_weights`` wins."""
     base, users = (
-        _checked(store.read(table), name).where("reason = 'ok'").select("pos", "w", "v")
+        store.read(table).where(f"model_name = '{name}' AND {_damage(name)} = 'none'")
         for table in ("base_weights", "user_weights")
     )
-    rows = base.unionByName(users.join(base, "pos", "left_anti"))
+    rows = base.unionByName(users.join(base, "pos", "left_anti")).drop("model_name")
     return Model.from_rows(rows, *INPUT_MODELS[name])
 
 
-def _checked(weights: DataFrame, name: str) -> DataFrame:
+def _damage(name: str) -> str:
     k, _ = INPUT_MODELS[name]
-    reason = first_failure(
-        "ok",
+    return first_failure(
+        "none",
         bad_position=f"pos < {INTERCEPT}",
         bad_weight=f"NOT {finite('w')}",
         bad_factors=f"pos != {INTERCEPT} AND NOT ({all_finite('v')} AND array_size(v) = {k})",
     )
-    return weights.where(f"model_name = '{name}'").selectExpr("*", f"{reason} AS reason")
