@@ -1,5 +1,7 @@
 """Strict parsing and checking of numbers."""
 
+from collections.abc import Iterable
+
 _INFINITY = "double('Infinity')"
 
 # Within this alphabet Spark's cast takes plain decimal numbers only. Beyond it, it also takes "4f",
@@ -14,6 +16,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def constant_array(values: Iterable[float], kind: str) -> str:
+    """An array literal of any length, which Spark parses as one token and folds once."""
+    return _pieces(repr(" ".join(map(repr, values))), kind)
+
+
 def finite(value: str) -> str:
     """Whether ``value`` is neither null, NaN nor infinite. Never null."""
     return f"({value} IS NOT NULL AND abs({value}) < {_INFINITY})"

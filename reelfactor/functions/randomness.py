@@ -18,22 +18,19 @@ def uniform(key: str, seed: int) -> str:
 
 
 def draw_places(size: str, count: int, key: str, seed: int) -> str:
-    """``count`` distinct places below ``size``, or all if fewer, as a uniform permutation.
+    """``count`` distinct places below ``size``, or all if fewer, in uniformly random order.
 
-    This is Floyd's sampler (Bentley and Floyd, "A Sample of Brilliance", 1987), whose cost
-    depends on ``count`` alone and not on the size of the pool.
+    A small pool is shuffled. From a large one, places are picked with replacement and the repeats
+    dropped, so the cost never grows with the pool.
     """
-    lowest_top = f"greatest({size} - {count}, 0)"
-    tops = f"if({size} > 0, sequence({lowest_top}, {size} - 1), array())"
-    picks = f"transform({tops}, top -> int(pmod(xxhash64({seed}L, {key}, top), top + 1)))"
-    top = f"{lowest_top} + array_size(drawn)"
-    return (
-        f"aggregate({picks}, CAST(array() AS array<int>), (drawn, pick) -> array_insert(drawn,"
-        f" int(array_position(drawn, pick)) + 1, if(array_contains(drawn, pick), {top}, pick)))"
-    )
-
-
-def draw(pool: str, count: int, key: str, seed: int) -> str:
-    """``count`` elements of the array column ``pool``, drawn without replacement."""
-    places = draw_places(f"array_size({pool})", count, key, seed)
-    return f"transform({places}, place -> {pool}[place])"
+
+    def noise(index: str) -> str:
+        return f"xxhash64({seed}L, {key}, {index})"
+
+    tagged = f"transform(sequence(0, {size} - 1), place -> struct({noise('place')}, place))"
+    shuffled = f"sort_array({tagged}).place"
+    picks = f"transform(sequence(1, {2 * count + 8}), turn -> int(pmod({noise('turn')}, {size})))"
+    # Less than once in ten million draws the picks repeat too often; the first places fill in.
+    picked = f"array_distinct(concat({picks}, sequence(0, {count - 1})))"
+    places = f"if({size} < {3 * count}, {shuffled}, {picked})"
+    return f"slice({places}, 1, least({size}, {count}))"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,10 @@ class Lookup:
     def is_small(self) -> bool:
         return self.size <= self._broadcast_limit()
 
+    def select(self, key: str, *columns: str) -> Lookup:
+        """Some of the columns under any key, without measuring again; the size stays a bound."""
+        return replace(self, table=self.table.selectExpr(key, *columns), key=key)
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts.join(table)`` for an inner or any left join, however skewed ``facts`` is."""
         if self.is_small:

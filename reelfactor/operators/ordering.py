@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelfactor.functions.numbers import constant_array
 from reelfactor.session import measure
 
 
@@ -42,7 +43,7 @@ def running_totals(
     for name in amounts:
         subtotals = (ends[index][name] if index in ends else 0 for index in ranges)
         *offsets, totals[name] = accumulate(subtotals, initial=0)
-        columns.append(f"{name} + array({', '.join(f'{o}L' for o in offsets)})[_range] AS {name}")
+        columns.append(f"{name} + {constant_array(offsets, 'bigint')}[_range] AS {name}")
     return summed.selectExpr(*frame.columns, *columns), totals
 
 

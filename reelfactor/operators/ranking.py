@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 
-from reelfactor.functions import evaluated_once, first_failure, named
+from reelfactor.functions import first_failure, named
 from reelfactor.functions.features import dot, vector
-from reelfactor.functions.numbers import double, finite
-from reelfactor.functions.randomness import draw
+from reelfactor.functions.numbers import constant_array, double, finite
+from reelfactor.functions.randomness import draw_places
 from reelfactor.operators.catalog import candidates, usable_movies
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.matching import best_matches, ranked_pairs
@@ -60,13 +63,23 @@ def best_movies(
 
 
 def draw_lists(best: DataFrame, seed: int, size: int = LIST_SIZE) -> DataFrame:
-    """Add ``pool``, the best movies that are not in ``seen``, and ``rec``, a draw from it.
+    """Add ``pool``, the best movies not in ``seen``, and the draw ``rec`` with its ``rec_scores``.
 
     The ranking is cut before seen movies are removed, and never refilled: a user who has seen
     nearly all of their best movies gets a short list rather than a worse one.
     """
-    pooled = best.selectExpr("*", evaluated_once(pool="array_except(ids, seen)"))
-    return pooled.selectExpr("*", f"{draw('pool', size, 'user_id', seed)} AS rec")
+    places = draw_places("size(pool)", size, "user_id", seed)
+    # A movie stands in ``ids`` at most as many places later than in ``pool`` as were removed.
+    later = "array_position(slice(ids, place + 1, size(ids) - size(pool) + 1), pool[place]) - 1"
+    return (
+        best.selectExpr("*", "array_except(ids, seen) AS pool")
+        .selectExpr("*", f"{places} AS places")
+        .selectExpr(
+            "* EXCEPT (places)",
+            "transform(places, place -> pool[place]) AS rec",
+            f"transform(places, place -> scores[place + int({later})]) AS rec_scores",
+        )
+    )
 
 
 def liked_movie_ranks(
@@ -79,20 +92,19 @@ def liked_movie_ranks(
     likes = likes.agg(*named(likes="collect_set(movie_id)"))
     by_user = Lookup.of(user_profiles(users, model).join(likes, "user_id"), "user_id")
     best = best_matches(by_user, by_movie, model.k, limit)
-    ranks = "transform(array_intersect(ids, likes), hit -> int(array_position(ids, hit)))"
-
-    def gain(of_ranks: str) -> str:
-        return f"aggregate({of_ranks}, 0D, (total, rank) -> total + 1 / log2(rank + 1))"
-
-    return best.selectExpr(
-        "user_id", "bigint(array_size(likes)) AS liked", evaluated_once(ranks=ranks)
-    ).selectExpr(
-        "user_id",
-        "liked",
-        "bigint(array_size(ranks)) AS hits",
-        "array_min(ranks) AS best_rank",
-        "array_size(ranks) / liked AS recall",
-        f"{gain('ranks')} / {gain(f'sequence(1, least(liked, {limit}))')} AS ndcg",
+    ranks = best.selectExpr("user_id", "ids", "explode(likes) AS movie_id").selectExpr(
+        "user_id", "int(array_position(ids, movie_id)) AS rank"
+    )
+    ideal_gains = accumulate(1 / math.log2(rank + 1) for rank in range(1, limit + 1))
+    ideal_gain = f"{constant_array(ideal_gains, 'double')}[int(least(count(*), {limit})) - 1]"
+    return ranks.groupBy("user_id").agg(
+        *named(
+            liked="count(*)",
+            hits="count_if(rank > 0)",
+            best_rank="min(nullif(rank, 0))",
+            recall="count_if(rank > 0) / count(*)",
+            ndcg=f"sum(if(rank > 0, 1 / log2(rank + 1), 0D)) / {ideal_gain}",
+        )
     )
 
 

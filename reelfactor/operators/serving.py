@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelfactor.functions import evaluated_once, first_failure, named
 from reelfactor.functions.features import vector
-from reelfactor.functions.numbers import finite_or_null
+from reelfactor.functions.numbers import constant_array, finite_or_null
 from reelfactor.functions.randomness import draw_places
 from reelfactor.functions.times import utc_day
 from reelfactor.operators.catalog import known_movies, top_rated
@@ -134,7 +134,7 @@ class _ColdStartPool:
     def with_page(self, drawn: DataFrame, size: int) -> DataFrame:
         """Add ``cold_page``, the movies at each request's ``places``."""
         if self._table is None:
-            ids = f"try_cast(split('{' '.join(map(str, self._ids))}', ' ') AS array<bigint>)"
+            ids = constant_array(self._ids, "bigint")
             return drawn.selectExpr("*", f"transform(places, at -> get({ids}, at)) AS cold_page")
         slots = min(size, self.size)
         for slot in range(slots):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -63,7 +62,8 @@ def check_submissions(submissions: DataFrame, directories: Directories) -> DataF
         bad_movie="NOT usable",
     )
     typed = submissions.selectExpr("*", f"{parse_number('rating')} AS stars")
-    resolved = directories.titles.join(directories.names.join(typed, "left"), "left")
+    movies = directories.titles.select("title", "movie_id", "usable")
+    resolved = movies.join(directories.names.join(typed, "left"), "left")
     return resolved.selectExpr("*", f"{status} AS status")
 
 
@@ -72,7 +72,7 @@ def strangers(checked: DataFrame) -> DataFrame:
     return checked.where(f"{IS_ACCEPTED} AND user_id IS NULL")
 
 
-def admit(checked: DataFrame, next_free: int) -> Admission:
+def admit(checked: DataFrame, directories: Directories, next_free: int) -> Admission:
     """Register the strangers and give every accepted submission its user and its features."""
 
     def registration() -> Lookup:
@@ -83,8 +83,10 @@ def admit(checked: DataFrame, next_free: int) -> Admission:
         registration,
         lambda: numbered(checked.where(IS_ACCEPTED).drop("title", "rating"), ["ts", "request_id"]),
     )
-    new_ids = replace(new_users, table=new_users.table.selectExpr("user_name", "user_id AS new_id"))
-    ratings = new_ids.join(in_order, "left").selectExpr(
+    # The features are most of a row, so they join only after the shuffles.
+    features = directories.titles.select("movie_id", "pos", "val")
+    new_ids = new_users.select("user_name", "user_id AS new_id")
+    ratings = features.join(new_ids.join(in_order, "left")).selectExpr(
         "request_id",
         "number",
         "ts",

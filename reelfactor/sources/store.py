@@ -101,8 +101,7 @@ class Store:
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """The table's rows. With ``schema``, a table that no job has written yet is empty."""
         entry = self._entry(table, schema)
-        inputs = self._input_paths(table) if entry["input"] else []
-        rows = self._scan(entry["schema"], inputs + self._locate(entry["parts"]))
+        rows = self._scan(entry["schema"], self._input_paths(table) + self._locate(entry["parts"]))
         if not entry["patches"]:
             return rows
         patches = self._scan(f"{entry['schema']}, _version int", self._locate(entry["patches"]))
@@ -129,6 +128,8 @@ class Store:
             return
         manifest = copy.deepcopy(self._manifest) | {"version": self.version + 1, "step": step}
         writes = [change for change in changes if isinstance(change, Append | Replace | Upsert)]
+        if len({change.table for change in writes}) < len(writes):
+            raise ValueError(f"step {step!r} writes a table twice")
         entries = concurrently(self.spark, *(partial(self._write, change) for change in writes))
         manifest["tables"].update(zip((change.table for change in writes), entries))
         for change in changes:
@@ -136,6 +137,8 @@ class Store:
                 manifest["notes"][change.name] = change.value
             elif isinstance(change, Backlog):
                 manifest["consumed"][change.table] = change.end
+            elif isinstance(change, Replace):
+                manifest["consumed"].pop(change.table, None)
         text = json.dumps(manifest, indent=1)
         self._manifests.create(_manifest_name(manifest["version"]), text)
         self._manifest = json.loads(text)
@@ -167,6 +170,8 @@ class Store:
         return {"schema": schema, "input": table in SCHEMAS, "parts": [], "patches": []}
 
     def _input_paths(self, table: str) -> list[str]:
+        if table not in SCHEMAS or not self._entry(table, None)["input"]:
+            return []
         if self.data_dir is None:
             raise ValueError(f"reading {table!r} needs the folder of input tables")
         name = f"{table}.parquet"

@@ -17,7 +17,6 @@ _LISTS_SCHEMA = (
     "user_id bigint, pos bigint, markers bigint, pool_size int, rec array<bigint>,"
     " scores array<double>, run_id string, version int"
 )
-_SCORES_OF_DRAW = "transform(rec, movie -> scores[int(array_position(ids, movie)) - 1]) AS scores"
 
 
 def refresh(store: Store, markers: DataFrame, run_id: str) -> list[Change]:
@@ -35,7 +34,7 @@ def refresh(store: Store, markers: DataFrame, run_id: str) -> list[Change]:
         profiles = queued.join(ranking.viewers(users, seen_lists, model, only=queued))
         best = ranking.best_movies(profiles, movies, model)
         drawn = ranking.draw_lists(best, seed_of("lists", run_id)).selectExpr(
-            "user_id", "pos", "markers", "size(pool) AS pool_size", "rec", _SCORES_OF_DRAW
+            "user_id", "pos", "markers", "size(pool) AS pool_size", "rec", "rec_scores AS scores"
         )
         return materialize(drawn)
 

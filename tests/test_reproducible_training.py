@@ -3,10 +3,13 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from reelfactor.operators import training
+from reelfactor.operators.examples import IS_VALID
 from reelfactor.plans import reproducible
+from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Store
 from tests.brute_force import mean_loss, scorable, split, train_round, train_shards
 from tests.helpers import (
@@ -60,6 +63,20 @@ def test_average_does_not_depend_on_the_tasks(spark, site, queued, monkeypatch,
     assert all(row["shards"] == holders[pos] for pos, row in rows.items())
 
 
+def test_averaging_over_the_holders_only(spark, site, queued):
+    store = Store(spark, site.folder)
+    shards = training.Shards.by_id_range(store.read("pending_examples").where(IS_VALID))
+    settings = training.TrainingSettings(epochs=1, shuffle=False, holders_only=True)
+    found = shards.train_round(current_model(store), settings).model
+
+    trained = train_shards(site.model(), queued, epochs=1).values()
+    wanted = {
+        pos: np.mean([shard[pos] for shard in trained if pos in shard] or [stored], axis=0)
+        for pos, stored in site.model().items()
+    }
+    assert_same_model(parameters(rows_of(found.spread())), wanted)
+
+
 def test_average_without_examples_is_the_stored_model(spark, site, site_with):
     rows = rows_of(reproducible.model_average(spark, site_with(pending_examples=[]).folder))
     assert parameters(rows) == site.model()
