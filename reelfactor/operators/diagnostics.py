@@ -15,10 +15,10 @@ from reelfactor.operators.ordering import running_totals
 from reelfactor.operators.scoring import score_sparse
 from reelfactor.session import concurrently
 
-# The quantile sketch misplaces a value by at most 1/500 of the rows.
-_QUANTILE_ACCURACY = 500
-# 2**14 registers give the distinct-count sketch a standard error of 0.8%.
-_SKETCH_BITS = 14
+# The quantile sketch misplaces a value by at most 1/200 of the rows.
+_QUANTILE_ACCURACY = 200
+# 2**13 registers give the distinct-count sketch a standard error of 1.15%.
+_SKETCH_BITS = 13
 
 
 def genre_errors(scored: DataFrame, movies: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ MAX_SHARD_EXAMPLES = 25_000
 # Consecutive ids in a shard, where a run must be reproducible from the ids alone.
 ID_RANGE = 1_000
 
-# A model up to this size goes to every task whole, which is cheaper than finding out what it needs.
-WHOLE_MODEL_PARAMETERS = 1_000_000
+# Copying up to this many model rows is cheaper than finding out which of them each task needs.
+BLIND_COPIES = 1_000_000
 
 # Every example holds the intercept, so its row has the tallies of the whole round.
 _ON_INTERCEPT = f"coalesce(sum(if(pos = {INTERCEPT}, {{}}, NULL)), 0)"
@@ -208,16 +208,20 @@ class Shards:
         return self._visit(model, adagrad.summed_moves, spec, adagrad.MOVE_SCHEMA)
 
     def _visit(self, model: Model, work: Callable, spec: adagrad.Pass, schema: str) -> DataFrame:
-        if model.positions * (model.k + 1) <= WHOLE_MODEL_PARAMETERS:
-            everyone = f"explode(sequence(0, {self._blocks - 1})) AS holder"
-            weights = model.weights.selectExpr("*", everyone)
-        else:
-            # A position has one row per block at most, so even a ubiquitous one is no hot key.
-            weights = self._holdings.join(model.weights, "pos")
-        weights = deal_out(weights, "holder", self._blocks)
+        weights = deal_out(self._rows_for_blocks(model), "holder", self._blocks)
         together = self._examples.groupBy("block").cogroup(weights.groupBy("holder"))
         return together.applyInArrow(lambda examples, rows: work(examples, rows, spec), schema)
 
+    def _rows_for_blocks(self, model: Model) -> DataFrame:
+        """The model's rows, copied for each block that may hold their position."""
+        if model.positions * self._blocks <= BLIND_COPIES:
+            every_block = f"explode(sequence(0, {self._blocks - 1})) AS holder"
+            return model.weights.selectExpr("*", every_block)
+        if model.lookup.is_small:
+            return model.lookup.join(self._holdings)
+        # A position has one row per block at most, so even a ubiquitous one is no hot key.
+        return self._holdings.join(model.weights, "pos")
+
 
 def training_rounds(
     shards: Shards, model: Model, settings: TrainingSettings, snapshots: Snapshots | None = None

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfactor.functions import named
-from reelfactor.session import concurrently, scratch_dir
+from reelfactor.session import concurrently, local_table, scratch_dir
 from reelfactor.sources.folders import Folder
 from reelfactor.sources.schemas import OPTIONAL_INPUTS, SCHEMAS
 
@@ -183,6 +183,8 @@ class Store:
         return [f"{self.root}/{folder}" for folder in folders]
 
     def _scan(self, schema: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     @cached_property

@@ -26,7 +26,7 @@ def spark() -> SparkSession:
         # Far from UTC, to expose any calendar field that follows the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*, 3]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -50,11 +50,13 @@ def test_dense_shards(spark, site):
     assert_same_models(found, train_shards(site.model("dense"), site.dense, 5, "logloss"))
 
 
-@pytest.mark.parametrize("as_if_large", [False, True])
-def test_average_does_not_depend_on_the_tasks(spark, site, queued, monkeypatch, as_if_large):
-    if as_if_large:
-        monkeypatch.setattr(training, "BLOCK_ENTRIES", 150)
-        monkeypatch.setattr(training, "WHOLE_MODEL_PARAMETERS", 0)
+@pytest.mark.parametrize("scale", ["small", "many tasks", "many tasks and a large model"])
+def test_average_does_not_depend_on_the_scale(spark, site, queued, monkeypatch, request, scale):
+    if "many tasks" in scale:
+        monkeypatch.setattr(training, "BLOCK_ENTRIES", len(queued))
+        monkeypatch.setattr(training, "BLIND_COPIES", 0)
+    if "large model" in scale:
+        request.getfixturevalue("large_tables")
     rows = keyed(reproducible.model_average(spark, site.folder), "pos")
 
     assert_same_model(parameters(rows.values()), train_round(site.model(), queued, epochs=5))
