@@ -15,6 +15,10 @@ def utc_hour(ts: str) -> str:
     return f"int(pmod({_epoch_hour(ts)}, 24))"
 
 
+def hour_start(ts: str) -> str:
+    return f"timestamp_micros({_epoch_hour(ts)} * {_MICROS_PER_HOUR})"
+
+
 def utc_month(ts: str) -> str:
     """The first day of the month."""
     return f"trunc({utc_day(ts)}, 'month')"

@@ -9,7 +9,7 @@ from reelfactor.functions.numbers import finite
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.seen import seen_pairs
 from reelfactor.operators.users import name_owners
-from reelfactor.session import concurrently
+from reelfactor.tasks import concurrently
 
 _CASES = {
     "repeated_id": "user_rows - 1",

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from reelfactor.functions import named
 from reelfactor.functions.losses import SQUARED, example_loss
 from reelfactor.functions.numbers import finite
-from reelfactor.functions.times import utc_day, utc_hour, utc_month
+from reelfactor.functions.times import hour_start, utc_month
 from reelfactor.operators.catalog import movie_genres, usable_movies
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.model import Model
 from reelfactor.operators.ordering import running_totals
 from reelfactor.operators.scoring import score_sparse
-from reelfactor.session import concurrently
+from reelfactor.tasks import concurrently
 
 # The quantile sketch misplaces a value by at most 1/200 of the rows.
 _QUANTILE_ACCURACY = 200
@@ -68,10 +68,10 @@ def monthly_comparison(scored: DataFrame) -> DataFrame:
 
 
 def hourly_error_sums(examples: DataFrame, model: Model) -> DataFrame:
-    """Per hour, counts and summed errors of sparse examples. Sums of several batches add up."""
+    """Counts and summed errors of sparse examples, by the ``start`` of their hour."""
     scored = score_sparse(examples.select("example_id", "ts", "label", "pos", "val"), model)
     error = f"if({finite('label')}, score - label, NULL)"
-    return scored.groupBy(*named(day=utc_day("ts"), hour=utc_hour("ts"))).agg(
+    return scored.groupBy(*named(start=hour_start("ts"))).agg(
         *named(
             examples=f"count({error})",
             skipped=f"count(*) - count({error})",

@@ -11,7 +11,7 @@ from reelfactor.functions.numbers import all_finite, finite
 from reelfactor.operators.catalog import parse_features
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.users import user_features
-from reelfactor.session import concurrently
+from reelfactor.tasks import concurrently
 
 # Whether a sparse example (label, pos, val) can be learned from. Never null.
 IS_VALID = f"({finite('label')} AND {well_formed()})"

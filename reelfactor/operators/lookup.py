@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from reelfactor.session import measure
+from reelfactor.scratch import measure
 
 BROADCAST_SETTING = "spark.reelfactor.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20

@@ -14,7 +14,7 @@ from reelfactor.functions import named
 from reelfactor.functions.losses import example_loss
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.ordering import running_totals
-from reelfactor.session import measure
+from reelfactor.scratch import measure
 
 # Scores that agree to 6 decimals count as tied.
 _ROUNDED_SCORE = "rint(score * 1e6)"

@@ -19,7 +19,7 @@ from reelfactor.functions.losses import require_known
 from reelfactor.functions.numbers import double
 from reelfactor.functions.randomness import uniform
 from reelfactor.operators.lookup import Lookup
-from reelfactor.session import measure
+from reelfactor.scratch import measure
 
 # The position under which tables list the intercept.
 INTERCEPT = -1

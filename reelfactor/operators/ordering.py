@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfactor.functions.numbers import constant_array
-from reelfactor.session import measure
+from reelfactor.scratch import measure
 
 
 def running_totals(

@@ -19,7 +19,7 @@ from reelfactor.operators.scoring import movie_profiles, user_profiles
 from reelfactor.operators.seen import seen_pairs, seen_sets, with_seen
 from reelfactor.operators.users import user_features
 from reelfactor.policy import BEST_MOVIES, LIKED_RATING, LIST_SIZE
-from reelfactor.session import concurrently
+from reelfactor.tasks import concurrently
 
 
 def compact_queue(markers: DataFrame) -> DataFrame:

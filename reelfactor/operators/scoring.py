@@ -21,7 +21,7 @@ from reelfactor.operators.catalog import usable_movies
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.model import INTERCEPT, Model
 from reelfactor.operators.users import user_features
-from reelfactor.session import concurrently
+from reelfactor.tasks import concurrently
 
 # A dense model with at most this many parameters is written into the query as constants.
 INLINE_PARAMETERS = 256

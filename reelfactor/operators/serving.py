@@ -16,7 +16,7 @@ from reelfactor.operators.ordering import numbered
 from reelfactor.operators.seen import seen_sets, with_seen
 from reelfactor.operators.users import name_owners
 from reelfactor.policy import PAGE_SIZE
-from reelfactor.session import concurrently, parallelism
+from reelfactor.tasks import concurrently, parallelism
 
 # A cold-start pool of up to this many movies is written into the query as a constant.
 INLINE_POOL = 20_000

@@ -12,7 +12,8 @@ from reelfactor.operators.catalog import title_directory
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.ordering import numbered
 from reelfactor.operators.users import name_directory, register
-from reelfactor.session import concurrently, materialize
+from reelfactor.scratch import materialize
+from reelfactor.tasks import concurrently
 
 IS_ACCEPTED = "status = 'accepted'"
 

@@ -2,7 +2,7 @@
 
 See Zinkevich et al., "Parallelized Stochastic Gradient Descent" (2010), and Duchi et al.,
 "Adaptive Subgradient Methods" (2011). The examples are shuffled once and stay where they are.
-A round sends each task only the model rows that its examples hold, and gets their changes back.
+A round sends each task the model rows that its examples hold, and gets their changes back.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from reelfactor.functions.numbers import double, floor_div
 from reelfactor.functions.randomness import seed_of
 from reelfactor.operators import adagrad, arrow_lists
 from reelfactor.operators.model import INTERCEPT, Model
-from reelfactor.session import concurrently, cores, deal_out, measure, ship_with_tasks
+from reelfactor.scratch import measure
+from reelfactor.tasks import concurrently, cores, deal_out, ship_with_tasks
 
 ship_with_tasks(adagrad, arrow_lists)
 

@@ -15,11 +15,11 @@ from reelfactor.functions.numbers import finite_or_null
 from reelfactor.operators import metrics
 from reelfactor.operators.examples import signed_dense
 from reelfactor.operators.scoring import score_dense, score_pairs, score_sparse
-from reelfactor.session import concurrently
 from reelfactor.sources.models import current_model
 from reelfactor.sources.schemas import DENSE_WIDTH
 from reelfactor.sources.store import Store
 from reelfactor.steps.views import rating_tables, scored_ratings
+from reelfactor.tasks import concurrently
 
 
 def fm_evaluate(

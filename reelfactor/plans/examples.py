@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfactor.functions.losses import signed_label
 from reelfactor.operators.examples import check_dense, check_documents, rejects, sort_features
 from reelfactor.operators.users import feature_space
-from reelfactor.session import concurrently, materialize
+from reelfactor.scratch import materialize
 from reelfactor.sources.documents import read_json_documents
 from reelfactor.sources.schemas import DENSE_WIDTH
 from reelfactor.sources.store import Replace, Store
 from reelfactor.steps.fitting import rejected_ratings
 from reelfactor.steps.views import checked_ratings
+from reelfactor.tasks import concurrently
 
 
 def rating_examples(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

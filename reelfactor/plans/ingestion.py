@@ -13,9 +13,10 @@ from reelfactor.operators.submissions import (
     strangers,
 )
 from reelfactor.operators.users import name_directory, register
-from reelfactor.session import concurrently, materialize
+from reelfactor.scratch import materialize
 from reelfactor.sources.store import Replace, Store
 from reelfactor.steps import ingest, views
+from reelfactor.tasks import concurrently
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from reelfactor.operators.seen import seen_pairs
 from reelfactor.operators.serving import clean_lists
 from reelfactor.operators.users import user_features
 from reelfactor.policy import PAGE_SIZE
-from reelfactor.session import materialize
+from reelfactor.scratch import materialize
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Append, Replace, Store, Upsert
 from reelfactor.steps.refresh import latest_lists, refresh_from_queue

@@ -11,7 +11,6 @@ from reelfactor.operators.examples import rejects
 from reelfactor.operators.flat_layout import check_blocks, flatten, pack_blocks
 from reelfactor.operators.model import grow, initialize, normalize
 from reelfactor.operators.users import feature_space
-from reelfactor.session import concurrently
 from reelfactor.sources.models import (
     INPUT_MODELS,
     current_model,
@@ -23,6 +22,7 @@ from reelfactor.sources.models import (
 from reelfactor.sources.schemas import ARCHIVE_FACTORS
 from reelfactor.sources.store import Note, Replace, Store
 from reelfactor.steps.views import archived_model
+from reelfactor.tasks import concurrently
 
 
 def fm_init(

@@ -8,10 +8,10 @@ from reelfactor.functions.times import utc_month
 from reelfactor.operators import diagnostics
 from reelfactor.operators.metrics import binned_roc_area
 from reelfactor.operators.scoring import score_ratings
-from reelfactor.session import concurrently
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Store
 from reelfactor.steps.views import archived_model, rating_tables, scored_ratings
+from reelfactor.tasks import concurrently
 
 
 def error_by_genre(

@@ -9,10 +9,10 @@ from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.matching import ranked_pairs
 from reelfactor.operators.scoring import user_profiles
 from reelfactor.policy import BEST_MOVIES, LIST_SIZE, PAGE_SIZE
-from reelfactor.session import concurrently
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Store
 from reelfactor.steps.views import rating_tables
+from reelfactor.tasks import concurrently
 
 
 def top_candidates(

@@ -26,13 +26,13 @@ from reelfactor.operators.training import (
     training_rounds,
 )
 from reelfactor.policy import RETRAIN_HOUR
-from reelfactor.session import concurrently
 from reelfactor.sources.models import current_model, publication
 from reelfactor.sources.schemas import DENSE_WIDTH
 from reelfactor.sources.snapshots import RoundSnapshots
 from reelfactor.sources.store import Append, Backlog, Note, Replace, Store
 from reelfactor.steps.fitting import held_out, history_table, lowest_validation_loss
 from reelfactor.steps.retrain import batch_losses, quarantine
+from reelfactor.tasks import concurrently
 
 _FIVE_EPOCHS = TrainingSettings(shuffle=False)
 _ONE_EPOCH = TrainingSettings(epochs=1, shuffle=False)

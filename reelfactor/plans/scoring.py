@@ -10,11 +10,12 @@ from reelfactor.functions.numbers import finite
 from reelfactor.operators.examples import IS_VALID, rejects
 from reelfactor.operators.scoring import gradients, score_dense, score_sparse
 from reelfactor.operators.training import TrainingSettings
-from reelfactor.session import concurrently, materialize
+from reelfactor.scratch import materialize
 from reelfactor.sources.models import current_model, damage_report
 from reelfactor.sources.schemas import DENSE_WIDTH
 from reelfactor.sources.store import Replace, Store
 from reelfactor.steps.views import scored_ratings
+from reelfactor.tasks import concurrently
 
 
 def fm_score_sparse(

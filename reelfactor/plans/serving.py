@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfactor.operators import serving
 from reelfactor.operators.catalog import movie_cards
-from reelfactor.session import concurrently
 from reelfactor.sources.store import Replace, Store
 from reelfactor.steps.views import answers
+from reelfactor.tasks import concurrently
 
 
 def serve_recommendations(

@@ -1,21 +1,8 @@
-"""Session set-up, durable intermediate results and side-by-side Spark actions."""
+"""Starting a Spark session."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from types import ModuleType
-from typing import Any
-
-import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from reelfactor.functions import named
+from pyspark.sql import SparkSession
 
 _DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -33,76 +20,8 @@ _DEFAULT_CONF = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-_MOST_THREADS = 8
-
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every job also runs on any other session."""
     builder = SparkSession.builder.appName("reelfactor").config(map=_DEFAULT_CONF | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder that every executor can reach."""
-    return f"{_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and keep it in shared storage, where it outlives any executor."""
-    _checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``frame`` and evaluate SQL aggregates over it in the same pass."""
-    observation = Observation()
-    return materialize(frame.observe(observation, *named(**aggregates))), observation.get
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    if len(actions) <= 1:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(min(len(actions), _MOST_THREADS)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
-
-
-def cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks the session expects a large stage to have."""
-    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def deal_out(frame: DataFrame, group: str, groups: int) -> DataFrame:
-    """Partition by a group number below ``groups``, evenly, which hashing few numbers is not."""
-    return frame.repartitionById(min(groups, 16 * parallelism(frame.sparkSession)), group)
-
-
-def ship_with_tasks(*modules: ModuleType) -> None:
-    """Send these modules' code along with each task, so executors need not have it installed."""
-    for module in modules:
-        cloudpickle.register_pickle_by_value(module)
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of results, such as a loss history, as a table that needs no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def _checkpoint_dir(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    active = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or active
-    if folder is None:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reelfactor-")
-    if active is None:
-        context.setCheckpointDir(folder)
-    return folder

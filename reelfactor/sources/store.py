@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfactor.functions import named
-from reelfactor.session import concurrently, local_table, scratch_dir
+from reelfactor.operators.lookup import Lookup
+from reelfactor.scratch import local_table, scratch_dir
 from reelfactor.sources.folders import Folder
 from reelfactor.sources.schemas import OPTIONAL_INPUTS, SCHEMAS
+from reelfactor.tasks import concurrently
 
 # Upserts are kept as patches and merged on reading, until there are this many.
 MAX_PATCHES = 16
@@ -44,7 +46,7 @@ class Upsert(NamedTuple):
 
     table: str
     rows: DataFrame
-    key: tuple[str, ...] = ("user_id",)
+    key: str = "user_id"
 
 
 class Note(NamedTuple):
@@ -105,7 +107,9 @@ class Store:
         if not entry["patches"]:
             return rows
         patches = self._scan(f"{entry['schema']}, _version int", self._locate(entry["patches"]))
-        return _patched(rows, patches, entry["key"])
+        key = entry["key"]
+        newest = _newest(patches, key) if len(entry["patches"]) > 1 else patches.drop("_version")
+        return newest.unionByName(_without_keys(rows, patches, key))
 
     def backlog(self, queue: str, end: dict[str, Any] | None = None) -> Backlog:
         """The unconsumed rows of an append-only table: all, or up to an earlier ``end``."""
@@ -156,7 +160,7 @@ class Store:
             entry = entry | {"key": change.key, "patches": [*entry["patches"], folder]}
         else:
             if isinstance(change, Upsert):
-                rows = _upserted(self.read(change.table), rows, list(change.key))
+                rows = rows.unionByName(_without_keys(self.read(change.table), rows, change.key))
             entry = {"schema": schema, "input": False, "parts": [folder], "patches": []}
         rows.write.parquet(f"{self.root}/{folder}")
         return entry
@@ -210,10 +214,11 @@ def _manifest_name(version: int) -> str:
     return f"{version:06d}.json"
 
 
-def _upserted(rows: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
-    return rows.join(changed, key, "left_anti").unionByName(changed)
+def _without_keys(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    return Lookup.of(changed.select(key), key).join(rows, "left_anti")
 
 
-def _patched(rows: DataFrame, patches: DataFrame, key: list[str]) -> DataFrame:
-    newest = {name: f"max_by(`{name}`, _version)" for name in rows.columns if name not in key}
-    return _upserted(rows, patches.groupBy(*key).agg(*named(**newest)), key)
+def _newest(patches: DataFrame, key: str) -> DataFrame:
+    values = [name for name in patches.columns if name not in (key, "_version")]
+    newest = {name: f"max_by(`{name}`, _version)" for name in values}
+    return patches.groupBy(key).agg(*named(**newest))

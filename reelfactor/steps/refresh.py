@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from reelfactor.functions.randomness import seed_of
 from reelfactor.operators import ranking
 from reelfactor.operators.lookup import Lookup
-from reelfactor.session import concurrently, materialize
+from reelfactor.scratch import materialize
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Change, Note, Store, Upsert
 from reelfactor.steps import log_entry
+from reelfactor.tasks import concurrently
 
 _LAST_TWO_REFRESHES = "last_two_refreshes"
 _LISTS_SCHEMA = (

@@ -13,33 +13,39 @@ from reelfactor.operators.metrics import mean_loss
 from reelfactor.operators.model import Model, grow
 from reelfactor.operators.scoring import score_sparse
 from reelfactor.operators.training import Round, Shards, TrainingSettings
-from reelfactor.session import concurrently
 from reelfactor.sources.models import current_model, damage_report, publication
 from reelfactor.sources.store import Change, Note, Store
 from reelfactor.steps import log_entry
+from reelfactor.tasks import concurrently
 
 _LAST_RETRAINING = "last_retraining"
 _CHANGES_SCHEMA = "pos bigint, is_new boolean, examples bigint, run_id string, version int"
 
 
 def retrain(
-    store: Store, examples: DataFrame, run_id: str, grow_for_all_users: bool = True
+    store: Store,
+    examples: DataFrame,
+    run_id: str,
+    grow_for_all_users: bool = True,
+    holders_only: bool = False,
 ) -> list[Change]:
     """Continue the rating model for one round of one epoch on ``examples``, and publish it.
 
     The model first grows by every user whom it lacks, or only by those whom the examples need.
-    If nothing can be trained, nothing is published.
+    If nothing can be trained, nothing is published. :class:`TrainingSettings` explains
+    ``holders_only``.
     """
-    settings = TrainingSettings(epochs=1, seed=seed_of("retrain", run_id))
+    seed = seed_of("retrain", run_id)
+    settings = TrainingSettings(epochs=1, seed=seed, holders_only=holders_only)
     valid = examples.where(IS_VALID)
 
     def grown_model() -> tuple[Model, Lookup]:
         model, users = current_model(store), store.read("users")
         wanted = users if grow_for_all_users else newcomer_positions(valid, model.lookup, users)
-        return grow(model, wanted, settings.seed)
+        return grow(model, wanted, seed)
 
     (grown, added), shards = concurrently(
-        store.spark, grown_model, lambda: Shards.at_random(valid, seed=settings.seed)
+        store.spark, grown_model, lambda: Shards.at_random(valid, seed=seed)
     )
     trained, set_aside = concurrently(
         store.spark,
@@ -59,11 +65,12 @@ def retrain(
     ]
 
 
-def retrain_from_queue(store: Store, run_id: str) -> None:
+def retrain_from_queue(store: Store, run_id: str, holders_only: bool = False) -> None:
     """Publish a model that has learned the waiting examples, and consume them with it."""
     backlog = store.backlog("pending_examples")
     if backlog.has_files:
-        store.commit(f"retrain {run_id}", *retrain(store, backlog.rows, run_id), backlog)
+        changes = retrain(store, backlog.rows, run_id, holders_only=holders_only)
+        store.commit(f"retrain {run_id}", *changes, backlog)
 
 
 def quarantine(store: Store, run_id: str, examples: DataFrame, model: Model) -> Change:

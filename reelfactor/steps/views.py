@@ -10,10 +10,10 @@ from reelfactor.operators.flat_layout import unpack_blocks
 from reelfactor.operators.model import Model
 from reelfactor.operators.scoring import score_ratings
 from reelfactor.operators.serving import answer_requests
-from reelfactor.session import concurrently
 from reelfactor.sources.models import current_model
 from reelfactor.sources.schemas import ARCHIVE_FACTORS
 from reelfactor.sources.store import Store
+from reelfactor.tasks import concurrently
 
 
 def rating_tables(store: Store) -> list[DataFrame]:

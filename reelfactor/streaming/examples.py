@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelfactor.functions import named
+from reelfactor.functions.times import utc_day, utc_hour
 from reelfactor.operators.diagnostics import hourly_error_sums
 from reelfactor.operators.examples import IS_VALID
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Change, Store, Upsert
 from reelfactor.steps.retrain import model_changes, retrain, with_changes
 from reelfactor.streaming.batches import run_batch
+from reelfactor.tasks import concurrently
 
-_HOUR = ("day", "hour")
 _HOURLY_SUMS = ("examples", "skipped", "squared_errors", "errors")
 _HOURLY_SCHEMA = (
-    "day date, hour int, examples bigint, skipped bigint, squared_errors double, errors double"
+    "start timestamp, examples bigint, skipped bigint, squared_errors double, errors double"
 )
 
 
@@ -55,15 +56,20 @@ def monitor_hourly_loss(store: Store, examples: DataFrame) -> DataFrame:
     """
 
     def effects(rows: DataFrame, _: int) -> list[Change]:
-        arrived = hourly_error_sums(rows, current_model(store)).selectExpr("*", "true AS changed")
-        stored = store.read("hourly_errors", _HOURLY_SCHEMA).selectExpr("*", "false AS changed")
+        arrived, stored = concurrently(
+            store.spark,
+            lambda: hourly_error_sums(rows, current_model(store)),
+            lambda: store.read("hourly_errors", _HOURLY_SCHEMA),
+        )
+        both = arrived.selectExpr("*", "true AS changed").union(stored.selectExpr("*", "false"))
         sums = named(changed="any(changed)", **{name: f"sum({name})" for name in _HOURLY_SUMS})
-        merged = arrived.unionByName(stored).groupBy(*_HOUR).agg(*sums)
-        return [Upsert("hourly_errors", merged.where("changed").drop("changed"), _HOUR)]
+        changed = both.groupBy("start").agg(*sums).where("changed").drop("changed")
+        return [Upsert("hourly_errors", changed, key="start")]
 
     run_batch(store, "hourly_loss", examples, effects)
     return store.read("hourly_errors", _HOURLY_SCHEMA).selectExpr(
-        *_HOUR,
+        f"{utc_day('start')} AS day",
+        f"{utc_hour('start')} AS hour",
         "examples",
         "skipped",
         "try_divide(squared_errors, examples) AS mse",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from reelfactor.functions import named
 from reelfactor.operators.submissions import rating_requests
-from reelfactor.session import materialize
+from reelfactor.scratch import materialize
 from reelfactor.sources.store import Append, Change, Store, Upsert
 from reelfactor.steps.ingest import accepted_submissions, ingest, raters_seen_sets
 from reelfactor.streaming.batches import run_batch

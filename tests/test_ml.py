@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 
 from reelfactor.ml import FactorizationMachine
 from reelfactor.operators.model import initialize
-from reelfactor.session import local_table
+from reelfactor.scratch import local_table
 from tests.brute_force import score
 from tests.helpers import parameters, rows_of
 

@@ -5,7 +5,7 @@ import pytest
 
 from reelfactor.operators.model import Model, grow, initialize, normalize
 from reelfactor.plans import models
-from reelfactor.session import local_table
+from reelfactor.scratch import local_table
 from reelfactor.sources.models import current_model, load_model, save_model
 from reelfactor.sources.store import Store
 from tests.helpers import keyed, parameters, published, rows_of, stopped_before_commit

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from reelfactor.session import local_table
+from reelfactor.scratch import local_table
 from reelfactor.sources import store as store_module
 from reelfactor.sources.schemas import SCHEMAS
 from reelfactor.sources.store import Append, Note, Replace, Store, Upsert
