@@ -57,7 +57,7 @@ def parse_positions(text: str) -> str:
 
 def floor_div(value: str, divisor: int) -> str:
     """Integer division towards minus infinity, exact beyond the 53 bits of a double."""
-    return f"(({value} - pmod({value}, {divisor})) div {divisor})"
+    return f"({value} div {divisor} - if({value} % {divisor} < 0, 1, 0))"
 
 
 def _pieces(text: str, kind: str) -> str:

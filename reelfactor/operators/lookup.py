@@ -15,6 +15,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 SAMPLE_SHARE = 0.01
 _MOST_POPULAR_KEYS = 100_000
+_ROW_OVERHEAD = 40
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ class Lookup:
         table, measured = measure(table, rows="count(*)", size=size)
         return cls(table, key, **measured)
 
+    @classmethod
+    def counted(cls, table: DataFrame, key: str, rows: int, values: int = 1) -> Lookup:
+        """For a materialized table whose rows are counted and hold ``values`` numbers each."""
+        return cls(table, key, rows, rows * (_ROW_OVERHEAD + 8 * values))
+
     @property
     def is_small(self) -> bool:
         return self.size <= self._broadcast_limit()
@@ -50,11 +56,10 @@ class Lookup:
         """``facts.join(table)`` for an inner or any left join, however skewed ``facts`` is."""
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.key, how)
-        # A stream cannot be sampled ahead; its source's batch limit bounds a hot key.
-        if not facts.isStreaming:
-            keys = self._popular_keys(facts)
-            popular = keys.is_small and Lookup.of(keys.join(self.table, "left_semi"), self.key)
-            if popular and popular.is_small:
+        keys = self._popular_keys(facts)
+        if keys.is_small:
+            popular = Lookup.of(keys.join(self.table, "left_semi"), self.key)
+            if popular.is_small:
                 return self._split_join(keys.join(facts, "left"), popular, how)
         return facts.join(self.table, self.key, how)
 
@@ -80,17 +85,19 @@ class Lookup:
 
 
 def not_yet_in(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose unique ``key`` a much longer ``history`` lacks.
+    """The rows of ``batch`` whose unique integer ``key`` a much longer ``history`` lacks.
 
-    The history is only scanned against the batch's keys, so it is not shuffled for every batch.
+    The history is never shuffled, and its files outside the batch's range of keys are skipped.
     """
-    repeated = Lookup.of(batch.select(key), key).join(history.select(key), "left_semi")
+    batch, extent = measure(batch, rows="count(*)", low=f"min({key})", high=f"max({key})")
+    nearby = history.select(key).where(F.col(key).between(extent["low"], extent["high"]))
+    repeated = Lookup.counted(batch.select(key), key, extent["rows"]).join(nearby, "left_semi")
     return batch.join(repeated, key, "left_anti")
 
 
 def _row_bytes(schema: StructType) -> str:
     """The size of a row in Spark's binary format, for scalars, text and arrays of numbers."""
-    terms = [f"{16 + 8 * len(schema)}L"]
+    terms = [f"{_ROW_OVERHEAD + 8 * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, StringType):
             terms.append(f"coalesce(octet_length(`{field.name}`) + 8L, 0)")

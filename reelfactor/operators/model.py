@@ -57,7 +57,7 @@ class Model:
     @property
     def lookup(self) -> Lookup:
         """The weights, ready to be joined on ``pos``."""
-        return Lookup(self.weights, "pos", self.positions, self.positions * (56 + 8 * self.k))
+        return Lookup.counted(self.weights, "pos", self.positions, values=self.k + 2)
 
     def description(self) -> dict[str, Any]:
         """Everything but the weights."""
@@ -117,7 +117,7 @@ def grow(model: Model, positions: DataFrame, seed: int = 0) -> tuple[Model, Look
         width=max(model.width, measured["width"]),
     )
     marks = fresh.selectExpr("pos", "true AS is_new")
-    return grown, Lookup(marks, "pos", measured["count"], measured["count"] * 32)
+    return grown, Lookup.counted(marks, "pos", measured["count"], values=2)
 
 
 def _random_weights(positions: DataFrame, k: int, seed: int) -> DataFrame:

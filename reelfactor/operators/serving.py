@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelfactor.functions import evaluated_once, first_failure, named
-from reelfactor.functions.features import vector
+from reelfactor.functions import first_failure, named
 from reelfactor.functions.numbers import constant_array, finite_or_null
 from reelfactor.functions.randomness import draw_places
 from reelfactor.functions.times import utc_day
@@ -23,7 +21,7 @@ INLINE_POOL = 20_000
 
 
 def requests_for(requests: DataFrame, route: str) -> DataFrame:
-    """(request_id, ts, user_name) of the requests to one route, each once. Works on streams."""
+    """(request_id, ts, user_name) of the requests to one route, each once."""
     return requests.where(f"route = '{route}'").select("request_id", "ts", "user_name").distinct()
 
 
@@ -41,11 +39,16 @@ def clean_lists(
     )
 
 
-def list_directory(users: DataFrame, recommendations: DataFrame, movies: DataFrame) -> Lookup:
-    """Each name's ``user_id`` and ``pool`` of showable movies, which is null if there are none."""
-    lists = clean_lists(recommendations, known_movies(movies))
+def list_directory(
+    requests: DataFrame, users: DataFrame, recommendations: DataFrame, movies: DataFrame
+) -> Lookup:
+    """Each requested name's ``user_id`` and ``pool`` of showable movies, null if there are none."""
+    visitors, catalog = concurrently(
+        requests.sparkSession, lambda: _visitors(requests, users), lambda: known_movies(movies)
+    )
+    lists = clean_lists(visitors.join(recommendations, "left_semi"), catalog)
     lists = lists.selectExpr("user_id", "if(array_size(pool) > 0, pool, NULL) AS pool")
-    return Lookup.of(name_owners(users).join(lists, "user_id", "left"), "user_name")
+    return Lookup.of(visitors.table.join(lists, "user_id", "left"), "user_name")
 
 
 def answer_requests(
@@ -56,20 +59,20 @@ def answer_requests(
     seed: int = 0,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """(request_id, user_id, source, pool_size, movie_ids) for each request. Works on streams.
+    """(request_id, user_id, source, pool_size, movie_ids) for each request.
 
     A page is drawn from the user's list or, without one, from the top-rated movies. The draw
     depends on the request id, so reloading gives a new page and a replay gives the same one.
     """
     directory, cold_pool = concurrently(
         requests.sparkSession,
-        lambda: list_directory(users, recommendations, movies),
+        lambda: list_directory(requests, users, recommendations, movies),
         lambda: _ColdStartPool(top_rated(movies)),
     )
     pool_size = f"coalesce(array_size(pool), {cold_pool.size}) AS pool_size"
-    places = evaluated_once(places=draw_places("pool_size", size, "request_id", seed))
+    places = f"{draw_places('pool_size', size, 'request_id', seed)} AS places"
     drawn = directory.join(requests, "left").selectExpr("*", pool_size).selectExpr("*", places)
-    return cold_pool.with_page(drawn, size).selectExpr(
+    return cold_pool.with_page(drawn).selectExpr(
         "request_id",
         "user_id",
         "if(pool IS NULL, 'cold_start', 'personal') AS source",
@@ -108,20 +111,25 @@ def daily_outcomes(requests: DataFrame, directory: Lookup) -> DataFrame:
 
 
 def histories(
-    names: DataFrame, users: DataFrame, ratings: DataFrame, movies: DataFrame
+    requests: DataFrame, users: DataFrame, ratings: DataFrame, movies: DataFrame
 ) -> DataFrame:
-    """(user_name, rating_id, title, rating) for every rating by the users in ``names``."""
-    asked = name_owners(users).join(names.select("user_name").distinct(), "user_name", "left_semi")
-    by_user, by_movie = concurrently(
-        names.sparkSession,
-        lambda: Lookup.of(asked, "user_id"),
+    """(user_name, rating_id, title, rating) for every rating by each requested name."""
+    visitors, titles = concurrently(
+        requests.sparkSession,
+        lambda: _visitors(requests, users),
         lambda: Lookup.of(movies.select("movie_id", "title"), "movie_id"),
     )
-    return by_movie.join(by_user.join(ratings)).selectExpr(
+    return titles.join(visitors.join(ratings)).selectExpr(
         "user_name", "rating_id", "title", f"{finite_or_null('rating')} AS rating"
     )
 
 
+def _visitors(requests: DataFrame, users: DataFrame) -> Lookup:
+    """(user_name, user_id) for the requested names that resolve, by id."""
+    names = requests.select("user_name").distinct()
+    return Lookup.of(name_owners(users).join(names, "user_name"), "user_id")
+
+
 class _ColdStartPool:
     """The top-rated movies in order of their ids: a constant if they are few, else a table."""
 
@@ -131,15 +139,16 @@ class _ColdStartPool:
         if self.size > INLINE_POOL:
             self._table, self.size = numbered(movies, ["movie_id"])
 
-    def with_page(self, drawn: DataFrame, size: int) -> DataFrame:
-        """Add ``cold_page``, the movies at each request's ``places``."""
+    def with_page(self, drawn: DataFrame) -> DataFrame:
+        """Add ``cold_page``, the movies at the ``places`` of each request without a ``pool``."""
         if self._table is None:
             ids = constant_array(self._ids, "bigint")
             return drawn.selectExpr("*", f"transform(places, at -> get({ids}, at)) AS cold_page")
-        slots = min(size, self.size)
-        for slot in range(slots):
-            # Personal requests need no match, and would all ask for the same few places.
-            place = f"if(pool IS NULL, places[{slot}], pmod(xxhash64(request_id), {self.size}))"
-            movie = self._table.selectExpr(f"number - 1 AS at_{slot}", f"movie_id AS movie_{slot}")
-            drawn = drawn.join(movie, F.expr(f"{place} = at_{slot}"))
-        return drawn.selectExpr("*", f"{vector(slots, 'movie_{}'.format)} AS cold_page")
+        pages = (
+            drawn.where("pool IS NULL")
+            .selectExpr("request_id", "posexplode(places) AS (slot, place)")
+            .join(self._table.selectExpr("number - 1 AS place", "movie_id"), "place")
+            .groupBy("request_id")
+            .agg(*named(cold_page="sort_array(collect_list(struct(slot, movie_id))).movie_id"))
+        )
+        return drawn.join(pages, "request_id", "left")

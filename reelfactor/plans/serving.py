@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfactor.operators import serving
 from reelfactor.operators.catalog import movie_cards
 from reelfactor.sources.store import Replace, Store
-from reelfactor.steps.views import answers
+from reelfactor.steps.views import answers, list_tables
 from reelfactor.tasks import concurrently
 
 
@@ -30,9 +30,8 @@ def serve_recommendations(
 def serve_route(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count per day the requests that get a personal page, and why the others do not."""
     store = Store(spark, data_dir, store_dir)
-    directory = serving.list_directory(*map(store.read, ("users", "recommendations", "movies")))
     requests = serving.requests_for(store.read("web_requests"), "show")
-    return serving.daily_outcomes(requests, directory)
+    return serving.daily_outcomes(requests, serving.list_directory(requests, *list_tables(store)))
 
 
 def rating_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,11 @@ def rating_tables(store: Store) -> list[DataFrame]:
     return [store.read(table) for table in ("ratings", "users", "movies")]
 
 
+def list_tables(store: Store) -> list[DataFrame]:
+    """The users, their lists and the movies, in the order in which operators take them."""
+    return [store.read(table) for table in ("users", "recommendations", "movies")]
+
+
 def checked_ratings(store: Store) -> DataFrame:
     """Every logged rating with its status and, where that is 'ok', its example."""
     return examples_from_ratings(*rating_tables(store))
@@ -41,4 +46,4 @@ def archived_model(store: Store) -> Model:
 
 def answers(store: Store, requests: DataFrame) -> DataFrame:
     """A page for each of the distinct ``requests``, from the store's current lists."""
-    return answer_requests(requests, *map(store.read, ("users", "recommendations", "movies")))
+    return answer_requests(requests, *list_tables(store))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from reelfactor.functions import named
@@ -38,31 +40,35 @@ def refresh_on_markers(store: Store, markers: DataFrame) -> DataFrame:
 
 
 def serve_requests(store: Store, requests: DataFrame) -> DataFrame:
-    """Answer each recommendation request exactly once, and return all answers so far.
-
-    The stream's state remembers every request, because a copy may be delivered any time later.
-    """
-    pages = answers(store, requests_for(requests, "show"))
-    return run_batch(store, "serve", pages).drop("batch_id")
+    """Answer each recommendation request exactly once, and return all answers so far."""
+    run_batch(store, "serve", requests.where("route = 'show'"), partial(_answer_new, store))
+    return store.read("live_answers", _ANSWER_SCHEMA).drop("batch_id")
 
 
 def run_closed_loop(store: Store, requests: DataFrame) -> DataFrame:
     """Run the whole application on the request stream, and return all answers so far.
 
     Each batch's ratings are ingested, learned and turned into new lists before its recommendation
-    requests are answered, so a page never shows a movie that the visitor has just rated. A request
-    that was answered in an earlier batch is not answered again.
+    requests are answered, so a personal page never shows a movie that the visitor has just rated.
     """
 
     def effects(rows: DataFrame, batch_id: int) -> list[Change]:
         store.commit(f"ingest batch {batch_id}", *ingest(store, rows))
         retrain_from_queue(store, f"batch-{batch_id}")
         refresh_from_queue(store, f"batch-{batch_id}")
-        waiting = requests_for(rows, "show")
-        if store.has_written("live_answers"):
-            waiting = not_yet_in(waiting, store.read("live_answers"), "request_id")
-        pages = answers(store, waiting).selectExpr("*", f"{batch_id}L AS batch_id")
-        return [Append("live_answers", pages)]
+        return _answer_new(store, rows, batch_id)
 
     run_batch(store, "closed_loop", requests.where("route IN ('new_rating', 'show')"), effects)
     return store.read("live_answers", _ANSWER_SCHEMA)
+
+
+def _answer_new(store: Store, rows: DataFrame, batch_id: int) -> list[Change]:
+    """Append a page to ``live_answers`` for each request that has none there yet.
+
+    A copy of a request may come any time later, so no watermark could bound a stream's own state.
+    """
+    waiting = requests_for(rows, "show")
+    if store.has_written("live_answers"):
+        waiting = not_yet_in(waiting, store.read("live_answers"), "request_id")
+    pages = answers(store, waiting).selectExpr("*", f"{batch_id}L AS batch_id")
+    return [Append("live_answers", pages)]
