@@ -63,7 +63,7 @@ def roc_area(scored: DataFrame, by: Sequence[str] = (), level: str = _ROUNDED_SC
 def binned_roc_area(scored: DataFrame, by: str, tolerance: float) -> DataFrame:
     """:func:`roc_area` per group to within ``tolerance``, normally from one small histogram.
 
-    Only pairs that share a bin can be misjudged, so the histogram also bounds its own error.
+    Only pairs that share a bin can be miscounted, so the histogram also bounds its own error.
     Groups whose scores are too crowded for the bins are computed exactly.
     """
     histogram = _class_counts(scored, _SCORE_BIN, [by]).selectExpr(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from reelfactor.functions import named
 from reelfactor.functions.features import vector
-from reelfactor.functions.numbers import double, floor_div
+from reelfactor.functions.numbers import floor_div
 from reelfactor.functions.randomness import seed_of
 from reelfactor.operators import adagrad, arrow_lists
 from reelfactor.operators.model import INTERCEPT, Model
@@ -81,11 +81,14 @@ class Losses(NamedTuple):
 
 
 class Round(NamedTuple):
-    """``table`` has the new model's rows, intercept included, each with the number of ``shards``
-    and training ``examples`` that hold it. ``before`` are the losses of the old model."""
+    """A round's new model, the number of examples trained, and the losses of the old model.
+
+    ``tallied`` has the new weights, each with the number of ``shards`` and training ``examples``
+    that hold it. Its row for the intercept has only those two.
+    """
 
     model: Model
-    table: DataFrame
+    tallied: DataFrame
     examples: int
     before: Losses
 
@@ -189,16 +192,19 @@ class Shards:
             **_TOTALS,
         )
         if not totals["shards"]:
-            table = model.rows().selectExpr("pos", "0L AS shards", "0L AS examples", "w", "v")
-            return Round(model, table, 0, _mean_losses(totals))
-        intercept = model.intercept + totals["move"] / totals["shards"]
+            untouched = model.rows().selectExpr("pos", "0L AS shards", "0L AS examples", "w", "v")
+            return Round(model, untouched, 0, _mean_losses(totals))
         voters = "greatest(shards, 1)" if settings.holders_only else totals["shards"]
-        linear = f"if(pos = {INTERCEPT}, {double(intercept)}, w + moves[0] / {voters})"
         factors = vector(model.k, lambda index: f"v[{index}] + moves[{index + 1}] / {voters}")
-        table = merged.selectExpr("pos", "shards", "examples", f"{linear} AS w", f"{factors} AS v")
-        weights = table.where("pos >= 0").drop("shards", "examples")
-        averaged = replace(model, weights=weights, intercept=intercept)
-        return Round(averaged, table, totals["examples"], _mean_losses(totals))
+        tallied = merged.selectExpr(
+            "pos", "shards", "examples", f"w + moves[0] / {voters} AS w", f"{factors} AS v"
+        )
+        averaged = replace(
+            model,
+            weights=tallied.where("pos >= 0").drop("shards", "examples"),
+            intercept=model.intercept + totals["move"] / totals["shards"],
+        )
+        return Round(averaged, tallied, totals["examples"], _mean_losses(totals))
 
     def losses(self, model: Model) -> Losses:
         """Evaluate ``model`` without training it."""

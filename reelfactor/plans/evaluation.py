@@ -1,6 +1,6 @@
-"""Jobs that judge the stored models as a whole.
+"""Jobs that evaluate the stored models as a whole.
 
-The classifier jobs return two rows: 'like' is judged on the logged ratings and 'dense' on the
+The classifier jobs return two rows: 'like' is tested on the logged ratings and 'dense' on the
 dense examples.
 """
 

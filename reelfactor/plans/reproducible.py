@@ -14,6 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from reelfactor.functions.features import factor_columns
+from reelfactor.functions.numbers import double
 from reelfactor.functions.times import next_run_day, run_day_window
 from reelfactor.operators.examples import IS_VALID, dense_to_sparse, signed_dense
 from reelfactor.operators.model import Model
@@ -61,8 +62,9 @@ def model_average(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Run one whole round on the queued examples: train each shard, then average their models."""
     store = Store(spark, data_dir, store_dir)
     model, shards = _prepared(store, "rating", _pending(store))
-    averaged = shards.train_round(model, _FIVE_EPOCHS).table
-    return averaged.selectExpr("pos", "shards", "w", *factor_columns("v", model.k))
+    averaged = shards.train_round(model, _FIVE_EPOCHS)
+    weight = f"coalesce(w, {double(averaged.model.intercept)}) AS w"
+    return averaged.tallied.selectExpr("pos", "shards", weight, *factor_columns("v", model.k))
 
 
 def model_checkpoints(

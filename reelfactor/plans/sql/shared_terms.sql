@@ -97,12 +97,12 @@ model_shapes(model_name, k, loss) AS (
 ),
 sound_weights AS (
     SELECT model_name, pos, w, v
-    FROM (SELECT *, 1 AS preference FROM base_weights UNION ALL SELECT *, 2 FROM user_weights)
+    FROM (SELECT *, 1 AS priority FROM base_weights UNION ALL SELECT *, 2 FROM user_weights)
     JOIN model_shapes USING (model_name)
     WHERE isfinite(w) AND (
         pos = -1 OR pos >= 0 AND len(v) = k AND len(list_filter(v, lambda f: isfinite(f))) = k
     )
-    QUALIFY row_number() OVER (PARTITION BY model_name, pos ORDER BY preference) = 1
+    QUALIFY row_number() OVER (PARTITION BY model_name, pos ORDER BY priority) = 1
 ),
 sound_blocks AS (
     SELECT * FROM flat_weights

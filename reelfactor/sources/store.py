@@ -115,10 +115,14 @@ class Store:
         """The unconsumed rows of an append-only table: all, or up to an earlier ``end``."""
         entry = self._entry(queue, None)
         start = self._manifest["consumed"].get(queue, {"inputs": [], "parts": 0})
+        # Input files go by their names within the table, so that moving the inputs repeats nothing.
+        folder = f"/{queue}.parquet"
         if end is None:
-            inputs = self._scan(entry["schema"], self._input_paths(queue)).inputFiles()
-            end = {"inputs": sorted(map(unquote, inputs)), "parts": len(entry["parts"])}
-        paths = sorted(set(end["inputs"]) - set(start["inputs"]))
+            files = self._scan(entry["schema"], self._input_paths(queue)).inputFiles()
+            inputs = sorted(unquote(file).rpartition(folder)[2] for file in files)
+            end = {"inputs": inputs, "parts": len(entry["parts"])}
+        waiting = sorted(set(end["inputs"]) - set(start["inputs"]))
+        paths = [f"{self.data_dir}{folder}{name}" for name in waiting]
         paths += self._locate(entry["parts"][start["parts"] : end["parts"]])
         return Backlog(queue, self._scan(entry["schema"], paths), end, bool(paths))
 

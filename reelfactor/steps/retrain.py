@@ -54,7 +54,7 @@ def retrain(
     )
     if not trained.examples:
         return set_aside
-    touched = added.join(trained.table, "left").where("is_new OR examples > 0")
+    touched = added.join(trained.tallied, "left").where("is_new OR examples > 0")
     touched = touched.selectExpr("pos", "is_new IS NOT NULL AS is_new", "examples")
     return [
         *publication(trained.model, run_id=run_id),

@@ -1,5 +1,7 @@
 """Atomic commits, upserts and queue consumption."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -70,8 +72,10 @@ def test_rows_that_arrive_during_a_run_stay_in_the_backlog(spark, tmp_path, stor
     assert backlog.rows.collect() == [(1, 1)]
     store.commit("consume", backlog, Append("refresh_queue", table(spark, "refresh_queue", (3, 3))))
 
-    assert sorted(store.backlog("refresh_queue").rows.collect()) == [(2, 2), (3, 3)]
-    assert store.read("refresh_queue").count() == 3
+    moved = Store(spark, str(shutil.copytree(data_dir, tmp_path / "moved")), store_dir)
+    for reader in (store, moved):
+        assert sorted(reader.backlog("refresh_queue").rows.collect()) == [(2, 2), (3, 3)]
+        assert reader.read("refresh_queue").count() == 3
 
 
 def test_missing_tables_are_errors_unless_the_jobs_create_them(spark, tmp_path):

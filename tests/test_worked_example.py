@@ -70,6 +70,6 @@ def test_gradients(spark, model):
 def test_one_epoch(spark, model, ids, linear, first_factors):
     shards = Shards.by_id_range(first_examples(spark, ids))
     trained = shards.train_round(model, TrainingSettings(epochs=1, shuffle=False))
-    rows = keyed(trained.table, "pos")
+    rows = keyed(trained.model.rows(), "pos")
     assert [rows[pos]["w"] for pos in range(-1, 4)] == pytest.approx(linear, abs=1e-9)
     assert rows[0]["v"] == pytest.approx(first_factors, abs=1e-9)
