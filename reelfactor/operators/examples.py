@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelfactor.functions import first_failure
+from reelfactor.functions import first_failure, named
 from reelfactor.functions.features import has_null, has_repeat, well_formed, well_formed_dense
 from reelfactor.functions.losses import rating_target, signed_label
 from reelfactor.functions.numbers import all_finite, finite
@@ -84,9 +84,10 @@ def untrainable_examples(examples: DataFrame, known: Lookup) -> DataFrame:
     invalid = examples.where(f"NOT {IS_VALID}").selectExpr(
         "example_id", f"if({finite('label')}, 'bad_features', 'bad_label') AS reason"
     )
-    held = examples.where(IS_VALID).selectExpr("example_id", "explode(pos) AS pos")
+    held = examples.selectExpr("example_id", "explode(pos) AS pos")
     unknown = known.join(held, "left_anti").selectExpr("example_id", "'unknown_feature'")
-    return invalid.union(unknown.distinct())
+    # For an example that is both, the reason that it is invalid sorts first.
+    return invalid.union(unknown).groupBy("example_id").agg(*named(reason="min(reason)"))
 
 
 def newcomer_positions(valid: DataFrame, known: Lookup, users: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelfactor.functions import named
-from reelfactor.functions.numbers import double
+from reelfactor.functions.numbers import double, finite
 from reelfactor.functions.randomness import seed_of
 from reelfactor.operators.examples import IS_VALID, newcomer_positions, untrainable_examples
 from reelfactor.operators.lookup import Lookup
@@ -60,7 +60,7 @@ def retrain(
         *publication(trained.model, run_id=run_id),
         Note(_LAST_RETRAINING, store.version + 1),
         log_entry(store, run_id, "model_changes", touched),
-        log_entry(store, run_id, "retraining_losses", batch_losses(valid, trained)),
+        log_entry(store, run_id, "retraining_losses", batch_losses(examples, trained)),
         *set_aside,
     ]
 
@@ -79,9 +79,10 @@ def quarantine(store: Store, run_id: str, examples: DataFrame, model: Model) ->
     return log_entry(store, run_id, "rejected_examples", rejected)
 
 
-def batch_losses(valid: DataFrame, trained: Round) -> DataFrame:
-    """One row (examples, mse_before, mse_after) for a round on the examples ``valid``."""
-    scored = score_sparse(valid.select("example_id", "label", "pos", "val"), trained.model)
+def batch_losses(examples: DataFrame, trained: Round) -> DataFrame:
+    """One row (examples, mse_before, mse_after) for a round on the trainable ``examples``."""
+    labelled = examples.where(finite("label")).select("example_id", "label", "pos", "val")
+    scored = score_sparse(labelled, trained.model)
     return mean_loss(scored, trained.model.loss).selectExpr(
         "examples", f"{double(trained.before.train)} AS mse_before", "loss AS mse_after"
     )
