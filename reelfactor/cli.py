@@ -74,8 +74,9 @@ def _add_options(command: ArgumentParser, job: Callable) -> None:
     """Make a flag of each keyword-only parameter, and of each field of a settings object."""
     for name, default in _option_defaults(job).items():
         if is_dataclass(default):
+            group = command.add_argument_group(name, inspect.getdoc(default))
             for field, kind in get_type_hints(type(default)).items():
-                _add_flag(command, field, kind, getattr(default, field))
+                _add_flag(group, field, kind, getattr(default, field))
         else:
             _add_flag(command, name, get_type_hints(job)[name], default)
 

@@ -1,7 +1,5 @@
 """Calendar fields in UTC, whatever the session's time zone."""
 
-from datetime import date
-
 from reelfactor.functions.numbers import floor_div
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -29,13 +27,6 @@ def next_run_day(ts: str, hour: int) -> str:
     return _day_of(f"({_epoch_hour(ts)} + {24 - hour})")
 
 
-def run_day_window(ts: str, day: date, hour: int) -> str:
-    """Whether ``day`` is the :func:`next_run_day`, as a range that reaches the file scan."""
-    end = f"timestamp'{day.isoformat()} {hour:02d}:00:00Z'"
-    start = f"timestamp_micros(unix_micros({end}) - {24 * _MICROS_PER_HOUR})"
-    return f"({ts} >= {start} AND {ts} < {end})"
-
-
 def _epoch_hour(ts: str) -> str:
     return floor_div(f"unix_micros({ts})", _MICROS_PER_HOUR)
 

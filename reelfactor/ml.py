@@ -6,7 +6,6 @@ the vectors get wider, and keeps the weights distributed.
 
 from __future__ import annotations
 
-from dataclasses import fields
 from typing import Any
 
 from pyspark.ml import Estimator
@@ -19,7 +18,7 @@ from pyspark.ml.util import (
     DefaultParamsWritable,
     DefaultParamsWriter,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelfactor.functions.losses import LOGISTIC, SQUARED, probability
@@ -29,6 +28,9 @@ from reelfactor.operators.scoring import score_sparse
 from reelfactor.operators.training import Losses, Shards, TrainingSettings, fit
 from reelfactor.sources.models import load_model, save_model
 
+# Params that have the same name in the trainer's settings.
+_SHARED_SETTINGS = ("rounds", "epochs", "rate", "penalty", "seed")
+
 
 def _param(name: str, doc: str) -> Param:
     return Param(Params._dummy(), name, doc)
@@ -54,9 +56,6 @@ class _MachineParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
         self._set(**params)
 
 
-_SHARED_SETTINGS = [f.name for f in fields(TrainingSettings) if hasattr(_MachineParams, f.name)]
-
-
 class FactorizationMachine(_MachineParams, Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Takes its params as keywords. ``start`` is a model to continue from, and is not saved."""
 
@@ -136,7 +135,7 @@ class _ModelReader(DefaultParamsReader):
         return fitted
 
 
-def _as_examples(dataset: DataFrame, params: _MachineParams, *extra: F.Column) -> DataFrame:
+def _as_examples(dataset: DataFrame, params: _MachineParams, *extra: Column) -> DataFrame:
     """(example_id, pos, val, width) from ML vectors, unpacked in the JVM."""
     return dataset.select(
         F.col(params.getOrDefault("idCol")).cast("bigint").alias("example_id"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelfactor.functions.features import factor_columns
 from reelfactor.functions.numbers import double
-from reelfactor.functions.times import next_run_day, run_day_window
+from reelfactor.functions.times import next_run_day
 from reelfactor.operators.examples import IS_VALID, dense_to_sparse, signed_dense
 from reelfactor.operators.model import Model
 from reelfactor.operators.training import (
@@ -27,6 +27,7 @@ from reelfactor.operators.training import (
     training_rounds,
 )
 from reelfactor.policy import RETRAIN_HOUR
+from reelfactor.scratch import split_by
 from reelfactor.sources.models import current_model, publication
 from reelfactor.sources.schemas import DENSE_WIDTH
 from reelfactor.sources.snapshots import RoundSnapshots
@@ -165,14 +166,12 @@ def daily_retrain_backfill(
 
 def _catch_up(store: Store, backlog: Backlog, after: str) -> Model:
     """Train and publish the backlog's days that follow the ISO date ``after``."""
-    valid = backlog.rows.where(IS_VALID)
-    run_days = valid.selectExpr(next_run_day("ts", RETRAIN_HOUR)).distinct()
-    model, days = concurrently(store.spark, lambda: current_model(store), run_days.collect)
-    batches = {
-        day: valid.where(run_day_window("ts", day, RETRAIN_HOUR))
-        for (day,) in sorted(days)
-        if day.isoformat() > after
-    }
+    run_day = f"{next_run_day('ts', RETRAIN_HOUR)} AS run_day"
+    dated = backlog.rows.where(IS_VALID).selectExpr("* EXCEPT (ts)", run_day)
+    model, by_day = concurrently(
+        store.spark, lambda: current_model(store), lambda: split_by(dated, "run_day")
+    )
+    batches = {day: examples for day, examples in by_day.items() if day.isoformat() > after}
     sharded = concurrently(store.spark, *(partial(Shards.by_id_range, b) for b in batches.values()))
 
     def publish(day: date, trained: Round) -> None:

@@ -32,6 +32,16 @@ def measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, A
     return materialize(frame.observe(observation, *named(**aggregates))), observation.get
 
 
+def split_by(frame: DataFrame, column: str) -> dict[Any, DataFrame]:
+    """The rows for each of a column's few values, in order. Reading one part scans no other."""
+    spark = frame.sparkSession
+    folder = scratch_dir(spark, column)
+    frame.write.partitionBy(column).parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    values = sorted(value for (value,) in stored.select(column).distinct().collect())
+    return {value: stored.where(stored[column] == value) for value in values}
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of results, such as a loss history, as a table that needs no Python worker."""
     fields = StructType.fromDDL(schema)
