@@ -14,7 +14,6 @@ BROADCAST_SETTING = "spark.reelfactor.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 SAMPLE_SHARE = 0.01
-_MOST_POPULAR_KEYS = 100_000
 _ROW_OVERHEAD = 40
 
 
@@ -24,8 +23,11 @@ class Lookup:
 
     Catalyst's estimate of a join's or an aggregate's size is far too high to broadcast on, and
     adaptive execution learns the truth only after it has begun to shuffle the large side too.
-    Measuring first spares that shuffle. Of a table beyond the broadcast limit, only the rows of
-    the most used keys are broadcast, which keeps every hot key out of the shuffle.
+    Measuring first spares that shuffle.
+
+    Of a table beyond the broadcast limit, only the rows in demand are broadcast. For few facts
+    those are all that they need. For many, they are the rows of the most used keys, which keeps
+    every hot key out of the shuffle.
     """
 
     table: DataFrame
@@ -56,27 +58,34 @@ class Lookup:
         """``facts.join(table)`` for an inner or any left join, however skewed ``facts`` is."""
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.key, how)
-        keys = self._popular_keys(facts)
-        if keys.is_small:
-            popular = Lookup.of(keys.join(self.table, "left_semi"), self.key)
+
+        # The rows in demand may be larger than the others, so they get a quarter of the budget.
+        room = self._broadcast_limit() * self.rows // (4 * self.size + 1)
+        counts = facts.select(self.key).sample(SAMPLE_SHARE, seed=0).groupBy(self.key).count()
+        counts, sampled = measure(counts, rows="coalesce(sum(count), 0)")
+        if sampled["rows"] <= room * SAMPLE_SHARE:
+            _, needed = self._rows_for(facts.select(self.key).distinct())
+            if needed.is_small:
+                return needed.join(facts, how)
+        else:
+            # Fewer than `room` keys can each hold more than 1/room of the sample.
+            keys, popular = self._rows_for(counts.where(f"count * {room} > {sampled['rows']}"))
             if popular.is_small:
                 return self._split_join(keys.join(facts, "left"), popular, how)
         return facts.join(self.table, self.key, how)
 
-    def _popular_keys(self, facts: DataFrame) -> Lookup:
-        """The keys that each hold over 1/room of a sample, of which there are fewer than room."""
-        # Popular keys may have larger rows than others, so they get a quarter of the budget.
-        room = min(self._broadcast_limit() * self.rows // (4 * self.size + 1), _MOST_POPULAR_KEYS)
-        counts = facts.select(self.key).sample(SAMPLE_SHARE, seed=0).groupBy(self.key).count()
-        counts, measured = measure(counts, total="coalesce(sum(count), 0)")
-        popular = counts.where(f"count * {room} > {measured['total']}")
-        return Lookup.of(popular.selectExpr(self.key, "true AS _popular"), self.key)
+    def _rows_for(self, wanted: DataFrame) -> tuple[Lookup, Lookup]:
+        """The distinct keys ``wanted``, and their rows; or all rows if the keys are too many."""
+        keys = Lookup.of(wanted.selectExpr(self.key, "true AS _wanted"), self.key)
+        if not keys.is_small:
+            return keys, self
+        return keys, Lookup.of(keys.join(self.table, "left_semi"), self.key)
 
     def _split_join(self, marked: DataFrame, popular: Lookup, how: str) -> DataFrame:
         """Join the rows of popular and null keys where they are, and shuffle only the others."""
-        stays = f"(_popular IS NOT NULL OR {self.key} IS NULL)"
-        in_place = popular.join(marked.where(stays).drop("_popular"), how)
-        shuffled = marked.where(f"NOT {stays}").drop("_popular").join(self.table, self.key, how)
+        stays = f"(_wanted IS NOT NULL OR {self.key} IS NULL)"
+        in_place = popular.join(marked.where(stays).drop("_wanted"), how)
+        shuffled = marked.where(f"NOT {stays}").drop("_wanted").join(self.table, self.key, how)
         return in_place.union(shuffled)
 
     def _broadcast_limit(self) -> int:
