@@ -8,6 +8,7 @@ handles the next example of every shard.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,10 @@ _VALUE_LIMIT = 1e20
 # Examples whose features are laid out at a time; few enough to stay in the processor's cache.
 _RUN_EXAMPLES = 2048
 
+# One example of each shard: the entries' slots and values, and then for each example its first
+# entry, its numbers of entries and of parameters, and its label.
+_Step = tuple[np.ndarray, ...]
+
 
 class Pass(NamedTuple):
     """What a task needs beyond its rows. Without ``shuffle_seed``, examples go by ascending id."""
@@ -134,10 +139,9 @@ class _Block:
     def train(self) -> np.ndarray:
         """The slots' parameter rows after all epochs."""
         parameters = self.start[self.slot_row]
-        squared_gradients = np.ones_like(parameters)
+        steps = chain.from_iterable(starmap(self._steps, self._schedule()))
         with np.errstate(over="ignore"):
-            for visits, step_sizes in self._schedule():
-                self._descend(parameters, squared_gradients, visits, step_sizes)
+            _descend(parameters, steps, self.spec)
         return parameters
 
     def _schedule(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -161,23 +165,9 @@ class _Block:
         entropy = [self.spec.shuffle_seed, epoch, shard % 2**64]
         return np.random.default_rng(entropy).permutation(members)
 
-    def _descend(
-        self,
-        parameters: np.ndarray,
-        squared_gradients: np.ndarray,
-        visits: np.ndarray,
-        step_sizes: np.ndarray,
-    ) -> None:
-        """Take a run of steps, updating both arrays in place."""
+    def _steps(self, visits: np.ndarray, step_sizes: np.ndarray) -> Iterator[_Step]:
+        """Gather a run's entries in the order of their use, so that each step is a slice."""
         width = self.spec.k + 1
-        rate, penalty = np.array(self.spec.rate), np.array(self.spec.penalty)
-        squared_loss = self.spec.loss == SQUARED
-        # Every pairwise term turns up once for each of its two features.
-        term_share = np.append(1.0, np.full(self.spec.k, 0.5))
-        # Writing whole rows as opaque records is several times faster than fancy indexing.
-        record = np.dtype((np.void, 8 * width))
-        stored_rows, stored_history = parameters.view(record), squared_gradients.view(record)
-
         length, label = self.length[visits], self.label[visits]
         entry_at, example_at = _offsets(length), _offsets(step_sizes)
         entries = (self.first[visits] - entry_at[:-1]).repeat(length) + np.arange(entry_at[-1])
@@ -185,27 +175,41 @@ class _Block:
         values = self.value[entries].repeat(width).reshape(-1, width)
         values[entry_at[:-1], 1:] = 0.0  # The intercept pairs with nothing.
         starts = entry_at[:-1] - entry_at[example_at[:-1]].repeat(step_sizes)
-
         for step, span in zip(_slices(example_at), _slices(entry_at[example_at])):
-            slot, x, start = slots[span], values[span], starts[step]
-            rows = parameters.take(slot, axis=0)
-            terms = rows * x
-            # What multiplies each term: 1 for a linear one, the other features' sum for a factor.
-            gradient = np.add.reduceat(terms, start).repeat(length[step], axis=0)
-            gradient -= terms
-            gradient[:, 0] = 1.0
-            terms *= gradient
-            score, y = np.add.reduceat(terms.dot(term_share), start), label[step]
-            slope = 2.0 * (score - y) if squared_loss else y / (-1.0 - np.exp(y * score))
-            gradient *= x
-            gradient *= slope.repeat(cells[step]).reshape(-1, width)
-            gradient += penalty * rows
-            history = squared_gradients.take(slot, axis=0)
-            history += gradient * gradient
-            gradient /= np.sqrt(history)
-            rows -= rate * gradient
-            stored_history.put(slot, history.view(record))
-            stored_rows.put(slot, rows.view(record))
+            yield slots[span], values[span], starts[step], length[step], cells[step], label[step]
+
+
+def _descend(parameters: np.ndarray, steps: Iterator[_Step], spec: Pass) -> None:
+    """Apply AdaGrad's steps to ``parameters`` in place."""
+    squared_gradients = np.ones_like(parameters)
+    rate, penalty = np.array(spec.rate), np.array(spec.penalty)
+    # Every pairwise term turns up once for each of its two features.
+    term_share = np.append(1.0, np.full(spec.k, 0.5))
+    # Writing whole rows as opaque records is faster than fancy indexing.
+    record = np.dtype((np.void, parameters.itemsize * (spec.k + 1)))
+    stored_rows, stored_history = parameters.view(record), squared_gradients.view(record)
+
+    for slot, x, start, length, cells, y in steps:
+        rows = parameters.take(slot, axis=0)
+        terms = rows * x
+        # What multiplies each term: 1 for a linear one, the other features' sum for a factor.
+        partners = np.add.reduceat(terms, start).repeat(length, axis=0)
+        partners -= terms
+        partners[:, 0] = 1.0
+        terms *= partners
+        score = np.add.reduceat(terms.dot(term_share), start)
+
+        slope = 2.0 * (score - y) if spec.loss == SQUARED else y / (-1.0 - np.exp(y * score))
+        gradient = slope.repeat(cells).reshape(x.shape)
+        gradient *= partners
+        gradient *= x
+        gradient += penalty * rows
+
+        history = squared_gradients.take(slot, axis=0)
+        history += gradient * gradient
+        rows -= rate * gradient / np.sqrt(history)
+        stored_history.put(slot, history.view(record))
+        stored_rows.put(slot, rows.view(record))
 
 
 def _offsets(sizes: np.ndarray) -> np.ndarray:

@@ -202,13 +202,15 @@ def _dense(store: Store) -> DataFrame:
     return dense_to_sparse(signed_dense(store.read("dense_examples"), DENSE_WIDTH))
 
 
-def _prepared(store: Store, name: str, examples: DataFrame, validating: str = "false") -> list:
-    """A stored model and the sharded examples."""
-    return concurrently(
+def _prepared(
+    store: Store, name: str, examples: DataFrame, validating: str = "false"
+) -> tuple[Model, Shards]:
+    model, shards = concurrently(
         store.spark,
         lambda: current_model(store, name),
         lambda: Shards.by_id_range(examples, validating),
     )
+    return model, shards
 
 
 def _shard_models(model: Model, shards: Shards) -> DataFrame:
