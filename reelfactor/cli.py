@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import inspect
-import time
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
+from time import sleep
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +62,7 @@ def _run_stream(spark: SparkSession, job: StreamJob, arguments: Namespace) -> Da
         result = job.run(Store(spark, arguments.data, arguments.store), arrivals)
         if arguments.every is None:
             return result
-        time.sleep(arguments.every)
+        sleep(arguments.every)
 
 
 def _option_defaults(job: Callable) -> dict[str, Any]:

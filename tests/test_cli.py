@@ -39,3 +39,20 @@ def test_a_stream_reads_its_inbox_and_writes_its_result(spark, site, store_dir,
     paths = ["--data", site.folder, "--store", store_dir, "--inbox", str(inbox), "--result", result]
     main(["stream_drain_pending", *paths, "--format", "json"])
     assert spark.read.parquet(result).collect() == [(1, 0, True, 4.0, [2], [1.0])]
+
+
+def test_a_stream_can_keep_running(spark, site, store_dir, tmp_path, monkeypatch):
+    inbox, pauses = tmp_path / "inbox", []
+    inbox.mkdir()
+
+    def deliver_during_pause(seconds):
+        pauses.append(seconds)
+        if len(pauses) == 3:
+            raise KeyboardInterrupt
+        (inbox / f"{len(pauses)}.json").write_text(f'{{"example_id": {len(pauses)}}}')
+
+    monkeypatch.setattr("reelfactor.cli.sleep", deliver_during_pause)
+    paths = ["--data", site.folder, "--store", store_dir, "--inbox", str(inbox)]
+    with pytest.raises(KeyboardInterrupt):
+        main(["stream_drain_pending", *paths, "--format", "json", "--every", "60"])
+    assert (pauses, Store(spark, root=store_dir).version) == ([60, 60, 60], 2)

@@ -82,6 +82,15 @@ def test_loading_refuses_an_incomplete_save_and_another_k(spark, store_dir):
         load_model(spark, store_dir, k=5)
 
 
+def test_a_rollback_restores_the_archived_model_exactly(spark, site, store_dir):
+    models.model_archive(spark, site.folder, store_dir, block_size=50)
+    models.fm_grow(spark, site.folder, store_dir)
+    models.model_import(spark, site.folder, store_dir, name="rating")
+
+    store = Store(spark, root=store_dir)
+    assert published(store) == site.model() != published(store.at(2))
+
+
 def test_a_stopped_publish_leaves_the_previous_version_current(spark, site, store_dir):
     elements = models.model_publish(spark, site.folder, store_dir).count()
     models.model_import(spark, site.folder, store_dir, name="rating")

@@ -5,11 +5,13 @@ from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reelfactor.jobs import STREAM_JOBS
 from reelfactor.plans import sql
 from reelfactor.sources.documents import read_inbox
 from reelfactor.sources.store import Store
+from reelfactor.streaming.batches import run_batch
 from tests.brute_force import mean_loss, scorable, score
 from tests.compare import run_sql
 from tests.helpers import (
@@ -62,6 +64,27 @@ def feed(spark, site, tmp_path):
     return lambda job: Feed(spark, site, tmp_path, job)
 
 
+def test_a_batch_that_failed_while_landing_is_finished_with_what_came_since(feed):
+    stream, applied = feed("stream_refresh_recommendations"), []
+
+    def run(condition):
+        def effects(rows, batch_id):
+            applied.append((batch_id, sorted(row.user_id for row in rows.collect())))
+            return []
+
+        markers = read_inbox(stream.spark, str(stream.inbox), stream.table, maxFilesPerTrigger="1")
+        run_batch(stream.store, "markers", markers.where(condition), effects)
+
+    for user in (1, 2):
+        stream.deliver(records("refresh_queue", [(user, user)]))
+    with pytest.raises(StreamingQueryException):
+        run("assert_true(user_id != 2) IS NULL")
+    for user in (3, 4):
+        stream.deliver(records("refresh_queue", [(user, user)]))
+        run("true")
+    assert applied == [(0, [1, 2, 3]), (1, [4])]
+
+
 def test_draining_takes_every_example_once(site, feed):
     found = keyed(feed("stream_drain_pending").whole_table(), "example_id")
 
