@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelfactor.functions import evaluated_once, named
+from reelfactor.functions import evaluated_once, first_failure, named
 from reelfactor.functions.features import well_formed
-from reelfactor.functions.numbers import finite, finite_or_null, parse_numbers, parse_positions
+from reelfactor.functions.numbers import (
+    all_finite,
+    finite,
+    finite_or_null,
+    parse_numbers,
+    parse_positions,
+)
 from reelfactor.operators.lookup import Lookup
 from reelfactor.policy import CANDIDATE_SCORE, COLD_START_SCORE
 
@@ -31,14 +37,27 @@ def parse_features(movies: DataFrame) -> DataFrame:
     """Turn the feature texts ``pos`` and ``val`` into lists, and add ``usable``.
 
     A movie is usable if its texts give well-formed features; otherwise both lists are null.
-    The texts stay as ``pos_text`` and ``val_text``.
     """
-    parsed = movies.selectExpr("* EXCEPT (pos, val)", "pos AS pos_text", "val AS val_text", _LISTS)
+    parsed = movies.selectExpr("* EXCEPT (pos, val)", _LISTS)
     return parsed.selectExpr("*", f"{well_formed()} AS usable").selectExpr(
         "* EXCEPT (pos, val)", "if(usable, pos, NULL) AS pos", "if(usable, val, NULL) AS val"
     )
 
 
+def broken_movies(movies: DataFrame) -> DataFrame:
+    """The movies that are not usable, with their feature texts and the first ``reason``."""
+    reason = first_failure(
+        "repeated_position",
+        missing_text="pos_text IS NULL OR val_text IS NULL",
+        bad_position="pos IS NULL",
+        bad_value=f"NOT {all_finite('val')}",
+        length_mismatch="array_size(pos) != array_size(val)",
+    )
+    parsed = movies.selectExpr("movie_id", "title", "pos AS pos_text", "val AS val_text", _LISTS)
+    broken = parsed.where(f"NOT {well_formed()}")
+    return broken.selectExpr("* EXCEPT (pos, val)", f"{reason} AS reason")
+
+
 def usable_movies(movies: DataFrame) -> DataFrame:
     """(movie_id, pos, val) of the movies whose features can be read."""
     return movies.selectExpr("movie_id", _LISTS).where(well_formed())

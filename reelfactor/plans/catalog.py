@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfactor.operators.catalog import parse_features, reviewed_above, title_directory
+from reelfactor.operators.catalog import (
+    broken_movies,
+    parse_features,
+    reviewed_above,
+    title_directory,
+)
 from reelfactor.operators.users import feature_census
 from reelfactor.policy import CANDIDATE_SCORE, COLD_START_SCORE
 from reelfactor.sources.models import current_model
@@ -17,8 +22,8 @@ def catalog_features(spark: SparkSession, data_dir: str, store_dir: str | None =
     Writes ``typed_catalog``, and ``rejected_movies`` with the text that could not be read.
     """
     store = Store(spark, data_dir, store_dir)
-    parsed = parse_features(store.read("movies"))
-    typed = parsed.selectExpr(
+    movies = store.read("movies")
+    typed = parse_features(movies).selectExpr(
         "movie_id",
         "usable",
         "pos",
@@ -26,7 +31,7 @@ def catalog_features(spark: SparkSession, data_dir: str, store_dir: str | None =
         f"usable AND {reviewed_above(CANDIDATE_SCORE)} AS is_candidate",
         f"{reviewed_above(COLD_START_SCORE)} AS is_cold_start",
     )
-    broken = parsed.where("NOT usable").select("movie_id", "title", "pos_text", "val_text")
+    broken = broken_movies(movies)
     store.commit("catalog", Replace("typed_catalog", typed), Replace("rejected_movies", broken))
     return store.read("typed_catalog")
 
