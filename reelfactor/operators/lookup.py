@@ -61,8 +61,9 @@ class Lookup:
 
         # The rows in demand may be larger than the others, so they get a quarter of the budget.
         room = self._broadcast_limit() * self.rows // (4 * self.size + 1)
-        counts = facts.select(self.key).sample(SAMPLE_SHARE, seed=0).groupBy(self.key).count()
-        counts, sampled = measure(counts, rows="coalesce(sum(count), 0)")
+        # PySpark ignores the seed unless the fraction is a keyword too.
+        sample = facts.select(self.key).sample(fraction=SAMPLE_SHARE, seed=0)
+        counts, sampled = measure(sample.groupBy(self.key).count(), rows="coalesce(sum(count), 0)")
         if sampled["rows"] <= room * SAMPLE_SHARE:
             _, needed = self._rows_for(facts.select(self.key).distinct())
             if needed.is_small:
