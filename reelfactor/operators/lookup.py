@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
-
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DateType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampType,
+)
+
+from reelfactor.functions import named
 from reelfactor.scratch import measure
+from reelfactor.tasks import parallelism
 
 BROADCAST_SETTING = "spark.reelfactor.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 SAMPLE_SHARE = 0.01
+_PARTS_PER_TASK = 2
 _ROW_OVERHEAD = 40
 
 
@@ -25,9 +40,8 @@ class Lookup:
     adaptive execution learns the truth only after it has begun to shuffle the large side too.
     Measuring first spares that shuffle.
 
-    Of a table beyond the broadcast limit, only the rows in demand are broadcast. For few facts
-    those are all that they need. For many, they are the rows of the most used keys, which keeps
-    every hot key out of the shuffle.
+    Of a table beyond the broadcast limit, the rows that the facts need are broadcast if they fit.
+    Otherwise both sides are shuffled, and every key that a sample shows to be hot is salted.
     """
 
     table: DataFrame
@@ -56,44 +70,69 @@ class Lookup:
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts.join(table)`` for an inner or any left join, however skewed ``facts`` is."""
-        if self.is_small:
-            return facts.join(F.broadcast(self.table), self.key, how)
+        return join_all(facts, [self], how)
 
+    def _large_join(
+        self, facts: DataFrame, keys: DataFrame, sample: _Sample, how: str
+    ) -> DataFrame:
+        """Join a large table. ``keys`` has every key of ``facts``, and is cheaper to scan."""
         # The rows in demand may be larger than the others, so they get a quarter of the budget.
         room = self._broadcast_limit() * self.rows // (4 * self.size + 1)
-        # PySpark ignores the seed unless the fraction is a keyword too.
-        sample = facts.select(self.key).sample(fraction=SAMPLE_SHARE, seed=0)
-        counts, sampled = measure(sample.groupBy(self.key).count(), rows="coalesce(sum(count), 0)")
-        if sampled["rows"] <= room * SAMPLE_SHARE:
-            _, needed = self._rows_for(facts.select(self.key).distinct())
-            if needed.is_small:
-                return needed.join(facts, how)
-        else:
-            # Fewer than `room` keys can each hold more than 1/room of the sample.
-            keys, popular = self._rows_for(counts.where(f"count * {room} > {sampled['rows']}"))
-            if popular.is_small:
-                return self._split_join(keys.join(facts, "left"), popular, how)
-        return facts.join(self.table, self.key, how)
-
-    def _rows_for(self, wanted: DataFrame) -> tuple[Lookup, Lookup]:
-        """The distinct keys ``wanted``, and their rows; or all rows if the keys are too many."""
-        keys = Lookup.of(wanted.selectExpr(self.key, "true AS _wanted"), self.key)
-        if not keys.is_small:
-            return keys, self
-        return keys, Lookup.of(keys.join(self.table, "left_semi"), self.key)
-
-    def _split_join(self, marked: DataFrame, popular: Lookup, how: str) -> DataFrame:
-        """Join the rows of popular and null keys where they are, and shuffle only the others."""
-        stays = f"(_wanted IS NOT NULL OR {self.key} IS NULL)"
-        in_place = popular.join(marked.where(stays).drop("_wanted"), how)
-        shuffled = marked.where(f"NOT {stays}").drop("_wanted").join(self.table, self.key, how)
-        return in_place.union(shuffled)
+        if sample.rows <= room * SAMPLE_SHARE:
+            wanted = Lookup.of(keys.select(self.key).distinct(), self.key)
+            if wanted.is_small:
+                needed = Lookup.of(wanted.join(self.table, "left_semi"), self.key)
+                if needed.is_small:
+                    return needed.join(facts, how)
+        return self._salted_join(facts, sample, how)
+
+    def _salted_join(self, facts: DataFrame, sample: _Sample, how: str) -> DataFrame:
+        """One shuffle join in which a key is cut into as many parts as it would fill tasks."""
+        parts = _PARTS_PER_TASK * parallelism(facts.sparkSession)
+        hashed = f"xxhash64({self.key}) AS _hashed_key"
+        # Fewer than `parts` keys can each hold more than 1/parts of the sample, so this is small.
+        hot = F.broadcast(
+            sample.keys.selectExpr(hashed)
+            .groupBy("_hashed_key")
+            .agg(*named(_salts=f"ceil(count(*) * {parts} / {max(sample.rows, 1)})"))
+            .where("_salts > 1")
+        )
+
+        def salted(frame: DataFrame, salt: str) -> DataFrame:
+            marked = frame.selectExpr("*", hashed).join(hot, "_hashed_key", "left")
+            return marked.selectExpr("*", f"{salt} AS _salt").drop("_hashed_key", "_salts")
+
+        spread = salted(facts, f"pmod(xxhash64({_scalars(facts.schema)}), coalesce(_salts, 1))")
+        copies = salted(self.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        return spread.join(copies, [self.key, "_salt"], how).drop("_salt")
 
     def _broadcast_limit(self) -> int:
         conf = self.table.sparkSession.conf
         return int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+class _Sample(NamedTuple):
+    keys: DataFrame
+    rows: int
+
+
+def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "inner") -> DataFrame:
+    """Join several tables whose keys are all in ``facts``. One sample serves all the joins."""
+    large = [lookup.key for lookup in lookups if not lookup.is_small]
+    if large:
+        # PySpark ignores the seed unless the fraction is a keyword too.
+        keys = facts.select(*large).sample(fraction=SAMPLE_SHARE, seed=0)
+        keys, measured = measure(keys, rows="count(*)")
+        sample = _Sample(keys, measured["rows"])
+    joined = facts
+    for lookup in lookups:
+        if lookup.is_small:
+            joined = joined.join(F.broadcast(lookup.table), lookup.key, how)
+        else:
+            joined = lookup._large_join(joined, facts, sample, how)
+    return joined
+
+
 def not_yet_in(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The rows of ``batch`` whose unique integer ``key`` a much longer ``history`` lacks.
 
@@ -105,12 +144,31 @@ def not_yet_in(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return batch.join(repeated, key, "left_anti")
 
 
+def _scalars(schema: StructType) -> str:
+    """The columns that tell rows apart at little cost. Hashing them is the same on a retry."""
+    plain = (NumericType, StringType, TimestampType, DateType)
+    return ", ".join(f"`{field.name}`" for field in schema if isinstance(field.dataType, plain))
+
+
 def _row_bytes(schema: StructType) -> str:
-    """The size of a row in Spark's binary format, for scalars, text and arrays of numbers."""
-    terms = [f"{_ROW_OVERHEAD + 8 * len(schema)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length(`{field.name}`) + 8L, 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"coalesce(array_size(`{field.name}`) * 9L + 16, 0)")
-    return " + ".join(terms)
+    """The size of a row in Spark's binary format, or a little more."""
+    terms = (_extra_bytes(f"`{field.name}`", field.dataType) for field in schema)
+    return " + ".join([f"{_ROW_OVERHEAD + 8 * len(schema)}L", *filter(None, terms)])
+
+
+def _extra_bytes(value: str, kind: DataType) -> str | None:
+    """What a value takes beyond its slot of eight bytes, if anything."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(octet_length({value}) + 8L, 0)"
+    if isinstance(kind, StructType):
+        terms = (_extra_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " + ".join([f"{8 + 8 * len(kind)}L", *filter(None, terms)])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _extra_bytes(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        size = f"array_size({value}) * 9L + 16"
+        if inner := _extra_bytes("item", kind.elementType):
+            size = f"aggregate({value}, {size}, (total, item) -> total + {inner})"
+        return f"coalesce({size}, 0)"
+    return None
