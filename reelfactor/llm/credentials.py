@@ -206,7 +206,8 @@ def _redacted() -> str:
         f"slice(chunks, int(it.start div {_CHUNK}) + 1, int((it.stop - it.start) div {_CHUNK}) + 2)"
     )
     stretch = f"substr(concat_ws('', {chunks}), it.start % {_CHUNK} + 1, it.stop - it.start)"
+    pieces = f"transform(stretches, it -> {stretch}), substr(text, tail + 1)"
     return let(
-        f"concat_ws('{PLACEHOLDER}', transform(stretches, it -> {stretch}), substr(text, tail + 1))",
+        f"concat_ws('{PLACEHOLDER}', {pieces})",
         chunks=f"regexp_extract_all(text, '(?s).{{1,{_CHUNK}}}', 0)",
     )

@@ -37,7 +37,7 @@ def check_nesting(tokens: list[int], classes: Template) -> dict[int, tuple[bool,
     """For each class in a page: whether it is valid there, and the class that it is nested in.
 
     A class is valid if its tokens come in their order, once or over and over, and each run of them
-    lies within one gap of any run that it overlaps. Of two classes that cross, the weaker is blamed.
+    lies within one gap of any run that it overlaps. Of two that cross, the weaker is blamed.
     """
     parents: dict[int, int | None] = {}
     broken: set[int] = set()
@@ -62,7 +62,7 @@ def check_nesting(tokens: list[int], classes: Template) -> dict[int, tuple[bool,
 
 
 def main_text(page: Page, template: Template) -> str:
-    """The blocks of the main slot and its headline, without fixed text, furniture and link lists."""
+    """The main slot and its headline, without fixed text, furniture and link lists."""
     blocks = content_blocks(page)
     variable = [block for block in blocks if block.token not in template]
     if not variable:
@@ -87,7 +87,7 @@ def main_text(page: Page, template: Template) -> str:
 
 
 def content_blocks(page: Page) -> list[Block]:
-    """The blocks outside furniture. What wraps the headline and most of the page is not furniture."""
+    """The blocks outside furniture. What wraps the headline and most of the page is none."""
     chars: Counter[Role | None] = Counter()
     for block in page.blocks:
         chars[block.role.furniture] += len(block.text)

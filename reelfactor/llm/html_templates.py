@@ -136,7 +136,7 @@ def _outlines(pages: DataFrame, hints: bool) -> DataFrame:
 
 
 def _outline(page: Page) -> tuple:
-    """A hash of the content, the tokens in order, and four lists with an item per distinct token."""
+    """The content's hash, the tokens in order, and four lists with an item per distinct token."""
     content = "\n".join(block.text for block in content_blocks(page))
     occurrences = Counter(page.tokens)
     first_place = {token: place for place, token in reversed(list(enumerate(page.tokens)))}

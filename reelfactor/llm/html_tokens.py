@@ -150,7 +150,7 @@ class PageParser:
         if "hidden" in values or re.search(r"display:\s*none", values.get("style", "")):
             marks |= {"hidden"}
         # Long numbers in names mostly count pages, as in "post-1234". Short ones name columns.
-        label = re.sub("[0-9]{3,}", "", " ".join([name, *names]))
+        label = re.sub("[0-9]{3,}", "", " ".join([name, *names, *sorted(marks)]))
         return Tag(name, label, marks) if name in _BLOCKS or marks else None
 
 
@@ -174,8 +174,8 @@ class _PageBuilder:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            role = self._open[-1]
-            block = Block(_token(text, role.token), role, text, max(len(text) - self._link_chars, 0))
+            role, plain_chars = self._open[-1], max(len(text) - self._link_chars, 0)
+            block = Block(_token(text, role.token), role, text, plain_chars)
             self._page.blocks.append(block)
             self._page.tokens.append(block.token)
         self._texts, self._link_chars = [], 0
@@ -186,7 +186,7 @@ class _PageBuilder:
             while self._open[-1].tag.name in _ENDED_BY.get(tag.name, ("p",)):
                 self._pop()
         parent = self._open[-1]
-        role = parent.children.get(tag.label + " ".join(tag.marks)) or self._new_role(tag, parent)
+        role = parent.children.get(tag.label) or self._new_role(tag, parent)
         self._open.append(role)
         self._open_names[tag.name] += 1
         self._page.tokens.append(role.token)
@@ -208,14 +208,15 @@ class _PageBuilder:
 
     def _new_role(self, tag: Tag, parent: Role) -> Role:
         in_article = parent.in_article or tag.name in ("article", "main")
-        role = Role(_token(f"<{tag.label}", ~parent.token), tag, parent, parent.furniture, in_article)
+        token = _token(f"<{tag.label}", ~parent.token)
+        role = Role(token, tag, parent, parent.furniture, in_article)
         if tag.marks:
             role.furniture = role
         marked = role.furniture
         if tag.name in HEADINGS and marked and marked.in_article and marked.tag.marks == {"header"}:
             # An article's own header holds its headline.
             role.furniture = marked.parent.furniture
-        parent.children[tag.label + " ".join(tag.marks)] = role
+        parent.children[tag.label] = role
         self._page.roles.append(role)
         return role
 

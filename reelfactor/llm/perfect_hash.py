@@ -34,7 +34,7 @@ def build_index(places: np.ndarray, entries: np.ndarray) -> bytes:
 def probe_index(
     file: pa.NativeFile, places: np.ndarray, fingerprints: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's slot, and whether it is really that key's. Reads one pilot and one slot per key."""
+    """Each key's slot, and whether it is really that key's. A key costs two small reads."""
     keys = int(_read_items(file, 0, _COUNT, np.zeros(1, np.int64))[0])
     pilots = _read_items(file, _COUNT.itemsize, _PILOT, _bucket_of(places, keys))
     first_slot = _COUNT.itemsize + _PILOT.itemsize * _buckets(keys)

@@ -20,7 +20,7 @@ _MERGE_TYPE = 2
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces by id, with real spaces for the model's space marks, and their scores and types."""
+    """The pieces by id, with real spaces for space marks, and their scores and types."""
 
     pieces: list[str]
     scores: list[float]

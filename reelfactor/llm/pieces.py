@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding for merge-type models, with the same results as its library."""
+"""SentencePiece encoding and decoding for merge-type models, exactly as its library does them."""
 
 from __future__ import annotations
 

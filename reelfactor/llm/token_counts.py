@@ -76,7 +76,7 @@ def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]
 
 
 class TokenCounter:
-    """The library normalizes and splits the text, so that both agree on Unicode; it never merges."""
+    """The library normalizes and splits the text, so that both agree on Unicode."""
 
     def __init__(self, description: str):
         spec = json.loads(description)

@@ -41,7 +41,7 @@ def library_encoder(description: str) -> SegmentCache:
 
 @dataclass(frozen=True)
 class TokenFiles:
-    """``shards`` has the number, file and size of each shard. An empty part of ``index`` is None."""
+    """``shards`` has the number, file and size of each shard. An empty ``index`` part is None."""
 
     folder: str
     id_type: str
@@ -114,7 +114,7 @@ class TokenFiles:
                 for first, stop in portions(offsets_of(rows["n_tokens"].to_numpy()), _READ_PORTION):
                     some = rows[first:stop]
                     offsets, lengths = some["offset"].to_numpy(), some["n_tokens"].to_numpy()
-                    parts = read_ranges(file, (offsets * width).tolist(), (lengths * width).tolist())
+                    parts = read_ranges(file, *(width * np.array([offsets, lengths])).tolist())
                     ids = np.frombuffer(b"".join(data for _, data in sorted(parts)), self.id_type)
                     ids = list_array(ids.astype(np.int32), offsets_of(lengths))
                     yield _with_keys(some, start=shard_starts[shard] + offsets, ids=ids)

@@ -113,10 +113,11 @@ class TokenStore:
             *named(doc_id=f"try_cast(doc_id AS {self._key_type})", copy=f"int({copy})")
         ).agg(*named(times="int(count(*))"))
         key = f"doc_id {self._key_type}, copy int, times int"
+        located = f"{key}, shard int, offset long, n_tokens long, task int"
         return (
             _by_index_part(asked, len(self.files.index))
             .sortWithinPartitions("part")
-            .mapInArrow(self.files.locate, f"{key}, shard int, offset long, n_tokens long, task int")
+            .mapInArrow(self.files.locate, located)
             .transform(deal_out, "task", max(len(self.files.shards), 1))
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(self.files.read, f"{key}, start long, ids array<int>")

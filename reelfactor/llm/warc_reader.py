@@ -92,7 +92,8 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     )
     own = records.drop("original")
     joined = Lookup.of(originals, "refers_to").join(own, "left")
-    return joined.selectExpr(*own.columns, "if(record_type = 'revisit', original, NULL) AS original")
+    original = "if(record_type = 'revisit', original, NULL)"
+    return joined.selectExpr(*own.columns, f"{original} AS original")
 
 
 def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

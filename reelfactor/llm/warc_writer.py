@@ -24,7 +24,9 @@ ARCHIVE_BYTES = 2**30
 PAGE_ID_FIELD = "Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _LISTING = "path string, size long, records long"
 _PORTION = 2**22

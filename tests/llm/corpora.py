@@ -50,7 +50,8 @@ def edited(text: str, seed: int, edits: int) -> str:
 def scrambles(count: int, seed: int = 0) -> list[str]:
     """Random runs of troublesome characters and fragments."""
     draw = random.Random(seed)
-    pieces = [*"abethinsAE  \n\t'.,!|<>01é▁Σ\u0301\u00a0\u3000😀", "'s", "   ", "<|endoftext|>", "ing"]
+    pieces = [*"abethinsAE  \n\t'.,!|<>01é▁Σ\u0301\u00a0\u3000😀"]
+    pieces += ["'s", "   ", "<|endoftext|>", "ing"]
     return ["".join(draw.choices(pieces, k=draw.randint(1, 40))) for _ in range(count)]
 
 

@@ -57,7 +57,8 @@ def brute_force_spans(text, reach):
         )
 
     linked = [part for part in weak if any(completes(part, other) for other in strong + weak)]
-    spans = ((rule.kind, start, end, value) for start, _, end, value, rule in sorted(strong + linked))
+    reported = sorted(strong + linked)
+    spans = ((rule.kind, start, end, value) for start, _, end, value, rule in reported)
     return list(dict.fromkeys(spans))
 
 
@@ -72,8 +73,9 @@ def redacted(text, spans):
 
 def test_spans_and_redaction_match_brute_force(spark):
     draw = random.Random(3)
-    pieces = [ACCESS, RANDOM, HEX, "token", "PassWord", "api_key", "user", "host", "pwd", "=", " = "]
-    pieces += [": ", '"', " ", " ", "\n", "\n\n", "😀 ", "abc", "db.test", "x://", "@", " " * 30]
+    pieces = [ACCESS, RANDOM, HEX, "token", "PassWord", "api_key", "user", "host", "pwd"]
+    pieces += ["=", " = ", ": ", '"', " ", " ", "\n", "\n\n"]
+    pieces += ["😀 ", "abc", "db.test", "x://", "@", " " * 30]
     texts = ODD_TEXTS + ["".join(draw.choices(pieces, k=draw.randint(1, 60))) for _ in range(400)]
     rows = in_id_order(find_secrets(documents(spark, texts), reach=40))
     for text, row in zip(texts, rows, strict=True):

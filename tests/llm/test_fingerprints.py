@@ -16,7 +16,8 @@ def test_shingle_hashes_overlap_as_the_shingles_do(width):
     hashed = [set(part) for part in np.split(hashes, np.cumsum(sizes)[:-1])]
     plain = [shingles_of(text, width) for text in texts]
     assert sizes.tolist() == list(map(len, plain))
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == overlaps
 
 
 def test_binning_and_densification_match_brute_force():
@@ -51,8 +52,8 @@ def test_equal_unrelated_and_wordless_texts(spark):
     rows = table(spark, ((at, *p) for at, p in enumerate(pairs)), "doc_id long, a string, b string")
     maker = Fingerprinter()
     both = maker.add(maker.add(rows, "a", "a"), "b", "b").selectExpr("*", "if(false, a, NULL) AS c")
-    near = both.withColumns({"near": maker.similarity("a", "b"), "none": maker.similarity("a", "c")})
-    found = in_id_order(near)
+    estimates = {"near": maker.similarity("a", "b"), "none": maker.similarity("a", "c")}
+    found = in_id_order(both.withColumns(estimates))
     assert [row["near"] for row in found] == [1, pytest.approx(0, abs=0.06)] * 2
     assert {row["none"] for row in found} == {None}
 

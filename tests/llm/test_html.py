@@ -32,7 +32,8 @@ def anonymous_page(number):
 
 
 def site(spark, sources, host="news.test"):
-    return table(spark, ((at, f"https://{host}/{at}", one) for at, one in enumerate(sources)), PAGES)
+    rows = ((at, f"https://{host}/{at}", one) for at, one in enumerate(sources))
+    return table(spark, rows, PAGES)
 
 
 def texts_of(frame):
@@ -56,8 +57,9 @@ def test_classes_nest_and_serve_new_pages_of_their_host_only(spark):
     assert {row.parent_class for row in classes.values()} == {None, root.class_id}
 
     source, article = anonymous_page(50)
-    assert texts_of(extract_main_text(site(spark, [source], "NEWS.test:80"), templates)) == [article]
-    assert texts_of(extract_main_text(site(spark, [source], "other.test"), templates)) != [article]
+    own, foreign = (site(spark, [source], host) for host in ("NEWS.test:80", "other.test"))
+    assert texts_of(extract_main_text(own, templates)) == [article]
+    assert texts_of(extract_main_text(foreign, templates)) != [article]
 
 
 def test_copies_and_common_lines_stay_in_their_articles(spark):
@@ -81,7 +83,7 @@ def test_copies_and_common_lines_stay_in_their_articles(spark):
         ("<p>yes<span class='x ad-box'>no</span><div hidden>no</div><form>no</form>", "yes"),
         ("<article><header><h1>T</h1>by</header><p>yes<div id=comments><p>no", "T yes"),
         ("<article><p>see <a href=x>this</a> too<ul><li><a href=y>Elsewhere</a>", "see this too"),
-        ("<form><div class=has-sidebar><h1>T</h1><p>the whole page</div></form>", "T the whole page"),
+        ("<form><div class=has-sidebar><h1>T</h1><p>whole page</div></form>", "T whole page"),
         ("<div class=ad>nothing else</div><article></article>", ""),
         ("1 < 2 </div></p> and <b", "1 < 2 and"),
         pytest.param("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep", id="deep"),
@@ -118,7 +120,7 @@ def test_null_odd_and_very_long_pages(spark):
 @pytest.mark.parametrize("hints", [True, False])
 def test_supplied_pages_give_their_article_element(spark, supplied, hints):
     pages = pq.read_table(f"{supplied('sf0.01')}/pages.parquet").sort_by("page_id")
-    articles = (one.split("<article>")[1].split("</article>")[0] for one in pages["html"].to_pylist())
+    articles = (re.split("</?article>", one)[1] for one in pages["html"].to_pylist())
     expected = [" ".join(html.unescape(re.sub("<[^>]*>", " ", one)).split()) for one in articles]
     unaided = Deduction(hints=False)
     found = (

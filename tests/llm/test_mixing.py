@@ -58,7 +58,8 @@ def test_uneven_texts_tile_their_source_whatever_the_plan(spark, request):
 
 
 def test_small_sources_repeat_up_to_their_epochs(spark):
-    mixed = mix_sources(corpus(spark, {"a": 50, "b": 4}), {"a": 1, "b": 1}, block_chars=10, epochs=3)
+    docs = corpus(spark, {"a": 50, "b": 4})
+    mixed = mix_sources(docs, {"a": 1, "b": 1}, block_chars=10, epochs=3)
     uses = Counter((row.source, row.doc_id) for row in mixed.collect())
     assert Counter((source, n) for (source, _), n in uses.items()) == {("a", 1): 13, ("b", 3): 4}
 

@@ -27,7 +27,8 @@ def brute_force_statistics(text):
 def test_statistics_match_brute_force(spark):
     draw = random.Random(1)
     loops = ["".join(draw.choices(["a ", "b\n", "# "], [9, 4, 1], k=n)) for n in range(0, 300, 3)]
-    texts = [*ODD_TEXTS, *loops, "x " * 8, "x " * 9, "ab c " * 4 + "a bc " * 4, prose(1, 30_000) * 2]
+    texts = [*ODD_TEXTS, *loops, "x " * 8, "x " * 9, "ab c " * 4 + "a bc " * 4]
+    texts.append(prose(1, 30_000) * 2)
     for text, row in zip(texts, in_id_order(text_statistics(documents(spark, texts))), strict=True):
         expected = brute_force_statistics(text)
         assert {name: row[name] for name in expected} == expected
@@ -41,7 +42,7 @@ def test_the_report_matches_its_statement(spark, supplied):
 
 def test_each_rule_removes_its_lines_and_no_others(spark):
     failing = {
-        "navigation": ["Home | News | About us | Contact.", "Start > Books > Poetry", "Read more »"],
+        "navigation": ["Home | About us | Contact.", "Start > Books > Poetry", "Read more »"],
         "boilerplate": ["This site uses cookies.", "© 2020 Nobody. All Rights Reserved."],
         "punctuation": ["words without any end", "BUY!! NOW!! CHEAP!! PILLS!!"],
     }

@@ -55,7 +55,8 @@ def test_damage_is_reported_where_the_chain_breaks(spark, tmp_path):
 def test_pages_come_back_exactly(spark, tmp_path, gzip_level):
     quoting = resource("decoy", b"fake", None).decode()
     pages = [*ODD_TEXTS[1:], quoting, "\r\n\r\n", prose(1, 50_000)]
-    frame = table(spark, ((at, f"http://a.test/{at}", html) for at, html in enumerate(pages)), PAGES)
+    rows = [(at, f"http://a.test/{at}", html) for at, html in enumerate(pages)]
+    frame = table(spark, rows, PAGES)
     archives = write_warc(frame, str(tmp_path), gzip_level=gzip_level, archive_bytes=1500)
     assert archives.count() > 2
     assert {row.url: row.payload.decode() for row in read_warc(archives, 100_000).collect()} == {
