@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    DataType,
-    DateType,
-    MapType,
-    NumericType,
-    StringType,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from reelfactor.functions import named
 from reelfactor.scratch import measure
@@ -28,7 +19,8 @@ BROADCAST_SETTING = "spark.reelfactor.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 SAMPLE_SHARE = 0.01
-_PARTS_PER_TASK = 2
+# Hashing deals parts to tasks unevenly, unless each task gets several.
+_PARTS_PER_TASK = 8
 _ROW_OVERHEAD = 40
 
 
@@ -87,7 +79,7 @@ class Lookup:
         return self._salted_join(facts, sample, how)
 
     def _salted_join(self, facts: DataFrame, sample: _Sample, how: str) -> DataFrame:
-        """One shuffle join in which a key is cut into as many parts as it would fill tasks."""
+        """One shuffle join in which a key is cut into parts much smaller than a task."""
         parts = _PARTS_PER_TASK * parallelism(facts.sparkSession)
         hashed = f"xxhash64({self.key}) AS _hashed_key"
         # Fewer than `parts` keys can each hold more than 1/parts of the sample, so this is small.
@@ -102,7 +94,7 @@ class Lookup:
             marked = frame.selectExpr("*", hashed).join(hot, "_hashed_key", "left")
             return marked.selectExpr("*", f"{salt} AS _salt").drop("_hashed_key", "_salts")
 
-        spread = salted(facts, f"pmod(xxhash64({_scalars(facts.schema)}), coalesce(_salts, 1))")
+        spread = salted(facts, f"pmod({_row_hash(facts)}, coalesce(_salts, 1))")
         copies = salted(self.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
         return spread.join(copies, [self.key, "_salt"], how).drop("_salt")
 
@@ -144,10 +136,10 @@ def not_yet_in(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return batch.join(repeated, key, "left_anti")
 
 
-def _scalars(schema: StructType) -> str:
-    """The columns that tell rows apart at little cost. Hashing them is the same on a retry."""
-    plain = (NumericType, StringType, TimestampType, DateType)
-    return ", ".join(f"`{field.name}`" for field in schema if isinstance(field.dataType, plain))
+def _row_hash(frame: DataFrame) -> str:
+    """A hash of all columns that have one. Unlike a random salt, it is the same on a retry."""
+    names = (name for name, kind in frame.dtypes if not re.search("map<|variant", kind))
+    return f"xxhash64({', '.join(f'`{name}`' for name in names)})"
 
 
 def _row_bytes(schema: StructType) -> str:
