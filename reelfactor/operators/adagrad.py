@@ -24,17 +24,18 @@ MOVE_SCHEMA = (
     " held_out bigint, train_loss double, val_loss double"
 )
 
-# A step is at most the rate however large its gradient, so limits this wide change no result.
-# They keep squared gradients finite: one absurd rating must not turn the model into NaN.
-_LABEL_LIMIT = 1e100
-_VALUE_LIMIT = 1e20
+# Every finite label and value is trained on as it is. These sizes only choose the arithmetic.
+# Beyond the first, a term can swallow the others in a sum. Beyond the second, a squared gradient
+# can overflow a double, so the task computes in extended precision.
+_SWALLOWING_TERM = 1e4
+_OVERFLOWING_TERM = 1e30
 
 # Examples whose features are laid out at a time; few enough to stay in the processor's cache.
 _RUN_EXAMPLES = 2048
 
 # One example of each shard: the entries' slots and values, and then for each example its first
-# entry, its numbers of entries and of parameters, and its label.
-_Step = tuple[np.ndarray, ...]
+# entry, its numbers of entries and of parameters, and its label. Last, whether a term may be huge.
+_Step = tuple[np.ndarray | bool, ...]
 
 
 class Pass(NamedTuple):
@@ -99,11 +100,14 @@ class _Block:
         self.start[1:, 1:] = to_matrix(weights["v"], spec.k)
 
         self.shard = examples["shard"].to_numpy()
-        self.label = examples["label"].to_numpy().clip(-_LABEL_LIMIT, _LABEL_LIMIT)
+        self.label = examples["label"].to_numpy()
         features = lengths(examples["pos"])
         pos = np.insert(elements(examples["pos"]), _offsets(features)[:-1], INTERCEPT)
         self.value = np.insert(elements(examples["val"]), _offsets(features)[:-1], 1.0)
-        self.value.clip(-_VALUE_LIMIT, _VALUE_LIMIT, out=self.value)
+        self.largest_weight = np.abs(self.start).max(initial=1)
+        largest_input = max(np.abs(self.value).max(initial=1), np.abs(self.label).max(initial=1))
+        if largest_input > _OVERFLOWING_TERM / self.largest_weight:
+            self.value = self.value.astype(np.longdouble)
         self.length = features + 1
         self.first = _offsets(self.length)[:-1]
         self.row = places_in(pos, self.positions)
@@ -129,20 +133,25 @@ class _Block:
         score = np.add.reduceat(linear[self.row] * self.value, self.first)
         for factor in factors:
             terms = factor[self.row] * self.value
-            pairs = np.add.reduceat(terms, self.first) ** 2 - np.add.reduceat(terms**2, self.first)
-            score += 0.5 * pairs
+            partners = _partners(terms, self.first, self.length, self._may_swallow(self.value))
+            score += 0.5 * np.add.reduceat(terms * partners, self.first)
         if self.spec.loss == SQUARED:
-            return (score - self.label) ** 2
-        liked = np.exp(-np.logaddexp(0, -score)).clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
+            with np.errstate(over="ignore"):
+                return ((score - self.label) ** 2).astype(np.float64)
+        liked = np.exp(-np.logaddexp(0, -score)).astype(np.float64)
+        liked = liked.clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
         return -np.log(np.where(self.label > 0, liked, 1 - liked))
 
     def train(self) -> np.ndarray:
         """The slots' parameter rows after all epochs."""
-        parameters = self.start[self.slot_row]
+        parameters = self.start[self.slot_row].astype(self.value.dtype)
         steps = chain.from_iterable(starmap(self._steps, self._schedule()))
         with np.errstate(over="ignore"):
             _descend(parameters, steps, self.spec)
-        return parameters
+        return parameters.astype(np.float64)
+
+    def _may_swallow(self, values: np.ndarray) -> bool:
+        return np.abs(values).max(initial=0) > _SWALLOWING_TERM / self.largest_weight
 
     def _schedule(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Runs of consecutive steps, as their examples and the number of examples in each step."""
@@ -175,8 +184,9 @@ class _Block:
         values = self.value[entries].repeat(width).reshape(-1, width)
         values[entry_at[:-1], 1:] = 0.0  # The intercept pairs with nothing.
         starts = entry_at[:-1] - entry_at[example_at[:-1]].repeat(step_sizes)
-        for step, span in zip(_slices(example_at), _slices(entry_at[example_at])):
-            yield slots[span], values[span], starts[step], length[step], cells[step], label[step]
+        huge = self._may_swallow(values[:, 0])
+        for at, span in zip(_slices(example_at), _slices(entry_at[example_at])):
+            yield slots[span], values[span], starts[at], length[at], cells[at], label[at], huge
 
 
 def _descend(parameters: np.ndarray, steps: Iterator[_Step], spec: Pass) -> None:
@@ -189,12 +199,11 @@ def _descend(parameters: np.ndarray, steps: Iterator[_Step], spec: Pass) -> None
     record = np.dtype((np.void, parameters.itemsize * (spec.k + 1)))
     stored_rows, stored_history = parameters.view(record), squared_gradients.view(record)
 
-    for slot, x, start, length, cells, y in steps:
+    for slot, x, start, length, cells, y, huge in steps:
         rows = parameters.take(slot, axis=0)
         terms = rows * x
         # What multiplies each term: 1 for a linear one, the other features' sum for a factor.
-        partners = np.add.reduceat(terms, start).repeat(length, axis=0)
-        partners -= terms
+        partners = _partners(terms, start, length, huge)
         partners[:, 0] = 1.0
         terms *= partners
         score = np.add.reduceat(terms.dot(term_share), start)
@@ -212,6 +221,21 @@ def _descend(parameters: np.ndarray, steps: Iterator[_Step], spec: Pass) -> None
         stored_rows.put(slot, rows.view(record))
 
 
+def _partners(terms: np.ndarray, start: np.ndarray, length: np.ndarray, huge: bool) -> np.ndarray:
+    """For each term, the sum of the other terms of its example.
+
+    Taking a ``huge`` term out of the total again would leave nothing of the small ones, so the
+    largest terms are then summed apart from the rest.
+    """
+    if huge:
+        sizes = np.abs(terms)
+        top = np.where(sizes == np.maximum.reduceat(sizes, start).repeat(length, axis=0), terms, 0)
+        return _partners(top, start, length, False) + _partners(terms - top, start, length, False)
+    partners = np.add.reduceat(terms, start).repeat(length, axis=0)
+    partners -= terms
+    return partners
+
+
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.append(0, sizes.cumsum())
 

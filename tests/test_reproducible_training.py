@@ -20,6 +20,7 @@ from tests.helpers import (
     rows_of,
     stopped_before_commit,
 )
+from tests.made_up_site import START, records
 
 
 def models_by(frame, column):
@@ -65,6 +66,32 @@ def test_average_does_not_depend_on_the_scale(spark, site, queued, monkeypatch,
     assert all(row["shards"] == holders[pos] for pos, row in rows.items())
 
 
+@pytest.mark.parametrize(("label", "values"), [(3.0, [1e30, 1e-30]), (1e120, [1.0, 2.0])])
+def test_extreme_inputs_are_trained_as_they_are(spark, site, site_with, label, values):
+    # Deliberately absurd examples: one trains, and one validates where a job holds some out.
+    rows = [(key, START, label, [1, 2], values) for key in (1, 5)]
+    odd = site_with(pending_examples=records("pending_examples", rows))
+    start, trained = site.model(), train_round(site.model(), odd.pending)
+
+    found = models_by(reproducible.fm_shard_train_sparse(spark, odd.folder), "shard")
+    assert_same_models(found, train_shards(start, odd.pending, epochs=5))
+    curve = keyed(reproducible.fm_learning_curve(spark, odd.folder, rounds=1), "round")
+    assert [curve[number]["val_loss"] for number in (0, 1)] == pytest.approx(
+        [mean_loss(model, odd.pending) for model in (start, train_round(start, odd.pending[:1]))]
+    )
+    (day,) = rows_of(reproducible.daily_retrain_backfill(spark, odd.folder))
+    assert [day["mse_before"], day["mse_after"]] == pytest.approx(
+        [mean_loss(model, odd.pending) for model in (start, trained)]
+    )
+
+
+def test_extreme_dense_values_are_trained_as_they_are(spark, site, site_with):
+    rows = [(key, float(key), [1e30, 1e-30, *[0.0] * 14]) for key in (0, 1)]
+    odd = site_with(dense_examples=records("dense_examples", rows))
+    found = models_by(reproducible.fm_shard_train_dense(spark, odd.folder), "shard")
+    assert_same_models(found, train_shards(site.model("dense"), odd.dense, 5, "logloss"))
+
+
 def test_averaging_over_the_holders_only(spark, site, queued):
     store = Store(spark, site.folder)
     shards = training.Shards.by_id_range(store.read("pending_examples").where(IS_VALID))
