@@ -20,17 +20,11 @@ def uniform(key: str, seed: int) -> str:
 def draw_places(size: str, count: int, key: str, seed: int) -> str:
     """``count`` distinct places below ``size``, or all if fewer, in uniformly random order.
 
-    A small pool is shuffled. From a large one, places are picked with replacement and the repeats
-    dropped, so the cost never grows with the pool.
+    Each turn picks evenly among the places not yet taken, so the cost never grows with the pool.
     """
-
-    def noise(index: str) -> str:
-        return f"xxhash64({seed}L, {key}, {index})"
-
-    tagged = f"transform(sequence(0, {size} - 1), place -> struct({noise('place')}, place))"
-    shuffled = f"sort_array({tagged}).place"
-    picks = f"transform(sequence(1, {2 * count + 8}), turn -> int(pmod({noise('turn')}, {size})))"
-    # Less than once in ten million draws the picks repeat too often; the first places fill in.
-    picked = f"array_distinct(concat({picks}, sequence(0, {count - 1})))"
-    places = f"if({size} < {3 * count}, {shuffled}, {picked})"
-    return f"slice({places}, 1, least({size}, {count}))"
+    pick = f"int(pmod(xxhash64({seed}L, {key}, turn), {size} - turn))"
+    turns = f"sequence(least({size}, {count}) - 1, 0)"
+    # Going backwards, the picks of later turns move up by one where they pass an earlier pick.
+    prepend = "(later, at) -> array_prepend(transform(later, it -> if(it < at, it, it + 1)), at)"
+    places = f"aggregate(transform({turns}, turn -> {pick}), array_repeat(0, 0), {prepend})"
+    return f"if(least({size}, {count}) > 0, {places}, array())"
