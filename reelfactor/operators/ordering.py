@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelfactor.functions.numbers import constant_array
-from reelfactor.scratch import measure
+from reelfactor.scratch import materialize, measure
+
+_IDS_PER_PARTITION = 2**33
 
 
 def running_totals(
@@ -49,5 +51,13 @@ def running_totals(
 
 def numbered(frame: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add the column ``number``, counting the rows from 1 in ``order``. Also returns the count."""
-    rows, totals = running_totals(frame, order, number="1")
-    return rows, totals["number"]
+    keys = list(map(F.expr, order))
+    # The id's high bits are the partition, and its low bits count the rows within it.
+    in_ranges = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows = materialize(in_ranges.selectExpr("*", "monotonically_increasing_id() AS _id"))
+    own_range = f"int(_id div {_IDS_PER_PARTITION})"
+    sizes = dict(rows.groupBy(F.expr(own_range)).count().collect())
+    subtotals = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
+    *offsets, total = accumulate(subtotals, initial=0)
+    number = f"{constant_array(offsets, 'bigint')}[{own_range}] + _id % {_IDS_PER_PARTITION} + 1"
+    return rows.selectExpr(*frame.columns, f"{number} AS number"), total
