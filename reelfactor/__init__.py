@@ -1,3 +1,3 @@
 """A movie recommender on PySpark: rating ingestion, factorization machines, ranking and serving."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -26,10 +26,12 @@ from reelfactor.operators.examples import IS_VALID
 from reelfactor.operators.model import Model, grow, initialize, require_shape
 from reelfactor.operators.scoring import score_sparse
 from reelfactor.operators.training import Losses, Shards, TrainingSettings, fit
+from reelfactor.scratch import materialize
 from reelfactor.sources.models import load_model, save_model
 
 # Params that have the same name in the trainer's settings.
-_SHARED_SETTINGS = ("rounds", "epochs", "rate", "penalty", "seed")
+_SHARED_SETTINGS = ("rounds", "epochs", "rate", "penalty", "shards", "seed")
+_ROW = "_reelfactor_row"
 
 
 def _param(name: str, doc: str) -> Param:
@@ -37,7 +39,7 @@ def _param(name: str, doc: str) -> Param:
 
 
 class _MachineParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
-    idCol = _param("idCol", "an integer column that identifies each row")
+    idCol = _param("idCol", "a unique integer column, if any, that makes training repeatable")
     validationCol = _param("validationCol", "a boolean column that marks held-out rows")
     k = _param("k", "factors per feature")
     loss = _param("loss", "'mse', or 'logloss' for labels that are positive or not")
@@ -46,6 +48,7 @@ class _MachineParams(HasFeaturesCol, HasLabelCol, HasPredictionCol):
     rate = _param("rate", "AdaGrad's learning rate")
     penalty = _param("penalty", "L2 penalty per example on the parameters that it touches")
     minImprovement = _param("minImprovement", "share by which a round must lower the loss")
+    shards = _param("shards", "shards whose models are averaged; by default one per 25,000 rows")
     seed = _param("seed", "seed of the starting weights, the shards and the order")
 
     def __init__(self, **params: Any):
@@ -70,8 +73,9 @@ class FactorizationMachine(_MachineParams, Estimator, DefaultParamsReadable, Def
             min_improvement=get("minImprovement"), **{name: get(name) for name in _SHARED_SETTINGS}
         )
         marked = F.col(get("validationCol")) if get("validationCol") else F.lit(False)
+        has_ids = get("idCol") in dataset.columns
         examples = _as_examples(
-            dataset,
+            dataset.withColumn(_ROW, dataset[get("idCol")]) if has_ids else _with_row_ids(dataset),
             self,
             F.col(self.getLabelCol()).cast("double").alias("label"),
             marked.eqNullSafe(True).alias("marked"),
@@ -82,7 +86,7 @@ class FactorizationMachine(_MachineParams, Estimator, DefaultParamsReadable, Def
         if get("loss") == LOGISTIC:
             examples = examples.withColumn("label", F.expr("if(label > 0, 1D, -1D)"))
         start = self._starting_model(dataset, width or 0)
-        with Shards.at_random(examples, "marked", settings.seed) as shards:
+        with Shards.at_random(examples, settings, "marked") as shards:
             return self._copyValues(FactorizationMachineModel(*fit(shards, start, settings)))
 
     def _starting_model(self, dataset: DataFrame, width: int) -> Model:
@@ -99,6 +103,7 @@ class FactorizationMachineModel(
 ):
     """Predicts the score, or for 'logloss' the probability; null for a row that it cannot score.
 
+    Each row is scored by itself and needs no id.
     ``machine`` is the library's own model, and ``history`` has the losses of each round.
     """
 
@@ -108,11 +113,11 @@ class FactorizationMachineModel(
         self.history = history
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        key = self.getOrDefault("idCol")
-        scored = score_sparse(_as_examples(dataset, self).drop("width"), self.machine)
+        rows = _with_row_ids(dataset)
+        scored = score_sparse(_as_examples(rows, self).drop("width"), self.machine)
         prediction = probability("score") if self.machine.loss == LOGISTIC else "score"
-        predicted = scored.selectExpr("example_id", prediction).toDF(key, self.getPredictionCol())
-        return dataset.join(predicted, key, "left")
+        predicted = scored.selectExpr("example_id", prediction).toDF(_ROW, self.getPredictionCol())
+        return rows.join(predicted, _ROW).drop(_ROW)
 
     def write(self) -> DefaultParamsWriter:
         return _ModelWriter(self)
@@ -135,10 +140,15 @@ class _ModelReader(DefaultParamsReader):
         return fitted
 
 
+def _with_row_ids(dataset: DataFrame) -> DataFrame:
+    """Tell all rows apart. The ids are stored at once, so that no retry can deal them anew."""
+    return materialize(dataset.withColumn(_ROW, F.monotonically_increasing_id()))
+
+
 def _as_examples(dataset: DataFrame, params: _MachineParams, *extra: Column) -> DataFrame:
     """(example_id, pos, val, width) from ML vectors, unpacked in the JVM."""
     return dataset.select(
-        F.col(params.getOrDefault("idCol")).cast("bigint").alias("example_id"),
+        F.col(_ROW).cast("bigint").alias("example_id"),
         F.unwrap_udt(params.getFeaturesCol()).alias("vector"),
         *extra,
     ).selectExpr(

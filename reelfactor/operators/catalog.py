@@ -68,6 +68,11 @@ def candidates(movies: DataFrame, above: float = CANDIDATE_SCORE) -> DataFrame:
     return usable_movies(movies.where(reviewed_above(above)))
 
 
+def candidate_ids(movies: DataFrame) -> Lookup:
+    """The ids of all movies that are reviewed well enough to be candidates."""
+    return known_movies(movies.where(reviewed_above(CANDIDATE_SCORE)))
+
+
 def top_rated(movies: DataFrame, above: float = COLD_START_SCORE) -> DataFrame:
     """The ids of the movies shown to visitors without a list. They need no features."""
     return movies.where(reviewed_above(above)).select("movie_id")

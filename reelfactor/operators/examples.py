@@ -9,7 +9,7 @@ from reelfactor.functions.features import has_null, has_repeat, well_formed, wel
 from reelfactor.functions.losses import rating_target, signed_label
 from reelfactor.functions.numbers import all_finite, finite
 from reelfactor.operators.catalog import parse_features
-from reelfactor.operators.lookup import Lookup
+from reelfactor.operators.lookup import Lookup, join_all
 from reelfactor.operators.users import user_features
 from reelfactor.tasks import concurrently
 
@@ -36,7 +36,7 @@ def examples_from_ratings(ratings: DataFrame, users: DataFrame, movies: DataFram
         unknown_movie="usable IS NULL",
         bad_movie="NOT usable",
     )
-    joined = by_movie.join(by_user.join(ratings, "left"), "left")
+    joined = join_all(ratings, [by_user, by_movie], "left")
     return joined.selectExpr("*", f"{status} AS status").selectExpr(
         *ratings.columns,
         "status",

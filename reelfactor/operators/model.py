@@ -24,6 +24,15 @@ from reelfactor.scratch import measure
 # The position under which tables list the intercept.
 INTERCEPT = -1
 
+# What a model records about its rows (pos, w, v), as SQL aggregates.
+ROW_SUMMARY = {
+    "intercept": f"coalesce(max(if(pos = {INTERCEPT}, w, NULL)), 0D)",
+    "positions": "count(if(pos >= 0, 1, NULL))",
+    "width": "coalesce(max(pos) + 1, 0)",
+}
+
+_MEAN_UNIFORM_SQUARE = 1 / 3
+
 
 @dataclass(frozen=True)
 class Model:
@@ -46,12 +55,7 @@ class Model:
     @classmethod
     def from_rows(cls, rows: DataFrame, k: int, loss: str) -> Model:
         """Build a model from sound rows (pos, w, v). Without an intercept row, it is 0."""
-        rows, measured = measure(
-            rows,
-            intercept=f"coalesce(max(if(pos = {INTERCEPT}, w, NULL)), 0D)",
-            positions="count(if(pos >= 0, 1, NULL))",
-            width="coalesce(max(pos) + 1, 0)",
-        )
+        rows, measured = measure(rows, **ROW_SUMMARY)
         return cls(rows.where("pos >= 0"), k=k, loss=loss, **measured)
 
     @property
@@ -59,6 +63,25 @@ class Model:
         """The weights, ready to be joined on ``pos``."""
         return Lookup.counted(self.weights, "pos", self.positions, values=self.k + 2)
 
+    def restricted_to(self, positions: Lookup) -> Model:
+        """Just the rows for ``positions.pos``, which are all that a batch of examples needs."""
+        rows, measured = measure(positions.join(self.weights, "left_semi"), positions="count(*)")
+        return replace(self, weights=rows, **measured)
+
+    def extended_by(self, other: Model) -> Model:
+        """This model with the rows of another, whose positions it lacks."""
+        return replace(
+            self,
+            weights=self.weights.union(other.weights),
+            positions=self.positions + other.positions,
+            width=max(self.width, other.width),
+        )
+
+    def updated_from(self, other: Model) -> Model:
+        """This model with the intercept and the rows of another, whose positions it has."""
+        unchanged = other.lookup.select("pos").join(self.weights, "left_anti")
+        return replace(self, weights=unchanged.union(other.weights), intercept=other.intercept)
+
     def description(self) -> dict[str, Any]:
         """Everything but the weights."""
         return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "weights"}
@@ -96,28 +119,46 @@ def initialize(spark: SparkSession, width: int, k: int, loss: str, seed: int = 0
     return normalize(Model(weights, random.Random(seed).random(), k, loss, width, width))
 
 
-def grow(model: Model, positions: DataFrame, seed: int = 0) -> tuple[Model, Lookup]:
-    """Add random rows for the values of ``positions.pos`` that the model lacks.
+def initialize_in_use(positions: DataFrame, k: int, loss: str, seed: int = 0) -> Model:
+    """Like :func:`initialize`, but with rows only for the values of ``positions.pos``.
 
-    The new rows are normalized among themselves and the old ones stay as they are, so no existing
-    score changes. Returns the grown model and the added positions as (pos, is_new).
+    The unused positions below the width count towards the norms with their expected squares, so a
+    feature space with wide gaps costs no more than a dense one.
     """
+    rows, measured = _measured_random_weights(positions.select("pos").distinct(), k, seed)
+    intercept = random.Random(seed).random()
+    unused = (measured["width"] - measured["count"]) * _MEAN_UNIFORM_SQUARE
+    linear = _norm(measured["linear"] + unused + intercept**2)
+    weights = _divided(rows, k, linear, _norm(measured["factors"] + k * unused))
+    return Model(weights, intercept / linear, k, loss, measured["count"], measured["width"])
+
+
+def missing_rows(model: Model, positions: DataFrame, seed: int = 0) -> Model:
+    """Random rows, normalized among themselves, for the ``positions.pos`` that the model lacks."""
     missing = model.lookup.join(positions.select("pos").distinct(), "left_anti")
-    fresh, measured = measure(
-        _random_weights(missing, model.k, seed),
+    rows, measured = _measured_random_weights(missing, model.k, seed)
+    weights = _divided(rows, model.k, _norm(measured["linear"]), _norm(measured["factors"]))
+    return replace(model, weights=weights, positions=measured["count"], width=measured["width"])
+
+
+def as_marks(added: Model) -> Lookup:
+    """The positions of some new rows, as (pos, is_new)."""
+    return added.lookup.select("pos", "true AS is_new")
+
+
+def grow(model: Model, positions: DataFrame, seed: int = 0) -> tuple[Model, Lookup]:
+    """Add the :func:`missing_rows`, which changes no existing score. Also returns their marks."""
+    added = missing_rows(model, positions, seed)
+    return model.extended_by(added), as_marks(added)
+
+
+def _measured_random_weights(positions: DataFrame, k: int, seed: int) -> tuple[DataFrame, dict]:
+    return measure(
+        _random_weights(positions, k, seed),
         count="count(*)",
         width="coalesce(max(pos) + 1, 0)",
-        **_sums_of_squares(model.k),
-    )
-    added = _divided(fresh, model.k, _norm(measured["linear"]), _norm(measured["factors"]))
-    grown = replace(
-        model,
-        weights=model.weights.union(added),
-        positions=model.positions + measured["count"],
-        width=max(model.width, measured["width"]),
+        **_sums_of_squares(k),
     )
-    marks = fresh.selectExpr("pos", "true AS is_new")
-    return grown, Lookup.counted(marks, "pos", measured["count"], values=2)
 
 
 def _random_weights(positions: DataFrame, k: int, seed: int) -> DataFrame:

@@ -11,12 +11,13 @@ from reelfactor.functions import first_failure, named
 from reelfactor.functions.features import dot, vector
 from reelfactor.functions.numbers import constant_array, double, finite
 from reelfactor.functions.randomness import draw_places
-from reelfactor.operators.catalog import candidates, usable_movies
+from reelfactor.operators.catalog import candidate_ids, candidates, usable_movies
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.matching import best_matches, ranked_pairs
 from reelfactor.operators.model import Model
 from reelfactor.operators.scoring import movie_profiles, user_profiles
 from reelfactor.operators.seen import seen_pairs, seen_sets, with_seen
+from reelfactor.operators.tile_search import Probing
 from reelfactor.operators.users import user_features
 from reelfactor.policy import BEST_MOVIES, LIKED_RATING, LIST_SIZE
 from reelfactor.tasks import concurrently
@@ -38,12 +39,20 @@ def queue_status(queued: DataFrame, users: DataFrame, model: Model) -> DataFrame
 
 
 def viewers(
-    users: DataFrame, seen_lists: DataFrame, model: Model, only: Lookup | None = None
+    users: DataFrame,
+    seen_lists: DataFrame,
+    offered: Lookup,
+    model: Model,
+    only: Lookup | None = None,
 ) -> DataFrame:
-    """The profile and seen set of each user whom the model knows, or of those in ``only``."""
+    """The profile and seen set of each user whom the model knows, or of those in ``only``.
+
+    A set holds only ids in ``offered``, so the catalogue bounds it however long the history is.
+    """
     if only is not None:
         users, seen_lists = only.join(users, "left_semi"), only.join(seen_lists, "left_semi")
-    return with_seen(user_profiles(users, model), seen_sets(seen_pairs(seen_lists)))
+    seen = seen_sets(offered.join(seen_pairs(seen_lists), "left_semi"))
+    return with_seen(user_profiles(users, model), seen)
 
 
 def best_movies(
@@ -51,7 +60,7 @@ def best_movies(
     movies: DataFrame,
     model: Model,
     limit: int = BEST_MOVIES,
-    approximate: bool = False,
+    probing: Probing | None = None,
 ) -> DataFrame:
     """For each row of user ``profiles``, the ``ids`` and ``scores`` of the best candidates."""
     by_user, by_movie = concurrently(
@@ -59,7 +68,7 @@ def best_movies(
         lambda: Lookup.of(profiles, "user_id"),
         lambda: _candidate_profiles(movies, model),
     )
-    return best_matches(by_user, by_movie, model.k, limit, approximate)
+    return best_matches(by_user, by_movie, model.k, limit, probing)
 
 
 def draw_lists(best: DataFrame, seed: int, size: int = LIST_SIZE) -> DataFrame:
@@ -133,7 +142,7 @@ def keenest_users(
     """(movie_id, user_id, rank, score): for each candidate, its best users who have not seen it."""
 
     def audience() -> Lookup:
-        everyone = viewers(users, seen_lists, model).drop("pos")
+        everyone = viewers(users, seen_lists, candidate_ids(movies), model).drop("pos")
         return Lookup.of(everyone.withColumnRenamed("seen", "barred"), "user_id")
 
     by_movie, by_user = concurrently(

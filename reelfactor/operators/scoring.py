@@ -18,7 +18,7 @@ from reelfactor.functions.features import dot, vector, well_formed, well_formed_
 from reelfactor.functions.losses import loss_derivative, rating_target
 from reelfactor.functions.numbers import double, finite
 from reelfactor.operators.catalog import usable_movies
-from reelfactor.operators.lookup import Lookup
+from reelfactor.operators.lookup import Lookup, join_all
 from reelfactor.operators.model import INTERCEPT, Model
 from reelfactor.operators.users import user_features
 from reelfactor.tasks import concurrently
@@ -71,22 +71,20 @@ def gradients(examples: DataFrame, model: Model, penalty: float) -> DataFrame:
     The gradient is that of the model's loss plus ``penalty`` times the parameter. The intercept
     has null factor gradients. Examples that the model cannot score give no rows.
     """
-    score = f"({double(model.intercept)} + bias)"
-    slopes = _profiles(examples, ["example_id", "label"], model).where("known")
-    slopes = slopes.selectExpr("example_id", "vector", f"{loss_derivative(model.loss, score)} AS d")
-    touched = examples.join(slopes, "example_id").selectExpr(
+    intercept = double(model.intercept)
+    gathered = "collect_list(if(pos IS NULL, NULL, struct(pos, val AS x, w, v)))"
+    constant = f"struct({INTERCEPT}L AS pos, 1D AS x, {intercept} AS w, NULL AS v)"
+    profiles = _profiles(examples, ["example_id", "label"], model, terms=gathered).where("known")
+    touched = profiles.selectExpr(
         "example_id",
-        "d",
         "vector",
-        f"inline(arrays_zip(concat(pos, array({INTERCEPT}L)), concat(val, array(1D)))) AS (pos, x)",
+        f"{loss_derivative(model.loss, f'({intercept} + bias)')} AS d",
+        f"inline(concat(terms, array({constant})))",
     )
     decay = double(penalty)
     grad_v = vector(model.k, lambda f: f"d * x * (vector[{f}] - v[{f}] * x) + {decay} * v[{f}]")
-    return model.lookup.join(touched, "left").selectExpr(
-        "example_id",
-        "pos",
-        f"d * x + {decay} * coalesce(w, {double(model.intercept)}) AS grad_w",
-        f"{grad_v} AS grad_v",
+    return touched.selectExpr(
+        "example_id", "pos", f"d * x + {decay} * w AS grad_w", f"{grad_v} AS grad_v"
     )
 
 
@@ -130,7 +128,7 @@ def score_pairs(
         f" + {dot(f'{name}_user', f'{name}_movie', model.k)} AS {name}"
         for name, model in models.items()
     )
-    return by_movie.join(by_user.join(pairs, how), how).selectExpr(*pairs.columns, *scores)
+    return join_all(pairs, [by_user, by_movie], how).selectExpr(*pairs.columns, *scores)
 
 
 def score_ratings(
@@ -143,19 +141,20 @@ def score_ratings(
     return score_pairs(labelled, users, movies, score=model, **others)
 
 
-def _profiles(rows: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:
+def _profiles(rows: DataFrame, keys: Sequence[str], model: Model, **further: str) -> DataFrame:
     """Reduce each row's (pos, val) to a profile; ``known`` says that no position was missing.
 
     Unless the model is too large to broadcast, a row's terms are summed before the shuffle.
     """
     terms = rows.selectExpr(*keys, "inline_outer(arrays_zip(pos, val))")
-    sums = [f"coalesce(sum(val * v[{index}]), 0D)" for index in range(model.k)]
-    own_terms = f"coalesce(sum(val * w - 0.5D * val * val * {dot('v', 'v', model.k)}), 0D)"
-    squares = " + ".join(f"pow({total}, 2)" for total in sums)
+    products = [f"val * v[{index}]" for index in range(model.k)]
+    # Squaring the same product on both sides makes a lone huge term cancel exactly.
+    pairs = " + ".join(f"(pow(sum({term}), 2) - sum(pow({term}, 2)))" for term in products)
     profile = named(
         known="count(pos) = count(w)",
-        bias=f"{own_terms} + 0.5D * ({squares})",
-        vector=f"array({', '.join(sums)})",
+        bias=f"coalesce(sum(val * w) + 0.5D * ({pairs}), 0D)",
+        vector=vector(model.k, lambda index: f"coalesce(sum({products[index]}), 0D)"),
+        **further,
     )
     return model.lookup.join(terms, "left").groupBy(*keys).agg(*profile)
 

@@ -12,7 +12,7 @@ from reelfactor.operators.catalog import known_movies, top_rated
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.ordering import numbered
 from reelfactor.operators.seen import seen_sets, with_seen
-from reelfactor.operators.users import name_owners
+from reelfactor.operators.users import requested_owners
 from reelfactor.policy import PAGE_SIZE
 from reelfactor.tasks import concurrently, parallelism
 
@@ -33,7 +33,9 @@ def clean_lists(
     listed = recommendations.selectExpr("user_id", "explode(rec) AS movie_id")
     dropped = catalog.join(listed, "left_anti")
     if unwanted is not None:
-        dropped = dropped.unionByName(unwanted)
+        # Only listed pairs are gathered, so no user's set is longer than their list.
+        pair = ["user_id", "movie_id"]
+        dropped = dropped.unionByName(listed.join(unwanted.distinct(), pair, "left_semi"))
     return with_seen(recommendations, seen_sets(dropped)).selectExpr(
         "* EXCEPT (seen)", "array_except(coalesce(rec, array()), array_append(seen, NULL)) AS pool"
     )
@@ -44,7 +46,7 @@ def list_directory(
 ) -> Lookup:
     """Each requested name's ``user_id`` and ``pool`` of showable movies, null if there are none."""
     visitors, catalog = concurrently(
-        requests.sparkSession, lambda: _visitors(requests, users), lambda: known_movies(movies)
+        users.sparkSession, lambda: requested_owners(requests, users), lambda: known_movies(movies)
     )
     lists = clean_lists(visitors.join(recommendations, "left_semi"), catalog)
     lists = lists.selectExpr("user_id", "if(array_size(pool) > 0, pool, NULL) AS pool")
@@ -116,7 +118,7 @@ def histories(
     """(user_name, rating_id, title, rating) for every rating by each requested name."""
     visitors, titles = concurrently(
         requests.sparkSession,
-        lambda: _visitors(requests, users),
+        lambda: requested_owners(requests, users),
         lambda: Lookup.of(movies.select("movie_id", "title"), "movie_id"),
     )
     return titles.join(visitors.join(ratings)).selectExpr(
@@ -124,12 +126,6 @@ def histories(
     )
 
 
-def _visitors(requests: DataFrame, users: DataFrame) -> Lookup:
-    """(user_name, user_id) for the requested names that resolve, by id."""
-    names = requests.select("user_name").distinct()
-    return Lookup.of(name_owners(users).join(names, "user_name"), "user_id")
-
-
 class _ColdStartPool:
     """The top-rated movies in order of their ids: a constant if they are few, else a table."""
 

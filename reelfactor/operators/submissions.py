@@ -11,7 +11,7 @@ from reelfactor.functions.numbers import parse_number
 from reelfactor.operators.catalog import title_directory
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.ordering import numbered
-from reelfactor.operators.users import name_directory, register
+from reelfactor.operators.users import register, requested_owners, user_features
 from reelfactor.scratch import materialize
 from reelfactor.tasks import concurrently
 
@@ -25,15 +25,17 @@ class Directories(NamedTuple):
     names: Lookup
 
     @classmethod
-    def of(cls, users: DataFrame, movies: DataFrame) -> Directories:
-        renamed = {"pos": "user_pos", "val": "user_val"}
-        return cls._make(
-            concurrently(
-                users.sparkSession,
-                lambda: Lookup.of(title_directory(movies).drop("entries"), "title"),
-                lambda: Lookup.of(name_directory(users).withColumnsRenamed(renamed), "user_name"),
-            )
-        )
+    def of(cls, submissions: DataFrame, users: DataFrame, movies: DataFrame) -> Directories:
+        """All titles, and those names that ``submissions`` use."""
+
+        def names() -> Lookup:
+            owners = requested_owners(submissions, users)
+            features = user_features(owners.join(users, "left_semi"))
+            features = features.toDF("user_id", "user_pos", "user_val")
+            return Lookup.of(owners.join(features), "user_name")
+
+        titles = title_directory(movies).drop("entries")
+        return cls(*concurrently(users.sparkSession, lambda: Lookup.of(titles, "title"), names))
 
 
 class Admission(NamedTuple):

@@ -11,6 +11,7 @@ import math
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -27,12 +28,9 @@ from reelfactor.tasks import concurrently, cores, deal_out, ship_with_tasks
 ship_with_tasks(adagrad, arrow_lists)
 
 # Feature values in one task, which bounds a Python worker's memory to some hundred megabytes.
+# A single shard cannot be divided, and may be a few times as large.
 BLOCK_ENTRIES = 4_000_000
-
-# Examples in a random shard. Small shards run faster side by side; large ones learn more in a
-# round, because averaging dilutes whatever only a few shards have seen.
-MIN_SHARD_EXAMPLES = 4_000
-MAX_SHARD_EXAMPLES = 25_000
+MOST_SHARD_ENTRIES = 16_000_000
 
 # Consecutive ids in a shard, where a run must be reproducible from the ids alone.
 ID_RANGE = 1_000
@@ -52,11 +50,14 @@ _TOTALS = {
 class TrainingSettings:
     """``epochs`` are passes over a shard within one round, in shuffled order or by ascending id.
 
-    Once a round lowers the loss by less than the share ``min_improvement``, the next round is the
-    last. The validation loss counts if there is one, else the training loss.
+    Once ``patience`` rounds in a row each lower the loss by less than the share
+    ``min_improvement``, the next round is the last. The validation loss counts if there is one,
+    else the training loss.
 
-    All shards normally count equally in the average, so with very many shards a rare feature such
-    as one user hardly moves. ``holders_only`` averages each position over the shards that hold it.
+    The examples are dealt to ``shards`` shards, or else to as many as make about ``shard_size``
+    each. All shards normally count equally in the average, so the more there are, the less a rare
+    feature such as one user moves. ``holders_only`` averages each position over the shards that
+    hold it instead.
     """
 
     rounds: int = 50
@@ -66,11 +67,16 @@ class TrainingSettings:
     shuffle: bool = True
     seed: int = 0
     min_improvement: float | None = None
+    patience: int = 1
     holders_only: bool = False
+    shard_size: int = 25_000
+    shards: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.rounds, self.epochs, self.penalty) < 0 or not self.rate > 0:
             raise ValueError(f"the rate must be positive and nothing may be negative: {self}")
+        if min(self.patience, self.shard_size, 1 if self.shards is None else self.shards) < 1:
+            raise ValueError(f"patience, shard size and shards must be at least 1: {self}")
 
 
 class Losses(NamedTuple):
@@ -79,6 +85,11 @@ class Losses(NamedTuple):
     train: float | None
     validation: float | None
 
+    @property
+    def watched(self) -> float | None:
+        """The loss that decides when to stop."""
+        return self.train if self.validation is None else self.validation
+
 
 class Round(NamedTuple):
     """A round's new model, the number of examples trained, and the losses of the old model.
@@ -117,8 +128,17 @@ class Shards:
     caches the shards.
     """
 
-    def __init__(self, examples: DataFrame, shard: str, block: str, blocks: int, held_out: str):
+    def __init__(
+        self,
+        examples: DataFrame,
+        shard: str,
+        block: str,
+        blocks: int,
+        held_out: str,
+        count: int | None = None,
+    ):
         self.spark = examples.sparkSession
+        self.count = count
         self._blocks = blocks
         placed = examples.selectExpr(
             "example_id",
@@ -137,31 +157,31 @@ class Shards:
     def at_random(
         cls,
         examples: DataFrame,
+        settings: TrainingSettings,
         held_out: str = "false",
-        seed: int = 0,
-        count: int | None = None,
         tasks: int | None = None,
     ) -> Shards:
         """Shard by a hash of the id, which spreads even the busiest user evenly.
 
-        The default ``count`` depends on the data alone, so any cluster trains the same model.
+        ``count`` depends on the data and the settings alone, so any cluster trains the same model.
+        Settings under which a shard would not fit in a task are refused.
         """
-        training, entries = _size(examples, held_out)
+        rows, entries = _size(examples)
         needed = max(1, math.ceil(entries / BLOCK_ENTRIES))
-        if count is None:
-            size = min(max(9 * math.sqrt(training), MIN_SHARD_EXAMPLES), MAX_SHARD_EXAMPLES)
-            count = max(needed, math.ceil(training / size))
+        count = settings.shards or max(1, math.ceil(rows / settings.shard_size))
+        if entries > count * MOST_SHARD_ENTRIES:
+            raise ValueError(f"{count} shards are too few for {entries} feature values")
         tasks = tasks or cores(examples.sparkSession)
         blocks = min(count, tasks * math.ceil(needed / tasks))
-        shard = f"pmod(xxhash64({seed}L, example_id), {count})"
-        return cls(examples, shard, shard, blocks, held_out)
+        shard = f"pmod(xxhash64({settings.seed}L, example_id), {count})"
+        return cls(examples, shard, shard, blocks, held_out, count)
 
     @classmethod
     def by_id_range(cls, examples: DataFrame, held_out: str = "false") -> Shards:
         """Put each run of :data:`ID_RANGE` ids in a shard of its own."""
-        training, entries = _size(examples, held_out)
+        rows, entries = _size(examples)
         # Shards this short gain more from sharing a task's steps than from further tasks.
-        worthwhile = min(cores(examples.sparkSession), math.ceil(training / (4 * ID_RANGE)))
+        worthwhile = min(cores(examples.sparkSession), math.ceil(rows / (4 * ID_RANGE)))
         blocks = max(1, worthwhile, math.ceil(entries / BLOCK_ENTRIES))
         shard = floor_div("example_id", ID_RANGE)
         return cls(examples, shard, f"xxhash64({shard})", blocks, held_out)
@@ -243,7 +263,7 @@ def training_rounds(
     saved = len(history)
 
     def advance() -> tuple[Losses, Model | None]:
-        if len(history) >= settings.rounds or has_stalled(history, settings.min_improvement):
+        if len(history) >= settings.rounds or has_stalled(history, settings):
             return shards.losses(model), None
         trained = shards.train_round(model, settings, len(history) + 1)
         return trained.before, trained.model
@@ -266,14 +286,16 @@ def fit(
     return deque(training_rounds(shards, model, settings, snapshots), maxlen=1).pop()
 
 
-def has_stalled(history: list[Losses], min_improvement: float | None) -> bool:
-    """Whether the latest round improved too little, or there is nothing to train on."""
-    if min_improvement is None or not history:
+def has_stalled(history: list[Losses], settings: TrainingSettings) -> bool:
+    """Whether the latest rounds all improved too little, or there is nothing to train on."""
+    if settings.min_improvement is None or not history:
         return False
     if history[-1].train is None:
         return True
-    watched = [loss.train if loss.validation is None else loss.validation for loss in history[-2:]]
-    return len(watched) == 2 and watched[1] > (1 - min_improvement) * watched[0]
+    watched = [losses.watched for losses in history[-settings.patience - 1 :]]
+    enough = 1 - settings.min_improvement
+    gains = (after <= enough * before for before, after in pairwise(watched))
+    return len(watched) > settings.patience and not any(gains)
 
 
 def _with_moves(model: Model, moves: DataFrame) -> DataFrame:
@@ -296,10 +318,9 @@ def _pass(model: Model, settings: TrainingSettings, number: int) -> adagrad.Pass
     )
 
 
-def _size(examples: DataFrame, held_out: str) -> tuple[int, int]:
-    """The number of training examples, and of all feature values with the intercepts."""
-    size = examples.selectExpr(f"count_if(NOT ({held_out}))", "coalesce(sum(size(pos) + 1), 0)")
-    return tuple(size.first())
+def _size(examples: DataFrame) -> tuple[int, int]:
+    """The number of examples, and of their feature values with the intercepts."""
+    return tuple(examples.selectExpr("count(*)", "coalesce(sum(size(pos) + 1), 0)").first())
 
 
 def _mean_losses(totals: dict) -> Losses:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from reelfactor.functions import named
 from reelfactor.operators.catalog import usable_movies
+from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.model import Model
 from reelfactor.operators.ordering import numbered
 
@@ -35,11 +36,22 @@ def name_owners(users: DataFrame) -> DataFrame:
     return bearers.groupBy("user_name").agg(*named(user_id="min(user_id)"))
 
 
+def requested_owners(requests: DataFrame, users: DataFrame) -> Lookup:
+    """:func:`name_owners` for the names in ``requests``, by id. No other user is shuffled."""
+    names = Lookup.of(requests.select("user_name").distinct(), "user_name")
+    return Lookup.of(name_owners(names.join(users, "left_semi")), "user_id")
+
+
 def name_directory(users: DataFrame) -> DataFrame:
     """(user_id, user_name, pos, val): each name with its user and that user's feature."""
     return name_owners(users).join(user_features(users), "user_id")
 
 
+def positions_in_use(users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every ``pos`` of a user or a usable movie, with repeats."""
+    return users.select("pos").union(usable_movies(movies).selectExpr("explode(pos)"))
+
+
 def feature_space(users: DataFrame, movies: DataFrame) -> FeatureSpace:
     movie_ends = usable_movies(movies).selectExpr("array_max(pos)", "NULL")
     width = "coalesce(max(pos) + 1, 0)"

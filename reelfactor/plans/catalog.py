@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelfactor.functions.losses import SQUARED
+from reelfactor.operators import encoding
 from reelfactor.operators.catalog import (
     broken_movies,
     parse_features,
     reviewed_above,
     title_directory,
 )
+from reelfactor.operators.examples import examples_from_ratings, training_set
 from reelfactor.operators.users import feature_census
 from reelfactor.policy import CANDIDATE_SCORE, COLD_START_SCORE
+from reelfactor.scratch import materialize
 from reelfactor.sources.models import current_model
-from reelfactor.sources.store import Replace, Store
+from reelfactor.sources.store import Note, Replace, Store
+from reelfactor.steps.fitting import rejected_ratings
+from reelfactor.steps.ingest import NEXT_FREE_POSITION
+from reelfactor.steps.views import rating_tables
+from reelfactor.tasks import concurrently
 
 
 def catalog_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -48,6 +58,43 @@ def title_list(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     return store.read("titles")
 
 
+def build_feature_space(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Encode a raw catalogue, its users and their ratings in a new feature space.
+
+    This is the first job on new data, and ``bootstrap_recommender`` the second: the store's
+    ``movies`` and ``users`` are replaced by encoded ones, so models and queued examples from before
+    no longer apply. Also writes ``feature_dictionary``, the training set ``encoded_examples`` and
+    ``rejected_ratings``. Returns each feature with its position and its use in the ratings.
+    """
+    store = Store(spark, data_dir, store_dir)
+    ratings, users, movies = rating_tables(store)
+    attributes = encoding.movie_attributes(movies)
+    dictionary, width = encoding.feature_dictionary(attributes, users)
+    positions = encoding.with_positions(attributes, dictionary)
+    users, movies = concurrently(
+        spark,
+        partial(materialize, encoding.encode_users(users, dictionary)),
+        partial(materialize, encoding.encode_movies(movies, positions)),
+    )
+    checked, (next_free,) = concurrently(
+        spark,
+        lambda: examples_from_ratings(ratings, users, movies),
+        users.selectExpr(f"greatest({width}L, max(user_id) + 1)").first,
+    )
+    store.commit(
+        "build feature space",
+        Replace("feature_dictionary", dictionary),
+        Replace("movies", movies),
+        Replace("users", users),
+        Note(NEXT_FREE_POSITION, next_free),
+        Replace("encoded_examples", training_set(checked, SQUARED)),
+        rejected_ratings(checked),
+    )
+    return encoding.feature_usage(store.read("feature_dictionary"), store.read("encoded_examples"))
+
+
 def feature_count(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Measure the feature space, and how far the rating model lags behind it."""
     store = Store(spark, data_dir, store_dir)

@@ -42,10 +42,13 @@ def register_users(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """
     store = Store(spark, data_dir, store_dir)
     users, movies = store.read("users"), store.read("movies")
+    submissions = rating_requests(store.read("web_requests"))
     directories, next_free = concurrently(
-        spark, lambda: Directories.of(users, movies), lambda: ingest.next_free_position(store)
+        spark,
+        lambda: Directories.of(submissions, users, movies),
+        lambda: ingest.next_free_position(store),
     )
-    checked = check_submissions(rating_requests(store.read("web_requests")), directories)
+    checked = check_submissions(submissions, directories)
     new_users, count = register(strangers(checked), next_free)
     if count:
         store.commit("register", *ingest.registration(store, new_users, next_free, count))

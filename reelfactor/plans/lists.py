@@ -1,6 +1,7 @@
 """Jobs that maintain the stored recommendation lists.
 
-``run_id`` seeds the draws: the same id gives the same lists, and a new one rotates them.
+``run_id`` seeds the draws. A refresh also mixes in the store's version, so lists rotate from one
+refresh to the next, while a stopped and restarted one draws the same.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from reelfactor.scratch import materialize
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Append, Replace, Store, Upsert
 from reelfactor.steps.refresh import latest_lists, refresh_from_queue
+from reelfactor.steps.views import rankings
 
 
 def refresh_recommendations(
@@ -27,7 +29,7 @@ def refresh_recommendations(
     """Give each queued user 40 unseen movies from their best 350, and return all stored lists.
 
     ``refreshed`` marks the users of the latest refresh; other lists are untouched. Queued ids that
-    cannot be ranked go to ``unrefreshed_users``.
+    cannot be ranked go to ``unrefreshed_users``, and their markers wait for a later refresh.
     """
     store = Store(spark, data_dir, store_dir)
     refresh_from_queue(store, run_id)
@@ -50,9 +52,7 @@ def recommend_all_users(
     Also returns the score at which each user's ranking was cut, and their best unseen movie.
     """
     store = Store(spark, data_dir, store_dir)
-    model = current_model(store)
-    profiles = ranking.viewers(store.read("users"), store.read("seen_lists"), model)
-    best = ranking.best_movies(profiles, store.read("movies"), model)
+    best = rankings(store, current_model(store))
     lists = ranking.draw_lists(best, seed_of("lists", run_id)).selectExpr(
         "user_id",
         "try_element_at(scores, -1) AS cutoff_score",

@@ -6,9 +6,9 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelfactor.functions.features import factor_columns
 from reelfactor.functions.losses import SQUARED
-from reelfactor.operators.examples import rejects
-from reelfactor.operators.flat_layout import check_blocks, flatten, pack_blocks
+from reelfactor.operators.flat_layout import flatten, pack_blocks, unpack_blocks
 from reelfactor.operators.model import grow, initialize, normalize
 from reelfactor.operators.users import feature_space
 from reelfactor.sources.models import (
@@ -18,10 +18,11 @@ from reelfactor.sources.models import (
     load_model,
     publication,
     save_model,
+    stage_rows,
 )
 from reelfactor.sources.schemas import ARCHIVE_FACTORS
 from reelfactor.sources.store import Note, Replace, Store
-from reelfactor.steps.views import archived_model
+from reelfactor.steps.views import rejected_blocks
 from reelfactor.tasks import concurrently
 
 
@@ -70,20 +71,20 @@ def l2_normalize(
 def model_import(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, name: str = "archived"
 ) -> DataFrame:
-    """Publish the model archived in ``flat_weights``. Under the name 'rating' this is a rollback.
+    """Publish the model archived in ``flat_weights`` under ``name``.
 
     Damaged blocks go to ``rejected_blocks``. Without any sound block nothing is published.
     """
     store = Store(spark, data_dir, store_dir)
-    blocks = check_blocks(store.read("flat_weights"), ARCHIVE_FACTORS)
-    model, all_damaged = concurrently(
-        spark, lambda: archived_model(store), blocks.where("status = 'ok'").isEmpty
+    rows = unpack_blocks(store.read("flat_weights"), ARCHIVE_FACTORS)
+    published, set_aside = concurrently(
+        spark,
+        lambda: stage_rows(store, rows, ARCHIVE_FACTORS, SQUARED, name),
+        lambda: store.stage(rejected_blocks(store)),
     )
-    set_aside = Replace("rejected_blocks", rejects(blocks))
-    if all_damaged:
-        store.commit("import", set_aside)
-        return model.spread().where("false")
-    store.commit("import", *publication(model, name), set_aside)
+    store.commit("import", *published, set_aside)
+    if not published:
+        return rows.selectExpr("pos", "w", *factor_columns("v", ARCHIVE_FACTORS))
     return current_model(store, name).spread()
 
 

@@ -8,10 +8,11 @@ from reelfactor.operators import ranking
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.matching import ranked_pairs
 from reelfactor.operators.scoring import user_profiles
+from reelfactor.operators.tile_search import Probing
 from reelfactor.policy import BEST_MOVIES, LIST_SIZE, PAGE_SIZE
 from reelfactor.sources.models import current_model
 from reelfactor.sources.store import Store
-from reelfactor.steps.views import rating_tables
+from reelfactor.steps.views import rankings, rating_tables
 from reelfactor.tasks import concurrently
 
 
@@ -29,8 +30,7 @@ def top_candidates(
         lambda: Lookup.of(markers.select("user_id").distinct(), "user_id"),
         lambda: current_model(store),
     )
-    profiles = ranking.viewers(store.read("users"), store.read("seen_lists"), model, only=queued)
-    best = ranking.best_movies(profiles, store.read("movies"), model, limit)
+    best = rankings(store, model, queued, limit)
     best = best.selectExpr("user_id", "ids", "scores", "array_intersect(ids, seen) AS seen")
     return ranked_pairs(best, "movie_id").selectExpr(
         "user_id", "movie_id", "rank", "score", "array_contains(seen, movie_id) AS is_seen"
@@ -38,16 +38,21 @@ def top_candidates(
 
 
 def approx_top_candidates(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, limit: int = BEST_MOVIES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    limit: int = BEST_MOVIES,
+    probing: Probing = Probing(),
 ) -> DataFrame:
-    """Find nearly all of every user's best movies, scoring only a shortlist for most users.
+    """Find nearly all of every user's best movies, without scoring most of the catalogue.
 
-    Users of similar taste share a shortlist. Those whom it serves badly are ranked exactly.
+    The candidates are clustered once, and each user scores only their most promising clusters.
     """
     store = Store(spark, data_dir, store_dir)
     model = current_model(store)
     profiles = user_profiles(store.read("users"), model)
-    best = ranking.best_movies(profiles, store.read("movies"), model, limit, approximate=True)
+    best = ranking.best_movies(profiles, store.read("movies"), model, limit, probing)
     return best.selectExpr("user_id", "size(ids) AS list_size", "ids AS movie_ids")
 
 

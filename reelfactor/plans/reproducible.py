@@ -129,12 +129,13 @@ def fm_fit_until_converged(
     """
     store = Store(spark, data_dir, store_dir)
     start, shards = _prepared(store, "dense", _dense(store), held_out())
+    stopping = replace(_ONE_EPOCH, min_improvement=min_improvement)
     with shards:
         for model, history in training_rounds(shards, start, _ONE_EPOCH):
             best = lowest_validation_loss(history)
             if best == len(history) - 1:
                 best_model = model
-            if None in history[-1] or has_stalled(history, min_improvement):
+            if None in history[-1] or has_stalled(history, stopping):
                 break
     table = history_table(spark, history).selectExpr("*", f"round = {best} AS is_best")
     store.commit(
@@ -152,7 +153,8 @@ def daily_retrain_backfill(
 
     An example belongs to the first daily run after its timestamp. Each day is published as its own
     model version, and a restart continues with the first day that is not. The examples count as
-    consumed once the last day is done.
+    consumed once the last day is done. The model is not grown, so valid examples with a position
+    that it lacks keep waiting for the next retraining.
     """
     store = Store(spark, data_dir, store_dir)
     progress = store.note(_BACKFILL_PROGRESS) or {"through": "", "queue_end": None}
@@ -160,6 +162,8 @@ def daily_retrain_backfill(
     if backlog.has_files:
         model = _catch_up(store, backlog, after=progress["through"])
         set_aside = quarantine(store, "backfill", backlog.rows, model)
+        too_new = set_aside.rows.where("reason = 'unknown_feature'")
+        backlog = backlog.keeping(backlog.rows.join(too_new, "example_id", "left_semi"))
         store.commit("backfill", backlog, set_aside, Note(_BACKFILL_PROGRESS, None))
     return store.read("backfill_losses", _BACKFILL_SCHEMA)
 
@@ -172,7 +176,9 @@ def _catch_up(store: Store, backlog: Backlog, after: str) -> Model:
         store.spark, lambda: current_model(store), lambda: split_by(dated, "run_day")
     )
     batches = {day: examples for day, examples in by_day.items() if day.isoformat() > after}
-    sharded = concurrently(store.spark, *(partial(Shards.by_id_range, b) for b in batches.values()))
+
+    def train(day: date, start: Model) -> Round:
+        return Shards.by_id_range(batches[day]).train_round(start, _ONE_EPOCH)
 
     def publish(day: date, trained: Round) -> None:
         losses = batch_losses(batches[day], trained).selectExpr(f"date'{day}' AS run_day", "*")
@@ -185,9 +191,8 @@ def _catch_up(store: Store, backlog: Backlog, after: str) -> Model:
 
     # Each day is evaluated and published while the next one trains.
     unpublished = []
-    for day, shards in zip(batches, sharded):
-        train = partial(shards.train_round, model, _ONE_EPOCH)
-        trained, *_ = concurrently(store.spark, train, *unpublished)
+    for day in batches:
+        trained, *_ = concurrently(store.spark, partial(train, day, model), *unpublished)
         model = trained.model
         unpublished = [partial(publish, day, trained)] if trained.examples else []
     concurrently(store.spark, *unpublished)

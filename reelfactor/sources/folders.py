@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
+_FINGERPRINT_BYTES = 2**15
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
@@ -25,6 +28,17 @@ class Folder:
         finally:
             stream.close()
 
+    def fingerprint(self, name: str) -> str:
+        """A Parquet file's size and a checksum of its end, where it lists all that it holds."""
+        path = self._path(self._root, name)
+        size = self._files.getFileStatus(path).getLen()
+        stream = self._files.open(path)
+        try:
+            stream.seek(max(size - _FINGERPRINT_BYTES, 0))
+            return f"{size}-{zlib.crc32(stream.readAllBytes()):08x}"
+        finally:
+            stream.close()
+
     def create(self, name: str, text: str) -> None:
         """Make a file that appears whole or not at all, and never replace an existing one."""
         if name in self:

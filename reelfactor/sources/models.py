@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from reelfactor.functions import first_failure
+from reelfactor.functions import first_failure, named
 from reelfactor.functions.losses import LOGISTIC, SQUARED
 from reelfactor.functions.numbers import all_finite, finite
-from reelfactor.operators.model import INTERCEPT, Model
-from reelfactor.sources.store import Change, Note, Replace, Store
+from reelfactor.operators.model import INTERCEPT, ROW_SUMMARY, Model
+from reelfactor.sources.store import Change, Note, Replace, Store, Upsert
 
 # Factor length and loss of the models in the input tables, which record neither.
 INPUT_MODELS = {"rating": (5, SQUARED), "like": (4, LOGISTIC), "dense": (4, LOGISTIC)}
@@ -42,10 +42,31 @@ def model_description(store: Store, name: str) -> dict[str, Any] | None:
 
 def publication(model: Model, name: str = "rating", **details: Any) -> list[Change]:
     """The changes that make ``model`` the current version, with ``details`` in its description."""
-    return [
-        Replace(f"{name}_model", model.weights),
-        Note(f"{name}_model", {"model": model.description(), **details}),
-    ]
+    return [Replace(f"{name}_model", model.weights), _described(model, name, details)]
+
+
+def revision(store: Store, model: Model, changed: Model, **details: Any) -> list[Change]:
+    """Publish the rating ``model``, which differs from the current one only in ``changed``.
+
+    Only those rows are written, once the store has a whole model to lay them over.
+    """
+    if model_description(store, "rating") is None:
+        return publication(model, **details)
+    return [Upsert("rating_model", changed.weights, "pos"), _described(model, "rating", details)]
+
+
+def stage_rows(store: Store, rows: DataFrame, k: int, loss: str, name: str) -> list[Change]:
+    """Write sound rows (pos, w, v) in one pass, and give the changes that publish them as a model.
+
+    Without any rows there are no changes.
+    """
+    observation = Observation()
+    observed = rows.observe(observation, *named(rows="count(*)", **ROW_SUMMARY))
+    staged = store.stage(Replace(f"{name}_model", observed.where("pos >= 0")))
+    summary = dict(observation.get)
+    if not summary.pop("rows"):
+        return []
+    return [staged, _described(Model(rows, k=k, loss=loss, **summary), name, {})]
 
 
 def damage_report(store: Store, name: str = "rating") -> list[Change]:
@@ -64,8 +85,22 @@ def save_model(model: Model, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str, k: int | None = None) -> Model:
-    """Load the last complete save under ``path``."""
-    return current_model(Store(spark, root=path), _SAVED, k)
+    """Load the last complete save under ``path``. One that has since lost rows is refused."""
+    return verified(current_model(Store(spark, root=path), _SAVED, k))
+
+
+def verified(model: Model) -> Model:
+    """Check a stored model's weights against its description."""
+    found = model.weights.selectExpr("count(*)", f"count_if(array_size(v) = {model.k})").first()
+    if tuple(found) != (model.positions, model.positions):
+        raise ValueError(
+            f"the model is incomplete: {found[1]} sound rows of {found[0]}, not {model.positions}"
+        )
+    return model
+
+
+def _described(model: Model, name: str, details: dict[str, Any]) -> Note:
+    return Note(f"{name}_model", {"model": model.description(), **details})
 
 
 def _input_model(store: Store, name: str) -> Model:

@@ -28,6 +28,9 @@ SCHEMAS = {
 # The jobs fill these themselves, so a new installation may lack them.
 OPTIONAL_INPUTS = frozenset({"pending_examples", "refresh_queue", "seen_lists", "recommendations"})
 
+# The unique id of a queue's rows, where they have one.
+QUEUE_KEYS = {"pending_examples": "example_id"}
+
 # Values per row of dense_examples, and factors per position in flat_weights.
 DENSE_WIDTH = 16
 ARCHIVE_FACTORS = 5

@@ -13,6 +13,7 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import cached_property, partial
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -24,11 +25,13 @@ from reelfactor.functions import named
 from reelfactor.operators.lookup import Lookup
 from reelfactor.scratch import local_table, scratch_dir
 from reelfactor.sources.folders import Folder
-from reelfactor.sources.schemas import OPTIONAL_INPUTS, SCHEMAS
+from reelfactor.sources.schemas import OPTIONAL_INPUTS, QUEUE_KEYS, SCHEMAS
 from reelfactor.tasks import concurrently
 
 # Upserts are kept as patches and merged on reading, until there are this many.
 MAX_PATCHES = 16
+# This many appended parts are merged into one, as are this many merged ones, and so on.
+PARTS_PER_MERGE = 16
 
 
 class Append(NamedTuple):
@@ -56,19 +59,40 @@ class Note(NamedTuple):
     value: Any
 
 
+class Staged(NamedTuple):
+    """A change whose rows are written, but which nobody sees until it is committed."""
+
+    table: str
+    entry: dict[str, Any]
+
+
 class Backlog(NamedTuple):
-    """The unconsumed part of a queue. Committing it marks that part, and no more, as consumed.
+    """The waiting ``rows`` of a queue. Committing it consumes them, except those in ``kept``.
 
-    ``end`` says where it ends: the input files seen, and the number of appended parts.
+    ``end`` says where they end: the input files seen, and the store's version. ``has_files`` says
+    whether anything has arrived, and ``kept_at`` is the version that left rows waiting, or 0.
+    ``receipts`` has the ids of the rows that come from input files.
     """
 
     table: str
     rows: DataFrame
     end: dict[str, Any]
     has_files: bool
+    kept_at: int
+    receipts: DataFrame | None
+    kept: DataFrame | None = None
 
+    def keeping(self, rows: DataFrame) -> Backlog:
+        return self._replace(kept=rows.select(self.rows.columns))
 
-Change = Append | Replace | Upsert | Note | Backlog
+    def records(self) -> Iterator[Append | Replace]:
+        if self.receipts is not None:
+            yield Append(f"{self.table}_receipts", self.receipts)
+        if self.kept is not None:
+            yield Replace(f"{self.table}_kept", self.kept)
+
+
+Change = Append | Replace | Upsert | Note | Staged | Backlog
 
 
 class Store:
@@ -88,6 +112,11 @@ class Store:
     def version(self) -> int:
         return self._manifest["version"]
 
+    @property
+    def last_step(self) -> str | None:
+        """The name under which this version was committed."""
+        return self._manifest["step"]
+
     def at(self, version: int) -> Store:
         """The tables as of an earlier commit. Version 0 is the inputs alone."""
         earlier = copy.copy(self)
@@ -97,6 +126,10 @@ class Store:
     def has_written(self, table: str) -> bool:
         return table in self._manifest["tables"]
 
+    def written_at(self, table: str) -> int:
+        """The version that last changed the table, or 0."""
+        return self._manifest["tables"].get(table, {"version": 0})["version"]
+
     def note(self, name: str, default: Any = None) -> Any:
         return self._manifest["notes"].get(name, default)
 
@@ -112,19 +145,31 @@ class Store:
         return newest.unionByName(_without_keys(rows, patches, key))
 
     def backlog(self, queue: str, end: dict[str, Any] | None = None) -> Backlog:
-        """The unconsumed rows of an append-only table: all, or up to an earlier ``end``."""
-        entry = self._entry(queue, None)
-        start = self._manifest["consumed"].get(queue, {"inputs": [], "parts": 0})
-        # Input files go by their names within the table, so that moving the inputs repeats nothing.
-        folder = f"/{queue}.parquet"
-        if end is None:
-            files = self._scan(entry["schema"], self._input_paths(queue)).inputFiles()
-            inputs = sorted(unquote(file).rpartition(folder)[2] for file in files)
-            end = {"inputs": inputs, "parts": len(entry["parts"])}
-        waiting = sorted(set(end["inputs"]) - set(start["inputs"]))
-        paths = [f"{self.data_dir}{folder}{name}" for name in waiting]
-        paths += self._locate(entry["parts"][start["parts"] : end["parts"]])
-        return Backlog(queue, self._scan(entry["schema"], paths), end, bool(paths))
+        """The unconsumed rows of a queue: all, or up to an earlier ``end``.
+
+        An input file that has changed since it was consumed is read again. If the queue's rows
+        have ids, those consumed before are left out.
+        """
+        entry, files = self._entry(queue, None), self._input_files(queue)
+        start = self._manifest["consumed"].get(queue, {"inputs": {}, "version": 0, "kept_at": 0})
+        end = end or {"inputs": files, "version": self.version}
+        waiting = {name for name, _ in end["inputs"].items() - start["inputs"].items()}
+        if any(files.get(name) != end["inputs"][name] for name in waiting):
+            raise RuntimeError(f"a file of {queue!r} has changed while it was being worked off")
+        rows = self._scan(entry["schema"], [f"{self.data_dir}/{name}" for name in sorted(waiting)])
+        key = QUEUE_KEYS.get(queue)
+        if key and start["inputs"].items() - end["inputs"].items():
+            rows = rows.join(self.read(f"{queue}_receipts"), key, "left_anti")
+        receipts = rows.select(key) if key and waiting else None
+
+        parts = [part for part in entry["parts"] if part["version"] > start["version"]]
+        if parts:
+            appended = self._scan(f"{entry['schema']}, _version int", self._locate(parts))
+            is_due = f"coalesce(_version, 1) BETWEEN {start['version'] + 1} AND {end['version']}"
+            rows = rows.unionByName(appended.where(is_due).drop("_version"))
+        if start["kept_at"]:
+            rows = rows.unionByName(self.read(f"{queue}_kept"))
+        return Backlog(queue, rows, end, bool(waiting or parts), start["kept_at"], receipts)
 
     def commit(self, step: str, *changes: Change) -> None:
         """Write all ``changes`` and make them visible at once, as the next version.
@@ -136,38 +181,47 @@ class Store:
             return
         manifest = copy.deepcopy(self._manifest) | {"version": self.version + 1, "step": step}
         writes = [change for change in changes if isinstance(change, Append | Replace | Upsert)]
+        writes += [one for each in changes if isinstance(each, Backlog) for one in each.records()]
         if len({change.table for change in writes}) < len(writes):
             raise ValueError(f"step {step!r} writes a table twice")
-        entries = concurrently(self.spark, *(partial(self._write, change) for change in writes))
-        manifest["tables"].update(zip((change.table for change in writes), entries))
-        for change in changes:
-            if isinstance(change, Note):
+        staged = concurrently(self.spark, *(partial(self.stage, change) for change in writes))
+        for change in (*changes, *staged):
+            if isinstance(change, Staged):
+                manifest["tables"][change.table] = change.entry
+            elif isinstance(change, Note):
                 manifest["notes"][change.name] = change.value
             elif isinstance(change, Backlog):
-                manifest["consumed"][change.table] = change.end
+                kept_at = 0 if change.kept is None else manifest["version"]
+                manifest["consumed"][change.table] = change.end | {"kept_at": kept_at}
             elif isinstance(change, Replace):
                 manifest["consumed"].pop(change.table, None)
         text = json.dumps(manifest, indent=1)
         self._manifests.create(_manifest_name(manifest["version"]), text)
         self._manifest = json.loads(text)
 
-    def _write(self, change: Append | Replace | Upsert) -> dict:
-        """Write one change to a new folder and return the table's new manifest entry."""
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in change.rows.dtypes)
-        entry = self._entry(change.table, schema)
-        folder = f"{change.table}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        rows = change.rows
+    def stage(self, change: Append | Replace | Upsert) -> Staged:
+        """Write one change to a new folder, for the very next commit."""
+        rows, version = change.rows, self.version + 1
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        entry = copy.deepcopy(self._entry(change.table, schema))
+        folder = f"{change.table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        part = {"folder": folder, "version": version, "merges": 0}
         if isinstance(change, Append):
-            entry = entry | {"parts": [*entry["parts"], folder]}
+            rows = rows.withColumn("_version", F.lit(version))
+            while len(peers := _merged_as_often(entry["parts"], part)) == PARTS_PER_MERGE - 1:
+                merged = self._scan(f"{entry['schema']}, _version int", self._locate(peers))
+                rows, part["merges"] = merged.unionByName(rows), part["merges"] + 1
+                del entry["parts"][-len(peers) :]
+            entry["parts"].append(part)
         elif isinstance(change, Upsert) and len(entry["patches"]) < MAX_PATCHES:
-            rows = rows.withColumn("_version", F.lit(self.version + 1))
-            entry = entry | {"key": change.key, "patches": [*entry["patches"], folder]}
+            rows = rows.withColumn("_version", F.lit(version))
+            entry |= {"key": change.key, "patches": [*entry["patches"], part]}
         else:
             if isinstance(change, Upsert):
                 rows = rows.unionByName(_without_keys(self.read(change.table), rows, change.key))
-            entry = {"schema": schema, "input": False, "parts": [folder], "patches": []}
+            entry = {"schema": schema, "input": False, "parts": [part], "patches": []}
         rows.write.parquet(f"{self.root}/{folder}")
-        return entry
+        return Staged(change.table, entry | {"version": version})
 
     def _entry(self, table: str, schema: str | None) -> dict:
         if self.has_written(table):
@@ -187,8 +241,16 @@ class Store:
             return []
         return [f"{self.data_dir}/{name}"]
 
-    def _locate(self, folders: list[str]) -> list[str]:
-        return [f"{self.root}/{folder}" for folder in folders]
+    def _input_files(self, table: str) -> dict[str, str]:
+        """Fingerprints by file name within the inputs, so that moving those repeats nothing."""
+        top = f"{table}.parquet"
+        files = self._scan(SCHEMAS[table], self._input_paths(table)).inputFiles()
+        names = sorted(top + unquote(file).rpartition(f"/{top}")[2] for file in files)
+        inputs = Folder(self.spark, self.data_dir) if names else None
+        return {name: inputs.fingerprint(name) for name in names}
+
+    def _locate(self, parts: list[dict]) -> list[str]:
+        return [f"{self.root}/{part['folder']}" for part in parts]
 
     def _scan(self, schema: str, paths: list[str]) -> DataFrame:
         if not paths:
@@ -218,6 +280,10 @@ def _manifest_name(version: int) -> str:
     return f"{version:06d}.json"
 
 
+def _merged_as_often(parts: list[dict], part: dict) -> list[dict]:
+    return [other for other in parts if other["merges"] == part["merges"]]
+
+
 def _without_keys(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
     return Lookup.of(changed.select(key), key).join(rows, "left_anti")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from reelfactor.functions.randomness import seed_of
 from reelfactor.operators import ranking
+from reelfactor.operators.catalog import candidate_ids
 from reelfactor.operators.lookup import Lookup
 from reelfactor.scratch import materialize
 from reelfactor.sources.models import current_model
@@ -18,46 +19,62 @@ _LISTS_SCHEMA = (
     "user_id bigint, pos bigint, markers bigint, pool_size int, rec array<bigint>,"
     " scores array<double>, run_id string, version int"
 )
+_UNREFRESHED_SCHEMA = "user_id bigint, markers bigint, status string, run_id string, version int"
 
 
-def refresh(store: Store, markers: DataFrame, run_id: str) -> list[Change]:
-    """Draw a new list for each user in ``markers``, and report those who cannot be ranked."""
-    queued, model, (users, movies, seen_lists) = concurrently(
+def refresh(store: Store, markers: DataFrame, run_id: str) -> tuple[list[Change], DataFrame]:
+    """Draw a new list for each user in ``markers``, and report those who cannot be ranked.
+
+    Also returns the markers of the latter.
+    """
+    users, movies, seen_lists = map(store.read, ("users", "movies", "seen_lists"))
+    queued, model, offered = concurrently(
         store.spark,
         lambda: Lookup.of(ranking.compact_queue(markers).drop("pos"), "user_id"),
         lambda: current_model(store),
-        lambda: [store.read(table) for table in ("users", "movies", "seen_lists")],
+        lambda: candidate_ids(movies),
     )
     if not queued.rows:
-        return []
+        return [], markers
 
     def draw() -> DataFrame:
-        profiles = queued.join(ranking.viewers(users, seen_lists, model, only=queued))
+        profiles = queued.join(ranking.viewers(users, seen_lists, offered, model, only=queued))
         best = ranking.best_movies(profiles, movies, model)
-        drawn = ranking.draw_lists(best, seed_of("lists", run_id)).selectExpr(
+        drawn = ranking.draw_lists(best, seed_of("lists", run_id, store.version)).selectExpr(
             "user_id", "pos", "markers", "size(pool) AS pool_size", "rec", "rec_scores AS scores"
         )
         return materialize(drawn)
 
-    def report() -> Change:
+    def report() -> Lookup:
         statuses = ranking.queue_status(queued.table, queued.join(users, "left_semi"), model)
-        return log_entry(store, run_id, "unrefreshed_users", statuses.where("status != 'ready'"))
+        return Lookup.of(statuses.where("status != 'ready'"), "user_id")
 
     lists, unrefreshed = concurrently(store.spark, draw, report)
     _, previous = store.note(_LAST_TWO_REFRESHES, (0, 0))
-    return [
-        unrefreshed,
+    changes = [
+        log_entry(store, run_id, "unrefreshed_users", unrefreshed.table),
         Upsert("recommendations", lists.select("user_id", "rec")),
         log_entry(store, run_id, "refreshed_lists", lists),
         Note(_LAST_TWO_REFRESHES, (previous, store.version + 1)),
     ]
+    return changes, unrefreshed.join(markers, "left_semi")
 
 
 def refresh_from_queue(store: Store, run_id: str) -> None:
-    """Replace the waiting users' lists, and consume their markers in the same commit."""
+    """Replace the waiting users' lists, and consume their markers in the same commit.
+
+    The markers of users who cannot be ranked wait, and are tried again with the next new markers
+    or the next model.
+    """
     backlog = store.backlog("refresh_queue")
-    if backlog.has_files:
-        store.commit(f"refresh {run_id}", *refresh(store, backlog.rows, run_id), backlog)
+    if backlog.has_files or 0 < backlog.kept_at < store.written_at("rating_model"):
+        changes, waiting = refresh(store, backlog.rows, run_id)
+        store.commit(f"refresh {run_id}", *changes, backlog.keeping(waiting))
+
+
+def unrefreshed_users(store: Store) -> DataFrame:
+    """Every queued user whom a refresh could not rank, with the ``status`` that says why."""
+    return store.read("unrefreshed_users", _UNREFRESHED_SCHEMA)
 
 
 def refreshed_lists(store: Store) -> DataFrame:

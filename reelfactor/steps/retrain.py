@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from reelfactor.functions import named
@@ -10,14 +12,17 @@ from reelfactor.functions.randomness import seed_of
 from reelfactor.operators.examples import IS_VALID, newcomer_positions, untrainable_examples
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.metrics import mean_loss
-from reelfactor.operators.model import Model, grow
+from reelfactor.operators.model import Model, as_marks, missing_rows
 from reelfactor.operators.scoring import score_sparse
 from reelfactor.operators.training import Round, Shards, TrainingSettings
-from reelfactor.sources.models import current_model, damage_report, publication
-from reelfactor.sources.store import Change, Note, Store
+from reelfactor.sources.models import current_model, damage_report, revision
+from reelfactor.sources.store import Append, Change, Note, Store
 from reelfactor.steps import log_entry
 from reelfactor.tasks import concurrently
 
+# A day's examples are few, and small shards get through them side by side.
+_ONE_PASS = TrainingSettings(epochs=1, shard_size=4_000)
+
 _LAST_RETRAINING = "last_retraining"
 _CHANGES_SCHEMA = "pos bigint, is_new boolean, examples bigint, run_id string, version int"
 
@@ -32,32 +37,38 @@ def retrain(
     """Continue the rating model for one round of one epoch on ``examples``, and publish it.
 
     The model first grows by every user whom it lacks, or only by those whom the examples need.
-    If nothing can be trained, nothing is published. :class:`TrainingSettings` explains
-    ``holders_only``.
+    Only the new rows and those that the examples hold are trained and written. If nothing can be
+    trained, nothing is published. :class:`TrainingSettings` explains ``holders_only``.
     """
     seed = seed_of("retrain", run_id)
-    settings = TrainingSettings(epochs=1, seed=seed, holders_only=holders_only)
+    settings = replace(_ONE_PASS, seed=seed, holders_only=holders_only)
     valid = examples.where(IS_VALID)
+    model, held, shards = concurrently(
+        store.spark,
+        lambda: current_model(store),
+        lambda: Lookup.of(examples.selectExpr("explode(pos) AS pos").distinct(), "pos"),
+        lambda: Shards.at_random(valid, settings),
+    )
 
-    def grown_model() -> tuple[Model, Lookup]:
-        model, users = current_model(store), store.read("users")
+    def new_rows() -> Model:
+        users = store.read("users")
         wanted = users if grow_for_all_users else newcomer_positions(valid, model.lookup, users)
-        return grow(model, wanted, seed)
+        return missing_rows(model, wanted, seed)
 
-    (grown, added), shards = concurrently(
-        store.spark, grown_model, lambda: Shards.at_random(valid, seed=seed)
-    )
+    known, added = concurrently(store.spark, lambda: model.restricted_to(held), new_rows)
+    in_play = known.extended_by(added)
     trained, set_aside = concurrently(
         store.spark,
-        lambda: shards.train_round(grown, settings),
-        lambda: [quarantine(store, run_id, examples, grown), *damage_report(store)],
+        lambda: shards.train_round(in_play, settings),
+        lambda: [quarantine(store, run_id, examples, in_play), *damage_report(store)],
     )
     if not trained.examples:
         return set_aside
-    touched = added.join(trained.tallied, "left").where("is_new OR examples > 0")
+    touched = as_marks(added).join(trained.tallied, "left").where("is_new OR examples > 0")
     touched = touched.selectExpr("pos", "is_new IS NOT NULL AS is_new", "examples")
+    whole = model.extended_by(added).updated_from(trained.model)
     return [
-        *publication(trained.model, run_id=run_id),
+        *revision(store, whole, trained.model, run_id=run_id, shards=shards.count),
         Note(_LAST_RETRAINING, store.version + 1),
         log_entry(store, run_id, "model_changes", touched),
         log_entry(store, run_id, "retraining_losses", batch_losses(examples, trained)),
@@ -68,13 +79,13 @@ def retrain(
 def retrain_from_queue(store: Store, run_id: str, holders_only: bool = False) -> None:
     """Publish a model that has learned the waiting examples, and consume them with it."""
     backlog = store.backlog("pending_examples")
-    if backlog.has_files:
+    if backlog.has_files or backlog.kept_at:
         changes = retrain(store, backlog.rows, run_id, holders_only=holders_only)
         store.commit(f"retrain {run_id}", *changes, backlog)
 
 
-def quarantine(store: Store, run_id: str, examples: DataFrame, model: Model) -> Change:
-    """Record the examples that ``model`` cannot learn from. Their rows stay in the queue."""
+def quarantine(store: Store, run_id: str, examples: DataFrame, model: Model) -> Append:
+    """Record the ids of the examples that ``model`` cannot learn from, with the reasons."""
     rejected = untrainable_examples(examples, model.lookup)
     return log_entry(store, run_id, "rejected_examples", rejected)
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelfactor.functions.losses import SQUARED
-from reelfactor.operators.examples import examples_from_ratings
-from reelfactor.operators.flat_layout import unpack_blocks
+from reelfactor.operators.catalog import candidate_ids
+from reelfactor.operators.examples import examples_from_ratings, rejects
+from reelfactor.operators.flat_layout import check_blocks, unpack_blocks
 from reelfactor.operators.model import Model
+from reelfactor.operators.ranking import best_movies, viewers
 from reelfactor.operators.scoring import score_ratings
 from reelfactor.operators.serving import answer_requests
+from reelfactor.policy import BEST_MOVIES
 from reelfactor.sources.models import current_model
 from reelfactor.sources.schemas import ARCHIVE_FACTORS
-from reelfactor.sources.store import Store
+from reelfactor.sources.store import Replace, Store
 from reelfactor.tasks import concurrently
 
 
@@ -39,11 +42,26 @@ def scored_ratings(store: Store, name: str) -> DataFrame:
     return score_ratings(*tables, model)
 
 
+def rankings(
+    store: Store, model: Model, only: Lookup | None = None, limit: int = BEST_MOVIES
+) -> DataFrame:
+    """Each user's best candidates under ``model`` and their seen set, or those of ``only``."""
+    users, seen_lists, movies = map(store.read, ("users", "seen_lists", "movies"))
+    profiles = viewers(users, seen_lists, candidate_ids(movies), model, only)
+    return best_movies(profiles, movies, model, limit)
+
+
 def archived_model(store: Store) -> Model:
     rows = unpack_blocks(store.read("flat_weights"), ARCHIVE_FACTORS)
     return Model.from_rows(rows, ARCHIVE_FACTORS, SQUARED)
 
 
+def rejected_blocks(store: Store) -> Replace:
+    """Record the blocks of the archive that cannot be read."""
+    checked = check_blocks(store.read("flat_weights"), ARCHIVE_FACTORS)
+    return Replace("rejected_blocks", rejects(checked))
+
+
 def answers(store: Store, requests: DataFrame) -> DataFrame:
     """A page for each of the distinct ``requests``, from the store's current lists."""
     return answer_requests(requests, *list_tables(store))

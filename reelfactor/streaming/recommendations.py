@@ -29,7 +29,8 @@ def refresh_on_markers(store: Store, markers: DataFrame) -> DataFrame:
     """
 
     def effects(rows: DataFrame, batch_id: int) -> list[Change]:
-        return refresh(store, rows, f"batch-{batch_id}")
+        changes, _ = refresh(store, rows, f"batch-{batch_id}")
+        return changes
 
     run_batch(store, "refresh", markers, effects)
     history = refreshed_lists(store).groupBy("user_id")

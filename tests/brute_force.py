@@ -245,3 +245,26 @@ class Site:
             user: [movie for movie in ranking[:350] if movie not in seen.get(user, ())]
             for user, ranking in self.rankings(model).items()
         }
+
+
+def ridge_fit(model: Parameters, pos: int, examples: list[Example], k: int = 5) -> list[float]:
+    """The row for ``pos`` that minimises the squared errors plus 0.005 n times its own squares."""
+
+    def errors(row: np.ndarray) -> np.ndarray:
+        trial = model | {pos: list(row)}
+        return np.array([score(trial, each.features) - each.label for each in examples])
+
+    at_zero = errors(np.zeros(k + 1))
+    design = np.column_stack([errors(unit) - at_zero for unit in np.eye(k + 1)])
+    stacked = np.vstack([design, math.sqrt(0.005 * len(examples)) * np.eye(k + 1)])
+    return np.linalg.lstsq(stacked, np.append(-at_zero, np.zeros(k + 1)))[0].tolist()
+
+
+def newcomer_examples(site: Site, model: Parameters) -> dict[int, list[Example]]:
+    """Per user whom the model lacks, their examples of movies that it can score."""
+    raters = {row["rating_id"]: row["user_id"] for row in site.table("ratings")}
+    examples = defaultdict(list)
+    for example in site.rating_examples:
+        if example.features.keys() - model.keys() == {site.users[raters[example.id]][0]}:
+            examples[raters[example.id]].append(example)
+    return examples

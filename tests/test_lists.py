@@ -84,7 +84,7 @@ def test_compacting_leaves_one_waiting_marker_per_user(spark, site, store_dir):
     assert keyed(waiting, "user_id").keys() == site.queued
 
 
-def test_shortlists_find_nearly_all_of_the_best_movies(spark, supplied):
+def test_probing_finds_nearly_all_of_the_best_movies(spark, supplied):
     site = Site(supplied("sf0.01"))
     found = keyed(ranking.approx_top_candidates(spark, site.folder), "user_id")
 

@@ -50,6 +50,19 @@ def test_a_warm_start_grows_to_the_width_of_the_vectors(spark):
         FactorizationMachine(start, k=3).fit(data)
 
 
+def test_rows_with_repeated_or_no_ids_are_each_scored_by_themselves(spark):
+    rows = [(7, 1.0, Vectors.dense(x, 1)) for x in (1.0, 2.0, 2.0, -3.0)]
+    data = spark.createDataFrame(rows, ["id", "label", "features"])
+    fitted = FactorizationMachine(k=2, rounds=1, shards=2).fit(data.drop("id"))
+
+    model = parameters(rows_of(fitted.machine.spread()))
+    wanted = sorted(score(model, dict(enumerate(vector))) for _, _, vector in rows)
+    for given in (data, data.drop("id")):
+        scored = fitted.transform(given)
+        assert scored.columns == [*given.columns, "prediction"]
+        assert sorted(row.prediction for row in scored.collect()) == pytest.approx(wanted)
+
+
 def test_rows_that_are_not_finite_are_refused(spark):
     data = spark.createDataFrame([(1, 1.0, Vectors.dense(math.nan))], ["id", "label", "features"])
     with pytest.raises(ValueError, match="1 rows"):

@@ -1,5 +1,8 @@
 """Creating, growing, saving and publishing models."""
 
+import shutil
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -82,6 +85,19 @@ def test_loading_refuses_an_incomplete_save_and_another_k(spark, store_dir):
         load_model(spark, store_dir, k=5)
 
 
+def test_loading_refuses_a_save_that_has_lost_a_file(spark, tmp_path):
+    model = initialize(spark, 40, 2, "mse")
+    save_model(replace(model, weights=model.weights.repartition(2)), str(tmp_path / "whole"))
+    lossy = shutil.ignore_patterns("part-00001*")
+    with pytest.raises(ValueError, match="incomplete"):
+        load_model(spark, str(shutil.copytree(tmp_path / "whole", tmp_path / "copy", ignore=lossy)))
+
+
+def test_importing_writes_the_model_without_a_checkpoint(spark, site, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    assert not models.model_import(spark, site.folder).isEmpty()
+
+
 def test_a_rollback_restores_the_archived_model_exactly(spark, site, store_dir):
     models.model_archive(spark, site.folder, store_dir, block_size=50)
     models.fm_grow(spark, site.folder, store_dir)

@@ -78,6 +78,34 @@ def test_rows_that_arrive_during_a_run_stay_in_the_backlog(spark, tmp_path, stor
         assert reader.read("refresh_queue").count() == 3
 
 
+def test_merging_keeps_a_log_in_few_parts_and_its_backlog_exact(
+    spark, tmp_path, store_dir, monkeypatch
+):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 3)
+    store = Store(spark, str(tmp_path), store_dir)
+    for user in range(28):
+        consumed = [store.backlog("refresh_queue")] if user == 13 else []
+        marker = Append("refresh_queue", table(spark, "refresh_queue", (user, 0)))
+        store.commit("mark", marker, *consumed)
+
+    log = store.read("refresh_queue")
+    assert len({file.rpartition("/")[0] for file in log.inputFiles()}) == 2
+    assert sorted(row.user_id for row in log.collect()) == list(range(28))
+    waiting = store.backlog("refresh_queue").rows.collect()
+    assert sorted(row.user_id for row in waiting) == list(range(13, 28))
+
+
+def test_a_rewritten_file_of_markers_is_read_again(spark, tmp_path, store_dir):
+    def write(*users):
+        markers = records("refresh_queue", [(user, user) for user in users])
+        return Store(spark, write_tables(tmp_path, {"refresh_queue": markers}), store_dir)
+
+    store = write(1)
+    store.commit("consume", store.backlog("refresh_queue"))
+    assert not write(1).backlog("refresh_queue").has_files
+    assert write(2).backlog("refresh_queue").rows.collect() == [(2, 2)]
+
+
 def test_missing_tables_are_errors_unless_the_jobs_create_them(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     assert store.read("recommendations").isEmpty()
