@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelfactor.functions import named
 from reelfactor.llm.arrays import offsets_of
 from reelfactor.llm.credentials import RULES, find_secrets
+from reelfactor.llm.fingerprints import Fingerprinter
 from reelfactor.llm.html_templates import extract_main_text
 from reelfactor.llm.mixing import even_weights, schedule_sources
 from reelfactor.llm.near_duplicates import duplicate_groups
@@ -70,6 +71,14 @@ def stored_tokens(
     )
 
 
+def document_fingerprints(
+    spark: SparkSession, data_dir: str, shingle_words: int = Fingerprinter.shingle_words
+) -> DataFrame:
+    """Each document's fingerprint, to keep for comparing it with others later."""
+    fingerprinter = Fingerprinter(shingle_words=shingle_words)
+    return fingerprinter.add(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mix whose sources are weighted as evenly as their sizes allow."""
     docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
