@@ -22,6 +22,9 @@ from reelfactor.operators.lookup import Lookup
 from reelfactor.scratch import local_table, materialize
 from reelfactor.tasks import parallelism
 
+# A whole number per source. All sources that are not named share the weight under None.
+Weights = Mapping[str | None, int]
+
 BLOCK_CHARS = 8192
 # The schedule repeats after as many slots as the weights add up to. This bounds that sum.
 LONGEST_PERIOD = 2**17
@@ -31,12 +34,12 @@ _CHARS = "greatest(bigint(length(text)), 1)"
 _RANGES_PER_TASK = 4
 
 
-def pfair_period(weights: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots that each source gets in one period. Equal deadlines go by the source's name."""
+def pfair_period(weights: Mapping[int, int]) -> dict[int, list[int]]:
+    """The slots that each numbered source gets in one period. Equal deadlines go by number."""
     period = sum(weights.values())
-    slots: dict[str, list[int]] = {source: [] for source in weights}
+    slots: dict[int, list[int]] = {source: [] for source in weights}
     waiting = sorted((0, source) for source in weights)
-    released: list[tuple[int, str]] = []
+    released: list[tuple[int, int]] = []
     for slot in range(period):
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
@@ -50,12 +53,12 @@ def pfair_period(weights: Mapping[str, int]) -> dict[str, list[int]]:
 
 def even_weights(
     docs: DataFrame, share: float = 0.8, block_chars: int = BLOCK_CHARS
-) -> dict[str, int]:
+) -> dict[str | None, int]:
     """The most even weights under which a mix without repeats uses ``share`` of all text.
 
     Small sources give all that they have, and the large ones equally much (Chung et al., 2023).
-    Weights are whole parts of at most :data:`LONGEST_PERIOD`, rounded down, so a source too small
-    for one part gets none. Only the distinct sizes of sources, and those weights, are collected.
+    Weights are whole parts of at most :data:`LONGEST_PERIOD`, and the sources too small for a part
+    share the weight under None. Only the distinct sizes of sources, and the weights, are collected.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
@@ -70,13 +73,14 @@ def even_weights(
             break
         wanted, larger = wanted - size * count, larger - count
     total = max(sum(min(size, level) * count for size, count in sizes), LONGEST_PERIOD)
-    weight = f"least(blocks, {level}) * {LONGEST_PERIOD} div {total}"
-    return dict(sources.selectExpr("name", f"{weight} AS weight").where("weight > 0").collect())
+    parts = f"least(blocks, {level}) * {LONGEST_PERIOD}"
+    pooled = sources.groupBy(F.expr(f"if({parts} >= {total}, name, NULL)"))
+    return dict(pooled.agg(*named(parts=f"sum({parts}) div {total}")).where("parts > 0").collect())
 
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Mapping[str, int],
+    weights: Weights,
     *,
     block_chars: int = BLOCK_CHARS,
     epochs: int = 1,
@@ -90,48 +94,54 @@ def schedule_sources(
     been read ``epochs`` times, and ``selected`` marks the rows before that end. Every document has
     a row for epoch 0, and one more for each later epoch in which it is selected.
 
-    A null source is the source "". A source without a weight has no slots, and a weight without
-    documents is ignored. Null and empty texts count as one character. Rows that agree in id and
-    text, null or not, get consecutive places.
+    A null source is the source "". Sources without a weight have no slots, and a weight without
+    documents is ignored, so an empty table gives an empty mix. Null and empty texts count as one
+    character, and a long text spans several blocks. Rows that agree in id and text, null or not,
+    get consecutive places. The added columns replace any of the same names.
     """
     if min(block_chars, epochs) < 1 or any(weight < 0 for weight in weights.values()):
         raise ValueError("block_chars and epochs must be positive, and no weight negative")
     spark = docs.sparkSession
-    placed, lengths = _lay_end_to_end(docs, seed)
-    asked = ((source,) for source, weight in weights.items() if weight)
-    asked = Lookup.of(local_table(spark, asked, "source string"), "source")
-    supply = dict(asked.join(lengths, "left_semi").collect())
-    divisor = math.gcd(*(weights[source] for source in supply))
-    weights = {source: weights[source] // divisor for source in supply}
-    period = sum(weights.values())
+    names = sorted(name for name in weights if name is not None)
+    placed, supply = _lay_end_to_end(docs, names, seed)
+    asked = enumerate(weights.get(name, 0) for name in [*names, None])
+    parts = {stream: weight for stream, weight in asked if weight and stream in supply}
+    divisor = math.gcd(*parts.values())
+    parts = {stream: weight // divisor for stream, weight in parts.items()}
+    period = sum(parts.values())
     if period > LONGEST_PERIOD:
         raise ValueError(f"the weights, in lowest terms, must add up to at most {LONGEST_PERIOD}")
 
-    slots = pfair_period(weights)
-    dry = (divmod(-(-epochs * supply[name] // block_chars), weights[name]) for name in slots)
-    end = min((n * period + own[turn] for (n, turn), own in zip(dry, slots.values())), default=0)
-    shares = local_table(spark, weights.items(), "source string, weight long")
+    slots = pfair_period(parts)
+
+    def first_unfilled_slot(stream: int) -> int:
+        periods, turn = divmod(-(-epochs * supply[stream] // block_chars), parts[stream])
+        return periods * period + slots[stream][turn]
+
+    end = min(map(first_unfilled_slot, slots), default=0)
+    shares = local_table(spark, parts.items(), "stream long, weight long")
     turns = local_table(
         spark,
-        ((f"{turn}:{name}", slot) for name in slots for turn, slot in enumerate(slots[name])),
-        "turn string, first_slot long",
+        ((own * period + turn, slot) for own in slots for turn, slot in enumerate(slots[own])),
+        "turn long, first_slot long",
     )
     blocks = (
-        Lookup.of(shares, "source")
+        Lookup.counted(shares, "stream", len(parts), values=2)
         .join(placed, "left")
         .selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
-        .selectExpr("*", f"(epoch * source_chars + start) div {block_chars} AS block")
-        .selectExpr("*", "concat(block % weight, ':', source) AS turn")
+        .selectExpr("*", f"(epoch * stream_chars + start) div {block_chars} AS block")
+        .selectExpr("*", f"stream * {period} + block % weight AS turn")
     )
+    slotted = Lookup.counted(turns, "turn", period, values=2).join(blocks, "left")
     slot = f"block div weight * {period} + first_slot"
     return restored(
-        Lookup.of(turns, "turn").join(blocks, "left").where(f"epoch = 0 OR {slot} < {end}"),
+        slotted.where(f"epoch = 0 OR {slot} < {end}"),
         docs,
         target_share=f"coalesce(weight / {max(period, 1)}, 0)",
         size="chars",
         epoch="epoch",
         block="block",
-        offset=f"(epoch * source_chars + start) % {block_chars}",
+        offset=f"(epoch * stream_chars + start) % {block_chars}",
         release=f"block * {period} div weight",
         deadline=f"((block + 1) * {period} + weight - 1) div weight",
         slot=slot,
@@ -139,37 +149,45 @@ def schedule_sources(
     )
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, int], **options: int) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Weights, **options: int) -> DataFrame:
     """The rows that :func:`schedule_sources` selects, with the same columns, in the mix's order."""
     rows = set_aside(docs, doc_id="doc_id", text="text", source="source")
     selected = schedule_sources(rows, weights, **options).where("selected")
     return restored(selected.orderBy("slot", "offset"), docs)
 
 
-def _lay_end_to_end(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Give each row its ``start`` within its shuffled source. Also returns the sources' lengths.
+def _lay_end_to_end(docs: DataFrame, names: list[str], seed: int) -> tuple[DataFrame, dict]:
+    """Give each row its ``stream`` and its ``start`` there. Also returns the streams' lengths.
 
-    The shuffled order is cut into ranges, which are summed apart, so no task sees a whole source.
+    Each named source is a stream, and all others together are the last. A stream's shuffled order
+    is cut into ranges, which are summed apart, so no task sees a whole source.
     """
-    bits = (_RANGES_PER_TASK * parallelism(docs.sparkSession)).bit_length()
+    spark = docs.sparkSession
+    ranges = 1 << (_RANGES_PER_TASK * parallelism(spark)).bit_length()
+    own_range = f"shiftright(draw, {65 - ranges.bit_length()})"
+    streams = local_table(spark, enumerate(names), "number long, source string")
     rows = set_aside(docs, source=_SOURCE, chars=_CHARS, draw=f"xxhash64({seed}L, doc_id, text)")
-    rows = rows.withColumn("part", F.shiftright("draw", 64 - bits))
-    key = "concat(part, ':', source) AS stretch"
+    rows = (
+        Lookup.of(streams, "source")
+        .join(rows, "left")
+        .selectExpr("*", f"coalesce(number, {len(names)}) AS stream")
+        .selectExpr("*", f"stream * {ranges} + {own_range} AS stretch")
+    )
     stretches = Lookup.of(
-        rows.groupBy("source", "part")
+        rows.groupBy("stream", "stretch")
         .agg(*named(chars="sum(chars)"))
         .selectExpr(
-            key,
-            "source",
-            "sum(chars) OVER (PARTITION BY source ORDER BY part) - chars AS chars_before",
-            "sum(chars) OVER (PARTITION BY source) AS source_chars",
+            "stream",
+            "stretch",
+            "sum(chars) OVER (PARTITION BY stream ORDER BY stretch) - chars AS chars_before",
+            "sum(chars) OVER (PARTITION BY stream) AS stream_chars",
         ),
         "stretch",
     )
     within = "sum(chars) OVER (PARTITION BY stretch ORDER BY draw ROWS UNBOUNDED PRECEDING)"
     placed = (
-        stretches.select("stretch", "chars_before", "source_chars")
-        .join(rows.selectExpr("*", key))
+        stretches.select("stretch", "chars_before", "stream_chars")
+        .join(rows)
         .selectExpr("*", f"chars_before + {within} - chars AS start")
     )
-    return placed, stretches.table.select("source", "source_chars").distinct()
+    return placed, dict(stretches.table.select("stream", "stream_chars").distinct().collect())

@@ -19,7 +19,7 @@ def corpus(spark, sizes, chars=lambda doc_id: 10):
 @pytest.mark.parametrize("seed", range(20))
 def test_no_source_is_ever_a_whole_block_from_its_share(seed):
     draw = random.Random(seed)
-    weights = {f"s{n}": draw.choice([1, 1, 2, 7, 50]) for n in range(draw.randint(1, 12))}
+    weights = {n: draw.choice([1, 1, 2, 7, 50]) for n in range(draw.randint(1, 12))}
     period = sum(weights.values())
     slots = pfair_period(weights)
     assert sorted(slot for own in slots.values() for slot in own) == list(range(period))
@@ -80,6 +80,14 @@ def test_even_weights_level_off_the_large_sources(spark, monkeypatch):
     assert even_weights(docs, 1, 10) == {"huge": 35, "large": 10, "small": 4}
 
 
+def test_sources_too_small_for_a_weight_are_pooled_rather_than_dropped(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LONGEST_PERIOD", 10)
+    docs = corpus(spark, {"large": 60} | {f"tiny {number}": 1 for number in range(40)})
+    weights = even_weights(docs, 1, 10)
+    assert weights == {"large": 6, None: 4}
+    assert mix_sources(docs, weights, block_chars=10).count() == 100
+
+
 def test_the_report_meets_its_targets(spark, supplied):
     rows = in_id_order(queries.mixing_schedule(spark, supplied("sf0.1")))
     chars = Counter()
