@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from reelfactor.llm.arrays import run_sums
 from reelfactor.llm.columns import whole_text
 from reelfactor.llm.segments import SEGMENT_PORTION, SegmentCache, read_model
-from reelfactor.llm.word_splits import has_plain_added_tokens, safe_cuts
+from reelfactor.llm.word_splits import PlainWords, has_plain_added_tokens, safe_cuts
 from reelfactor.llm.workers import in_portions, once_per_worker
 
 _UNSUPPORTED = "dropout", "unk_token", "byte_fallback", "ignore_merges", "continuing_subword_prefix"
@@ -27,7 +27,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     ``tokenizer`` is the path of a byte-pair model's JSON file. No special tokens are added, and the
     string of one counts as one token. Null and empty texts have none. Rows are counted apart and
     without a shuffle, so they may repeat and their other columns may be null. Even a text that is
-    one long word takes only O(n log n).
+    one long word takes only O(n log n). An ``n_tokens`` column is replaced, and an empty table
+    stays empty.
     """
     description = read_model(tokenizer).decode()
     spec = json.loads(description)
@@ -90,6 +91,7 @@ class TokenCounter:
         library = tokenizers.Tokenizer.from_str(description)
         self._normalizer = library.normalizer or tokenizers.normalizers.Sequence([])
         self._splitter = library.pre_tokenizer or tokenizers.pre_tokenizers.Sequence([])
+        self._plain_words = PlainWords(spec, library)
         self._cache = SegmentCache(safe_cuts(spec), self._count_segments, pa.int64())
 
     def count(self, texts: pa.Array) -> pa.Array:
@@ -97,16 +99,19 @@ class TokenCounter:
         return pa.array(run_sums(counts.to_numpy(), offsets))
 
     def _count_segments(self, segments: list[str]) -> list[int]:
-        normalize, split = self._normalizer.normalize_str, self._splitter.pre_tokenize_str
-        counts = []
-        for segment in segments:
-            stretches = self._added.split(segment)
-            tokens = len(stretches) - 1
-            for stretch in filter(None, map(normalize, stretches)):
-                for word, _ in split(stretch):
-                    symbols = [*word[:-1], word[-1] + self._word_end]
-                    if not self._known.issuperset(symbols):
-                        symbols = [symbol for symbol in symbols if symbol in self._known]
-                    tokens += len(symbols) - count_merges(symbols, self._ranks)
-            counts.append(tokens)
-        return counts
+        return [
+            self._count_word(word) if word else self._count_mixed(segment)
+            for segment, word in zip(segments, map(self._plain_words.of, segments), strict=True)
+        ]
+
+    def _count_mixed(self, segment: str) -> int:
+        stretches = self._added.split(segment)
+        normalized = filter(None, map(self._normalizer.normalize_str, stretches))
+        words = (word for text in normalized for word, _ in self._splitter.pre_tokenize_str(text))
+        return len(stretches) - 1 + sum(map(self._count_word, words))
+
+    def _count_word(self, word: str) -> int:
+        symbols = [*word[:-1], word[-1] + self._word_end]
+        if not self._known.issuperset(symbols):
+            symbols = [symbol for symbol in symbols if symbol in self._known]
+        return len(symbols) - count_merges(symbols, self._ranks)

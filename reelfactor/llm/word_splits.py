@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
+import tokenizers
 
 # The split pattern of byte-pair tokenizers that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -23,6 +25,8 @@ _LOCAL_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _HIGHEST_SPACE = 0x3000
+# Stands for a letter that does not simply continue a word. No prepared word has a space.
+_UNUSUAL = " "
 
 
 def safe_cuts(spec: dict) -> np.ndarray:
@@ -53,6 +57,40 @@ def safe_cuts(spec: dict) -> np.ndarray:
     return cuts
 
 
+class PlainWords(dict):
+    """Prepares a segment that is a space and some letters as the library would, letter by letter.
+
+    The library takes four times as long to normalize and split such a word as to merge it. So it
+    is asked once about each letter instead, and this table keeps the answers by code point.
+    """
+
+    def __init__(self, spec: dict, library: tokenizers.Tokenizer):
+        super().__init__()
+        self._library = library
+        added = (token["content"].strip() for token in spec["added_tokens"])
+        self._applies = safe_cuts(spec).any() and all(one and not one.isalpha() for one in added)
+        if self._applies:
+            self[ord(" ")] = self._prepared(" a")[0][:-1]
+
+    def of(self, segment: str) -> str | None:
+        """The one word that the model would be given, or None if the library has to decide."""
+        is_plain = self._applies and segment.removeprefix(" ").isalpha()
+        if is_plain and unicodedata.is_normalized("NFC", segment):
+            word = segment.translate(self)
+            return None if _UNUSUAL in word else word
+        return None
+
+    def __missing__(self, letter: int) -> str:
+        word, *further = self._prepared(f"a{chr(letter)}a")
+        self[letter] = word[1:-1] if word[0] == word[-1] == "a" and not further else _UNUSUAL
+        return self[letter]
+
+    def _prepared(self, text: str) -> list[str]:
+        if self._library.normalizer:
+            text = self._library.normalizer.normalize_str(text)
+        return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+
+
 def has_plain_added_tokens(spec: dict) -> bool:
     """Whether all added tokens match their exact strings, whatever stands around them."""
     options = ["single_word", "lstrip", "rstrip"] + (["normalized"] if spec["normalizer"] else [])
