@@ -74,9 +74,10 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     away in its scope, and a weak "identifier" or "endpoint" if a secret does. Redaction puts one
     placeholder for each stretch of values.
 
-    A null or empty text has no spans and stays as it is. Results depend on the text alone, so other
-    columns may be null and repeated rows get equal results. Only texts that may hold a secret are
-    shuffled, and the parts of equal texts are linked once.
+    A null or empty text has no spans and stays as it is, and a long one is scanned whole. Results
+    depend on the text alone, so other columns may be null and repeated rows get equal results. The
+    added columns replace any of the same names, and an empty table stays empty. Only texts that may
+    hold a secret are shuffled, and the parts of equal texts are linked once.
     """
     return restored(_scan(docs, reach), docs, secrets="secrets", redacted_text="redacted_text")
 

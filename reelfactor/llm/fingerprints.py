@@ -40,6 +40,7 @@ class Fingerprinter:
 
         It depends on the text alone, so equal texts have equal fingerprints whatever else their
         rows hold. Null texts and those without words all have the fingerprint with every bit set.
+        ``output`` replaces any column of that name, and an empty table stays empty.
         """
         return docs.withColumn(output, in_portions(self._pack, whole_text(text), "array<bigint>"))
 

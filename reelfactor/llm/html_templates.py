@@ -103,6 +103,7 @@ def extract_main_text(
     the pages themselves unless given. A page without a template, because its url is null or its
     host is small, is judged by its own markup and text. Null or empty html gives the empty text.
     Pages of any length are read whole, repeated rows get equal texts, and ids are never looked at.
+    A ``text`` column is replaced, and an empty table stays empty.
     """
     if templates is None:
         templates = deduce_templates(pages, deduction)

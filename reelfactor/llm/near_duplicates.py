@@ -45,9 +45,10 @@ def duplicate_groups(
     Two documents are linked if their sets' Jaccard similarity is ``banding.percent`` or more.
     ``component_id`` is the smallest id that a document can reach, and that document is kept.
 
-    A null text, or one without words, is linked with nothing. Rows that share an id are one
-    document with several texts, and each gets its verdict. A row with a null id takes no part:
-    it has no component and is kept.
+    A null text, or one without words, is linked with nothing, and a long one is compared whole.
+    Rows that share an id are one document with several texts, and each gets its verdict. A row with
+    a null id takes no part: it has no component and is kept. Other columns are ignored, and an
+    empty table gives no rows.
     """
     sketch = partial(_sketch, shingle_words, banding.bins)
     fields = "struct<n_shingles: bigint, digest: binary, sketch: binary>"

@@ -26,7 +26,8 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
 
     There are no begin or end ids, and null and empty texts have no ids at all. Rows are encoded
     apart and without a shuffle, so they may repeat and their other columns may be null. The time is
-    linear in a text's length, however long its words are.
+    linear in a text's length, however long its words are. An ``ids`` column is replaced, and an
+    empty table stays empty.
     """
     encoder = once_per_worker(docs.sparkSession, PieceEncoder, PieceModel.parse(read_model(model)))
     ids = in_portions(
@@ -39,7 +40,8 @@ def decode_pieces(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each list of ids.
 
     A null or empty list gives the empty text. An id that is null or not in the model decodes as the
-    unknown piece, and each byte that forms no character as U+FFFD.
+    unknown piece, and each byte that forms no character as U+FFFD. Any ``decoded`` column is
+    replaced.
     """
     decoder = once_per_worker(docs.sparkSession, PieceDecoder, PieceModel.parse(read_model(model)))
     lists = f"coalesce(try_cast({quoted(ids)} AS array<int>), array())"

@@ -119,8 +119,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     ``lost_chars`` counts what cleaning removed. ``verdict`` is "too_short", "repetitive",
     "lost_too_much" or "clean", and only the last is ``kept``. Each row is judged by its own text
-    alone, so repeated rows get the same verdict and other columns may be null. Null and empty
-    texts are too short.
+    alone and whole, so repeated rows get the same verdict and other columns may be null. Null and
+    empty texts are too short. The added columns replace any of the same names, and an empty table
+    stays empty.
     """
     lost = f"bigint(length({whole_text('text')}) - length(clean_text))"
     verdict = first_failure(

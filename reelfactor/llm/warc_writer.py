@@ -47,7 +47,8 @@ def write_warc(
     a response and the others are revisits of it. Rows that tie for that id are all responses, and
     a null id is smaller than any other. Null html is an empty payload, a null url becomes
     "about:blank", and spaces and control characters in a url are percent-encoded. Other columns are
-    ignored, and an empty table gives no archives. ``gzip_level`` None writes plain files.
+    ignored, and an empty table gives no archives. A page of any length is one record, after which
+    a new archive starts once ``archive_bytes`` are reached. ``gzip_level`` None writes plain files.
 
     Read the archives through :func:`written_archives`, which leaves out what failed tasks wrote.
     """
