@@ -1,8 +1,8 @@
 """From raw documents to a cleaned, deduplicated, redacted, balanced and encoded training corpus.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on everything that the one before it kept.
-All but the last return the columns of the documents table. No stage needs an id, a source or a text
-to be present: the operators say what becomes of nulls, repeated rows and empty tables.
+All but the last return the columns that they were given, whatever further ones those include. Texts
+of any length are processed whole, any column may be null, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,27 +19,42 @@ from reelfactor.scratch import scratch_dir
 
 
 def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove failing lines, and drop the documents that the quality rules reject."""
+    """Remove failing lines, and drop the documents that the quality rules reject.
+
+    Null and empty texts are rejected. Repeated rows all stay or all go.
+    """
     return keep_clean(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that shares 80% of its five-word shingles."""
+    """Keep the lowest id of each group that shares 80% of its five-word shingles.
+
+    Of repeated rows one stays. Rows without an id, and texts without words, are never duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets and the credentials linked to them with a placeholder."""
+    """Replace secrets and the credentials linked to them with a placeholder.
+
+    Every row stays, repeated or not, and null and empty texts are left as they are.
+    """
     return redact_secrets(docs)
 
 
 def balance(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Interleave the sources as evenly as their sizes allow, and drop the surplus of large ones."""
+    """Interleave the sources as evenly as their sizes allow, and drop the surplus of large ones.
+
+    Null sources count as one, and null and empty texts as one character. Repeats count each time.
+    """
     return mix_sources(docs, even_weights(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text with its SentencePiece ``ids`` and their number, ``n_tokens``."""
+    """Replace each text with its SentencePiece ``ids`` and their number, ``n_tokens``.
+
+    Every row stays, and null and empty texts get no ids. Columns of those two names are replaced.
+    """
     encoded = encode_pieces(docs, PIECE_MODEL).drop("text", "n_tokens")
     return encoded.selectExpr("*", "bigint(size(ids)) AS n_tokens")
 
