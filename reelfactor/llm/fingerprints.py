@@ -81,6 +81,8 @@ def densify(minima: np.ndarray) -> np.ndarray:
     """Give each empty bin the value of the first occupied bin in its own sequence of probes.
 
     The sequence depends only on the bin, so two texts borrow from the same bin whenever they can.
+    A borrowed value is hashed again with its new bin. Otherwise a short text would repeat the same
+    few low-order bits all over, and agree with an unrelated one in many bins at once.
     """
     bins = minima.shape[1]
     occupied = minima != _EMPTY
@@ -93,7 +95,8 @@ def densify(minima: np.ndarray) -> np.ndarray:
         hits = occupied[rows[:, None], donors]
         found = hits.any(axis=1)
         chosen = donors[found, hits[found].argmax(axis=1)]
-        dense[rows[found], empty[found]] = minima[rows[found], chosen]
+        borrowed = minima[rows[found], chosen] + empty[found].astype(np.uint64) * GOLDEN
+        dense[rows[found], empty[found]] = mix(borrowed)
         rows, empty, tried = rows[~found], empty[~found], tried + len(attempts)
     return dense
 

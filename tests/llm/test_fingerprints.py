@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelfactor.llm.arrays import GOLDEN, mix
 from reelfactor.llm.fingerprints import Fingerprinter, as_hex, bin_minima, densify, probe
 from reelfactor.llm.shingles import shingle_sets
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_id_order, prose, shingles_of, table
@@ -27,7 +28,8 @@ def test_binning_and_densification_match_brute_force():
         bins = {value >> 58: value for value in sorted(hashes.tolist(), reverse=True)}
         for place, value in enumerate(row.tolist()):
             probes = (probe(np.array([place]), np.array([n]), 64)[0] for n in count())
-            assert value == bins[place if place in bins else next(p for p in probes if p in bins)]
+            borrowed = bins[next(donor for donor in probes if donor in bins)] + place * int(GOLDEN)
+            assert value == bins.get(place, mix(np.array([borrowed % 2**64], np.uint64))[0])
 
 
 @pytest.mark.parametrize("bits", [1, 4, 8])
@@ -48,7 +50,8 @@ def test_estimates_are_unbiased_for_short_and_long_texts(spark, bits):
 
 
 def test_equal_unrelated_and_wordless_texts(spark):
-    pairs = [(prose(1, 50),) * 2, (prose(1, 900), prose(2, 900)), (None, " "), ("", prose(3, 900))]
+    pairs = [(prose(1, 400_000),) * 2, (prose(1, 900), prose(2, 900))]
+    pairs += [(None, " "), ("", prose(3, 900))]
     rows = table(spark, ((at, *p) for at, p in enumerate(pairs)), "doc_id long, a string, b string")
     maker = Fingerprinter()
     both = maker.add(maker.add(rows, "a", "a"), "b", "b").selectExpr("*", "if(false, a, NULL) AS c")
@@ -58,6 +61,11 @@ def test_equal_unrelated_and_wordless_texts(spark):
     assert {row["none"] for row in found} == {None}
 
 
+def test_texts_of_one_shingle_do_not_share_fingerprints(spark):
+    docs = Fingerprinter().add(documents(spark, [f"word{number}" for number in range(100)]))
+    assert docs.select("fingerprint").distinct().count() == 100
+
+
 def test_hexadecimal_form(spark):
     docs = Fingerprinter().add(documents(spark, [None, "word"]))
     empty, word = in_id_order(docs.select("doc_id", as_hex("fingerprint").alias("digits")))
