@@ -10,8 +10,10 @@ from reelfactor.llm.html_tokens import CONTAINERS, HEADINGS, Block, Page, Role
 
 # A slot is a list of links if less than this share of its text is outside them.
 _LEAST_PLAIN_SHARE = 0.2
-# Paragraphs beside a container belong to the article if they have this share of the text.
-_LEAST_PARAGRAPH_SHARE = 0.1
+# The share of the text that makes a declared article, or paragraphs beside a container, count.
+_LEAST_ARTICLE_SHARE = 0.1
+# The share that must lie around a headline if no template shows that it is not the site's name.
+_LEAST_HEADED_SHARE = 0.25
 
 
 class TemplateToken(NamedTuple):
@@ -68,7 +70,7 @@ def main_text(page: Page, template: Template) -> str:
     if not variable:
         variable, template = blocks, {}
     weights = _weights(variable, template)
-    inside = {_main_slot(page, weights)}
+    inside = {_main_slot(page, weights, _LEAST_ARTICLE_SHARE if template else _LEAST_HEADED_SHARE)}
     for role in page.roles:
         if role.parent in inside:
             inside.add(role)
@@ -114,30 +116,52 @@ def _weights(blocks: list[Block], template: Template) -> Counter[Role]:
     return weights
 
 
-def _main_slot(page: Page, own: Counter[Role]) -> Role:
-    """Go down from the root for as long as one container holds most of the weight."""
+def _main_slot(page: Page, own: Counter[Role], least_headed_share: float) -> Role:
+    """Go down for as long as one container holds most of the weight.
+
+    The search starts around the headline, and keeps to what the markup declares an article, unless
+    these hold so little of the page that they are only teasers.
+    """
     weights = own.copy()
     declared: Counter[Role] = Counter({role: own[role] for role in own if role.in_article})
     for role in reversed(page.roles[1:]):
         weights[role.parent] += weights[role]
         declared[role.parent] += declared[role]
-    slot = page.roles[0]
-    # Where the markup declares an article that is more than a teaser, look only inside it.
-    if declared[slot] >= _LEAST_PARAGRAPH_SHARE * weights[slot]:
+    root = page.roles[0]
+    if declared[root] >= _LEAST_ARTICLE_SHARE * weights[root]:
         weights = declared
+    headed = (_headed_by(role, weights) for role in own if role.tag.name == "h1")
+    slot = max(headed, key=weights.__getitem__, default=root)
+    if weights[slot] < least_headed_share * weights[root]:
+        slot = root
+
     while slot.tag.name != "article" and slot.children:
         heaviest = max(slot.children.values(), key=weights.__getitem__)
-        paragraphs = sum(weights[role] for role in slot.children.values() if role.tag.name == "p")
+        beside: Counter[str] = Counter()
+        for role in slot.children.values():
+            beside[role.tag.name] += weights[role]
         if (
             heaviest.tag.name not in CONTAINERS
             or 2 * weights[heaviest] <= weights[slot]
-            or paragraphs >= _LEAST_PARAGRAPH_SHARE * weights[slot]
+            or beside["p"] >= _LEAST_ARTICLE_SHARE * weights[slot]
+            # Bare containers of text under a headline are its paragraphs.
+            or (beside["h1"] and heaviest.tag.is_anonymous and not heaviest.children)
         ):
             break
         slot = heaviest
     return slot
 
 
+def _headed_by(headline: Role, weights: Counter[Role]) -> Role:
+    """The article around a headline, or else the smallest slot in which it is the lesser part."""
+    around = []
+    while role := (around[-1] if around else headline).parent:
+        if role.tag.name == "article":
+            return role
+        around.append(role)
+    return next((role for role in around if weights[role] > 3 * weights[headline]), around[-1])
+
+
 def _without_link_lists(blocks: list[Block]) -> list[Block]:
     surplus: Counter[Role] = Counter()
     for block in blocks:

@@ -66,11 +66,15 @@ _MOST_REMEMBERED_TAGS = 2**14
 
 
 class Tag(NamedTuple):
-    """``label`` is the tag with its naming attributes, and ``marks`` its words for furniture."""
+    """``label`` is the tag with its naming attributes, and ``marks`` its words for furniture.
+
+    Anonymous containers have only their place among their siblings to tell them apart.
+    """
 
     name: str
     label: str
     marks: frozenset[str]
+    is_anonymous: bool = False
 
 
 @dataclass(eq=False)
@@ -151,7 +155,8 @@ class PageParser:
             marks |= {"hidden"}
         # Long numbers in names mostly count pages, as in "post-1234". Short ones name columns.
         label = re.sub("[0-9]{3,}", "", " ".join([name, *names, *sorted(marks)]))
-        return Tag(name, label, marks) if name in _BLOCKS or marks else None
+        is_anonymous = label in ("div", "table", "tr", "td")
+        return Tag(name, label, marks, is_anonymous) if name in _BLOCKS or marks else None
 
 
 class _PageBuilder:
@@ -160,6 +165,7 @@ class _PageBuilder:
         self.in_link = False
         self._page = Page([root.token], [root], [])
         self._open = [root]
+        self._anonymous_children = [0]
         self._open_names: Counter[str] = Counter()
         self._texts: list[str] = []
         self._link_chars = 0
@@ -185,9 +191,13 @@ class _PageBuilder:
         if tag.name in _BLOCKS:
             while self._open[-1].tag.name in _ENDED_BY.get(tag.name, ("p",)):
                 self._pop()
+        if tag.is_anonymous:
+            self._anonymous_children[-1] += 1
+            tag = tag._replace(label=f"{tag.label}#{self._anonymous_children[-1]}")
         parent = self._open[-1]
         role = parent.children.get(tag.label) or self._new_role(tag, parent)
         self._open.append(role)
+        self._anonymous_children.append(0)
         self._open_names[tag.name] += 1
         self._page.tokens.append(role.token)
         self._leaf_start = len(self._page.tokens)
@@ -210,18 +220,18 @@ class _PageBuilder:
         in_article = parent.in_article or tag.name in ("article", "main")
         token = _token(f"<{tag.label}", ~parent.token)
         role = Role(token, tag, parent, parent.furniture, in_article)
-        if tag.marks:
+        # An article inside an article is a reader's comment on it.
+        if tag.marks or (tag.name == "article" and self._open_names["article"]):
             role.furniture = role
-        marked = role.furniture
-        if tag.name in HEADINGS and marked and marked.in_article and marked.tag.marks == {"header"}:
-            # An article's own header holds its headline.
-            role.furniture = marked.parent.furniture
+        if tag.name in HEADINGS and role.furniture and _holds_a_headline(role.furniture):
+            role.furniture = role.furniture.parent.furniture
         parent.children[tag.label] = role
         self._page.roles.append(role)
         return role
 
     def _pop(self) -> str:
         role = self._open.pop()
+        self._anonymous_children.pop()
         self._open_names[role.tag.name] -= 1
         # Text follows both tags of a leaf, so one fixed paragraph does not cut through the others.
         self._page.tokens.insert(self._leaf_start or len(self._page.tokens), ~role.token)
@@ -229,6 +239,12 @@ class _PageBuilder:
         return role.tag.name
 
 
+def _holds_a_headline(marked: Role) -> bool:
+    """Whether a piece of furniture is the header of the article rather than of the site."""
+    of_article = marked.in_article or re.search("article|post|entry|story", marked.tag.label)
+    return bool(of_article) and marked.tag.marks == {"header"}
+
+
 def _token(text: str, context: int) -> int:
     """A signed 64-bit hash, as Spark stores it."""
     return xxhash.xxh3_64_intdigest(text.encode(), context % 2**64) - 2**63

@@ -48,6 +48,30 @@ def test_the_template_finds_articles_that_markup_does_not_name(spark, request, p
     assert main_text(PageParser().parse(sources[0]), {}) != articles[0]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div>{menu}</div><div><h1>{title}</h1>{body}</div><div><p>{remarks}</div></div>",
+        "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>{remarks}</table>",
+    ],
+)
+def test_bare_containers_are_told_apart_even_if_comments_outweigh_the_article(spark, layout):
+    bodies = [[prose(10 * n + part, 25) for part in range(1 + n % 3)] for n in range(8)]
+    sources = [
+        layout.format(
+            menu="Welcome to our site.",
+            title=f"Story {n}",
+            body="".join(f"<div>{one}</div>" for one in body),
+            remarks=prose(500 + n, 80),
+        )
+        for n, body in enumerate(bodies)
+    ]
+    expected = [" ".join([f"Story {n}", *body]) for n, body in enumerate(bodies)]
+    assert texts_of(extract_main_text(site(spark, sources))) == [
+        " ".join(text.split()) for text in expected
+    ]
+
+
 def test_classes_nest_and_serve_new_pages_of_their_host_only(spark):
     templates = deduce_templates(site(spark, [anonymous_page(n)[0] for n in range(12)])).cache()
     classes = {row.class_id: row for row in templates.collect()}
@@ -84,6 +108,8 @@ def test_copies_and_common_lines_stay_in_their_articles(spark):
         ("<article><header><h1>T</h1>by</header><p>yes<div id=comments><p>no", "T yes"),
         ("<article><p>see <a href=x>this</a> too<ul><li><a href=y>Elsewhere</a>", "see this too"),
         ("<form><div class=has-sidebar><h1>T</h1><p>whole page</div></form>", "T whole page"),
+        ("<article><p>yes<section><article><p>no</article></section></article>", "yes"),
+        ("<div class=post-header><h1>T</h1>by</div><div class=text><p>yes</div>", "T yes"),
         ("<div class=ad>nothing else</div><article></article>", ""),
         ("1 < 2 </div></p> and <b", "1 < 2 and"),
         pytest.param("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep", id="deep"),
