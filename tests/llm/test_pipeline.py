@@ -9,6 +9,7 @@ from reelfactor.llm.credentials import PLACEHOLDER
 from reelfactor.llm.queries import PIECE_MODEL
 from reelfactor.llm.segments import read_model
 from tests.llm.corpora import edited, prose, table
+from tests.llm.test_odd_tables import CLASHING
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string"
 
@@ -47,5 +48,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize(("stage", "survivors"), [*zip(corpus_pipeline.STAGES, (3, 4, 5, 5, 5))])
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, stage, survivors):
+    rows = [(None,) * 6, (1, "", "", "", 0, ""), (2, prose(2, 60_000), None, None, None, "own")]
+    docs = table(spark, rows + [(3, prose(3, 50), "en", None, 1, "own")] * 2, SCHEMA)
+    docs = docs.selectExpr("*", *(f"'own' AS `{name}`" for name in set(CLASHING) - {"slot"}))
+    result = stage[1](spark, docs, "unused")
+    assert len(result.collect()) == survivors
+    assert result.dtypes == docs.dtypes or stage == corpus_pipeline.STAGES[-1]
+
+
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     assert run(spark, tmp_path, [(None,) * 6]) == [{}] * 5
