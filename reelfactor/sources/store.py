@@ -112,11 +112,6 @@ class Store:
     def version(self) -> int:
         return self._manifest["version"]
 
-    @property
-    def last_step(self) -> str | None:
-        """The name under which this version was committed."""
-        return self._manifest["step"]
-
     def at(self, version: int) -> Store:
         """The tables as of an earlier commit. Version 0 is the inputs alone."""
         earlier = copy.copy(self)

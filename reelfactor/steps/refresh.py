@@ -10,7 +10,7 @@ from reelfactor.operators.catalog import candidate_ids
 from reelfactor.operators.lookup import Lookup
 from reelfactor.scratch import materialize
 from reelfactor.sources.models import current_model
-from reelfactor.sources.store import Change, Note, Store, Upsert
+from reelfactor.sources.store import Backlog, Change, Note, Store, Upsert
 from reelfactor.steps import log_entry
 from reelfactor.tasks import concurrently
 
@@ -68,8 +68,13 @@ def refresh_from_queue(store: Store, run_id: str) -> None:
     """
     backlog = store.backlog("refresh_queue")
     if backlog.has_files or 0 < backlog.kept_at < store.written_at("rating_model"):
-        changes, waiting = refresh(store, backlog.rows, run_id)
-        store.commit(f"refresh {run_id}", *changes, backlog.keeping(waiting))
+        store.commit(f"refresh {run_id}", *work_off(store, backlog, run_id))
+
+
+def work_off(store: Store, backlog: Backlog, run_id: str) -> list[Change]:
+    """The changes of a refresh, with the consumption of the markers that it has served."""
+    changes, waiting = refresh(store, backlog.rows, run_id)
+    return [*changes, backlog.keeping(waiting)]
 
 
 def unrefreshed_users(store: Store) -> DataFrame:

@@ -4,10 +4,12 @@ from statistics import fmean
 
 import pytest
 
+from reelfactor.operators.catalog import known_movies
+from reelfactor.operators.serving import clean_lists
 from reelfactor.plans import lists, ranking
 from reelfactor.sources.store import Store
 from tests.brute_force import Site, score
-from tests.helpers import assert_drawn, keyed, rows_of, stopped_before_commit
+from tests.helpers import assert_drawn, keyed, plan_of, rows_of, stopped_before_commit
 
 
 def stored_lists(store):
@@ -78,6 +80,15 @@ def test_pruning_twice_removes_and_queues_nothing_more(spark, site, store_dir):
     assert sorted(added.collect()) == sorted((u, site.users[u][0]) for u in short - site.queued)
 
 
+def test_pruning_gathers_no_history_before_it_is_cut_down_to_the_lists(spark, site):
+    store = Store(spark, site.folder)
+    rated = store.read("ratings").select("user_id", "movie_id")
+    cleaned = clean_lists(store.read("recommendations"), known_movies(store.read("movies")), rated)
+    above, _, below = plan_of(cleaned).partition("LeftSemi")
+    assert "collect_set" in above and "collect_set" not in below
+    assert "struct<user_id:bigint,movie_id:bigint>" in below
+
+
 def test_compacting_leaves_one_waiting_marker_per_user(spark, site, store_dir):
     lists.refresh_users(spark, site.folder, store_dir)
     waiting = Store(spark, site.folder, store_dir).backlog("refresh_queue").rows

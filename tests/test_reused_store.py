@@ -99,6 +99,13 @@ def test_successive_refreshes_keep_markers_and_rotate_lists(spark, site, store_d
             assert (row["status"], row["pool_size"], row["rec"]) == (status, None, None)
 
 
+def test_waiting_users_are_reported_in_every_run_even_if_nothing_arrives(spark, site, site_with):
+    quiet = site_with(web_requests=[], pending_examples=[])
+    rows = rows_of(cycle.successive_refreshes(spark, quiet.folder).where("status != 'refreshed'"))
+    waiting = site.queued - site.pools(site.model()).keys()
+    assert Counter(row["user_id"] for row in rows) == dict.fromkeys(waiting, 3)
+
+
 def test_lists_rotate_between_refreshes_with_the_same_settings(spark, site, tmp_path):
     markers, store_dir, drawn = site.table("refresh_queue"), str(tmp_path / "store"), []
     for queue in (markers, markers * 2):
