@@ -20,8 +20,8 @@ from tests.llm.corpora import prose, table
 SCHEMA = "doc_id long, text string, source string, page_id long, url string, html string"
 # Names that the operators use for their results or along the way.
 CLASHING = """kept Verdict n_words body words line n i col pos digest secrets redacted_text start
-    ids decoded n_tokens fingerprint node root payload slot block weight epoch part copy host template
-    original_id count _salt _aside_0 dotted.name""".split()
+    ids decoded n_tokens fingerprint node root payload slot block weight epoch part copy host
+    template original_id count _salt _aside_0 dotted.name""".split()
 
 
 def stored_and_fetched(docs):
