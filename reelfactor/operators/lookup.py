@@ -81,7 +81,7 @@ class Lookup:
     def _salted_join(self, facts: DataFrame, sample: _Sample, how: str) -> DataFrame:
         """One shuffle join in which a key is cut into parts much smaller than a task."""
         parts = _PARTS_PER_TASK * parallelism(facts.sparkSession)
-        hashed = f"xxhash64({self.key}) AS _hashed_key"
+        hashed = f"xxhash64(try_cast({self.key} AS {dict(facts.dtypes)[self.key]})) AS _hashed_key"
         # Fewer than `parts` keys can each hold more than 1/parts of the sample, so this is small.
         hot = F.broadcast(
             sample.keys.selectExpr(hashed)
