@@ -26,6 +26,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# No character has such a number, and Python refuses to read the longest of them.
+_ABSURD_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("div section main article center form table tbody tr td".split())
@@ -115,7 +117,7 @@ class PageParser:
 
     def parse(self, source: str) -> Page:
         builder = _PageBuilder()
-        pieces = _MARKUP.split(source.removeprefix("﻿"))
+        pieces = _MARKUP.split(source.removeprefix("\ufeff"))
         builder.add_text(pieces[0])
         tags = zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5], strict=True)
         for slash, name, attributes, text in tags:
@@ -172,7 +174,8 @@ class _PageBuilder:
         self._leaf_start: int | None = None
 
     def add_text(self, text: str) -> None:
-        text = html.unescape(text)
+        if "&" in text:
+            text = html.unescape(_ABSURD_REFERENCE.sub("\ufffd", text))
         self._texts.append(text)
         self._link_chars += self.in_link and len(text)
 

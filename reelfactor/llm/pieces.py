@@ -18,7 +18,7 @@ from reelfactor.llm.workers import in_portions, once_per_worker
 
 _DECODE_PORTION = 2**19
 # Decoding with "surrogateescape" leaves one of these for each byte that is not valid UTF-8.
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:

@@ -113,6 +113,7 @@ def test_copies_and_common_lines_stay_in_their_articles(spark):
         ("<div class=ad>nothing else</div><article></article>", ""),
         ("1 < 2 </div></p> and <b", "1 < 2 and"),
         pytest.param("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep", id="deep"),
+        pytest.param("a&#" + "9" * 5000 + ";b", "a\ufffdb", id="absurd reference"),
     ],
 )
 def test_single_pages(source, text):
