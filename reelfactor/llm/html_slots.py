@@ -14,6 +14,8 @@ _LEAST_PLAIN_SHARE = 0.2
 _LEAST_ARTICLE_SHARE = 0.1
 # The share that must lie around a headline if no template shows that it is not the site's name.
 _LEAST_HEADED_SHARE = 0.25
+# Text beside a headline is only its summary unless it is this many times as long.
+_LEAST_HEADLINE_LENGTHS = 8
 
 
 class TemplateToken(NamedTuple):
@@ -153,13 +155,14 @@ def _main_slot(page: Page, own: Counter[Role], least_headed_share: float) -> Rol
 
 
 def _headed_by(headline: Role, weights: Counter[Role]) -> Role:
-    """The article around a headline, or else the smallest slot in which it is the lesser part."""
+    """The article around a headline, or else the smallest slot with a body beneath it."""
     around = []
     while role := (around[-1] if around else headline).parent:
         if role.tag.name == "article":
             return role
         around.append(role)
-    return next((role for role in around if weights[role] > 3 * weights[headline]), around[-1])
+    enough = _LEAST_HEADLINE_LENGTHS * weights[headline]
+    return next((role for role in around if weights[role] > enough), around[-1])
 
 
 def _without_link_lists(blocks: list[Block]) -> list[Block]:

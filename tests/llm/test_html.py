@@ -120,6 +120,13 @@ def test_single_pages(source, text):
     assert main_text(PageParser().parse(source), {}) == text
 
 
+def test_a_summary_beside_the_headline_is_not_taken_for_the_article():
+    title, summary, body = prose(1, 7), prose(2, 23), prose(3, 70).replace("\n", " ")
+    source = f"<div class=top><h1>{title}</h1><p>{summary}</div><div class=rest><p>{body}</div>"
+    text = main_text(PageParser().parse(source), {})
+    assert text.startswith(title) and text.endswith(body)
+
+
 def test_unordered_and_crossing_classes_are_invalid():
     members = {1: "ABC", 2: "xy"}
     classes = {
