@@ -164,11 +164,11 @@ class Shards:
         """Shard by a hash of the id, which spreads even the busiest user evenly.
 
         ``count`` depends on the data and the settings alone, so any cluster trains the same model.
-        Settings under which a shard would not fit in a task are refused.
+        Very wide examples get smaller shards, and a chosen count too small for them is refused.
         """
         rows, entries = _size(examples)
         needed = max(1, math.ceil(entries / BLOCK_ENTRIES))
-        count = settings.shards or max(1, math.ceil(rows / settings.shard_size))
+        count = settings.shards or max(needed, math.ceil(rows / settings.shard_size))
         if entries > count * MOST_SHARD_ENTRIES:
             raise ValueError(f"{count} shards are too few for {entries} feature values")
         tasks = tasks or cores(examples.sparkSession)
