@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from reelfactor.llm import queries, sql
 from reelfactor.llm.quality import QualityRules, judge_quality, keep_clean, text_statistics
 from tests.compare import assert_same_rows
@@ -8,12 +10,13 @@ from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose, table, w
 from tests.llm.statements import run_statement
 
 
-def brute_force_statistics(text):
+def brute_force_statistics(text, width):
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    windows = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
     counts = Counter(windows)
-    repeated = {at + step for at, one in enumerate(windows) if counts[one] > 1 for step in range(8)}
+    starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+    repeated = {start + step for start in starts for step in range(width)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -24,13 +27,15 @@ def brute_force_statistics(text):
     }
 
 
-def test_statistics_match_brute_force(spark):
+@pytest.mark.parametrize("width", [8, 5])
+def test_statistics_match_brute_force(spark, width):
     draw = random.Random(1)
     loops = ["".join(draw.choices(["a ", "b\n", "# "], [9, 4, 1], k=n)) for n in range(0, 300, 3)]
     texts = [*ODD_TEXTS, *loops, "x " * 8, "x " * 9, "ab c " * 4 + "a bc " * 4]
     texts.append(prose(1, 30_000) * 2)
-    for text, row in zip(texts, in_id_order(text_statistics(documents(spark, texts))), strict=True):
-        expected = brute_force_statistics(text)
+    found = text_statistics(documents(spark, texts), QualityRules(repeat_window=width))
+    for text, row in zip(texts, in_id_order(found), strict=True):
+        expected = brute_force_statistics(text, width)
         assert {name: row[name] for name in expected} == expected
 
 
