@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import ahocorasick
 
-_MOST_REMEMBERED_PAIRS = 2**18
+_MOST_REMEMBERED_PAIRS = 2**17
 
 
 class PrefixTable:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from reelfactor.llm.arrays import binary_array, list_array, python_values, text_bytes
 
-SEGMENT_PORTION = 2**22
+SEGMENT_PORTION = 3 * 2**20
 CACHE_BYTES = 2**25
 _NEW_AT_ONCE = 2**13
 

@@ -19,6 +19,9 @@ _PORTION_SIZE = 2**21
 # Charged for each row, so that a portion of very short rows is bounded too.
 _ROW_SIZE = 256
 _MOST_BROADCAST_BYTES = 64 * 2**20
+# The JVM and Python each hold several copies of a batch, all of them outside the executor's heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 2**20
 
 
 def portions_of(values: pa.Array, size: int) -> Iterator[slice]:
@@ -31,12 +34,19 @@ def portions_of(values: pa.Array, size: int) -> Iterator[slice]:
 def in_portions(
     function: Callable[[pa.Array], pa.Array], values: str, returns: str, size: int = _PORTION_SIZE
 ) -> Column:
-    """Apply ``function`` to the whole values of a text or array expression, a portion at a time."""
+    """Apply ``function`` to the whole values of a text or array expression, a portion at a time.
+
+    Unless the session has its own limit for the size of Arrow batches, this sets one.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for some in portions_of(batch, size):
                 yield function(batch[some])
+            pa.default_memory_pool().release_unused()
 
     # The results are deterministic. Saying otherwise keeps Catalyst from computing them twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(F.expr(values))
