@@ -17,7 +17,7 @@ from reelfactor.llm.arrays import list_array, offsets_of, portions
 from reelfactor.llm.files import attempt_name, create_file, open_file, read_ranges
 from reelfactor.llm.perfect_hash import SLOT, build_index, probe_index
 from reelfactor.llm.segments import SEGMENT_PORTION, SegmentCache
-from reelfactor.llm.word_splits import safe_cuts
+from reelfactor.llm.word_splits import PlainWords, safe_cuts
 from reelfactor.llm.workers import portions_of
 
 Batches = Iterator[pa.RecordBatch]
@@ -32,11 +32,16 @@ def library_encoder(description: str) -> SegmentCache:
     library = tokenizers.Tokenizer.from_str(description)
     library.no_padding()
     library.no_truncation()
+    spec = json.loads(description)
+    plain_word, tokenize = PlainWords(spec, library).of, library.model.tokenize
 
     def encode(segments: list[str]) -> list[list[int]]:
-        return [each.ids for each in library.encode_batch_fast(segments, add_special_tokens=False)]
+        words = list(map(plain_word, segments))
+        others = [segment for segment, word in zip(segments, words, strict=True) if not word]
+        encoded = iter(library.encode_batch_fast(others, add_special_tokens=False))
+        return [[each.id for each in tokenize(w)] if w else next(encoded).ids for w in words]
 
-    return SegmentCache(safe_cuts(json.loads(description)), encode, pa.list_(pa.int32()))
+    return SegmentCache(safe_cuts(spec), encode, pa.list_(pa.int32()))
 
 
 @dataclass(frozen=True)

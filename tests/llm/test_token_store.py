@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from reelfactor.llm import queries
 from reelfactor.llm.perfect_hash import SLOT, build_index, probe_index
 from reelfactor.llm.segments import read_model
+from reelfactor.llm.token_files import library_encoder
 from reelfactor.llm.token_store import TokenStore, write_token_store
 from tests.llm.corpora import ODD_TEXTS, documents, in_id_order, prose, scrambles, table
 
@@ -69,6 +70,16 @@ def test_shards_hold_raw_ids_in_key_order(spark, tmp_path, tokenizer, end_id, id
     ]
 
 
+@pytest.mark.parametrize("tokenizer", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_words_of_every_script_encode_as_in_the_library(tokenizer):
+    letters = [letter for letter in map(chr, range(0x1F000)) if letter.isalpha()]
+    words = ["".join(letters[start : start + 3]) for start in range(0, len(letters), 2)]
+    texts = [" ".join(words[start : start + 50]) for start in range(0, len(words), 50)]
+    texts.append("ΟΔΟΣ İİ \u1100\u1161\u11a8 \u212bngström")
+    encoded = library_encoder(read_model(tokenizer).decode()).concatenated(pa.array(texts))
+    assert [[*ids, 1] for ids in encoded.to_pylist()] == library_ids(texts, tokenizer)
+
+
 def test_null_and_repeated_keys_are_all_stored(spark, tmp_path):
     rows = [(None, "nameless"), ("a", None), ("a", "twice"), ("a", "twice"), ("b", "")]
     docs = table(spark, rows[::-1], "doc_id string, text string")
