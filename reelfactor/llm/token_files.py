@@ -71,7 +71,6 @@ class TokenFiles:
                     yield pa.record_batch(
                         {
                             "doc_id": rows["doc_id"],
-                            "copy": rows["copy"],
                             "shard": np.full(len(rows), TaskContext.get().partitionId(), np.int32),
                             "file": pa.repeat(name, len(rows)),
                             "offset": offsets[:-1],

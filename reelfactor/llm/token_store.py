@@ -21,6 +21,8 @@ from reelfactor.llm.columns import whole_text
 from reelfactor.llm.segments import read_model
 from reelfactor.llm.token_files import TokenFiles, library_encoder
 from reelfactor.llm.workers import once_per_worker
+from reelfactor.operators.lookup import Lookup
+from reelfactor.scratch import scratch_dir
 from reelfactor.sources.folders import Folder
 from reelfactor.tasks import deal_out, parallelism
 
@@ -42,8 +44,9 @@ def write_token_store(
 
     ``tokenizer`` is the path of a JSON file of the tokenizers library; no special tokens are added.
     Null and empty texts are stored as the end id alone. Every row is stored: null ids come first,
-    and rows that share an id are ordered by text and numbered from 0 as its ``copy``. Other columns
-    are ignored, and an empty table gives an empty store. An existing store is never replaced.
+    and rows that share an id are ordered by the size and then a hash of their text, and numbered
+    from 0 as its ``copy``. If they are many, they fill several shards. Other columns are ignored,
+    and an empty table gives an empty store. An existing store is never replaced.
     """
     spark = docs.sparkSession
     if _MANIFEST in Folder(spark, folder):
@@ -56,18 +59,14 @@ def write_token_store(
     encoder = once_per_worker(spark, library_encoder, description)
 
     key_type = docs.select("doc_id").dtypes[0][1]
-    fields = f"doc_id {key_type}, copy int, shard int, file string, offset long, n_tokens long"
-    (
-        docs.select("doc_id", *named(text=whole_text("text")))
-        .repartitionByRange(shards or parallelism(spark), "doc_id")
-        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY text) - 1 AS copy")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(lambda batches: files.write_shard(batches, encoder(), end_id), fields)
-        .write.parquet(f"{folder}/catalogue")
+    fields = f"doc_id {key_type}, shard int, file string, offset long, n_tokens long"
+    entries = _in_shards(docs, shards or parallelism(spark)).mapInArrow(
+        lambda batches: files.write_shard(batches, encoder(), end_id), fields
     )
-    catalogue = spark.read.schema(fields).parquet(f"{folder}/catalogue")
+    entries = _stored(entries, scratch_dir(spark, "entries"))
     sizes = named(documents="count(*)", n_tokens="sum(n_tokens)")
-    written = sorted(catalogue.groupBy("shard", "file").agg(*sizes).collect())
+    written = sorted(entries.groupBy("shard", "file").agg(*sizes).collect())
+    catalogue = _stored(_with_copies(entries), f"{folder}/catalogue")
 
     keys = sum(shard.documents for shard in written)
     parts = max(keys // keys_per_part + 1, min(keys // _FEWEST_KEYS_PER_PART, parallelism(spark)))
@@ -126,6 +125,36 @@ class TokenStore:
         )
 
 
+def _in_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """``doc_id`` and ``text`` in sorted ranges. A range may end even among identical rows."""
+    rows = docs.select("doc_id", *named(text=whole_text("text"))).select(
+        "*", *named(size="octet_length(text)", hash="xxhash64(text)", origin="spark_partition_id()")
+    )
+    order = "doc_id", "size", "hash"
+    in_ranges = rows.repartitionByRange(shards, *order, "origin")
+    return in_ranges.sortWithinPartitions(*order).select("doc_id", "text")
+
+
+def _with_copies(entries: DataFrame) -> DataFrame:
+    """Number each id's rows within a shard, and add those that it has in earlier shards."""
+    so_far = "sum(count) OVER (PARTITION BY doc_id ORDER BY shard)"
+    # Only the first id of a shard can have begun earlier, so this has one row per shard at most.
+    continued = (
+        entries.groupBy("doc_id", "shard")
+        .count()
+        .selectExpr("shard", "doc_id AS first_id", f"{so_far} - count AS earlier")
+        .where("earlier > 0")
+    )
+    within = "row_number() OVER (PARTITION BY doc_id, shard ORDER BY offset) - 1"
+    copy = f"int({within} + if(doc_id <=> first_id, coalesce(earlier, 0), 0)) AS copy"
+    return Lookup.of(continued, "shard").join(entries, "left").selectExpr(*entries.columns, copy)
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _by_index_part(keys: DataFrame, parts: int) -> DataFrame:
     hashed = keys.selectExpr(
         "*",

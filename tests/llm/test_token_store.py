@@ -89,6 +89,23 @@ def test_null_and_repeated_keys_are_all_stored(spark, tmp_path):
     assert [row.ids for row in fetched] == library_ids(text for _, text in rows)
 
 
+@pytest.mark.parametrize("hot_id", [None, 250])
+def test_an_id_with_most_rows_is_spread_over_the_shards(spark, tmp_path, hot_id):
+    rows = [(key, prose(key, 5)) for key in range(1, 600, 2)]
+    rows += [(hot_id, "always the same")] * 600 + [(hot_id, prose(n, 9)) for n in range(300)]
+    docs = table(spark, rows).repartition(12)
+    store = write_token_store(docs, str(tmp_path), queries.WORD_TOKENIZER, 1, shards=6)
+    assert max(shard["documents"] for shard in store.files.shards) < len(rows) / 4
+
+    fetched = sorted(store.fetch(store.keys(), "copy").collect(), key=lambda row: row.start)
+    assert [row.doc_id or 0 for row in fetched] == sorted(key or 0 for key, _ in rows)
+    assert [row.copy for row in fetched if row.doc_id == hot_id] == list(range(900))
+    assert {row.copy for row in fetched if row.doc_id != hot_id} == {0}
+    encoded = library_ids(text for _, text in rows)
+    expected = sorted((key or 0, ids) for (key, _), ids in zip(rows, encoded, strict=True))
+    assert sorted((row.doc_id or 0, row.ids) for row in fetched) == expected
+
+
 def test_stores_are_neither_replaced_nor_read_incomplete(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TokenStore(spark, str(tmp_path))
