@@ -32,6 +32,9 @@ from reelfactor.scratch import materialize
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _SKETCH_PORTION = 2**20
+# Candidates are found per text, not per id, since one id may have any number of unrelated texts.
+# Two texts with the same hash only make a cluster larger: confirmed links go by the ids.
+_VARIANT = "xxhash64(bigint(doc_id), string(text))"
 
 
 def duplicate_groups(
@@ -53,24 +56,27 @@ def duplicate_groups(
     sketch = partial(_sketch, shingle_words, banding.bins)
     fields = "struct<n_shingles: bigint, digest: binary, sketch: binary>"
     sketched = in_portions(sketch, whole_text("text"), fields, _SKETCH_PORTION)
-    rows = docs.select(*named(node="bigint(doc_id)"), sketched.alias("sketched"))
-    rows = materialize(rows.select("node", "sketched.*"))
+    identity = named(node="bigint(doc_id)", variant=_VARIANT)
+    rows = docs.select(*identity, sketched.alias("sketched"))
+    rows = materialize(
+        rows.selectExpr("node", "variant", "sketched.*", "spark_partition_id() AS origin")
+    )
 
     copies = with_group_totals(
-        rows.where("node IS NOT NULL AND n_shingles > 0").select("node", "digest"),
+        rows.where("node IS NOT NULL AND n_shingles > 0").select("node", "digest", "origin"),
         "digest",
-        "node",
+        "node, origin",
         having="root < highest",
         root="min(node)",
         highest="max(node)",
     )
     clusters = _candidate_clusters(rows, banding, tiling)
-    texts = docs.select(*named(node="bigint(doc_id)", payload=whole_text("text")))
-    texts = Lookup.of(clusters, "node").join(texts).distinct()
+    texts = docs.select(*identity, *named(payload=whole_text("text"))).where("node IS NOT NULL")
+    texts = Lookup.of(clusters, "variant").join(texts).distinct()
     texts = materialize(texts.selectExpr("*", "octet_length(payload) AS size"))
     confirmed = connect_similar(
         texts.drop("payload"),
-        texts.select("node", "payload"),
+        texts.select("node", "variant", "payload"),
         partial(_compare_sets, shingle_words, banding.percent),
         tiling,
     )
@@ -111,12 +117,12 @@ def drop_near_duplicates(
 
 
 def _candidate_clusters(rows: DataFrame, banding: Banding, tiling: Tiling) -> DataFrame:
-    """``node``, ``typicality`` and ``group_id`` of each distinct set that has a candidate."""
+    """``variant``, ``typicality`` and ``group_id`` of each distinct set that has a candidate."""
     distinct_sets = materialize(
         rows.where("node IS NOT NULL AND n_shingles > 0")
         .groupBy("digest", "sketch")
-        .agg(*named(node="min(node)"))
-        .selectExpr("node", "sketch AS payload")
+        .agg(*named(node="min(variant)"))
+        .selectExpr("node", "0 AS variant", "sketch AS payload")
     )
     band = f"substring(payload, band * {banding.rows} + 1, {banding.rows})"
     banded = distinct_sets.selectExpr(
@@ -128,6 +134,7 @@ def _candidate_clusters(rows: DataFrame, banding: Banding, tiling: Tiling) -> Da
         shared.selectExpr(
             "group_id",
             "node",
+            "0 AS variant",
             "sum(n - 1) OVER (PARTITION BY node) AS typicality",
             f"{banding.bins} AS size",
         )
@@ -140,7 +147,7 @@ def _candidate_clusters(rows: DataFrame, banding: Banding, tiling: Tiling) -> Da
     )
     return (
         clusters.unionByName(members.select("node", "typicality"), allowMissingColumns=True)
-        .groupBy("node")
+        .groupBy(*named(variant="node"))
         .agg(*named(typicality="max(typicality)", group_id="max(group_id)"))
         .where("group_id IS NOT NULL")
     )

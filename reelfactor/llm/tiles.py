@@ -28,6 +28,7 @@ Comparison = Callable[[pa.Array, np.ndarray], Callable[[np.ndarray, np.ndarray],
 # A group that would fit in a few blocks is still shared out in small ones, up to a number of them.
 _SMALL_BLOCK = 64
 _MOST_SMALL_BLOCKS = 32
+_MEMBER = "node, variant"
 
 
 @dataclass(frozen=True)
@@ -46,29 +47,31 @@ def connect_similar(
 ) -> DataFrame:
     """Links (``node``, ``root``) that connect the same nodes as all similar pairs within groups.
 
-    ``members`` has ``group_id``, ``node``, ``typicality`` and ``size``, the bytes of the node's
-    payload. ``payloads`` has ``node`` and ``payload``. Both should be materialized.
+    ``payloads`` has ``node``, ``payload`` and ``variant``, which tells a node's payloads apart.
+    ``members`` has ``group_id``, ``node``, ``variant``, ``typicality`` and ``size``, the bytes of
+    the payload. Both should be materialized.
     """
     groups = with_group_totals(
         members,
         "group_id",
-        "node",
+        _MEMBER,
         n="count(*)",
         total="sum(size)",
-        pivot="max(struct(typicality, node)).node",
-    )
+        chosen=f"max(struct(typicality, {_MEMBER}))",
+    ).selectExpr("*", "node = chosen.node AND variant = chosen.variant AS is_pivot")
     shared_out = f"least(n div {_SMALL_BLOCK}, {_MOST_SMALL_BLOCKS})"
-    own_block = "array(pmod(xxhash64(node, group_id), blocks))"
+    own_block = f"array(pmod(xxhash64({_MEMBER}, group_id), blocks))"
     seats = groups.selectExpr(
         "*", f"greatest({tiling.blocks('n', 'total')}, {shared_out}) AS blocks"
     ).selectExpr(
         "group_id",
         "node",
+        "variant",
         "size",
         "blocks",
-        f"explode(if(node = pivot, sequence(0, blocks - 1), {own_block})) AS block",
+        f"explode(if(is_pivot, sequence(0, blocks - 1), {own_block})) AS block",
         "node AS root",
-        "node = pivot AS settled",
+        "is_pivot AS settled",
         "false AS visiting",
     )
     seated, measured = measure(
@@ -86,11 +89,11 @@ def _visits(seated: DataFrame, tiling: Tiling) -> DataFrame:
     groups = with_group_totals(
         seated.where("blocks > 1"),
         "group_id",
-        "node",
+        _MEMBER,
         having="parties > 0",
         parties=tiling.blocks("count_if(NOT settled)", "sum(if(settled, 0, size))"),
     )
-    party = "pmod(xxhash64(group_id, node, parties), parties)"
+    party = f"pmod(xxhash64(group_id, {_MEMBER}, parties), parties)"
     hosting = "transform(sequence(0, parties - 1), party -> party * blocks + block)"
     touring = f"transform(array_remove(sequence(0, blocks - 1), block), b -> {party} * blocks + b)"
 
@@ -114,7 +117,7 @@ def _search_tiles(
             yield pa.record_batch({name: found.get(name, rows[name]) for name in names})
 
     return (
-        seats.join(payloads, "node")
+        seats.join(payloads, ["node", "variant"])
         .selectExpr("*", "xxhash64(group_id, block) AS tile")
         .repartition(parallelism(seats.sparkSession), "tile")
         .sortWithinPartitions("tile", "root")

@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from reelfactor.llm import queries, sql
+from reelfactor.llm import queries, sql, tiles
 from reelfactor.llm.arrays import GOLDEN, below, mix
 from reelfactor.llm.components import connected_components
 from reelfactor.llm.near_duplicates import drop_near_duplicates, duplicate_groups
@@ -75,6 +75,24 @@ def test_null_and_repeated_ids(spark):
     assert staying == [(None, 1), (4, 2), (11, 6), (12, 7)]
 
 
+def test_the_texts_of_a_hot_id_are_not_paired_with_one_another(spark, monkeypatch):
+    own = [prose(seed, 100) for seed in range(120)]
+    rows = [(500, text) for text in own] + [(900, prose(900, 100))]
+    rows += [(key, f"{text} More.") for key, text in enumerate(own, 1)]
+    seats, search = [], tiles._search_tiles
+
+    def counted(*arguments, **options):
+        found = search(*arguments, **options)
+        seats.append(found.count())
+        return found
+
+    monkeypatch.setattr(tiles, "_search_tiles", counted)
+    found = in_id_order(duplicate_groups(table(spark, rows)))
+    assert [row["component_id"] for row in found] == [1] * 240 + [900]
+    by_sketch, by_text = seats
+    assert by_sketch <= 240 * Banding().bands and by_text == 240
+
+
 def test_components_of_chains_and_stars_that_span_tasks(spark):
     nodes = random.Random(2).sample(range(-500, 500), 150)
     links = [*pairwise(nodes[:40]), *((nodes[40], node) for node in nodes[40:120])]
