@@ -137,9 +137,12 @@ def not_yet_in(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
 
 
 def _row_hash(frame: DataFrame) -> str:
-    """A hash of all columns that have one. Unlike a random salt, it is the same on a retry."""
+    """A hash of all columns that have one, and of the partition, which parts identical rows.
+
+    Unlike a random salt, it is the same on a retry, in whatever order the rows then come.
+    """
     names = (name for name, kind in frame.dtypes if not re.search("map<|variant", kind))
-    return f"xxhash64({', '.join(f'`{name}`' for name in names)})"
+    return f"xxhash64(spark_partition_id(), {', '.join(f'`{name}`' for name in names)})"
 
 
 def _row_bytes(schema: StructType) -> str:

@@ -23,7 +23,8 @@ from reelfactor.operators.model import INTERCEPT, Model
 from reelfactor.operators.users import user_features
 from reelfactor.tasks import concurrently
 
-# A dense model with at most this many parameters is written into the query as constants.
+# A dense model is written into the query as constants if it has at most this many parameters, and
+# at most this many linear and pairwise coefficients.
 INLINE_PARAMETERS = 256
 
 
@@ -45,7 +46,8 @@ def score_sparse(examples: DataFrame, model: Model) -> DataFrame:
 def score_dense(examples: DataFrame, model: Model, width: int) -> DataFrame:
     """Replace ``features`` by ``score``, which is null unless they are ``width`` finite values."""
     sound = well_formed_dense("features", width)
-    if model.positions == model.width == width and width * (model.k + 1) <= INLINE_PARAMETERS:
+    constants = width * max(model.k + 1, (width + 1) / 2)
+    if model.positions == model.width == width and constants <= INLINE_PARAMETERS:
         values = [f"_x{index}" for index in range(width)]
         unpacked = examples.selectExpr(
             "* EXCEPT (features)",
@@ -160,16 +162,13 @@ def _profiles(rows: DataFrame, keys: Sequence[str], model: Model, **further: str
 
 
 def _inline_score(values: Sequence[str], model: Model) -> str:
-    weights = sorted(model.weights.collect())
-
-    def weighted(terms: Sequence[str], coefficients: Sequence[float]) -> str:
-        return " + ".join(f"{double(c)} * {term}" for term, c in zip(terms, coefficients))
-
-    linear = weighted(values, [row.w for row in weights])
-    own_squares = weighted(
-        [f"{x} * {x}" for x in values], [sum(f * f for f in row.v) for row in weights]
-    )
-    squares = " + ".join(
-        f"pow({weighted(values, [row.v[index] for row in weights])}, 2)" for index in range(model.k)
-    )
-    return f"{double(model.intercept)} + {linear} + 0.5D * ({squares} - ({own_squares}))"
+    """Each pair has a coefficient of its own, so no square of a huge value swallows the others."""
+    features = list(zip(values, sorted(model.weights.collect()), strict=True))
+    terms = [double(model.intercept)]
+    for index, (x, own) in enumerate(features):
+        pairs = (
+            f"{double(sum(a * b for a, b in zip(own.v, other.v, strict=True)))} * {y}"
+            for y, other in features[:index]
+        )
+        terms.append(f"{x} * ({' + '.join([double(own.w), *pairs])})")
+    return " + ".join(terms)
