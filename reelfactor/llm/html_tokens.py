@@ -48,6 +48,8 @@ _BLOCKS = (
         details summary fieldset hgroup""".split()
     )
 )
+# Elements that head a part of the text, so that calling them a header says nothing more.
+_LABELS = HEADINGS | {"thead", "tr", "th", "caption"}
 _BREAKS = frozenset("br hr head body".split())
 _VOID = frozenset("area base col embed img input link meta source track wbr html".split())
 # Open elements that end, from the innermost outwards, when the key's tag starts.
@@ -129,6 +131,9 @@ class PageParser:
                     builder.end_block()
                 elif slash:
                     builder.close(name)
+                elif name == "span" and builder.in_listing:
+                    # A highlighter's names, such as "comment", describe the code and not the page.
+                    pass
                 elif tag := self._structural(name, attributes):
                     builder.open(tag)
             if text:
@@ -153,6 +158,8 @@ class PageParser:
         marks = frozenset()
         if self._hints:
             marks = _FURNITURE_WORDS.intersection(words) | (FURNITURE_TAGS & {name})
+        if name in _LABELS:
+            marks -= {"header"}
         if "hidden" in values or re.search(r"display:\s*none", values.get("style", "")):
             marks |= {"hidden"}
         # Long numbers in names mostly count pages, as in "post-1234". Short ones name columns.
@@ -173,6 +180,10 @@ class _PageBuilder:
         self._link_chars = 0
         self._leaf_start: int | None = None
 
+    @property
+    def in_listing(self) -> bool:
+        return self._open_names["pre"] > 0
+
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_ABSURD_REFERENCE.sub("\ufffd", text))

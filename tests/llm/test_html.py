@@ -110,6 +110,9 @@ def test_copies_and_common_lines_stay_in_their_articles(spark):
         ("<form><div class=has-sidebar><h1>T</h1><p>whole page</div></form>", "T whole page"),
         ("<article><p>yes<section><article><p>no</article></section></article>", "yes"),
         ("<div class=post-header><h1>T</h1>by</div><div class=text><p>yes</div>", "T yes"),
+        ("<p>Run<pre>go() <span class=hljs-comment># twice</span></pre>", "Run go() # twice"),
+        ("<p>one<h2 class=section-header>Part two</h2><p>two", "one Part two two"),
+        ("<article><table><tr class=header><th>Year<tr><td>1999</table>", "Year 1999"),
         ("<div class=ad>nothing else</div><article></article>", ""),
         ("1 < 2 </div></p> and <b", "1 < 2 and"),
         pytest.param("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep", id="deep"),
