@@ -9,7 +9,6 @@ source is then less than one block away from its share.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Mapping
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelfactor.functions import named
 from reelfactor.llm.columns import restored, set_aside
+from reelfactor.llm.pfair import deadline, pfair_slots
 from reelfactor.operators.lookup import Lookup
 from reelfactor.scratch import local_table, materialize
 from reelfactor.tasks import parallelism
@@ -26,39 +26,20 @@ from reelfactor.tasks import parallelism
 Weights = Mapping[str | None, int]
 
 BLOCK_CHARS = 8192
-# The schedule repeats after as many slots as the weights add up to. This bounds that sum.
-LONGEST_PERIOD = 2**17
 
 _SOURCE = "coalesce(string(source), '')"
 _CHARS = "greatest(bigint(length(text)), 1)"
 _RANGES_PER_TASK = 4
 
 
-def pfair_period(weights: Mapping[int, int]) -> dict[int, list[int]]:
-    """The slots that each numbered source gets in one period. Equal deadlines go by number."""
-    period = sum(weights.values())
-    slots: dict[int, list[int]] = {source: [] for source in weights}
-    waiting = sorted((0, source) for source in weights)
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // weights[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // weights[source], source))
-    return slots
-
-
 def even_weights(
     docs: DataFrame, share: float = 0.8, block_chars: int = BLOCK_CHARS
 ) -> dict[str | None, int]:
     """The most even weights under which a mix without repeats uses ``share`` of all text.
 
     Small sources give all that they have, and the large ones equally much (Chung et al., 2023).
-    Weights are whole parts of at most :data:`LONGEST_PERIOD`, and the sources too small for a part
-    share the weight under None. Only the distinct sizes of sources, and the weights, are collected.
+    A weight is the exact number of blocks that its source gives. Only the distinct sizes of
+    sources, and a weight for each source, are collected.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
@@ -72,10 +53,7 @@ def even_weights(
         if level <= size:
             break
         wanted, larger = wanted - size * count, larger - count
-    total = max(sum(min(size, level) * count for size, count in sizes), LONGEST_PERIOD)
-    parts = f"least(blocks, {level}) * {LONGEST_PERIOD}"
-    pooled = sources.groupBy(F.expr(f"if({parts} >= {total}, name, NULL)"))
-    return dict(pooled.agg(*named(parts=f"sum({parts}) div {total}")).where("parts > 0").collect())
+    return dict(sources.selectExpr("name", f"least(blocks, {level})").collect())
 
 
 def schedule_sources(
@@ -109,41 +87,42 @@ def schedule_sources(
     divisor = math.gcd(*parts.values())
     parts = {stream: weight // divisor for stream, weight in parts.items()}
     period = sum(parts.values())
-    if period > LONGEST_PERIOD:
-        raise ValueError(f"the weights, in lowest terms, must add up to at most {LONGEST_PERIOD}")
-
-    slots = pfair_period(parts)
-
-    def first_unfilled_slot(stream: int) -> int:
-        periods, turn = divmod(-(-epochs * supply[stream] // block_chars), parts[stream])
-        return periods * period + slots[stream][turn]
+    filled = {stream: -(-epochs * supply[stream] // block_chars) for stream in parts}
+    needed = max((deadline(filled[own], parts[own], period) for own in parts), default=0)
+    # The schedule repeats after as many slots as the weights add up to.
+    length = min(period, needed)
+    slots = pfair_slots(spark, parts, length)
+    slots = slots.selectExpr(f"source * {period} + block AS turn", "slot AS first_slot")
+    turns = Lookup.counted(materialize(slots), "turn", length, values=2)
+    turn = f"stream * {period} + block % weight AS turn"
+    slot = f"block div weight * {period} + first_slot"
 
-    end = min(map(first_unfilled_slot, slots), default=0)
-    shares = local_table(spark, parts.items(), "stream long, weight long")
-    turns = local_table(
+    unfilled = local_table(
         spark,
-        ((own * period + turn, slot) for own in slots for turn, slot in enumerate(slots[own])),
-        "turn long, first_slot long",
+        ((stream, weight, filled[stream]) for stream, weight in parts.items()),
+        "stream long, weight long, block long",
     )
+    (end,) = turns.join(unfilled.selectExpr("*", turn)).selectExpr(f"nvl(min({slot}), 0)").first()
+    shares = local_table(spark, parts.items(), "stream long, weight long")
     blocks = (
         Lookup.counted(shares, "stream", len(parts), values=2)
         .join(placed, "left")
         .selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
         .selectExpr("*", f"(epoch * stream_chars + start) div {block_chars} AS block")
-        .selectExpr("*", f"stream * {period} + block % weight AS turn")
+        .selectExpr("*", turn)
     )
-    slotted = Lookup.counted(turns, "turn", period, values=2).join(blocks, "left")
-    slot = f"block div weight * {period} + first_slot"
+    # A block's number times the period need not fit in 64 bits.
+    wide_period = f"{period}BD"
     return restored(
-        slotted.where(f"epoch = 0 OR {slot} < {end}"),
+        turns.join(blocks, "left").where(f"epoch = 0 OR {slot} < {end}"),
         docs,
         target_share=f"coalesce(weight / {max(period, 1)}, 0)",
         size="chars",
         epoch="epoch",
         block="block",
         offset=f"(epoch * stream_chars + start) % {block_chars}",
-        release=f"block * {period} div weight",
-        deadline=f"((block + 1) * {period} + weight - 1) div weight",
+        release=f"block * {wide_period} div weight",
+        deadline=f"((block + 1) * {wide_period} + weight - 1) div weight",
         slot=slot,
         selected=f"coalesce({slot} < {end}, false)",
     )

@@ -4,8 +4,9 @@ from fractions import Fraction
 
 import pytest
 
-from reelfactor.llm import mixing, queries
-from reelfactor.llm.mixing import even_weights, mix_sources, pfair_period, schedule_sources
+from reelfactor.llm import queries
+from reelfactor.llm.mixing import even_weights, mix_sources, schedule_sources
+from reelfactor.llm.pfair import pfair_period, pfair_slots
 from tests.llm.corpora import in_id_order, table
 
 SCHEMA = "doc_id long, source string, text string"
@@ -29,6 +30,18 @@ def test_no_source_is_ever_a_whole_block_from_its_share(seed):
             assert abs(used - Fraction(elapsed * weights[source], period)) < 1
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_ranges_scheduled_apart_join_up_to_the_whole_period(spark, seed):
+    draw = random.Random(seed)
+    weights = {n: draw.choice([1, 1, 2, 3, 7, 50, 601]) for n in range(30)}
+    whole = pfair_period(weights)
+    expected = [(own, *placed) for own in whole for placed in enumerate(whole[own])]
+    slots = pfair_slots(spark, weights, sum(weights.values()))
+    rows = slots.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in rows) == expected
+    assert len({row.task for row in rows}) > 1
+
+
 def test_the_mix_is_what_scheduling_slot_by_slot_gives(spark):
     sizes, weights = {"a": 90, "b": 23, "c": 40}, {"a": 10, "b": 4, "c": 2}
     used, expected = Counter(), []
@@ -72,20 +85,35 @@ def test_nulls_repeats_and_unmatched_weights(spark):
     assert [(row["slot"], row["selected"]) for row in found[2:]] == [(2, True), (None, False)]
 
 
-def test_even_weights_level_off_the_large_sources(spark, monkeypatch):
+def test_even_weights_level_off_the_large_sources(spark):
     docs = corpus(spark, {"huge": 70, "large": 20, "small": 9, None: 1})
     assert even_weights(docs, 0.4, 10) == {"huge": 15, "large": 15, "small": 9, "": 1}
     assert even_weights(docs, 1, 10) == {"huge": 70, "large": 20, "small": 9, "": 1}
-    monkeypatch.setattr(mixing, "LONGEST_PERIOD", 50)
-    assert even_weights(docs, 1, 10) == {"huge": 35, "large": 10, "small": 4}
 
 
-def test_sources_too_small_for_a_weight_are_pooled_rather_than_dropped(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "LONGEST_PERIOD", 10)
-    docs = corpus(spark, {"large": 60} | {f"tiny {number}": 1 for number in range(40)})
-    weights = even_weights(docs, 1, 10)
-    assert weights == {"large": 6, None: 4}
-    assert mix_sources(docs, weights, block_chars=10).count() == 100
+def test_small_sources_stay_whole_in_a_long_period(spark):
+    sizes = {"huge": 300, "small": 5, "tiny": 1}
+    docs = corpus(spark, sizes, lambda doc_id: 1000 if doc_id < 300 else 1)
+    weights = even_weights(docs, block_chars=1)
+    kept = Counter(row.source for row in mix_sources(docs, weights, block_chars=1).collect())
+    assert (kept["small"], kept["tiny"]) == (5, 1)
+    assert weights == {"huge": 239_999, "small": 5, "tiny": 1}
+
+
+def test_huge_weights_are_scheduled_only_as_far_as_the_documents_go(spark):
+    weights = {"a": 10**18 + 1, "b": 10**18}
+    placed = schedule_sources(corpus(spark, {"a": 20, "b": 20}), weights, block_chars=10)
+    mixed = placed.where("selected").orderBy("slot").collect()
+    assert [row.source for row in mixed] == ["a", "b"] * 20
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
+
+
+def test_tiny_sources_are_kept_under_their_own_weights_or_a_pooled_one(spark):
+    sizes = {"large": 60} | {f"tiny {number}": 1 for number in range(40)}
+    docs = corpus(spark, sizes)
+    assert even_weights(docs, 1, 10) == sizes
+    for weights in (sizes, {"large": 6, None: 4}):
+        assert mix_sources(docs, weights, block_chars=10).count() == 100
 
 
 def test_the_report_meets_its_targets(spark, supplied):
