@@ -58,9 +58,10 @@ _PORTION = 2**20
 class Deduction:
     """What it takes to be part of a template.
 
-    A class must occur in ``min_pages`` pages and ``min_share`` of its host's, which also bounds a
-    template to a few times the size of an average page. It must be valid in ``min_valid_share`` of
-    the pages that have it. With ``hints``, the markup's own words for furniture count too.
+    A class must occur in ``min_pages`` pages and ``min_share`` of those with their layout, which
+    also bounds a template to a few average pages per layout. It must be valid in
+    ``min_valid_share`` of the pages that have it. With ``hints``, the markup's own words for
+    furniture count too.
     """
 
     min_pages: int = 4
@@ -161,7 +162,6 @@ def _equivalence_classes(outlines: DataFrame, deduction: Deduction) -> DataFrame
 
     Text that merely recurs has a vector of its own. A class needs a tag to count as structure.
     """
-    hosts = outlines.groupBy("host").count().where(f"count >= {deduction.min_pages}")
     tokens = (
         outlines.selectExpr(
             "host",
@@ -182,22 +182,49 @@ def _equivalence_classes(outlines: DataFrame, deduction: Deduction) -> DataFrame
         .where(f"support >= {deduction.min_pages}")
     )
     in_class = "OVER (PARTITION BY host, class_id"
-    return (
-        Lookup.of(hosts, "host")
-        .join(tokens)
-        .where(f"support >= count * {deduction.min_share}")
-        .selectExpr(
+    classes = materialize(
+        tokens.selectExpr(
             "*",
             "chars / support AS mean_chars",
             f"row_number() {in_class} ORDER BY places, token) - 1 AS rank",
             f"count(*) {in_class}) AS size",
             f"bool_or(token = slot) {in_class}) AS has_tag",
-        )
-        .where("has_tag")
+        ).where("has_tag")
+    )
+    return (
+        classes.join(_layout_sizes(outlines, classes), ["host", "class_id"])
+        .where(f"support >= layout_pages * {deduction.min_share}")
         .select("host", *TemplateToken._fields)
     )
 
 
+def _layout_sizes(outlines: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each class, ``layout_pages``: how many pages share the layout of its average page.
+
+    A page's layout is the path to that slot of it which usually holds the most variable text. So
+    copies of one article do not pass for a layout merely because they share a rare element.
+    """
+    slots = classes.groupBy(*named(tag="xxhash64(host, slot)")).agg(
+        *named(
+            class_id="max(if(token = slot, class_id, NULL))",
+            pages="max(support)",
+            variable_chars="sum(if(token = slot, chars, -chars)) / max(support)",
+        )
+    )
+    tags = outlines.selectExpr(
+        "host", "page", "explode(transform(array_distinct(slot_place), at -> tokens[at])) AS slot"
+    ).selectExpr("host", "page", "xxhash64(host, slot) AS tag")
+    return (
+        Lookup.of(slots, "tag")
+        .join(tags)
+        .groupBy("host", "page")
+        .agg(*named(main="max(struct(variable_chars, pages))", classes="collect_set(class_id)"))
+        .selectExpr("host", "main.pages", "explode(classes) AS class_id")
+        .groupBy("host", "class_id")
+        .agg(*named(layout_pages="avg(pages)"))
+    )
+
+
 def _per_host(tokens: DataFrame) -> Lookup:
     template = f"sort_array(collect_list(struct({', '.join(TemplateToken._fields)})))"
     return Lookup.of(tokens.groupBy("host").agg(*named(template=template)), "host")

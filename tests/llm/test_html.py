@@ -86,6 +86,26 @@ def test_classes_nest_and_serve_new_pages_of_their_host_only(spark):
     assert texts_of(extract_main_text(foreign, templates)) != [article]
 
 
+@pytest.mark.parametrize("plan", ["spark", "large_tables"])
+def test_every_layout_of_a_host_loses_its_own_notices(spark, request, plan):
+    request.getfixturevalue(plan)
+    layouts = [0] * 40 + [1 + n // 5 for n in range(35)]
+    pages, articles = zip(*map(anonymous_page, range(len(layouts))), strict=True)
+    sources = [
+        page.replace("class=k", f"class=v{layout}k").replace("recycled", f"grade {layout}")
+        for page, layout in zip(pages, layouts, strict=True)
+    ]
+    assert texts_of(extract_main_text(site(spark, sources))) == list(articles)
+
+
+def test_copies_that_share_a_rare_element_are_not_a_layout(spark):
+    bodies = [[prose(n, 40)] for n in range(40)]
+    copies = [[f"Version {n}.", prose(99, 10)] for n in range(5)]
+    sources = ["<div><p>" + "<blockquote>".join(body) for body in bodies + copies]
+    expected = [" ".join(" ".join(body).split()) for body in bodies + copies]
+    assert texts_of(extract_main_text(site(spark, sources))) == expected
+
+
 def test_copies_and_common_lines_stay_in_their_articles(spark):
     bodies = [[prose(n, 20), *["A line that many articles quote."] * (n % 2)] for n in range(10)]
     copies = [[prose(1, 20), prose(2, 20), f"Version {n // 2}."] for n in range(10)]
