@@ -66,13 +66,13 @@ def check_nesting(tokens: list[int], classes: Template) -> dict[int, tuple[bool,
 
 
 def main_text(page: Page, template: Template) -> str:
-    """The main slot and its headline, without fixed text, furniture and link lists."""
+    """The main slots and their headline, without fixed text, furniture and link lists."""
     blocks = content_blocks(page)
     variable = [block for block in blocks if block.token not in template]
     if not variable:
         variable, template = blocks, {}
     weights = _weights(variable, template)
-    inside = {_main_slot(page, weights, _LEAST_ARTICLE_SHARE if template else _LEAST_HEADED_SHARE)}
+    inside = _main_slots(page, weights, _LEAST_ARTICLE_SHARE if template else _LEAST_HEADED_SHARE)
     for role in page.roles:
         if role.parent in inside:
             inside.add(role)
@@ -118,25 +118,33 @@ def _weights(blocks: list[Block], template: Template) -> Counter[Role]:
     return weights
 
 
-def _main_slot(page: Page, own: Counter[Role], least_headed_share: float) -> Role:
+def _main_slots(page: Page, own: Counter[Role], least_headed_share: float) -> set[Role]:
     """Go down for as long as one container holds most of the weight.
 
     The search starts around the headline, and keeps to what the markup declares an article, unless
-    these hold so little of the page that they are only teasers.
+    these hold so little of the page that they are only teasers. Once the headline is left behind,
+    the other parts of a split body are taken along.
     """
     weights = own.copy()
     declared: Counter[Role] = Counter({role: own[role] for role in own if role.in_article})
+    in_paragraphs = Counter({role: own[role] for role in own if role.tag.name == "p"})
     for role in reversed(page.roles[1:]):
         weights[role.parent] += weights[role]
         declared[role.parent] += declared[role]
+        # Paragraphs in list items or in articles of their own are comments or teasers.
+        if role.tag.name not in ("li", "article"):
+            in_paragraphs[role.parent] += in_paragraphs[role]
     root = page.roles[0]
     if declared[root] >= _LEAST_ARTICLE_SHARE * weights[root]:
         weights = declared
-    headed = (_headed_by(role, weights) for role in own if role.tag.name == "h1")
-    slot = max(headed, key=weights.__getitem__, default=root)
+    headed = {role: _headed_by(role, weights) for role in own if role.tag.name == "h1"}
+    headline = max(headed, key=lambda role: weights[headed[role]], default=None)
+    slot = headed.get(headline, root)
     if weights[slot] < least_headed_share * weights[root]:
-        slot = root
+        slot, headline = root, None
 
+    below = set(page.roles[page.roles.index(headline) + 1 :]) if headline else set()
+    slots: set[Role] = set()
     while slot.tag.name != "article" and slot.children:
         heaviest = max(slot.children.values(), key=weights.__getitem__)
         beside: Counter[str] = Counter()
@@ -150,8 +158,13 @@ def _main_slot(page: Page, own: Counter[Role], least_headed_share: float) -> Rol
             or (beside["h1"] and heaviest.tag.is_anonymous and not heaviest.children)
         ):
             break
+        if heaviest in below and heaviest.tag.name != "article":
+            others = {r for r in slot.children.values() if r in below and weights[r]} - {heaviest}
+            containers = {role for role in others if role.tag.name in CONTAINERS}
+            if parts := {r for r in containers if in_paragraphs[r] and r.tag.name != "article"}:
+                slots |= parts | (others - containers)
         slot = heaviest
-    return slot
+    return slots | {slot}
 
 
 def _headed_by(headline: Role, weights: Counter[Role]) -> Role:

@@ -150,6 +150,22 @@ def test_a_summary_beside_the_headline_is_not_taken_for_the_article():
     assert text.startswith(title) and text.endswith(body)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>T</h1><div class=a><p>{long}</div><div class=b><p>{short}</div>",
+        "<h1>T</h1><div class=a><p>{short}</div><h2>{more}</h2><div class=b><p>{long}</div>",
+        "<h1>T</h1><div class=w><div><p>{long}</div><div><section><p>{short}</section></div></div>",
+        "<div class=z><p>no</div><h1>T</h1><div class=a><p>{long}</div><div class=c>no</div>"
+        "<div class=b><p>{short}</div><div class=comments><p>no</div><div><ul><li><p>no</ul></div>",
+    ],
+)
+def test_a_body_split_over_containers_is_kept_whole(layout):
+    texts = {"long": " ".join(["first"] * 100), "short": " ".join(["other"] * 66), "more": "More"}
+    expected = ["T", *(texts[name] for name in re.findall("{(.*?)}", layout))]
+    assert main_text(PageParser().parse(layout.format(**texts)), {}) == " ".join(expected)
+
+
 def test_unordered_and_crossing_classes_are_invalid():
     members = {1: "ABC", 2: "xy"}
     classes = {
