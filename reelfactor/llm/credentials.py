@@ -71,8 +71,9 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     ``value_start``. Spans are ordered by start and then as in :data:`RULES`. The kinds "assign"
     (from the setting's name to the end of its value), "access" and "hex" are always reported. A
     weak "secret" is reported if an identifier or an endpoint lies at most ``reach`` code points
-    away in its scope, and a weak "identifier" or "endpoint" if a secret does. Redaction puts one
-    placeholder for each stretch of values.
+    away in its scope, and a weak "identifier" or "endpoint" if a secret does. A part between the
+    two, or a stretch of overlapping ones, counts as one code point however long it is. Redaction
+    puts one placeholder for each stretch of values.
 
     A null or empty text has no spans and stays as it is, and a long one is scanned whole. Results
     depend on the text alone, so other columns may be null and repeated rows get equal results. The
@@ -131,9 +132,13 @@ def _of_rule(field: str) -> str:
 
 
 def _parts(texts: DataFrame) -> DataFrame:
-    """One row per match, with its offsets and the number of its scope."""
+    """One row per match, with its offsets and the number of its scope.
+
+    ``spot`` is where it would lie if each stretch of overlapping parts were a single code point.
+    """
     matches = ", ".join(_matches(number, rule) for number, rule in enumerate(RULES))
-    so_far = "OVER (PARTITION BY digest ORDER BY start, rule ROWS UNBOUNDED PRECEDING)"
+    in_order = "OVER (PARTITION BY digest ORDER BY start, rule ROWS BETWEEN UNBOUNDED PRECEDING"
+    so_far, before = f"{in_order} AND CURRENT ROW)", f"{in_order} AND 1 PRECEDING)"
     return (
         texts.selectExpr("digest", f"inline(concat({matches}))")
         .repartition("digest")
@@ -153,29 +158,34 @@ def _parts(texts: DataFrame) -> DataFrame:
             f"max(if(strong, stop, 0)) {so_far} AS strong_until",
         )
         .where("role <> 'boundary' AND (strong OR stop > strong_until)")
-        .drop("strong_until")
+        .selectExpr("*", f"start - coalesce(max(stop) {before}, 0) AS gap")
+        .selectExpr("*", f"sum(greatest(gap + 1, 0)) {so_far} AS spot")
+        .drop("strong_until", "gap")
     )
 
 
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts that have a complementary part within reach in their scope.
 
-    Texts are cut into cells as wide as the reach. A part meets only those that start or stop in a
-    cell next to its own ends, so the join stays linear in a text made of nothing but credentials.
+    Spots are cut into cells as wide as the reach. A part meets only the spots in its own cell and
+    the two beside it, so the join stays linear in a text made of nothing but credentials.
     """
-
-    def in_cells(frame: DataFrame, *offsets: str) -> DataFrame:
-        cells = ", ".join(f"({offset}) div {reach}" for offset in offsets)
-        return frame.selectExpr("*", f"explode(array_distinct(array({cells}))) AS cell")
-
-    ends = "start", "stop"
-    weak = in_cells(parts.where("NOT strong"), *ends, f"start - {reach}", f"stop + {reach}")
+    cell = f"spot div {reach + 1}"
+    weak = parts.where("NOT strong").selectExpr(
+        "*", f"explode(sequence({cell} - 1, {cell} + 1)) AS cell"
+    )
+    spots = (
+        parts.groupBy("digest", "scope", "spot", "role")
+        .agg(*named(last_start="max(start)", first_stop="min(stop)"))
+        .selectExpr("*", f"{cell} AS cell")
+    )
     completes = F.expr(f"""
         part.digest = other.digest AND part.scope = other.scope AND part.cell = other.cell
         AND (part.role = 'secret') <> (other.role = 'secret')
-        AND greatest(other.start - part.stop, part.start - other.stop) BETWEEN 0 AND {reach}
+        AND (other.last_start >= part.stop OR other.first_stop <= part.start)
+        AND abs(other.spot - part.spot) - 1 <= {reach}
     """)
-    linked = weak.alias("part").join(in_cells(parts, *ends).alias("other"), completes, "left_semi")
+    linked = weak.alias("part").join(spots.alias("other"), completes, "left_semi")
     # Two rules of one kind may find the same span.
     same_span = [name for name in parts.columns if name != "rule"]
     return linked.groupBy(*same_span).agg(*named(rule="min(rule)"))

@@ -49,10 +49,16 @@ def brute_force_spans(text, reach):
         and not any(other[0] <= part[0] and part[2] <= other[2] for other in strong)
     ]
 
+    inner = {place for part in strong + weak for place in range(part[0] + 1, part[2])}
+
     def completes(part, other):
+        start, stop = min(part[2], other[2]), max(part[0], other[0])
+        # The second part's own stretch may begin before it, and does not lie between the two.
+        distance = sum(place not in inner for place in range(start, stop)) - (stop in inner)
         return (
             (part[4].role == "secret") != (other[4].role == "secret")
-            and 0 <= max(other[0] - part[2], part[0] - other[2]) <= reach
+            and start <= stop
+            and distance <= reach
             and not any(min(part[0], other[0]) < cut < max(part[0], other[0]) for cut in cuts)
         )
 
@@ -103,6 +109,15 @@ def test_weak_parts_need_a_complement_within_reach_and_scope(spark):
     assert [[span["kind"] for span in row["secrets"]] for row in rows] == list(cases.values())
 
 
+def test_a_long_value_does_not_separate_the_parts_of_a_credential(spark):
+    block = "aws_access_key_id = {}\naws_session_token = {}\naws_secret_access_key = {}\n"
+    texts = [block.format("ASIA" + "MADEUP00" * 2, RANDOM * n, RANDOM) for n in (1, 20, 2000)]
+    rows = in_id_order(find_secrets(documents(spark, texts)))
+    assert [row["redacted_text"] for row in rows] == [block.format(*[PLACEHOLDER] * 3)] * 3
+    for row in rows:
+        assert [span["kind"] for span in row["secrets"]] == ["identifier", "assign", "secret"]
+
+
 def test_a_long_text_of_nothing_but_credentials(spark):
     line = "é user=u{0} pwd=p{0}\n"
     (row,) = in_id_order(find_secrets(documents(spark, ["".join(map(line.format, range(20_000)))])))
