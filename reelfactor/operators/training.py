@@ -34,6 +34,9 @@ BLOCK_ENTRIES = 10_000_000
 PACK_ENTRIES = 4_000_000
 MOST_SHARD_ENTRIES = 16_000_000
 
+# Shards that one task advances side by side. More of them take more memory, and are no faster.
+BLOCK_SHARDS = 40
+
 # Consecutive ids in a shard, where a run must be reproducible from the ids alone.
 ID_RANGE = 1_000
 
@@ -195,7 +198,7 @@ class Shards:
         rows, entries = _size(examples)
         # Shards this short gain more from sharing a task's steps than from further tasks.
         worthwhile = min(cores(examples.sparkSession), math.ceil(rows / (4 * ID_RANGE)))
-        blocks = max(1, worthwhile, math.ceil(entries / BLOCK_ENTRIES))
+        blocks = max(worthwhile, _fewest_blocks(rows / ID_RANGE, entries))
         shard = floor_div("example_id", ID_RANGE)
         packs_per_block = max(1, math.ceil(entries / (blocks * PACK_ENTRIES)))
         pack = f"pmod(xxhash64({shard}), {blocks * packs_per_block})"
@@ -373,6 +376,10 @@ def _pass(model: Model, settings: TrainingSettings, number: int) -> adagrad.Pass
     )
 
 
+def _fewest_blocks(shards: float, entries: int) -> int:
+    return max(1, math.ceil(shards / BLOCK_SHARDS), math.ceil(entries / BLOCK_ENTRIES))
+
+
 def _size(examples: DataFrame) -> tuple[int, int]:
     """The number of examples, and of their feature values with the intercepts."""
     return tuple(examples.selectExpr("count(*)", "coalesce(sum(size(pos) + 1), 0)").first())

@@ -70,3 +70,22 @@ def test_rounds_by_bundles_equal_plain_adagrad(spark, model, monkeypatch):
             assert count == len(train)
             wanted = train_round(wanted, train)
             assert_same_model(parameters(rows_of(model.spread())), wanted)
+
+
+def narrow_examples(spark, count):
+    return spark.range(count).selectExpr(
+        "id AS example_id", "3D AS label", "array(id % 40) AS pos", "array(1D) AS val"
+    )
+
+
+def shards_per_task(shards, model):
+    intercepts = shards.train_apart(model, IN_ORDER).where("pos = -1")
+    tasks = intercepts.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return [task["count"] for task in tasks.collect()]
+
+
+def test_more_id_ranges_make_more_tasks_rather_than_larger_ones(spark, model, monkeypatch):
+    monkeypatch.setattr(training, "cores", lambda _: 1)
+    counts = shards_per_task(Shards.by_id_range(narrow_examples(spark, 160_000)), model)
+    assert sum(counts) == 160
+    assert max(counts) <= 60
