@@ -89,3 +89,14 @@ def test_more_id_ranges_make_more_tasks_rather_than_larger_ones(spark, model, mo
     counts = shards_per_task(Shards.by_id_range(narrow_examples(spark, 160_000)), model)
     assert sum(counts) == 160
     assert max(counts) <= 60
+
+
+def test_a_bundle_is_smaller_than_its_moves_alone_and_loses_no_bit():
+    moves = np.random.default_rng(0).normal(size=(6, 5_000))
+    moves[0, :4] = np.nan, np.inf, -0.0, 5e-324
+    rows = bundles.Rows(3 * np.arange(5_000) - 1, np.vstack([moves, np.ones((5, 5_000))]))
+    sent = bundles.by_part(rows, holder=0, parts=1)
+
+    assert sent.nbytes < moves.nbytes
+    for found, wanted in zip(bundles.weight_rows(sent, k=5), rows, strict=True):
+        assert found.tobytes() == wanted.tobytes()
