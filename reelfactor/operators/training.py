@@ -185,7 +185,7 @@ class Shards:
         if entries > count * MOST_SHARD_ENTRIES:
             raise ValueError(f"{count} shards are too few for {entries} feature values")
         tasks = tasks or cores(examples.sparkSession)
-        needed = max(1, math.ceil(entries / BLOCK_ENTRIES))
+        needed = _fewest_blocks(min(count, rows / ID_RANGE), entries)
         blocks = min(count, tasks * math.ceil(needed / tasks))
         shard = f"pmod(xxhash64({settings.seed}L, example_id), {count})"
         # Tiny shards share a pack.

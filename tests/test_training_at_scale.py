@@ -100,3 +100,10 @@ def test_a_bundle_is_smaller_than_its_moves_alone_and_loses_no_bit():
     assert sent.nbytes < moves.nbytes
     for found, wanted in zip(bundles.weight_rows(sent, k=5), rows, strict=True):
         assert found.tobytes() == wanted.tobytes()
+
+
+def test_more_random_shards_make_more_tasks_rather_than_larger_ones(spark, model):
+    examples, settings = narrow_examples(spark, 160_000), TrainingSettings(shard_size=1_000)
+    counts = shards_per_task(Shards.at_random(examples, settings, tasks=1), model)
+    assert sum(counts) == 160
+    assert max(counts) <= 40
