@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -18,6 +19,9 @@ from reelfactor.tasks import parallelism
 BROADCAST_SETTING = "spark.reelfactor.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# Rows that one task of a shuffle join sorts, and hands on to whatever aggregates them.
+ROWS_PER_TASK = 1_000_000
+
 SAMPLE_SHARE = 0.01
 # Hashing deals parts to tasks unevenly, unless each task gets several.
 _PARTS_PER_TASK = 8
@@ -79,8 +83,13 @@ class Lookup:
         return self._salted_join(facts, sample, how)
 
     def _salted_join(self, facts: DataFrame, sample: _Sample, how: str) -> DataFrame:
-        """One shuffle join in which a key is cut into parts much smaller than a task."""
-        parts = _PARTS_PER_TASK * parallelism(facts.sparkSession)
+        """One shuffle join in which a key is cut into parts much smaller than a task.
+
+        It has more tasks than the session asks for if those would get too many rows.
+        """
+        usual = parallelism(facts.sparkSession)
+        tasks = math.ceil((sample.rows / SAMPLE_SHARE + self.rows) / ROWS_PER_TASK)
+        parts = _PARTS_PER_TASK * max(usual, tasks)
         hashed = f"xxhash64(try_cast({self.key} AS {dict(facts.dtypes)[self.key]})) AS _hashed_key"
         # Fewer than `parts` keys can each hold more than 1/parts of the sample, so this is small.
         hot = F.broadcast(
@@ -96,6 +105,9 @@ class Lookup:
 
         spread = salted(facts, f"pmod({_row_hash(facts)}, coalesce(_salts, 1))")
         copies = salted(self.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        if tasks > usual:
+            spread = spread.repartition(tasks, self.key, "_salt")
+            copies = copies.repartition(tasks, self.key, "_salt")
         return spread.join(copies, [self.key, "_salt"], how).drop("_salt")
 
     def _broadcast_limit(self) -> int:
