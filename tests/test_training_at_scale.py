@@ -8,6 +8,7 @@ from reelfactor.operators import bundles, packs, training
 from reelfactor.operators.arrow_lists import from_matrix
 from reelfactor.operators.model import Model
 from reelfactor.operators.training import Shards, TrainingSettings
+from reelfactor.plans.training import fm_tune
 from reelfactor.scratch import local_table
 from tests.brute_force import Example, mean_loss, scorable, split, train_round
 from tests.helpers import assert_same_model, parameters, rows_of
@@ -107,3 +108,17 @@ def test_more_random_shards_make_more_tasks_rather_than_larger_ones(spark, model
     counts = shards_per_task(Shards.at_random(examples, settings, tasks=1), model)
     assert sum(counts) == 160
     assert max(counts) <= 40
+
+
+def test_tuning_packs_each_example_once_for_all_trials_and_rounds(spark, site, monkeypatch):
+    seen, packed = spark.sparkContext.accumulator(0), packs.packed
+
+    def counted(examples):
+        seen.add(len(examples))
+        return packed(examples)
+
+    monkeypatch.setattr(packs, "packed", counted)
+    monkeypatch.setattr(training, "BLIND_COPIES", 0)
+    trials = rows_of(fm_tune(spark, site.folder, settings=TrainingSettings(rounds=1, shards=2)))
+    assert len(trials) == 4
+    assert seen.value == len(site.rating_examples)
