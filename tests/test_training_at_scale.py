@@ -1,12 +1,14 @@
 """What the trainer keeps and sends stays small, and how it is divided changes no result."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelfactor.operators import bundles, packs, training
+from reelfactor.operators import adagrad, bundles, packs, training
 from reelfactor.operators.arrow_lists import from_matrix
-from reelfactor.operators.model import Model
+from reelfactor.operators.model import Model, initialize
 from reelfactor.operators.training import Shards, TrainingSettings
 from reelfactor.plans.training import fm_tune
 from reelfactor.scratch import local_table
@@ -122,3 +124,33 @@ def test_tuning_packs_each_example_once_for_all_trials_and_rounds(spark, site, m
     trials = rows_of(fm_tune(spark, site.folder, settings=TrainingSettings(rounds=1, shards=2)))
     assert len(trials) == 4
     assert seen.value == len(site.rating_examples)
+
+
+def test_tuning_passes_over_the_examples_once_for_all_trials(spark, site, monkeypatch):
+    seen, summed_moves = spark.sparkContext.accumulator(0), adagrad.summed_moves
+
+    def counted(block, weights, spec):
+        seen.add(spec.epochs * sum(len(pack.label) for pack in packs.unpacked(block)))
+        return summed_moves(block, weights, spec)
+
+    monkeypatch.setattr(adagrad, "summed_moves", counted)
+    settings = TrainingSettings(rounds=1, epochs=1, shards=2)
+    assert len(rows_of(fm_tune(spark, site.folder, settings=settings))) == 4
+    assert seen.value == len(site.rating_examples)
+
+
+def test_models_trained_together_equal_those_trained_alone(spark, monkeypatch):
+    monkeypatch.setattr(training, "BLIND_COPIES", 0)
+    starts, penalties = [initialize(spark, 40, k, "mse", seed=k) for k in (3, 1)], [0.01, 0.5]
+    examples = spark.range(600).selectExpr(
+        "id AS example_id", "id % 4 AS label", "array(id % 7, 7 + id % 33) pos", "array(1D, 2D) val"
+    )
+    settings = TrainingSettings(epochs=2, shards=3, min_improvement=0.99, patience=2)
+    with Shards.at_random(examples, settings, "example_id % 5 = 0", tasks=2) as shards:
+        together = training.fit_together(shards, starts, penalties, settings)
+        for found, start, penalty in zip(together, starts, penalties, strict=True):
+            alone = training.fit(shards, start, replace(settings, rounds=2, penalty=penalty))
+            np.testing.assert_allclose(found.history, alone.history, rtol=1e-12)
+            assert_same_model(*(parameters(rows_of(own.model.spread())) for own in (found, alone)))
+        with pytest.raises(ValueError, match="same positions"):
+            shards.losses_together([starts[0], initialize(spark, 39, 1, "mse")])
