@@ -154,3 +154,25 @@ def test_models_trained_together_equal_those_trained_alone(spark, monkeypatch):
             assert_same_model(*(parameters(rows_of(own.model.spread())) for own in (found, alone)))
         with pytest.raises(ValueError, match="same positions"):
             shards.losses_together([starts[0], initialize(spark, 39, 1, "mse")])
+
+
+def test_a_task_keeps_one_number_per_entry_and_each_value_once():
+    chance, count = np.random.default_rng(0), 300
+    pos = chance.integers(10, size=(3, count, 4)) + 10 * np.arange(4)
+    val = chance.choice([1.0, 0.5, -0.33], size=pos.shape)
+
+    def pack(at):
+        own = {"example_id": range(count), "pos": from_matrix(pos[at]), "val": from_matrix(val[at])}
+        constants = {"label": 3.0, "held_out": False, "shard": at, "pack": at, "block": 0}
+        return packs.packed(pa.table(own | {name: [x] * count for name, x in constants.items()}))
+
+    block = adagrad._Block(
+        packs.unpacked(pa.concat_tables(map(pack, range(3)))),
+        bundles.Rows(np.arange(40), np.ones((3, 40))),
+        adagrad.Pass([0.0], [2], [0.01], "mse", 1, 0.01, None),
+    )
+    assert block.values.tolist() == [-0.33, 0.5, 1.0]
+    assert block.entries.itemsize == 2
+    row, code = np.divmod(block.entries.reshape(3, count, 5)[..., 1:], 2**block.code_bits)
+    np.testing.assert_array_equal(block.positions[block.slot_row[row // 2]], pos)
+    np.testing.assert_array_equal(block.values[code], val)
