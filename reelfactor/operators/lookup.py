fm_gradients: keep shared weights out of the shuffle for large models

Symptom: Once the model outgrew the broadcast limit, every feature of every example was shuffled to its weights and back, so ten times the examples made 19 times the shuffle.
Evidence: From 240,000 to 2.4 million examples, shuffle went from 95 to 1,822 MB; the join stage alone took 99 CPU seconds and wrote 17.8 million rows, 1,545 MB.
Fix: Broadcast a bounded set of the most used positions and attach their weights after the shuffle by example. Only the remaining terms travel to the model, through a hash join. Sparse scoring shares this path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 701 s, shuffle 2.10 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.17 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 203 -> 35 MB; at 6 GB of input CPU 2185 -> 1393 s, shuffle 12.15 -> 1.81 GB, spill 0.72 -> 0.00 GB, read 0.74 -> 0.99 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 478 -> 38 MB; with hot keys, at 1 GB of input CPU 792 -> 769 s, shuffle 2.10 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.17 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 203 -> 35 MB.

@@ -21,6 +21,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # Rows that one task of a shuffle join sorts, and hands on to whatever aggregates them.
 ROWS_PER_TASK = 1_000_000
+# The most of a table that one such task holds in a hash table instead.
+HASHED_BYTES_PER_TASK = 16 * 2**20
 
 SAMPLE_SHARE = 0.01
 # Hashing deals parts to tasks unevenly, unless each task gets several.
@@ -38,6 +40,7 @@ class Lookup:
 
     Of a table beyond the broadcast limit, the rows that the facts need are broadcast if they fit.
     Otherwise both sides are shuffled, and every key that a sample shows to be hot is salted.
+    A *split* join broadcasts the rows of the most popular keys, and shuffles only the other facts.
     """
 
     table: DataFrame
@@ -68,28 +71,56 @@ class Lookup:
         """``facts.join(table)`` for an inner or any left join, however skewed ``facts`` is."""
         return join_all(facts, [self], how)
 
+    def split(self, facts: DataFrame, how: str = "inner") -> Split:
+        """An 'inner' or 'left' join in two parts, for facts that are cheap to scan twice."""
+        if self.is_small:
+            return Split(self)
+        sample = _Sample.of(facts, [self.key])
+        if needed := self._in_demand(facts, sample):
+            return Split(needed)
+        return self._split(facts, sample, how)
+
     def _large_join(
         self, facts: DataFrame, keys: DataFrame, sample: _Sample, how: str
     ) -> DataFrame:
         """Join a large table. ``keys`` has every key of ``facts``, and is cheaper to scan."""
-        # The rows in demand may be larger than the others, so they get a quarter of the budget.
-        room = self._broadcast_limit() * self.rows // (4 * self.size + 1)
-        if sample.rows <= room * SAMPLE_SHARE:
+        if needed := self._in_demand(keys, sample):
+            return needed.join(facts, how)
+        return self._salted_join(facts, sample, how)
+
+    def _in_demand(self, keys: DataFrame, sample: _Sample) -> Lookup | None:
+        """All the rows that the facts need, if they are few enough to broadcast."""
+        if sample.rows <= self._room() * SAMPLE_SHARE:
             wanted = Lookup.of(keys.select(self.key).distinct(), self.key)
             if wanted.is_small:
                 needed = Lookup.of(wanted.join(self.table, "left_semi"), self.key)
                 if needed.is_small:
-                    return needed.join(facts, how)
-        return self._salted_join(facts, sample, how)
-
-    def _salted_join(self, facts: DataFrame, sample: _Sample, how: str) -> DataFrame:
+                    return needed
+        return None
+
+    def _split(self, facts: DataFrame, sample: _Sample, how: str) -> Split:
+        # However many facts there are, fewer than `room` keys can each hold over 1/room of them.
+        share = max(1, sample.rows // max(self._room(), 1))
+        counts = sample.keys.groupBy(self.key).agg(*named(_facts="count(*)"))
+        frequent = F.broadcast(counts.where(f"_facts > {share}"))
+        popular = Lookup.of(self.table.join(frequent, self.key, "left_semi"), self.key)
+        if not (popular.rows and popular.is_small):
+            # Catalyst drops the joins to a table that it knows to be empty, and the second scan.
+            popular = Lookup.counted(self.table.where("false"), self.key, rows=0)
+        rest, rest_keys = (popular.join(frame, "left_anti") for frame in (facts, sample.keys))
+        rare = self._salted_join(rest, sample._replace(keys=rest_keys), how, prefer_hash=True)
+        return Split(popular, rare, self._tasks(sample))
+
+    def _salted_join(
+        self, facts: DataFrame, sample: _Sample, how: str, prefer_hash: bool = False
+    ) -> DataFrame:
         """One shuffle join in which a key is cut into parts much smaller than a task.
 
-        It has more tasks than the session asks for if those would get too many rows.
+        It has more tasks than the session asks for if those would get too many rows. With
+        ``prefer_hash``, the facts are not sorted as long as a task's share of the table is small.
         """
-        usual = parallelism(facts.sparkSession)
-        tasks = math.ceil((sample.rows / SAMPLE_SHARE + self.rows) / ROWS_PER_TASK)
-        parts = _PARTS_PER_TASK * max(usual, tasks)
+        usual, tasks = parallelism(facts.sparkSession), self._tasks(sample)
+        parts = _PARTS_PER_TASK * tasks
         hashed = f"xxhash64(try_cast({self.key} AS {dict(facts.dtypes)[self.key]})) AS _hashed_key"
         # Fewer than `parts` keys can each hold more than 1/parts of the sample, so this is small.
         hot = F.broadcast(
@@ -105,29 +136,58 @@ class Lookup:
 
         spread = salted(facts, f"pmod({_row_hash(facts)}, coalesce(_salts, 1))")
         copies = salted(self.table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-        if tasks > usual:
+        # A hash table cannot spill, so its tasks must not be merged into larger ones.
+        by_hash = prefer_hash and self.size <= tasks * HASHED_BYTES_PER_TASK
+        if tasks > usual or by_hash:
             spread = spread.repartition(tasks, self.key, "_salt")
             copies = copies.repartition(tasks, self.key, "_salt")
+        if by_hash:
+            copies = copies.hint("shuffle_hash")
         return spread.join(copies, [self.key, "_salt"], how).drop("_salt")
 
+    def _tasks(self, sample: _Sample) -> int:
+        rows = sample.rows / SAMPLE_SHARE + self.rows
+        return max(parallelism(self.table.sparkSession), math.ceil(rows / ROWS_PER_TASK))
+
+    def _room(self) -> int:
+        """How many chosen rows of a large table may be broadcast."""
+        # They may be larger than the others, so they get a quarter of the budget.
+        return self._broadcast_limit() * self.rows // (4 * self.size + 1)
+
     def _broadcast_limit(self) -> int:
         conf = self.table.sparkSession.conf
         return int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+class Split(NamedTuple):
+    """The ``popular`` rows of a table, to be broadcast, and the ``rare`` facts, already joined.
+
+    The rare facts are those that match no popular row, and ``tasks`` is enough for a shuffle of all
+    facts. Both are None if ``popular`` has all the rows that the facts need.
+    """
+
+    popular: Lookup
+    rare: DataFrame | None = None
+    tasks: int | None = None
+
+
 class _Sample(NamedTuple):
     keys: DataFrame
     rows: int
 
+    @classmethod
+    def of(cls, facts: DataFrame, columns: Sequence[str]) -> _Sample:
+        # PySpark ignores the seed unless the fraction is a keyword too.
+        keys = facts.select(*columns).sample(fraction=SAMPLE_SHARE, seed=0)
+        keys, measured = measure(keys, rows="count(*)")
+        return cls(keys, measured["rows"])
+
 
 def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "inner") -> DataFrame:
     """Join several tables whose keys are all in ``facts``. One sample serves all the joins."""
     large = [lookup.key for lookup in lookups if not lookup.is_small]
     if large:
-        # PySpark ignores the seed unless the fraction is a keyword too.
-        keys = facts.select(*large).sample(fraction=SAMPLE_SHARE, seed=0)
-        keys, measured = measure(keys, rows="count(*)")
-        sample = _Sample(keys, measured["rows"])
+        sample = _Sample.of(facts, large)
     joined = facts
     for lookup in lookups:
         if lookup.is_small:

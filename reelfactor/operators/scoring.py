@@ -148,7 +148,6 @@ def _profiles(rows: DataFrame, keys: Sequence[str], model: Model, **further: str
 
     Unless the model is too large to broadcast, a row's terms are summed before the shuffle.
     """
-    terms = rows.selectExpr(*keys, "inline_outer(arrays_zip(pos, val))")
     products = [f"val * v[{index}]" for index in range(model.k)]
     # Squaring the same product on both sides makes a lone huge term cancel exactly.
     pairs = " + ".join(f"(pow(sum({term}), 2) - sum(pow({term}, 2)))" for term in products)
@@ -158,7 +157,33 @@ def _profiles(rows: DataFrame, keys: Sequence[str], model: Model, **further: str
         vector=vector(model.k, lambda index: f"coalesce(sum({products[index]}), 0D)"),
         **further,
     )
-    return model.lookup.join(terms, "left").groupBy(*keys).agg(*profile)
+    return _weighted_terms(rows, keys, model).groupBy(*keys).agg(*profile)
+
+
+def _weighted_terms(rows: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:
+    """The ``keys`` with (pos, val, w, v) for each feature. An unknown position has null weights.
+
+    Of a large model, the positions that many rows share are broadcast. Only the other terms travel
+    to their weights and back to their rows, which get the shared weights after that shuffle.
+    """
+
+    def terms(lists: DataFrame) -> DataFrame:
+        return lists.selectExpr("* EXCEPT (pos, val)", "inline_outer(arrays_zip(pos, val))")
+
+    rows = rows.select(*keys, "pos", "val")
+    popular, rare, tasks = model.lookup.split(terms(rows), "left")
+    if rare is None:
+        return popular.join(terms(rows), "left")
+    fetched = rare.select(
+        *keys, *named(pos="array(pos)", val="array(val)", _rare="true", _w="w", _v="v")
+    )
+    together = rows.unionByName(fetched, allowMissingColumns=True).repartition(tasks, *keys)
+    shared = popular.select("pos", "w", "v", "true AS _popular")
+    return (
+        shared.join(terms(together), "left")
+        .where("_popular OR _rare")
+        .select(*keys, "pos", "val", *named(w="coalesce(w, _w)", v="coalesce(v, _v)"))
+    )
 
 
 def _inline_score(values: Sequence[str], model: Model) -> str:

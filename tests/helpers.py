@@ -28,6 +28,21 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles_of(frame: DataFrame) -> list[tuple[set[str], int]]:
+    """Run ``frame``, and give the columns and the number of rows of each shuffle in its plan."""
+
+    def walk(node) -> Iterator[tuple[set[str], int]]:
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().names()), node.longMetric("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index))
+
+    frame.collect()
+    return list(walk(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def keyed(frame: DataFrame, key: str) -> dict:
     """The rows by ``key``, which must not repeat."""
     rows = rows_of(frame)
