fm_evaluate: stop shuffling and sorting the whole rating log

Symptom: Once the user profiles outgrew the broadcast limit, every rating was shuffled and sorted, so ten times the data took the shuffle from 24 to 1,504 MB.
Evidence: With 40 million ratings, their shuffle wrote 546 MB and the sort-merge join to the users took 45 CPU seconds, with 68 MB in a task.
Fix: Score ratings through the split join: a bounded set of the busiest users is broadcast, and only the other ratings are shuffled, without a sort. The price is one more scan of three columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 778 -> 402 s, shuffle 1.50 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.97 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 505 -> 134 MB; at 6 GB of input CPU 2154 -> 1585 s, shuffle 8.40 -> 5.37 GB, spill 0.52 -> 0.00 GB, read 4.43 -> 5.81 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 1250 -> 369 MB; with hot keys, at 1 GB of input CPU 723 -> 642 s, shuffle 1.49 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.94 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 505 -> 134 MB.

@@ -81,11 +81,13 @@ class Lookup:
         return self._split(facts, sample, how)
 
     def _large_join(
-        self, facts: DataFrame, keys: DataFrame, sample: _Sample, how: str
+        self, facts: DataFrame, keys: DataFrame, sample: _Sample, how: str, split: bool
     ) -> DataFrame:
         """Join a large table. ``keys`` has every key of ``facts``, and is cheaper to scan."""
         if needed := self._in_demand(keys, sample):
             return needed.join(facts, how)
+        if split:
+            return self._split(facts, sample, how).completed(facts, how)
         return self._salted_join(facts, sample, how)
 
     def _in_demand(self, keys: DataFrame, sample: _Sample) -> Lookup | None:
@@ -170,6 +172,12 @@ class Split(NamedTuple):
     rare: DataFrame | None = None
     tasks: int | None = None
 
+    def completed(self, facts: DataFrame, how: str) -> DataFrame:
+        """The whole join. The facts of popular keys stay where they are."""
+        if self.rare is None:
+            return self.popular.join(facts, how)
+        return self.popular.join(facts).unionByName(self.rare)
+
 
 class _Sample(NamedTuple):
     keys: DataFrame
@@ -183,8 +191,13 @@ class _Sample(NamedTuple):
         return cls(keys, measured["rows"])
 
 
-def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "inner") -> DataFrame:
-    """Join several tables whose keys are all in ``facts``. One sample serves all the joins."""
+def join_all(
+    facts: DataFrame, lookups: Sequence[Lookup], how: str = "inner", *, split: bool = False
+) -> DataFrame:
+    """Join several tables whose keys are all in ``facts``. One sample serves all the joins.
+
+    With ``split``, the first large table is joined as by :meth:`Lookup.split`.
+    """
     large = [lookup.key for lookup in lookups if not lookup.is_small]
     if large:
         sample = _Sample.of(facts, large)
@@ -193,7 +206,8 @@ def join_all(facts: DataFrame, lookups: Sequence[Lookup], how: str = "inner") ->
         if lookup.is_small:
             joined = joined.join(F.broadcast(lookup.table), lookup.key, how)
         else:
-            joined = lookup._large_join(joined, facts, sample, how)
+            joined = lookup._large_join(joined, facts, sample, how, split)
+            split = False
     return joined
 
 

@@ -130,7 +130,7 @@ def score_pairs(
         f" + {dot(f'{name}_user', f'{name}_movie', model.k)} AS {name}"
         for name, model in models.items()
     )
-    return join_all(pairs, [by_user, by_movie], how).selectExpr(*pairs.columns, *scores)
+    return join_all(pairs, [by_user, by_movie], how, split=True).selectExpr(*pairs.columns, *scores)
 
 
 def score_ratings(

@@ -8,8 +8,9 @@ from reelfactor.operators import lookup
 from reelfactor.operators.examples import IS_VALID
 from reelfactor.operators.lookup import Lookup
 from reelfactor.operators.model import Model
-from reelfactor.operators.scoring import gradients, score_sparse
+from reelfactor.operators.scoring import gradients, score_pairs, score_sparse
 from reelfactor.plans import sql
+from reelfactor.plans.evaluation import fm_evaluate
 from reelfactor.plans.scoring import fm_gradients
 from reelfactor.scratch import local_table
 from tests.compare import assert_same_rows, run_sql
@@ -74,6 +75,26 @@ def facts(spark):
     return spark.range(0, 10_000, numPartitions=8).selectExpr("id", key)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("hot_width, popular_rows, scans", [(1, 2, 2), (5_000, 0, 1)])
+def test_a_split_join_equals_a_plain_one(
+    spark, facts, shrink_limit, how, hot_width, popular_rows, scans
+):
+    shrink_limit()
+    text = f"repeat(string(id), if(id % 400 = 0, 10 * {hot_width}, 1)) AS text"
+    table = spark.range(600).selectExpr("int(id % 400) AS key", text)
+    split = Lookup.of(table, "key").split(facts, how)
+    joined = split.completed(facts, how)
+
+    assert split.popular.rows == popular_rows
+    assert plan_of(joined).count("Range (0, 10000") == scans
+    found, wanted = (
+        Counter(frame.selectExpr("id", "key", "md5(text)").collect())
+        for frame in (joined, facts.join(table, "key", how))
+    )
+    assert found == wanted
+
+
 def test_the_popular_rows_do_not_grow_with_the_facts(spark, shrink_limit):
     shrink_limit()
     table = Lookup.of(spark.range(2_000).toDF("key"), "key")
@@ -105,6 +126,17 @@ def test_gradients_take_as_many_tasks_as_the_terms_need(examples, model, shrink_
     assert max(Counter(tasks).values()) <= 2_000
 
 
+def test_the_ratings_of_a_busy_user_are_not_shuffled(spark, model, shrink_limit):
+    shrink_limit()
+    users = spark.range(USERS).selectExpr("id AS user_id", f"id + {SHARED} AS pos", "1D AS val")
+    movies = spark.range(SHARED).selectExpr("id AS movie_id", "string(id) AS pos", "'1' AS val")
+    pairs = spark.range(10_000).selectExpr(
+        f"if(id % 5 = 0, 0, id % {USERS}) AS user_id", f"id % {SHARED} AS movie_id"
+    )
+    shuffles = shuffles_of(score_pairs(pairs, users, movies, "left", score=model))
+    assert [rows for columns, rows in shuffles if "movie_id" in columns] == [8_000]
+
+
 def test_scores_of_odd_examples_do_not_depend_on_the_limit(with_odd_examples, model, shrink_limit):
     def scores():
         scored = score_sparse(with_odd_examples, model)
@@ -131,3 +163,10 @@ def test_the_queue_s_gradients_do_not_depend_on_the_limit(spark, site, shrink_li
     shrink_limit(limit)
     wanted = run_sql(sql.statement("fm_gradients"), site.folder)
     assert_same_rows(fm_gradients(spark, site.folder).toArrow(), wanted)
+
+
+@pytest.mark.parametrize("limit", [2_000, 20_000])
+def test_the_errors_do_not_depend_on_the_limit(spark, site, shrink_limit, limit):
+    shrink_limit(limit)
+    wanted = run_sql(sql.statement("fm_evaluate"), site.folder)
+    assert_same_rows(fm_evaluate(spark, site.folder).toArrow(), wanted)
