@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfactor.functions import first_failure
+from reelfactor.functions import first_failure, named
 from reelfactor.functions.features import factor_columns
 from reelfactor.functions.randomness import seed_of
 from reelfactor.operators.flat_layout import check_blocks
@@ -104,9 +104,7 @@ def model_rollback(
 
     _, added = _fit_missing_users(store, archived, penalty)
     restored = archived.extended_by(added)
-    lists = draw_lists(rankings(store, restored), seed_of("rollback", run_id, store.version))
-    lists = as_marks(added).join(lists.select("user_id", "pos", "pool", "rec"), "left")
-    report = materialize(_rollback_report(store, lists))
+    report = _rollback_report(store, restored, added, seed_of("rollback", run_id, store.version))
     store.commit(
         f"rollback {run_id}",
         *publication(restored, rollback=run_id),
@@ -123,19 +121,29 @@ def _fit_missing_users(store: Store, model: Model, penalty: float) -> tuple[Look
     return winners, Model.from_rows(winners.table.select("pos", "w", "v"), model.k, model.loss)
 
 
-def _rollback_report(store: Store, lists: DataFrame) -> DataFrame:
+def _rollback_report(store: Store, restored: Model, added: Model, seed: int) -> DataFrame:
+    """The materialized report. Each pool is summed up in the task that ranked it."""
     former = store.read("recommendations").withColumnRenamed("rec", "former")
     everyone = store.read("users").select("user_id").distinct()
+    # Gathering keeps one row per user to rank, even for a user with several stored lists.
+    stored = former.groupBy("user_id").agg(*named(stored="collect_list(coalesce(former, array()))"))
+    lists = draw_lists(rankings(store, restored, carried=stored), seed)
+    lists = as_marks(added).join(lists.select("user_id", "pos", "pool", "rec", "stored"), "left")
+    lists = lists.selectExpr("* EXCEPT (stored)", "explode_outer(stored) AS former")
+    ranked = materialize(_summed_up(lists.where("user_id IS NOT NULL")))
+    others = materialize(everyone.join(ranked, "user_id", "left_anti"))
+    others = others.join(former.select("user_id"), "user_id", "left")
+    unranked = lists.limit(0).unionByName(others, allowMissingColumns=True)
+    return ranked.union(materialize(_summed_up(unranked)))
+
+
+def _summed_up(lists: DataFrame) -> DataFrame:
     origin = first_failure("archive", none="pos IS NULL", fitted="is_new")
-    return (
-        everyone.join(lists, "user_id", "left")
-        .join(former, "user_id", "left")
-        .selectExpr(
-            "user_id",
-            f"{origin} AS origin",
-            "coalesce(array_size(pool), 0) AS pool_size",
-            "get(pool, 0) AS best_movie_id",
-            "coalesce(array_size(array_intersect(pool, former)), 0) AS still_eligible",
-            "coalesce(rec, array()) AS rec",
-        )
+    return lists.selectExpr(
+        "user_id",
+        f"{origin} AS origin",
+        "coalesce(array_size(pool), 0) AS pool_size",
+        "get(pool, 0) AS best_movie_id",
+        "coalesce(array_size(array_intersect(pool, former)), 0) AS still_eligible",
+        "coalesce(rec, array()) AS rec",
     )

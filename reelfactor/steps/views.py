@@ -44,11 +44,21 @@ def scored_ratings(store: Store, name: str) -> DataFrame:
 
 
 def rankings(
-    store: Store, model: Model, only: Lookup | None = None, limit: int = BEST_MOVIES
+    store: Store,
+    model: Model,
+    only: Lookup | None = None,
+    limit: int = BEST_MOVIES,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
-    """Each user's best candidates under ``model`` and their seen set, or those of ``only``."""
+    """Each user's best candidates under ``model`` and their seen set, or those of ``only``.
+
+    ``carried`` has further columns, in at most one row per ``user_id``. They are joined before the
+    ranking, which is many times wider than a profile and so should not be shuffled.
+    """
     users, seen_lists, movies = map(store.read, ("users", "seen_lists", "movies"))
     profiles = viewers(users, seen_lists, candidate_ids(movies), model, only)
+    if carried is not None:
+        profiles = profiles.join(carried, "user_id", "left")
     return best_movies(profiles, movies, model, limit)
 
 

@@ -1,6 +1,6 @@
 """Fitting users from their own ratings: folding in, adopting, rolling back and refitting."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import numpy as np
@@ -8,6 +8,7 @@ import pytest
 
 from reelfactor.operators.training import TrainingSettings
 from reelfactor.plans import adoption, models, training
+from reelfactor.scratch import materialize
 from reelfactor.sources.models import model_description
 from reelfactor.sources.store import Store
 from tests.brute_force import mean_loss, newcomer_examples, ridge_fit, score, split
@@ -18,9 +19,10 @@ from tests.helpers import (
     parameters,
     published,
     rows_of,
+    shuffles_of,
     stopped_before_commit,
 )
-from tests.made_up_site import START, records, write_tables
+from tests.made_up_site import GUEST, START, records, write_tables
 
 
 def winners(site, model):
@@ -85,6 +87,49 @@ def test_a_rollback_restores_the_archive_and_redraws_every_list(spark, site, sto
     assert Store(spark, root=store_dir).version == 1
 
 
+def test_a_rollback_shuffles_neither_pools_nor_new_lists(spark, site, monkeypatch):
+    shuffled = set()
+
+    def recording(frame):
+        shuffled.update(*(columns for columns, _ in shuffles_of(frame)))
+        return materialize(frame)
+
+    monkeypatch.setattr(adoption, "materialize", recording)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        adoption.model_rollback(spark, site.folder)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "user_id" in shuffled and not shuffled & {"ids", "pool", "rec"}
+
+
+@pytest.mark.parametrize("offers_per_block", [1_000, 150])
+def test_a_rollback_reports_on_each_stored_list(
+    spark, site, tmp_path, store_dir, monkeypatch, offers_per_block
+):
+    monkeypatch.setattr("reelfactor.operators.matching.OFFERS_PER_BLOCK", offers_per_block)
+    # These repeated and damaged lists, and the two further users, are made up for the test.
+    odd = [list(range(40)), [3, 3, None, 5555], [], None, None]
+    lists = [(user, rec) for user in (GUEST + 7, 900, 901, None) for rec in odd]
+    users = records("users", [(900, "idle", 900, 1.0)] * 2 + [(None, "no id", 411, 1.0)])
+    changed = {
+        "users": site.tables()["users"] + users,
+        "recommendations": records("recommendations", lists),
+    }
+    folder = write_tables(tmp_path, site.tables() | changed)
+    found = rows_of(adoption.model_rollback(spark, folder, store_dir))
+
+    rows_per_user = dict.fromkeys([*site.users, None], 1) | {GUEST + 7: len(odd), 900: len(odd)}
+    assert Counter(row["user_id"] for row in found) == rows_per_user
+    unranked = [list(row.values())[1:] for row in found if row["user_id"] in (900, None)]
+    assert unranked == [["none", 0, None, 0, []]] * (len(odd) + 1)
+    pool = site.pools(published(Store(spark, folder, store_dir)))[GUEST + 7]
+    own = [row for row in found if row["user_id"] == GUEST + 7]
+    assert Counter((row["pool_size"], row["still_eligible"]) for row in own) == Counter(
+        (len(pool), len(set(pool).intersection(rec or []))) for rec in odd
+    )
+
+
 def test_a_rollback_without_a_sound_archive_changes_nothing(spark, site, site_with, store_dir):
     folder = site_with(flat_weights=records("flat_weights", [(0, [1.0], [1.0])])).folder
     assert adoption.model_rollback(spark, folder, store_dir).isEmpty()
