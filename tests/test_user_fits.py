@@ -6,6 +6,8 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from reelfactor.operators.fold_in import fold_in
+from reelfactor.operators.model import initialize
 from reelfactor.operators.training import TrainingSettings
 from reelfactor.plans import adoption, models, training
 from reelfactor.scratch import materialize
@@ -49,6 +51,29 @@ def test_folded_in_users_solve_their_ridge_regression(spark, site):
         assert list(found[user].values()) == pytest.approx(wanted, abs=1e-8)
 
 
+def sets_of_sums_sent(spark, user_id):
+    """How many sets of sums are shuffled for 100 newcomers whose ratings lie in 20 partitions."""
+    ratings = spark.range(0, 20_000, numPartitions=20).selectExpr(
+        f"{user_id} AS user_id", "id % 7 AS movie_id", "3 + sin(id) AS rating"
+    )
+    users = spark.range(100).selectExpr("id AS user_id", "id + 7 AS pos", "1D AS val")
+    movies = spark.range(7).selectExpr("id AS movie_id", "string(id) AS pos", "'1' AS val")
+    fitted = fold_in(ratings, users, movies, initialize(spark, 7, 2, "mse"), penalty=0.01)
+    return sum(rows for columns, rows in shuffles_of(fitted) if "sum" in columns)
+
+
+def test_a_user_s_sums_are_not_sent_from_every_part_of_the_log(spark):
+    assert sets_of_sums_sent(spark, "id % 100") == 100
+
+
+def test_a_busy_user_s_ratings_are_summed_by_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    try:
+        assert sets_of_sums_sent(spark, "id div 20000") > 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
 def test_adopting_adds_the_best_supported_users_once(spark, site, store_dir):
     with stopped_before_commit("adopt"):
         adoption.adopt_folded_in_users(spark, site.folder, store_dir)
